@@ -21,13 +21,13 @@ def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of one or more conditions."""
-    return reduce(and_, conditions)
+    """Whether every condition holds; true if there are none."""
+    return reduce(and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of one or more conditions."""
-    return reduce(or_, conditions)
+    """Whether any condition holds; false if there are none."""
+    return reduce(or_, list(conditions) or [F.lit(False)])
 
 
 def is_true(condition: ColumnOrName) -> Column:

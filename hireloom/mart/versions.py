@@ -22,12 +22,7 @@ def version_history(jobs: DataFrame) -> DataFrame:
         recruiter_name().alias("recruiter_name"),
     )
     numbered = number_within(
-        versions,
-        keys=["job_req_id"],
-        order=[F.col("valid_from")],
-        block=calendar_date("valid_from"),
-        name="version_number",
-        following="valid_from",
+        versions, ["job_req_id"], [F.asc("valid_from")], "version_number", following="valid_from"
     )
     return numbered.select(
         "job_req_id",

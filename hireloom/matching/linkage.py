@@ -7,6 +7,7 @@ to group by.
 """
 
 import logging
+from collections.abc import Iterable
 from itertools import combinations
 
 import numpy as np
@@ -69,23 +70,30 @@ def candidate_profiles(applicants: DataFrame) -> DataFrame:
 def count_patterns(profiles: DataFrame) -> dict[Pattern, int]:
     """Over all pairs of candidates, how many agree on exactly each set of fields.
 
-    A cube gives the pairs that agree on at least each set; inclusion and exclusion does the rest.
+    Group sizes give the pairs that agree on at least each set. Inclusion and exclusion does the
+    rest, on one fetched number per set.
     """
     candidates = profiles.groupBy(CANDIDATE).agg(
-        *(F.max(F.when(F.col(name).isNotNull(), F.xxhash64(name))).alias(name) for name in FIELDS)
+        *(F.max(_if_complete([name], F.xxhash64(name))).alias(name) for name in FIELDS)
     )
-    grouped_by = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in FIELDS)))
-    groups = candidates.cube(*FIELDS).agg(grouped_by.alias("fields"), F.count("*").alias("size"))
-    all_present = F.size(F.array_compact(F.array(*FIELDS))) == F.size("fields")
-    size = F.col("size").cast("decimal(18,0)")
-    totals = groups.where((size > 1) & all_present).groupBy("fields").agg(F.sum(size * (size - 1)))
-    at_least = {Pattern(fields): int(doubled) // 2 for fields, doubled in totals.collect()}
-    return {
-        pattern: sum(
-            (-1) ** len(wider - pattern) * pairs for wider, pairs in at_least.items() if wider >= pattern
-        )
-        for pattern in PATTERNS
-    }
+    keys = [_if_complete(fields, F.xxhash64(F.lit(0), *sorted(fields))) for fields in PATTERNS]
+    size = F.col("count").cast("decimal(18,0)")
+    totals = (
+        candidates.select(F.posexplode(F.array(*keys)).alias("pattern", "key"))
+        .dropna()
+        .groupBy("pattern", "key")
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy("pattern")
+        .agg(F.sum(size * (size - 1)))
+    )
+    at_least = {PATTERNS[index]: int(doubled) // 2 for index, doubled in totals.collect()}
+
+    def exactly(pattern: Pattern) -> int:
+        wider = [other for other in at_least if other >= pattern]
+        return sum((-1) ** len(other - pattern) * at_least[other] for other in wider)
+
+    return {pattern: exactly(pattern) for pattern in PATTERNS}
 
 
 def match_probabilities(pairs: dict[Pattern, int]) -> dict[Pattern, float]:
@@ -125,7 +133,7 @@ def master_records(applicants: DataFrame) -> DataFrame:
     rules = match_rules(match_probabilities(count_patterns(profiles)))
     logger.info("Linking candidates that agree on any of %s", [sorted(rule) for rule in rules])
 
-    keys = F.array(*map(_match_key, rules)).cast("array<string>")
+    keys = F.array(*map(_match_key, rules)).cast("array<array<string>>")
     clusters = identity.cluster_candidates(profiles, keys).toDF(CANDIDATE, "master_id", "merged_ids")
     clusters = materialize(clusters, "masters")
     details = {
@@ -137,5 +145,9 @@ def master_records(applicants: DataFrame) -> DataFrame:
 
 
 def _match_key(rule: Pattern) -> Column:
-    fields = sorted(rule)
-    return F.when(all_of(F.col(name).isNotNull() for name in fields), F.to_json(F.struct(fields)))
+    return _if_complete(rule, F.array(*(name if name in rule else F.lit("") for name in FIELDS)))
+
+
+def _if_complete(fields: Iterable[str], key: Column) -> Column:
+    """A missing value agrees with nothing, so a key that needs one is null."""
+    return F.when(all_of(F.col(name).isNotNull() for name in fields), key)

@@ -60,9 +60,11 @@ def keep_matching(
     return lookup_join(df, _distinct_keys(other, keys), keys, "left_semi", nulls_match)
 
 
-def drop_matching(df: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
-    """The rows of `df` whose key does not occur in `other`, null keys among them."""
-    return lookup_join(df, _distinct_keys(other, keys), keys, "left_anti")
+def drop_matching(
+    df: DataFrame, other: DataFrame, keys: Keys, nulls_match: bool = False
+) -> DataFrame:
+    """The rows of `df` whose key does not occur in `other`."""
+    return lookup_join(df, _distinct_keys(other, keys), keys, "left_anti", nulls_match)
 
 
 def flag_matching(df: DataFrame, other: DataFrame, keys: Keys, name: str) -> DataFrame:
@@ -87,11 +89,6 @@ def exclude_flagged(
     return kept.where(all_keyed.isNull() | (all_keyed & F.col(key).isNotNull()))
 
 
-def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The rows of `child` whose key `parent` lacks. As in `EXCEPT`, null counts as a value."""
-    return lookup_join(child, _distinct_keys(parent, key), key, "left_anti", nulls_match=True)
-
-
 def at_or_above(df: DataFrame, rank: str, anchor: Column) -> DataFrame:
     """The rows that rank at least as high as those meeting `anchor`.
 

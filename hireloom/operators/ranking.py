@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireloom.sources.scratch import materialize
+
 TOP_SALTS = 256
 UNSALTED_TOP_LIMIT = 20
 
@@ -60,36 +62,34 @@ def number_within(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    block: Column,
     name: str,
     following: str | None = None,
 ) -> DataFrame:
     """Number all rows of each group from 1 in `order`, in a bigint column called `name`.
 
-    `block` cuts a group into runs, and must never fall along `order`: the day, say, if rows are
-    ordered by time. Each run is numbered by itself and shifted by the size of the runs before it,
-    so a hot group spreads over as many tasks as it has runs.
+    The table is cut into ranges of equal size, so a hot group spans many. Each group's run of rows
+    within a range is numbered by itself, and shifted by the size of its runs in earlier ranges.
 
     `following` names a column that rises along `order`; the next row's value of it is added as
     `next_<following>`.
     """
-    run = [*keys, "_block"]
-    rows = df.withColumn("_block", block)
-    along_run = Window.partitionBy("_run").orderBy(*order)
-    along_group = Window.partitionBy(*keys).orderBy("_block")
-    value = F.col(following) if following else F.lit(None)
+    # Range bounds come from a sample, so they are fixed in storage before being used twice.
+    ranged = df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    rows = materialize(ranged, "ranges")
 
+    run, value = F.struct(*keys, "_range"), F.col(following) if following else F.lit(None)
+    along_group = Window.partitionBy(*keys).orderBy("_range")
     runs = (
-        rows.groupBy(*run)
+        rows.groupBy(*keys, "_range")
         .agg(F.count("*").alias("_size"), F.min(value).alias("_first"))
         .select(
-            F.struct(*run).alias("_run"),
+            run.alias("_run"),
             (F.sum("_size").over(along_group) - F.col("_size")).alias("_before"),
             F.lead("_first").over(along_group).alias("_after"),
         )
     )
-    rows = rows.withColumn("_run", F.struct(*run)).join(runs, "_run")
+    along_run = Window.partitionBy("_run").orderBy(*order)
     added = [(F.col("_before") + F.row_number().over(along_run)).alias(name)]
     if following:
         added.append(F.coalesce(F.lead(value).over(along_run), "_after").alias(f"next_{following}"))
-    return rows.select(*df.columns, *added)
+    return rows.withColumn("_run", run).join(runs, "_run").select(*df.columns, *added)

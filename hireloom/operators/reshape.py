@@ -27,16 +27,15 @@ def unpivot_events(
     return df.unpivot(list(ids), values, label, value).where(F.col(value).isNotNull())
 
 
-def cells(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per cell, as `(table_name, position, value)` with the value as text.
+def cells(df: DataFrame) -> DataFrame:
+    """One row per cell: its column's `position` from 1, and its `value` as text.
 
     A test then needs one expression for all columns, where a copy per column would outgrow
     generated code on a wide table.
     """
     values = ", ".join(f"CAST({quote_name(name)} AS string)" for name in df.columns)
-    return df.selectExpr(f"posexplode(array({values})) AS (index, value)").select(
-        F.lit(table_name).alias("table_name"), (F.col("index") + 1).alias("position"), "value"
-    )
+    indexed = df.selectExpr(f"posexplode(array({values})) AS (index, value)")
+    return indexed.selectExpr("index + 1 AS position", "value")
 
 
 def measure_columns(

@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import quote_name
-from hireloom.operators.reshape import measure_columns, union_all
+from hireloom.operators.reshape import cells, measure_columns, union_all
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB.
 HLL_PRECISION = 14
@@ -16,43 +16,56 @@ HLL_PRECISION = 14
 # counters for each value that could be frequent keeps that below a quarter of the threshold.
 COUNTERS_PER_FREQUENT_VALUE = 20
 
+# The sketches of all tasks are merged into this many first, so that no task has to merge them all.
+MERGE_SLICES = 256
+
 
 def column_cardinalities(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per text column, its exact number of values and an estimate of the distinct ones."""
-
-    def measures(df: DataFrame) -> dict[str, dict[str, str]]:
-        return {
-            name: {
-                "non_null": f"count({quote_name(name)})",
-                "sketch": f"hll_sketch_agg(CAST({quote_name(name)} AS binary), {HLL_PRECISION})",
-                # The sketch ignores empty text, which is a value here.
-                "has_empty": f"count_if({quote_name(name)} = '') > 0",
+    """Per column, its exact number of values and an estimate of the distinct ones."""
+
+    def measured(table_name: str, df: DataFrame) -> DataFrame:
+        partials, measures = [], {}
+        for name in df.columns:
+            value = quote_name(name)
+            # A sketch would skip empty text, so it is given each value's hash.
+            sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {HLL_PRECISION})"
+            partials.append(F.expr(f"struct(count({value}) AS rows, {sketch} AS sketch) AS {value}"))
+            measures[name] = {
+                "non_null": f"coalesce(sum({value}.rows), 0)",
+                "distinct_values": f"hll_sketch_estimate(hll_union_agg({value}.sketch))",
             }
-            for name in df.columns
-        }
+        return measure_columns(_per_slice(df, partials), table_name, measures)
 
-    measured = union_all(measure_columns(df, name, measures(df)) for name, df in tables.items())
-    estimate = F.hll_sketch_estimate("sketch") + F.col("has_empty").cast("int")
-    return measured.withColumn("distinct_values", F.least(estimate, "non_null")).drop(
-        "sketch", "has_empty"
-    )
+    estimates = union_all(measured(name, df) for name, df in tables.items())
+    return estimates.withColumn("distinct_values", F.least("distinct_values", "non_null"))
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values that hold at least `min_share` of all rows, and none that holds under half that."""
     most_values = ceil(2 / min_share)
     counters = ceil(COUNTERS_PER_FREQUENT_VALUE / min_share)
-    tops = df.agg(
-        F.count("*").alias("_rows"),
-        *(
-            F.expr(
-                f"approx_top_k(CAST({quote_name(name)} AS string), {most_values}, {counters})"
-            ).alias(name)
-            for name in columns
-        ),
+    partials = [
+        F.count("*").alias("rows"),
+        F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"),
+    ]
+    top = F.expr(f"approx_top_k_estimate(sketch, {most_values})")
+    values = (
+        _per_slice(cells(df.select(columns)), partials, "position")
+        .groupBy("position")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+        )
+        .select("position", "rows", F.inline(top))
     )
-    values = tops.unpivot("_rows", columns, "column_name", "top").select("*", F.inline("top"))
-    frequent = F.col("count") >= 0.75 * min_share * F.col("_rows")
+    frequent = F.col("count") >= 0.75 * min_share * F.col("rows")
     return values.where(frequent & F.col("item").isNotNull()).select(
-        "column_name", F.col("item").alias("frequent_value"), F.col("count").alias("estimated_rows")
+        F.element_at(F.lit(list(columns)), F.col("position")).alias("column_name"),
+        F.col("item").alias("frequent_value"),
+        F.col("count").alias("estimated_rows"),
     )
+
+
+def _per_slice(df: DataFrame, aggregates: Sequence[Column], *keys: str) -> DataFrame:
+    sliced = df.withColumn("_slice", F.pmod(F.spark_partition_id(), F.lit(MERGE_SLICES)))
+    return sliced.groupBy("_slice", *keys).agg(*aggregates).drop("_slice")

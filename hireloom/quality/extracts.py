@@ -24,8 +24,8 @@ def cast_failures(tables: Mapping[str, DataFrame], extracts: Mapping[str, Extrac
         typed = [column for column in extracts[table_name] if column.type is not ColumnType.VARCHAR]
         columns += [(table_name, position, column.name) for position, column in enumerate(typed, 1)]
         type_name = F.element_at(F.lit([column.type.name for column in typed]), F.col("position"))
-        text = declared_text(raw, table_name, typed)
-        values.append(cells(text, table_name).withColumn("type_name", type_name))
+        labels = {"table_name": F.lit(table_name), "type_name": type_name}
+        values.append(cells(declared_text(raw, table_name, typed)).withColumns(labels))
 
     value = F.col("value")
     fails = first_match(

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.aggregates import latest_value
 from hireloom.functions.dates import days_between
-from hireloom.operators.joins import orphan_keys
+from hireloom.operators.joins import drop_matching, keep_matching
 from hireloom.operators.reshape import unpivot_events
+from hireloom.sources.scratch import materialize
 
 CANDIDATE_ATTRIBUTES = (
     "first_name",
@@ -38,10 +39,13 @@ JOB_DATE_RULES = {
 
 
 def orphaned_history(applicants: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Job ids that the history uses but the jobs lack, with the rows and applications stranded."""
+    """Job ids that the history uses but the jobs lack, with the rows and applications stranded.
+
+    As in a set difference, null counts as an id.
+    """
     applications = applicants.groupBy("job_req_id", "application_id").count()
     return (
-        orphan_keys(applications, jobs, "job_req_id")
+        drop_matching(applications, jobs, "job_req_id", nulls_match=True)
         .groupBy("job_req_id")
         .agg(F.sum("count").alias("history_rows"), F.count("application_id").alias("applications"))
     )
@@ -49,12 +53,15 @@ def orphaned_history(applicants: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def attribute_conflicts(applicants: DataFrame) -> DataFrame:
     """Attributes on which a candidate's rows disagree, with the greatest and the latest value."""
-    # Most rows of a candidate are alike, so they are merged before being split by attribute.
-    profiles = (
+    # Most candidates have one profile on all their rows; only the others are split by attribute.
+    profiles = materialize(
         applicants.dropna(subset="candidate_id")
         .groupBy("candidate_id", *CANDIDATE_ATTRIBUTES)
-        .agg(F.max("created_date").alias("last_seen"))
+        .agg(F.max("created_date").alias("last_seen")),
+        "candidate-profiles",
     )
+    several = profiles.groupBy("candidate_id").count().where(F.col("count") > 1)
+    profiles = keep_matching(profiles, several, "candidate_id")
     attributes = {name: name for name in CANDIDATE_ATTRIBUTES}
     return (
         unpivot_events(profiles, ["candidate_id", "last_seen"], attributes, "attribute", "value")

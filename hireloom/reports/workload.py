@@ -88,7 +88,7 @@ def runners_up(milestones: DataFrame, jobs: DataFrame, per_job: int) -> DataFram
         "candidate_id", JOB, "date_hm_interview", "date_hire"
     )
     applications = materialize(lookup_join(applications, titles, JOB), "titled-applications")
-    line = materialize(_line_up(applications), "interviewed")
+    line = _line_up(applications)
 
     job = [JOB, "job_title"]
     own_applicants = lookup_join(
@@ -116,10 +116,6 @@ def _line_up(applications: DataFrame) -> DataFrame:
         .groupBy("job_title", "candidate_id")
         .agg(F.max("date_hm_interview").alias("last_interview"))
     )
-    return number_within(
-        drop_matching(interviewed, applications.dropna(subset="date_hire"), "candidate_id"),
-        keys=["job_title"],
-        order=[F.desc("last_interview"), F.asc("candidate_id")],
-        block=-F.unix_date("last_interview"),
-        name="position",
-    )
+    unhired = drop_matching(interviewed, applications.dropna(subset="date_hire"), "candidate_id")
+    order = [F.desc("last_interview"), F.asc("candidate_id")]
+    return number_within(unhired, ["job_title"], order, "position")

@@ -13,13 +13,17 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
-# Results never depend on these; they keep a hot key from holding up a whole stage.
+# Results never depend on these, only speed.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark records only average block sizes, which would hide the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The JVM does not compile longer methods, and wide tables generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every column expression triples the cost of building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

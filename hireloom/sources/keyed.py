@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.operators.joins import lookup_join
+from hireloom.operators.joins import drop_matching, keep_matching
 from hireloom.sources import files
 
 COMMIT = "_commit"
@@ -38,14 +38,15 @@ class KeyedTable:
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
-        rows = self.spark.read.option("basePath", self.path).parquet(*map(self._folder, commits))
+        rows = self._read(commits[:1])
         if len(commits) > 1:
-            changes = rows.where(F.col(COMMIT) > commits[0])
-            newest = changes.groupBy(self.keys).agg(F.max(COMMIT).alias("_newest"))
-            rows = lookup_join(rows, newest, self.keys, nulls_match=True).where(
-                F.col(COMMIT) == F.coalesce("_newest", F.lit(commits[0]))
-            )
-        return rows.where(~F.col(DELETED)).drop(COMMIT, DELETED, "_newest")
+            changes = self._read(commits[1:])
+            rows = drop_matching(rows, changes, self.keys, nulls_match=True)
+            if len(commits) > 2:
+                newest = changes.groupBy(self.keys).agg(F.max(COMMIT).alias(COMMIT))
+                changes = keep_matching(changes, newest, newest.columns, nulls_match=True)
+            rows = rows.unionByName(changes.where(~F.col(DELETED)))
+        return rows.drop(COMMIT, DELETED)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -71,6 +72,9 @@ class KeyedTable:
         oldest_live = min(self._live_commits(), default=0)
         return [self._folder(number) for number in self._numbers() if number < oldest_live]
 
+    def _read(self, commits: Sequence[int]) -> DataFrame:
+        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, commits))
+
     def _commit(self, rows: DataFrame, marker: str) -> None:
         folder = self._folder(max(self._numbers(), default=0) + 1)
         rows.write.parquet(folder)

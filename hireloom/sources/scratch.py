@@ -46,7 +46,14 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def materialize(df: DataFrame, label: str, parent: str | None = None) -> DataFrame:
-    """Compute `df` once for several consumers, cutting its lineage."""
-    path = new_folder(df.sparkSession, label, parent)
+    """Compute `df` once for several consumers, cutting its lineage.
+
+    The copy goes into a new folder, which is removed when the application ends. To be rid of it
+    sooner, pass a `temporary_folder` as `parent`.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, label, parent)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    file_system, location = hadoop_path(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(df.schema).parquet(path)

@@ -42,9 +42,12 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         "with_dot": F.count_if(value.contains(".")),
         "with_colon": F.count_if(value.contains(":")),
     }
-    values = union_all(cells(df, name) for name, df in tables.items())
-    counted = values.groupBy("table_name", "position").agg(*named(counters))
-    columns = header_mapping(values.sparkSession, tables)
+    aggregates = named(counters)
+    counted = union_all(
+        cells(df).groupBy("position").agg(*aggregates).withColumn("table_name", F.lit(name))
+        for name, df in tables.items()
+    )
+    columns = header_mapping(counted.sparkSession, tables)
     return columns.join(counted, ["table_name", "position"], "left").fillna(0, list(counters))
 
 

@@ -161,13 +161,9 @@ def newest_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survivors of each job, numbered newest first: the order in which seats are given."""
-    return number_within(
-        open_mart(spark, data_dir).survivors.select(APPLICATION),
-        keys=["job_req_id"],
-        order=[F.desc("application_date"), F.desc("application_id")],
-        block=-F.unix_date("application_date"),
-        name="place",
-    )
+    survivors = open_mart(spark, data_dir).survivors.select(APPLICATION)
+    order = [F.desc("application_date"), F.desc("application_id")]
+    return number_within(survivors, ["job_req_id"], order, "place")
 
 
 def survivor_shares(spark: SparkSession, data_dir: str) -> DataFrame:

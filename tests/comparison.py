@@ -50,6 +50,17 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
         assert_rows(actual, expected.fetchall())
 
 
+def edit_distance(one: str, other: str) -> int:
+    """The fewest code points to insert, delete or replace to turn one text into the other."""
+    costs = list(range(len(other) + 1))
+    for row, letter in enumerate(one, start=1):
+        above, costs = costs, [row]
+        for column, other_letter in enumerate(other):
+            replaced = above[column] + (letter != other_letter)
+            costs.append(min(replaced, above[column + 1] + 1, costs[-1] + 1))
+    return costs[-1]
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def position(row: tuple) -> list[str]:
         return [f"{value + 0.0:.6g}" if isinstance(value, float) else repr(value) for value in row]
