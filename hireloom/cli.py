@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hireloom.catalog import named_queries
 from hireloom.mart.inputs import StagedTables
@@ -19,11 +20,23 @@ from hireloom.plans.tenants import describe_tenants, publish_tenant
 from hireloom.session import build_session
 from hireloom.settings import CURRENT_RULES, EARLIER_RULES, Settings
 from hireloom.sources.stores import CatalogStore, FolderStore, TableStore
+from hireloom.staging.extracts import APPLICANTS, JOBS
+from hireloom.staging.loading import raw_schema, typed_schema
+from hireloom.streaming import jobs as streams
 
 CATALOG_PREFIX = "catalog:"
+STORE_HELP = f"a folder of Parquet tables, or {CATALOG_PREFIX}<namespace>"
 RULE_SETS = {"current": CURRENT_RULES, "earlier": EARLIER_RULES}
 SHOWN_ROWS = 50
 
+# The streaming jobs that need nothing but the staged files of one extract.
+PLAIN_STREAMS = {
+    "latest_jobs": (streams.keep_latest_jobs, JOBS),
+    "milestones": (streams.keep_milestones, APPLICANTS),
+    "weekly_activity": (streams.keep_weekly_activity, APPLICANTS),
+    "offer_responses": (streams.keep_offer_responses, APPLICANTS),
+}
+
 
 def stage(source: TableStore, target: TableStore, settings: Settings) -> DataFrame:
     """Load the mart's raw extracts under their declared schemas."""
@@ -64,24 +77,36 @@ def snapshot(source: TableStore, target: FolderStore, settings: Settings) -> Dat
     return seats_by_status(read_snapshots(target))
 
 
-JOBS = {job.__name__: job for job in (stage, onboard, refresh, resume, run, publish, snapshot)}
+FOLDER_JOBS = (publish, snapshot)
+BATCH_JOBS = (stage, onboard, refresh, resume, run, *FOLDER_JOBS)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
+    """The parser for all commands. Each sets the `handler` that runs it."""
     parser = argparse.ArgumentParser(prog="hireloom", description="Recruiting analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    store_help = f"a folder of Parquet tables, or {CATALOG_PREFIX}<namespace>"
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, help=job.__doc__)
-        command.add_argument("input", help=store_help)
-        command.add_argument("output", help=store_help)
+    for job in BATCH_JOBS:
+        command = commands.add_parser(job.__name__, help=job.__doc__)
+        command.set_defaults(handler=_run_job, job=job)
+        command.add_argument("input", help=STORE_HELP)
+        command.add_argument("output", help="a folder" if job in FOLDER_JOBS else STORE_HELP)
         command.add_argument("--tenant", required=True)
         command.add_argument("--as-of", type=date.fromisoformat, default=date.today())
         command.add_argument("--rules", choices=RULE_SETS, default="current")
 
+    stream = commands.add_parser("stream", help="Keep a table current from arriving files.")
+    stream.set_defaults(handler=_run_stream)
+    stream.add_argument("name", choices=["stage_applicants", "current_status", *PLAIN_STREAMS])
+    stream.add_argument("input", help="the folder in which Parquet files arrive")
+    stream.add_argument("output", help="the folder for the table and the checkpoint")
+    stream.add_argument("--tenant", help="needed by stage_applicants")
+    stream.add_argument("--sheets", help="the store with the alignment sheet, for current_status")
+    stream.add_argument("--interval", help="keep running, and look this often, such as '5 minutes'")
+    stream.add_argument("--files-per-batch", type=int, default=1000)
+
     commands.add_parser("list", help="List the named queries.")
     query = commands.add_parser("query", help="Run a named query and show or save its result.")
+    query.set_defaults(handler=_run_query)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("input", help="a folder of Parquet tables")
     query.add_argument("--tenant")
@@ -99,13 +124,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
 
-    spark = build_session(f"hireloom {args.command}")
-    if args.command == "query":
-        result = _run_query(spark, args)
-    else:
-        source, target = _open_store(spark, args.input), _open_store(spark, args.output)
-        settings = Settings(args.tenant, args.as_of, RULE_SETS[args.rules])
-        result = JOBS[args.command](source, target, settings)
+    result = args.handler(build_session(f"hireloom {args.command}"), args)
     if getattr(args, "save", None):
         result.write.parquet(args.save)
     else:
@@ -118,14 +137,44 @@ def _open_store(spark: SparkSession, address: str) -> TableStore:
     return FolderStore(spark, address)
 
 
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    source, target = _open_store(spark, args.input), _open_store(spark, args.output)
+    if args.job in FOLDER_JOBS and not isinstance(target, FolderStore):
+        raise SystemExit(f"{args.command} writes to a folder, not to the catalog")
+    return args.job(source, target, Settings(args.tenant, args.as_of, RULE_SETS[args.rules]))
+
+
+def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    def arriving(schema: StructType) -> DataFrame:
+        return streams.arriving_files(spark, args.input, schema, args.files_per_batch)
+
+    def option(name: str) -> str:
+        if not getattr(args, name):
+            raise SystemExit(f"{args.name} needs --{name}")
+        return getattr(args, name)
+
+    target = streams.StreamTarget(args.output, args.interval)
+    if args.name == "stage_applicants":
+        raw = arriving(raw_schema(APPLICANTS))
+        return streams.stage_arriving_applicants(raw, option("tenant"), target)
+    if args.name == "current_status":
+        alignment = StagedTables(_open_store(spark, option("sheets"))).alignment
+        return streams.keep_current_status(arriving(typed_schema(APPLICANTS)), alignment, target)
+    job, extract = PLAIN_STREAMS[args.name]
+    return job(arriving(typed_schema(extract)), target)
+
+
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a named query, passing on those options that it takes."""
     query, options = named_queries()[args.name], {}
     parameters = inspect.signature(query).parameters
-    if "settings" in parameters:
+    if args.tenant or args.as_of:
+        if "settings" not in parameters:
+            raise SystemExit(f"{args.name} depends on neither the tenant nor the reporting date")
         usual = parameters["settings"].default
         tenant, as_of = args.tenant or usual.tenant, args.as_of or usual.as_of
         options["settings"] = replace(usual, tenant=tenant, as_of=as_of)
-    if "output_dir" in parameters:
+    if args.output:
+        if "output_dir" not in parameters:
+            raise SystemExit(f"{args.name} keeps no tables; use --save for its result")
         options["output_dir"] = args.output
     return query(spark, args.input, **options)

@@ -43,7 +43,7 @@ def hire_examples(mart: Mart, test_from: date) -> DataFrame:
 
 
 def score_hires(examples: DataFrame, store: FolderStore) -> DataFrame:
-    """Fit a logistic regression, save it and its test result in `store`, and score every example."""
+    """Fit a logistic regression, save it and its test result in `store`, and score all examples."""
     examples = materialize(examples.withColumn("label", F.col("hired").cast("double")), "examples")
     train = rows_in(examples, TRAIN)
     if train_rows := train.count():
@@ -65,7 +65,8 @@ def _quality(train: DataFrame, test: DataFrame) -> Quality:
     if not 0 < hires < rows:
         return Quality("area_under_roc", rows, None, None)
     rates = train.groupBy("source").agg(F.avg("label").alias("source_rate"))
-    baseline = F.coalesce("source_rate", train.agg(F.avg("label")).scalar(), F.lit(UNINFORMED_SCORE))
+    overall_rate = train.agg(F.avg("label")).scalar()
+    baseline = F.coalesce("source_rate", overall_rate, F.lit(UNINFORMED_SCORE))
     test = lookup_join(test, rates, "source", nulls_match=True).withColumn("baseline", baseline)
     areas = (
         BinaryClassificationEvaluator(rawPredictionCol=column).evaluate(test)

@@ -22,7 +22,7 @@ def hire_propensity_model(
     settings: Settings = STORED_EXTRACT,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The chance that each surviving application ends in a hire, judged as on the day it was made."""
+    """The chance that each surviving application ends in a hire, as seen on the day it was made."""
     examples = propensity.hire_examples(open_mart(spark, data_dir, settings), _test_from(settings))
     return propensity.score_hires(examples, output_store(spark, output_dir, "hire-propensity"))
 

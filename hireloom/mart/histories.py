@@ -14,7 +14,7 @@ from hireloom.functions.columns import is_true
 from hireloom.functions.dates import calendar_date, days_between
 from hireloom.functions.labels import recode
 from hireloom.mart import vocabulary as words
-from hireloom.operators.joins import keep_matching, lookup_join
+from hireloom.operators.joins import lookup_join
 from hireloom.settings import CURRENT_RULES, MartRules
 
 HISTORY_KEY = ["application_id", "application_date"]
@@ -59,7 +59,7 @@ OUTCOME_COLUMNS = [
 
 def surviving_events(applicants: DataFrame, survivors: DataFrame) -> DataFrame:
     """The history rows that belong to `survivors`."""
-    return keep_matching(applicants, survivors, HISTORY_KEY)
+    return lookup_join(applicants, survivors.select(HISTORY_KEY), HISTORY_KEY, "left_semi")
 
 
 def job_openings(jobs: DataFrame) -> DataFrame:

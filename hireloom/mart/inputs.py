@@ -80,10 +80,10 @@ class StagedTables:
         """The sheet that puts job titles in categories."""
         return self._sheet("job_segmentation_untyped")
 
-    def open_all(self) -> list[DataFrame]:
-        """Open every table, fetching their schemas side by side."""
-        tables = [member for member in vars(StagedTables).values() if isinstance(member, property)]
-        return run_concurrently(self.store.spark, lambda table: table.fget(self), tables)
+    def open(self, *names: str) -> list[DataFrame]:
+        """The tables of the given properties, or all, with their schemas fetched side by side."""
+        every = [name for name, value in vars(StagedTables).items() if isinstance(value, property)]
+        return run_concurrently(self.store.spark, lambda name: getattr(self, name), names or every)
 
     def _table(self, name: str) -> DataFrame:
         if name not in self._opened:

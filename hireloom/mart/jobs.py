@@ -67,9 +67,12 @@ def with_job_status(jobs: DataFrame, applicants: DataFrame, rule: JobStatusRule)
     if rule is JobStatusRule.ACCEPTED_OFFER:
         applicants = applicants.where(F.col("application_status") == words.OFFER_ACCEPTED)
         applicants = applicants.dropna(subset="created_date")
-    closing = applicants.select("job_req_id").distinct().withColumn("closes", F.lit(True))
-    status = job_status(F.col("closes"), rule).alias("job_req_status")
-    return jobs.join(closing, "job_req_id", "left").select(*jobs.columns, status)
+    closed = applicants.select(F.col("job_req_id").alias("closed_id")).distinct()
+    return (
+        jobs.join(closed, F.col("job_req_id") == F.col("closed_id"), "left")
+        .withColumn("job_req_status", job_status(F.isnotnull("closed_id"), rule))
+        .drop("closed_id")
+    )
 
 
 def with_ageing(jobs: DataFrame, as_of: date, missing_hold_as_zero: bool = False) -> DataFrame:

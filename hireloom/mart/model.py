@@ -31,8 +31,8 @@ class Mart:
     @cached_property
     def survivors(self) -> DataFrame:
         """The application that counts for each candidate and job."""
-        staged, rules = self.staged, self.settings.rules
-        return dedupe_applications(staged.applicants, staged.jobs, staged.alignment, rules)
+        applicants, jobs, alignment = self.staged.open("applicants", "jobs", "alignment")
+        return dedupe_applications(applicants, jobs, alignment, self.settings.rules)
 
     @cached_property
     def jobs(self) -> DataFrame:

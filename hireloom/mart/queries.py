@@ -55,7 +55,9 @@ def dedupe_jobs(
     return open_mart(spark, data_dir, settings).jobs_with_status
 
 
-def job_ageing(spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT) -> DataFrame:
+def job_ageing(
+    spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
+) -> DataFrame:
     """How long each job has been open and on hold at the reporting date."""
     latest = open_mart(spark, data_dir, settings).jobs_with_status
     dated = latest.select("job_req_id", "job_req_status", "is_open", *JOB_DATES)
@@ -97,7 +99,7 @@ def offer_accepts_per_job(
 
 
 def job_status_by_accepted_offer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's usual status beside the stricter one, in which only an accepted offer closes it."""
+    """Each job's usual status beside a stricter one, in which only an accepted offer closes it."""
     mart = open_mart(spark, data_dir)
     applied = mart.staged.applicants.groupBy("job_req_id").agg(
         F.lit(True).alias("has_applications"), *jobs.latest_acceptance("date_offer_accepted")

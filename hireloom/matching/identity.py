@@ -56,9 +56,8 @@ def cluster_candidates(keyed: DataFrame, keys: Column) -> DataFrame:
 
 def contact_clusters(applicants: DataFrame) -> DataFrame:
     """Cluster candidates through chains of shared email addresses and phone numbers."""
-    contacts = (
-        _distinct_rows(applicants, "email_address", "mobile_phone")
-        .select(CANDIDATE, comparable_email().alias("email"), comparable_phone().alias("phone"))
+    contacts = _distinct_rows(applicants, "email_address", "mobile_phone").select(
+        CANDIDATE, comparable_email().alias("email"), comparable_phone().alias("phone")
     )
     # An email has an "@" and a phone has only digits, so the two kinds of key cannot collide.
     return cluster_candidates(materialize(contacts, "contacts"), F.array("email", "phone"))

@@ -42,7 +42,9 @@ MIN_AGREEING_FIELDS = 2
 FITTING_STEPS = 200
 
 Pattern = frozenset[str]
-PATTERNS = [Pattern(chosen) for size in range(len(FIELDS) + 1) for chosen in combinations(FIELDS, size)]
+PATTERNS = [
+    Pattern(chosen) for size in range(len(FIELDS) + 1) for chosen in combinations(FIELDS, size)
+]
 
 
 def candidate_profiles(applicants: DataFrame) -> DataFrame:
@@ -57,14 +59,9 @@ def candidate_profiles(applicants: DataFrame) -> DataFrame:
     )
     rows = flag_matching(rows, applicants.where(is_anonymized()), CANDIDATE, "erased")
     comparable = {name: mask_when(clean(name), F.col("erased")) for name, clean in FIELDS.items()}
-    profiles = rows.select(CANDIDATE, "last_seen", F.struct(*FIELDS).alias("written"), *named(comparable))
-    profiles = personal = materialize(profiles, "profiles")
-    for contact in CONTACT_FIELDS:
-        names = profiles.groupBy(contact).agg(F.count_distinct("first_name").alias("names"))
-        shared = names.where(F.col("names") > MAX_NAMES_PER_CONTACT)
-        personal = flag_matching(personal, shared, contact, "shared")
-        personal = personal.withColumn(contact, mask_when(contact, F.col("shared"))).drop("shared")
-    return materialize(personal, "personal-profiles")
+    written = F.struct(*FIELDS).alias("written")
+    profiles = rows.select(CANDIDATE, "last_seen", written, *named(comparable))
+    return materialize(_without_shared_contacts(materialize(profiles, "profiles")), "profiles")
 
 
 def count_patterns(profiles: DataFrame) -> dict[Pattern, int]:
@@ -134,8 +131,8 @@ def master_records(applicants: DataFrame) -> DataFrame:
     logger.info("Linking candidates that agree on any of %s", [sorted(rule) for rule in rules])
 
     keys = F.array(*map(_match_key, rules)).cast("array<array<string>>")
-    clusters = identity.cluster_candidates(profiles, keys).toDF(CANDIDATE, "master_id", "merged_ids")
-    clusters = materialize(clusters, "masters")
+    clusters = identity.cluster_candidates(profiles, keys)
+    clusters = materialize(clusters.toDF(CANDIDATE, "master_id", "merged_ids"), "masters")
     details = {
         name: latest_value(F.when(F.col(name).isNotNull(), F.col("written")[name]), "last_seen")
         for name in FIELDS
@@ -144,6 +141,16 @@ def master_records(applicants: DataFrame) -> DataFrame:
     return lookup_join(clusters, masters, "master_id")
 
 
+def _without_shared_contacts(profiles: DataFrame) -> DataFrame:
+    personal = profiles
+    for contact in CONTACT_FIELDS:
+        names = profiles.groupBy(contact).agg(F.count_distinct("first_name").alias("names"))
+        shared = names.where(F.col("names") > MAX_NAMES_PER_CONTACT)
+        personal = flag_matching(personal, shared, contact, "shared")
+        personal = personal.withColumn(contact, mask_when(contact, F.col("shared"))).drop("shared")
+    return personal
+
+
 def _match_key(rule: Pattern) -> Column:
     return _if_complete(rule, F.array(*(name if name in rule else F.lit("") for name in FIELDS)))
 

@@ -12,7 +12,7 @@ from hireloom.sources.scratch import materialize
 
 
 def first_hires(applicants: DataFrame) -> DataFrame:
-    """Each hired candidate's earliest `hire_date`, with their `name` and `referral` at that time."""
+    """Each hired candidate's earliest `hire_date`, with their `name` and `referral` then."""
     details = {
         "name": full_name("first_name", "last_name"),
         "referral": "if_employee_referral_provide_name",
@@ -39,9 +39,8 @@ def with_referrers(hires: DataFrame) -> DataFrame:
             {"referral": "referral", "bearer": F.lit(None)},
         ]
     )
-    earlier_days = (
-        Window.partitionBy("referral").orderBy("hire_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_day = Window.partitionBy("referral").orderBy("hire_date")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
     referrers = (
         hires.select("hire_date", uses)
         .dropna(subset="referral")
@@ -54,8 +53,9 @@ def with_referrers(hires: DataFrame) -> DataFrame:
 
 
 def chains(applicants: DataFrame) -> DataFrame:
-    """Each hire with their referrer, the start and length of their chain, and the hires it led to."""
+    """Each hire with their referrer, the start of their chain, and the hires that they led to."""
     hires = materialize(first_hires(applicants), "hires")
     referred = with_referrers(hires).select("candidate_id", "hire_date", "referrer_id")
     traced = trace_forest(referred.drop("hire_date").toDF("node", "parent"))
-    return referred.join(traced.toDF("candidate_id", "root_id", "depth", "descendants"), "candidate_id")
+    traced = traced.withColumnsRenamed({"node": "candidate_id", "root": "root_id"})
+    return referred.join(traced, "candidate_id")

@@ -1,13 +1,14 @@
 -- Everything each candidate can reach through shared emails and phones.
 WITH RECURSIVE contacts AS (
     SELECT candidate_id,
-        translate(trim(email_address, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-            AS contact
+        translate(trim(email_address, ' '),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS contact
     FROM applicants_typed WHERE contains(contact, '@') AND NOT contains(contact, 'anonymized')
     UNION
     SELECT candidate_id, regexp_replace(mobile_phone, '[^0-9]', '', 'g') AS contact
     FROM applicants_typed
-    WHERE length(contact) >= 7 AND trim(contact, '0') <> '' AND mobile_phone NOT ILIKE '%anonymized%'
+    WHERE length(contact) >= 7 AND trim(contact, '0') <> ''
+        AND mobile_phone NOT ILIKE '%anonymized%'
 ),
 links AS (
     SELECT DISTINCT a.candidate_id AS here, b.candidate_id AS there

@@ -61,7 +61,7 @@ def trace_forest(parents: DataFrame) -> DataFrame:
     state, reach = materialize(start, "forest"), 1
     while not (climbing := state.where(F.col("depth") == reach)).isEmpty():
         above = state.select("node", "ancestor", "depth").toDF("ancestor", "higher", "further")
-        below = climbing.groupBy(F.col("ancestor").alias("node")).agg(F.sum("nodes").alias("gained"))
+        below = climbing.groupBy("ancestor").sum("nodes").toDF("node", "gained")
         doubled = lookup_join(state.join(below, "node", "left"), above, "ancestor").select(
             "node",
             F.col("higher").alias("ancestor"),
@@ -75,7 +75,7 @@ def trace_forest(parents: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ends = edges.select(F.least(*edges.columns).alias("low"), F.greatest(*edges.columns).alias("high"))
+    ends = edges.select(F.least(*edges.columns), F.greatest(*edges.columns)).toDF("low", "high")
     return ends.where(F.col("low") < F.col("high")).distinct()
 
 

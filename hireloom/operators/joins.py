@@ -106,7 +106,7 @@ def attach_all(df: DataFrame, options: DataFrame) -> DataFrame:
     """
     if is_small(options):
         listed = options.agg(F.collect_list(F.struct("*"))).scalar()
-        return df.withColumn("_options", listed).select(*df.columns, F.inline_outer("_options"))
+        return df.withColumn("_all", listed).select("*", F.inline_outer("_all")).drop("_all")
     sliced = df.withColumn("_slice", F.pmod(F.hash(*df.columns), F.lit(GRID_SLICES)))
     copies = options.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(GRID_SLICES - 1))))
     return sliced.join(copies, "_slice", "left").drop("_slice")

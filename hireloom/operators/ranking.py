@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireloom.functions.columns import quote_name
 from hireloom.sources.scratch import materialize
 
 TOP_SALTS = 256
@@ -20,14 +21,11 @@ def keep_best(
     on how rows are partitioned. It is an aggregate, not a window: each task sends one row per key,
     and it also works on a stream. `extras` are further aggregates to compute in the same pass.
     """
-    others = [name for name in df.columns if name not in (*keys, *order)]
-    best = (
-        df.withColumn("_row", F.struct(*order, *others))
-        .groupBy(*keys)
-        .agg(F.max("_row").alias("_row"), *extras)
-    )
-    added = best.columns[len(keys) + 1 :]
-    return best.select(*keys, "_row.*", *added).select(*df.columns, *added)
+    compared = [*order, *(name for name in df.columns if name not in (*keys, *order))]
+    row = f"struct({', '.join(map(quote_name, compared))}) AS _row"
+    best = df.selectExpr("*", row).groupBy(*keys).agg(F.max("_row").alias("_row"), *extras)
+    names = [*df.columns, *best.columns[len(keys) + 1 :]]
+    return best.selectExpr(*(("_row." if n in compared else "") + quote_name(n) for n in names))
 
 
 def keep_best_cascade(

@@ -19,13 +19,15 @@ def within_one_edit(texts: DataFrame, block: Sequence[str], text: str) -> DataFr
     """
 
     def without(position: Column) -> Column:
-        return F.xxhash64(F.overlay(text, F.lit(""), position, 1))
+        return F.xxhash64(*block, F.overlay(text, F.lit(""), position, 1))
 
     # Deleting just past the end gives the text itself.
     deletions = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), without))
     keyed = texts.select(*block, text).distinct().withColumn("_deletion", F.explode(deletions))
+    # Spark's size estimate misses the growth from `explode`, so it must not choose to broadcast.
+    others = keyed.withColumnRenamed(text, "other").hint("merge")
     return (
-        keyed.join(keyed.withColumnRenamed(text, "other").hint("merge"), [*block, "_deletion"])
+        keyed.join(others, ["_deletion", *block])
         .where((F.col(text) < F.col("other")) & (F.levenshtein(text, "other", 1) == 1))
         .drop("_deletion")
         .distinct()

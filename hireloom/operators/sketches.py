@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches: one scan, and a shuffle whose size is independent of the data."""
+"""Estimates from mergeable sketches: one scan, after which each task sends only its sketches."""
 
 from collections.abc import Mapping, Sequence
 from math import ceil
@@ -29,7 +29,8 @@ def column_cardinalities(tables: Mapping[str, DataFrame]) -> DataFrame:
             value = quote_name(name)
             # A sketch would skip empty text, so it is given each value's hash.
             sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {HLL_PRECISION})"
-            partials.append(F.expr(f"struct(count({value}) AS rows, {sketch} AS sketch) AS {value}"))
+            partial = F.expr(f"struct(count({value}) AS rows, {sketch} AS sketch)")
+            partials.append(partial.alias(name))
             measures[name] = {
                 "non_null": f"coalesce(sum({value}.rows), 0)",
                 "distinct_values": f"hll_sketch_estimate(hll_union_agg({value}.sketch))",
@@ -41,7 +42,7 @@ def column_cardinalities(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
-    """The values that hold at least `min_share` of all rows, and none that holds under half that."""
+    """The values that hold at least `min_share` of all rows, and none under half that share."""
     most_values = ceil(2 / min_share)
     counters = ceil(COUNTERS_PER_FREQUENT_VALUE / min_share)
     partials = [

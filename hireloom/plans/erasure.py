@@ -36,7 +36,7 @@ def erase_anonymized_candidates(
     require_apart(source, [HISTORY], target, [HISTORY])
     applicants = source.read(HISTORY)
     with temporary_folder(spark, "erasure-requests") as folder:
-        # Stored first, the requests have a known size, and few of them need no shuffle of the history.
+        # Once stored, the requests have a known size; if they are few, the history is not shuffled.
         requests = materialize(erasure_requests(applicants), "requests", folder)
         target.write(scrub(applicants, requests), HISTORY)
     return target.read(HISTORY)

@@ -55,12 +55,13 @@ def compare_histories(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """For each incoming application, how its status and its events differ from those stored."""
     event = ["application_id", "application_status", "created_date"]
     columns = [*event, F.col("application_current_status").alias("status")]
-    new = incoming.dropna(subset="application_id").select(*columns, F.lit(True).alias("is_new"))
-    old = keep_matching(stored, new, "application_id").select(*columns, F.lit(False).alias("is_new"))
+    new = incoming.select(*columns, F.lit(True).alias("is_new")).dropna(subset="application_id")
+    old = stored.select(*columns, F.lit(False).alias("is_new"))
 
     is_new, in_old, in_new = F.col("is_new"), F.col("in_old"), F.col("in_new")
     applications = (
-        old.unionByName(new)
+        keep_matching(old, new, "application_id")
+        .unionByName(new)
         .groupBy(event)
         .agg(
             F.bool_or(~is_new).alias("in_old"),

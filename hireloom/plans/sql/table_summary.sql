@@ -1,6 +1,7 @@
 -- The size of the table `stored`, which the enclosing statement defines.
 SELECT
-    (SELECT len([*COLUMNS(*)]) FROM (SELECT count(COLUMNS(*)) FROM stored))::INTEGER AS column_count,
+    (SELECT len([*COLUMNS(*)]) FROM (SELECT count(COLUMNS(*)) FROM stored))::INTEGER
+        AS column_count,
     (SELECT count(*) FROM stored) AS row_count,
     (SELECT list_sum([*COLUMNS(*)]) FROM (SELECT count(COLUMNS(*)) FROM stored))::BIGINT
         AS filled_cells,

@@ -31,7 +31,7 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def row_digests(name: str, df: DataFrame) -> DataFrame:
         filled = " + ".join(f"int({quote_name(column)} IS NOT NULL)" for column in df.columns)
-        key = quote_name(first_key(df)) if first_key(df) else "NULL"
+        key = f"CAST({quote_name(first_key(df))} AS string)" if first_key(df) else "NULL"
         return df.selectExpr(
             f"{quote_text(name)} AS table_name", f"{key} AS row_key", f"{filled} AS filled"
         )

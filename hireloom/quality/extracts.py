@@ -18,7 +18,7 @@ COLUMN = ["table_name", "column_name"]
 
 
 def cast_failures(tables: Mapping[str, DataFrame], extracts: Mapping[str, Extract]) -> DataFrame:
-    """Per declared column that is not text, the values that would fail a load, and the commonest."""
+    """Per declared column that is not text, the values that would fail, and the commonest one."""
     columns, values = [], []
     for table_name, raw in tables.items():
         typed = [column for column in extracts[table_name] if column.type is not ColumnType.VARCHAR]
@@ -58,11 +58,13 @@ def schema_drift(tables: Mapping[str, DataFrame], extracts: Mapping[str, Extract
     renamed = {name: with_declared_names(raw, extracts[name]) for name, raw in tables.items()}
     stored_type = recode("inferred_type", {kind.name: name for kind, name in STORED_TYPES.items()})
     found = infer_types(renamed).select(*COLUMN, "non_null", stored_type.alias("inferred_type"))
-    declared = inline_table(
-        found.sparkSession,
-        [(table, name, STORED_TYPES[kind]) for table in tables for _, name, kind in extracts[table]],
-        "table_name string, column_name string, declared_type string",
-    )
+    columns = [
+        (table_name, column.name, STORED_TYPES[column.type])
+        for table_name in tables
+        for column in extracts[table_name]
+    ]
+    schema = "table_name string, column_name string, declared_type string"
+    declared = inline_table(found.sparkSession, columns, schema)
     verdict = (
         F.when(F.col("inferred_type").isNull(), "missing")
         .when(F.col("declared_type").isNull(), "new")

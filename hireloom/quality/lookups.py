@@ -54,7 +54,7 @@ def keys_in_use(staged: StagedTables) -> DataFrame:
 
 
 def unmapped_values(used: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Values that their sheet lacks, each with a key that differs only in case or spaces, if any."""
+    """Values that their sheet lacks, each with any key that differs only in case or spaces."""
     loosely = ascii_lower(F.replace("lookup_key", F.lit(" "))).alias("loose_key")
     near = sheets.groupBy("lookup", loosely).agg(F.min("lookup_key").alias("near_match"))
     unmapped = used.join(sheets, LOOKUP_KEY, "left_anti").select("*", loosely)

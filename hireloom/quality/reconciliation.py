@@ -54,7 +54,9 @@ def key_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Both sides are counted per key first, so a hot key is one row by the time they are joined.
     """
-    links = {fact: [key for key in DIMENSION_OF_KEY if key in tables[fact].columns] for fact in FACTS}
+    links = {
+        fact: [key for key in DIMENSION_OF_KEY if key in tables[fact].columns] for fact in FACTS
+    }
     used = union_all(
         tables[fact].unpivot([], keys, "key_column", "key").withColumn("fact_name", F.lit(fact))
         for fact, keys in links.items()

@@ -6,6 +6,7 @@ SELECT application_id,
          WHEN application_id IN (SELECT application_id FROM ${dedupe_applications}) THEN 'kept'
          ELSE 'duplicate' END AS outcome,
     count(*) AS history_rows
-FROM applicants_typed LEFT JOIN (SELECT DISTINCT job_req_id FROM jobs_typed) known USING (job_req_id)
+FROM applicants_typed
+LEFT JOIN (SELECT DISTINCT job_req_id FROM jobs_typed) known USING (job_req_id)
 WHERE application_id IS NOT NULL
 GROUP BY application_id

@@ -1,5 +1,7 @@
 -- Differences from the earlier rules. Without first names no row counts as anonymized.
-WITH unmarked AS MATERIALIZED (SELECT * REPLACE (NULL::VARCHAR AS first_name) FROM applicants_typed),
+WITH unmarked AS MATERIALIZED (
+    SELECT * REPLACE (NULL::VARCHAR AS first_name) FROM applicants_typed
+),
 earlier AS (WITH applicants_typed AS (FROM unmarked) FROM ${application_milestones}),
 latest AS ${application_milestones}
 SELECT 'application_removed' AS difference, application_id AS entity_id,

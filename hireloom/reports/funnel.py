@@ -1,4 +1,4 @@
-"""How far applications get, and how quickly. Each report takes one row per surviving application."""
+"""How far applications get, and how quickly. Each report takes one row per survivor."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ MIN_COMPARABLE_APPLICATIONS = 30
 
 
 def cohort_funnel(milestones: DataFrame) -> DataFrame:
-    """Per month of applying, how many got at least as far as each stage; a skipped one is passed."""
+    """Per month of applying, how many got at least as far as each stage, even by skipping it."""
     names, dates = list(STAGES), list(STAGES.values())
     cohorts = milestones.groupBy(F.trunc(dates[0], "month").alias("cohort_month")).agg(
         *(F.count(F.coalesce(*dates[index:])).alias(name) for index, name in enumerate(names))

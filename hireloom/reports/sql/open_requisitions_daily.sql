@@ -1,7 +1,8 @@
 -- The state of every job on every day of 2023 and 2024, counted per region.
 WITH states AS (
     SELECT DATE '2023-01-01' + range::INTEGER AS calendar_date, region, seats,
-        date_job_opened <= calendar_date AND ifnull(date_job_closed > calendar_date, true) AS active,
+        date_job_opened <= calendar_date AND ifnull(date_job_closed > calendar_date, true)
+            AS active,
         (date_job_hold <= calendar_date AND ifnull(date_job_removed_hold > calendar_date, true))
             IS TRUE AS held
     FROM ${job_attributes}, range(731)

@@ -14,8 +14,8 @@ suitable AS (
     GROUP BY ALL
 )
 SELECT job_req_id,
-    (row_number() OVER (PARTITION BY job_req_id ORDER BY last_interview DESC, candidate_id))::INTEGER
-        AS place,
+    (row_number() OVER (
+        PARTITION BY job_req_id ORDER BY last_interview DESC, candidate_id))::INTEGER AS place,
     candidate_id, last_interview
 FROM suitable
 QUALIFY place <= 3

@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The JVM does not compile longer methods, and wide tables generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One refresh generates more classes than the default of 100, and many recur.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression triples the cost of building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hireloom.operators.conform import conform
 from hireloom.sources.stores import TableStore
 from hireloom.staging.extracts import ALL_EXTRACTS, Extract
 from hireloom.staging.headers import column_names, normalize_columns, snake_case
 from hireloom.staging.profiling import inferred_schemas
-from hireloom.staging.types import ColumnType, convert, try_convert
+from hireloom.staging.types import STORED_TYPES, ColumnType, convert, try_convert
 
 RAW_SUFFIX = "untyped"
 TYPED_SUFFIX = "typed"
@@ -37,6 +38,17 @@ def typed_name(raw_name: str) -> str:
     return raw_name[: -len(RAW_SUFFIX)] + TYPED_SUFFIX
 
 
+def raw_schema(extract: Extract) -> StructType:
+    """An extract's declared names, all as text."""
+    return StructType([StructField(column.name, StringType()) for column in extract])
+
+
+def typed_schema(extract: Extract) -> StructType:
+    """The schema of an extract once it is staged."""
+    columns = [f"{column.name} {STORED_TYPES[column.type]}" for column in extract]
+    return StructType.fromDDL(", ".join([*columns, f"{TENANT_COLUMN} string"]))
+
+
 def tag_tenant(df: DataFrame, tenant: str) -> DataFrame:
     """Append the tenant's name to every row."""
     if len(tenant) > MAX_TENANT_LENGTH:
@@ -66,7 +78,7 @@ def stage_table(
 
 
 def with_declared_names(raw: DataFrame, extract: Extract) -> DataFrame:
-    """Give the declared columns their typed names, whether they arrive under those or as headers."""
+    """Give declared columns their typed names, whether they arrive under those or as headers."""
     typed_names = {snake_case(column.header): column.name for column in reversed(extract)}
     return raw.toDF(*(typed_names.get(name, name) for name in column_names(raw.columns)))
 

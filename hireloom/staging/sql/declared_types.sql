@@ -1,6 +1,7 @@
 -- The declared type of each raw column.
 SELECT table_name, position, header,
-    CASE WHEN header IN ('approved_date', 'sent_at_local', 'hr_approved_on', 'candidates_reply_time')
+    CASE WHEN header IN ('approved_date', 'sent_at_local', 'hr_approved_on',
+              'candidates_reply_time')
          THEN 'timestamp_ntz'
          WHEN suffix(header, '_date') OR header IN ('date_created', 'hired_on') THEN 'date'
          WHEN suffix(header, '_id') OR header IN ('number_of_openings', 'display_order',

@@ -17,7 +17,8 @@ SELECT
     table_name, name AS header, value, count(*) AS n,
     CASE WHEN lower(value) IN ('true', 't', 'yes', 'y', 'on', '1') THEN true
          WHEN lower(value) IN ('false', 'f', 'no', 'n', 'off', '0') THEN false END AS as_boolean,
-    if(regexp_full_match(value, '[+-]?\d{1,18}(\.\d+)?'), try_cast(value AS DOUBLE), NULL) AS as_double,
+    if(regexp_full_match(value, '[+-]?\d{1,18}(\.\d+)?'), try_cast(value AS DOUBLE), NULL)
+        AS as_double,
     if(as_double IS NULL, NULL, try_cast(value AS DECIMAL(38, 18))::BIGINT) AS as_bigint,
     CASE WHEN regexp_full_match(value, '\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d)?')
          THEN try_strptime(value, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S'])

@@ -1,20 +1,21 @@
-"""The streaming jobs. Each takes in the files that have arrived since its last run, and returns its table.
+"""The streaming jobs. Each takes in the files that it has not seen yet, and returns its table.
 
-A job keeps its `table` and its `checkpoint` in one folder. Run again on that folder, after a clean
-end or a crash, it carries on from there without losing or doubling a row.
+Run again on the same target, after a clean end or a crash, a job carries on from its checkpoint
+without losing or doubling a row.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from hireloom.session import session_settings
 from hireloom.sources.files import child
 from hireloom.sources.keyed import KeyedTable
 from hireloom.sources.literals import inline_table
-from hireloom.staging.extracts import APPLICANTS, Extract
+from hireloom.staging.extracts import APPLICANTS
 from hireloom.staging.loading import stage_declared
 from hireloom.streaming import trackers
 
@@ -28,71 +29,84 @@ STATE_SETTINGS = {
 }
 
 
-def raw_schema(extract: Extract) -> StructType:
-    """The schema under which files of an extract arrive: its declared names, all as text."""
-    return StructType([StructField(column.name, StringType()) for column in extract])
+@dataclass(frozen=True)
+class StreamTarget:
+    """Where a job keeps its table and its checkpoint, and for how long it runs.
+
+    With an `interval`, such as `5 minutes`, it looks for new files that often until it is stopped.
+    Without one it ends once it has caught up.
+    """
+
+    folder: str
+    interval: str | None = None
+
+    @property
+    def table(self) -> str:
+        """The path of the job's table."""
+        return child(self.folder, "table")
+
+    def run(self, writer: DataStreamWriter) -> None:
+        """Start a stream from the checkpoint and wait for it to end."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = writer.option("checkpointLocation", child(self.folder, "checkpoint"))
+        writer.trigger(**trigger).start().awaitTermination()
 
 
 def arriving_files(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
-def stage_arriving_applicants(raw: DataFrame, tenant: str, folder: str) -> DataFrame:
+def stage_arriving_applicants(raw: DataFrame, tenant: str, target: StreamTarget) -> DataFrame:
     """Append raw status events to their typed table.
 
     A value that does not convert stops the stream, and no row of its batch becomes visible.
     """
     typed = stage_declared(raw, "applicants_untyped", APPLICANTS, tenant)
-    writer = typed.writeStream.format("parquet").option("path", child(folder, "table"))
-    _catch_up(writer, folder)
-    return raw.sparkSession.read.schema(typed.schema).parquet(child(folder, "table"))
+    target.run(typed.writeStream.format("parquet").option("path", target.table))
+    return raw.sparkSession.read.schema(typed.schema).parquet(target.table)
 
 
-def keep_latest_jobs(versions: DataFrame, folder: str) -> DataFrame:
+def keep_latest_jobs(versions: DataFrame, target: StreamTarget) -> DataFrame:
     """Keep the latest version of each job, in whatever order versions arrive."""
-    return _keep_current(trackers.latest_jobs(versions), ["job_req_id"], folder)
+    return _keep_current(trackers.latest_jobs(versions), ["job_req_id"], target)
 
 
-def keep_milestones(events: DataFrame, folder: str) -> DataFrame:
+def keep_milestones(events: DataFrame, target: StreamTarget) -> DataFrame:
     """Keep each application's milestones, and delete it for good once it is anonymized."""
     milestones = trackers.application_milestones(events)
-    return _keep_current(milestones, ["application_id"], folder, deleted="anonymized")
+    return _keep_current(milestones, ["application_id"], target, deleted="anonymized")
 
 
-def keep_current_status(events: DataFrame, alignment: DataFrame, folder: str) -> DataFrame:
+def keep_current_status(events: DataFrame, alignment: DataFrame, target: StreamTarget) -> DataFrame:
     """Keep each application's latest status and step."""
-    return _keep_current(trackers.current_status(events, alignment), ["application_id"], folder)
+    return _keep_current(trackers.current_status(events, alignment), ["application_id"], target)
 
 
-def keep_weekly_activity(events: DataFrame, folder: str) -> DataFrame:
+def keep_weekly_activity(events: DataFrame, target: StreamTarget) -> DataFrame:
     """Keep the number of distinct events per week and status."""
     keys = ["week_start", "application_status"]
-    return _keep_current(trackers.weekly_activity(events), keys, folder)
+    return _keep_current(trackers.weekly_activity(events), keys, target)
 
 
-def keep_offer_responses(events: DataFrame, folder: str) -> DataFrame:
+def keep_offer_responses(events: DataFrame, target: StreamTarget) -> DataFrame:
     """Keep every verbal offer with its acceptance, if one came in time."""
-    return _keep_current(trackers.offer_responses(events), ["application_id", "offer_date"], folder)
+    return _keep_current(trackers.offer_responses(events), ["application_id", "offer_date"], target)
 
 
 def _keep_current(
-    updates: DataFrame, keys: Sequence[str], folder: str, deleted: str | None = None
+    updates: DataFrame, keys: Sequence[str], target: StreamTarget, deleted: str | None = None
 ) -> DataFrame:
     """Merge each batch's changed rows into the table; a batch that is replayed writes the same."""
     spark = updates.sparkSession
-    table = KeyedTable(spark, child(folder, "table"), keys)
+    table = KeyedTable(spark, target.table, keys)
     if not table.exists():
         stored = StructType([field for field in updates.schema if field.name != deleted])
         table.replace(inline_table(spark, [], stored.toDDL()))
     writer = updates.writeStream.outputMode("update")
     with session_settings(spark, STATE_SETTINGS):
-        _catch_up(writer.foreachBatch(lambda batch, _: table.merge(batch, deleted)), folder)
+        target.run(writer.foreachBatch(lambda batch, _: table.merge(batch, deleted)))
     return table.read()
-
-
-def _catch_up(writer: DataStreamWriter, folder: str) -> None:
-    checkpointed = writer.option("checkpointLocation", child(folder, "checkpoint"))
-    checkpointed.trigger(availableNow=True).start().awaitTermination()

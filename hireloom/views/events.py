@@ -16,7 +16,7 @@ from hireloom.mart.model import open_mart
 from hireloom.operators.joins import exclude_flagged, keep_matching, lookup_join
 from hireloom.operators.ranking import keep_best, keep_best_cascade, number_within
 from hireloom.reports.statuses import EVENT, STATUS
-from hireloom.settings import STORED_EXTRACT
+from hireloom.settings import STORED_EXTRACT, Settings
 from hireloom.sources.scratch import materialize
 
 APPLICATION = ["application_id", "candidate_id", "job_req_id", "application_date"]
@@ -83,16 +83,18 @@ def events_with_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = open_mart(spark, data_dir).staged
     steps = staged.alignment.withColumnRenamed("ats_application_status", STATUS)
     sources = staged.source_segments.withColumnRenamed("ats_source_details", "source_details")
-    described = lookup_join(lookup_join(staged.applicants, steps, STATUS), sources, "source_details")
-    return described.select(*EVENT, "application_step_name", "std_map_broad_source_category")
+    events = lookup_join(lookup_join(staged.applicants, steps, STATUS), sources, "source_details")
+    return events.select(*EVENT, "application_step_name", "std_map_broad_source_category")
 
 
-def event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_keys(
+    spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
+) -> DataFrame:
     """Each event with the keys under which the mart holds its application and its candidate."""
     return _history(spark, data_dir).select(
         *EVENT,
-        tenant_key("application_id", STORED_EXTRACT.tenant).alias("application_key"),
-        tenant_key("candidate_id", STORED_EXTRACT.tenant).alias("applicant_key"),
+        tenant_key("application_id", settings.tenant).alias("application_key"),
+        tenant_key("candidate_id", settings.tenant).alias("applicant_key"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.plans.summaries import describe_tables
-from hireloom.settings import NEW_EXTRACT
+from hireloom.settings import NEW_EXTRACT, Settings
 from hireloom.sources.stores import FolderStore
 from hireloom.staging.loading import read_raw_tables, stage_extract, stage_table, tag_tenant
 from hireloom.staging.profiling import profile_columns, type_tests
@@ -62,14 +62,18 @@ def offer_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return FolderStore(spark, data_dir).read(OFFERS).select(terms)
 
 
-def tagged_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def tagged_offers(
+    spark: SparkSession, data_dir: str, settings: Settings = NEW_EXTRACT
+) -> DataFrame:
     """The raw offers with the tenant's name on each row."""
-    return tag_tenant(FolderStore(spark, data_dir).read(OFFERS), NEW_EXTRACT.tenant)
+    return tag_tenant(FolderStore(spark, data_dir).read(OFFERS), settings.tenant)
 
 
-def offers_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_with_inferred_types(
+    spark: SparkSession, data_dir: str, settings: Settings = NEW_EXTRACT
+) -> DataFrame:
     """The offers as they would be staged without a declared schema."""
-    return stage_table(FolderStore(spark, data_dir).read(OFFERS), OFFERS, NEW_EXTRACT.tenant)
+    return stage_table(FolderStore(spark, data_dir).read(OFFERS), OFFERS, settings.tenant)
 
 
 def _evidence(spark: SparkSession, data_dir: str, counters: list[str], fits: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from hireloom.mart.vocabulary import POSITION_TYPES
 from hireloom.operators.conform import conform, keys_as_hex
 from hireloom.operators.joins import flag_matching
 from hireloom.operators.seats import SEAT_NUMBER, expand_seats
-from hireloom.settings import STORED_EXTRACT
+from hireloom.settings import STORED_EXTRACT, Settings
 from hireloom.sources.literals import number_series
 from hireloom.sources.stores import output_store
 
@@ -36,9 +36,11 @@ def latest_job_versions(
     return target.read("latest_job_versions")
 
 
-def job_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_id_map(
+    spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
+) -> DataFrame:
     """Each job's key, ids and title, in the types in which the mart declares them."""
-    keyed = _jobs(spark, data_dir).withColumn("job_req_key", tenant_key(JOB, STORED_EXTRACT.tenant))
+    keyed = _jobs(spark, data_dir).withColumn("job_req_key", tenant_key(JOB, settings.tenant))
     schema = StructType.fromDDL(JOB_ID_SCHEMA)
     return keys_as_hex(conform(keyed, schema, "job_id_map", MAX_TEXT_LENGTH))
 
@@ -81,26 +83,31 @@ def job_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full names of each job's recruiter and hiring manager."""
     manager = full_name("hiring_manager_first_name", "hiring_manager_last_name")
-    return _jobs(spark, data_dir).select(JOB, "recruiter_name", manager.alias("hiring_manager_name"))
+    contacts = ["recruiter_name", manager.alias("hiring_manager_name")]
+    return _jobs(spark, data_dir).select(JOB, *contacts)
 
 
-def job_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_customers(
+    spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
+) -> DataFrame:
     """Each job with the tenant's customer key, once for each time that the tenant is listed."""
-    mart = open_mart(spark, data_dir)
-    return keys_as_hex(
-        attach_tenant(mart.jobs.select(JOB), mart.staged.customers, mart.settings.tenant)
-    )
+    mart = open_mart(spark, data_dir, settings)
+    return keys_as_hex(attach_tenant(mart.jobs.select(JOB), mart.staged.customers, settings.tenant))
 
 
-def job_open_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_open_days(
+    spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
+) -> DataFrame:
     """How many days each open job has been open at the reporting date."""
-    days = days_open("is_open", "date_job_opened", STORED_EXTRACT.as_of)
+    days = days_open("is_open", "date_job_opened", settings.as_of)
     return _jobs(spark, data_dir).select(JOB, days.alias("elapsed_days_job_open"))
 
 
-def job_net_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_net_days(
+    spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
+) -> DataFrame:
     """How many days each open job has been open apart from its hold, if it had one."""
-    aged = with_ageing(_jobs(spark, data_dir), STORED_EXTRACT.as_of, missing_hold_as_zero=True)
+    aged = with_ageing(_jobs(spark, data_dir), settings.as_of, missing_hold_as_zero=True)
     return aged.select(JOB, F.col("elapsed_days_job_open_less_hold").alias("net_days"))
 
 
@@ -117,9 +124,11 @@ def job_revision_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def open_job_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_job_snapshot(
+    spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
+) -> DataFrame:
     """The open jobs and their seats, stamped with the reporting date."""
-    snapshot = F.lit(STORED_EXTRACT.as_of).alias("snapshot")
+    snapshot = F.lit(settings.as_of).alias("snapshot")
     return _jobs(spark, data_dir).where("is_open").select(snapshot, JOB, "seats")
 
 
@@ -128,10 +137,12 @@ def job_life_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.job_events(_jobs(spark, data_dir))
 
 
-def job_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_event_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
+) -> DataFrame:
     """Each row of the job event dimension, with the number of jobs that have had that event."""
     counts = job_life_events(spark, data_dir).groupBy("event_name").agg(F.count("*").alias("jobs"))
-    return dim_job_event(spark, STORED_EXTRACT.tenant).join(counts, "event_name", "left").fillna(0)
+    return dim_job_event(spark, settings.tenant).join(counts, "event_name", "left").fillna(0)
 
 
 def job_seats(spark: SparkSession, data_dir: str) -> DataFrame:

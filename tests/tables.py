@@ -149,7 +149,8 @@ def dirty_tables(seed: int) -> dict[str, list[dict]]:
             return random.choice(VALUES[name])
         if column_type is ColumnType.TIMESTAMP_TYPE2:
             return datetime(*random.choice(DAYS).timetuple()[:3], random.choice([0, 12, 23]), 59)
-        return random.choice({ColumnType.NUMBER: [1, 2], ColumnType.DATE: DAYS}.get(column_type, TEXTS))
+        by_type = {ColumnType.NUMBER: [1, 2], ColumnType.DATE: DAYS, ColumnType.VARCHAR: TEXTS}
+        return random.choice(by_type[column_type])
 
     def families(extract, count: int, varying: set[str]) -> list[dict]:
         """Groups of rows that mostly agree, apart from the `varying` columns."""

@@ -15,8 +15,9 @@ from tests.tables import day
 
 @pytest.fixture(params=[{}, AS_IF_LARGE], ids=["broadcast", "shuffle"])
 def rows(request, spark):
+    values = [(1, "a"), (1, "b"), (2, "c"), (None, "d")]
     with session_settings(spark, request.param):
-        yield inline_table(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key bigint, v string")
+        yield inline_table(spark, values, "key bigint, v string")
 
 
 @pytest.fixture

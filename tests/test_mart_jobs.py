@@ -54,7 +54,8 @@ def test_a_table_is_reused_only_if_finished_from_the_same_settings_and_input(spa
     target = FolderStore(spark, str(tmp_path / "mart"))
 
     def journal(**changes):
-        return RefreshJournal(open_mart(spark, data_dir, replace(STORED_EXTRACT, **changes)), target)
+        settings = replace(STORED_EXTRACT, **changes)
+        return RefreshJournal(open_mart(spark, data_dir, settings), target)
 
     journal().finish("numbers", run=1)
     assert journal().finished_in("numbers") is None

@@ -78,7 +78,8 @@ def invented_population(people):
         details = {name: invent(name) for name in variety}
         for visit in range(random.choice([1] * 8 + [2, 3])):
             changed = random.choice(list(variety))
-            yield event(10 * person + visit, **{**details, changed: random.choice([None, invent(changed)])})
+            slip = {changed: random.choice([None, invent(changed)])}
+            yield event(10 * person + visit, **details | slip)
 
 
 def test_linkage_recovers_people_it_was_never_told_about(spark):

@@ -104,7 +104,7 @@ def test_every_pair_one_edit_apart_is_found(spark):
 def test_every_entry_within_the_distance_is_found(spark, limit):
     probes, entries = random_words(6, 120, longest=11), random_words(7, 120, longest=11)
     pairs = [(a, b, edit_distance(a, b)) for a in set(probes) for b in set(entries)]
-    tables = [inline_table(spark, zip([*words, None]), "word string") for words in (probes, entries)]
+    tables = [inline_table(spark, zip([*side, None]), "word string") for side in (probes, entries)]
     assert_rows(similarity.within_distance(*tables, limit), [p for p in pairs if p[2] <= limit])
 
 

@@ -21,7 +21,10 @@ from hireloom.views.extracts import offers_with_inferred_types
 from tests.comparison import assert_rows, sql_rows
 from tests.tables import frame
 
-PAYMENTS = (Declared("Pay ID", "pay_id", ColumnType.NUMBER), Declared("Due", "due", ColumnType.DATE))
+PAYMENTS = (
+    Declared("Pay ID", "pay_id", ColumnType.NUMBER),
+    Declared("Due", "due", ColumnType.DATE),
+)
 
 
 def raw_table(spark, headers, *rows):
@@ -58,7 +61,8 @@ def test_declared_names_follow_from_their_headers(table_name):
 
 
 def test_clashing_and_letterless_headers():
-    assert column_names(["A", "a_2", "A:", "123", "Col 4"]) == ["a", "a_2", "a_3", "col_4", "col_4_2"]
+    names = column_names(["A", "a_2", "A:", "123", "Col 4"])
+    assert names == ["a", "a_2", "a_3", "col_4", "col_4_2"]
 
 
 @settings(database=None, deadline=None)

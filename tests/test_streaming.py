@@ -1,20 +1,19 @@
 """Streaming jobs, each fed two deliveries with a restart in between."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
 from hireloom.mart.model import open_mart
-from hireloom.staging.extracts import APPLICANTS
+from hireloom.staging.extracts import APPLICANTS, JOBS
+from hireloom.staging.loading import raw_schema, typed_schema
 from hireloom.streaming import jobs
 from tests.comparison import assert_rows
-from tests.tables import ERASED, arrow_table, at_noon, day, event, frame, job
+from tests.tables import ERASED, arrow_table, at_noon, day, event, job
 
 
 @pytest.fixture
-def folder(tmp_path):
-    return str(tmp_path / "job")
+def target(tmp_path):
+    return jobs.StreamTarget(str(tmp_path / "job"))
 
 
 @pytest.fixture
@@ -22,37 +21,40 @@ def deliver(spark, tmp_path):
     """Land rows as a new file, and return the stream of all files."""
     landing = tmp_path / "landing"
     landing.mkdir()
+    schemas = {
+        "applicants_untyped": raw_schema(APPLICANTS),
+        "applicants_typed": typed_schema(APPLICANTS),
+        "jobs_typed": typed_schema(JOBS),
+    }
 
     def land(rows, table_name="applicants_typed"):
         number = len(list(landing.iterdir()))
         pq.write_table(arrow_table(table_name, rows), landing / f"{number}.parquet")
-        schema = frame(spark, table_name, []).schema
-        return jobs.arriving_files(spark, str(landing), schema, files_per_batch=1)
+        return jobs.arriving_files(spark, str(landing), schemas[table_name], files_per_batch=1)
 
     return land
 
 
-def test_staging_appends_each_row_once_and_hides_a_bad_batch(spark, deliver, folder):
+def test_staging_appends_each_row_once_and_hides_a_bad_batch(spark, deliver, target):
     def stage(*ids):
         raw = deliver([{"application_id": text} for text in ids], "applicants_untyped")
-        assert raw.schema == jobs.raw_schema(APPLICANTS)
-        return jobs.stage_arriving_applicants(raw, "Acme", folder).select("application_id")
+        return jobs.stage_arriving_applicants(raw, "Acme", target).select("application_id")
 
     stage("1", "1")
     assert_rows(stage("2.0"), [(1,), (1,), (2,)])
     with pytest.raises(Exception, match="applicants_untyped.application_id: cannot convert 'x'"):
         stage("3", "x")
-    assert spark.read.parquet(str(Path(folder, "table"))).count() == 3
+    assert spark.read.parquet(target.table).count() == 3
 
 
-def test_a_late_older_version_does_not_replace_a_job(deliver, folder):
+def test_a_late_older_version_does_not_replace_a_job(deliver, target):
     newer, older = job(1, approved_date=at_noon(5), city="new"), job(1, approved_date=at_noon(1))
-    jobs.keep_latest_jobs(deliver([newer, job(None)], "jobs_typed"), folder)
-    table = jobs.keep_latest_jobs(deliver([older, newer, job(2)], "jobs_typed"), folder)
+    jobs.keep_latest_jobs(deliver([newer, job(None)], "jobs_typed"), target)
+    table = jobs.keep_latest_jobs(deliver([older, newer, job(2)], "jobs_typed"), target)
     assert_rows(table.select("job_req_id", "city", "rows_seen"), [(1, "new", 3), (2, None, 1)])
 
 
-def test_a_batch_that_is_replayed_after_a_crash_counts_once(deliver, folder, monkeypatch):
+def test_a_batch_that_is_replayed_after_a_crash_counts_once(deliver, target, monkeypatch):
     merge = jobs.KeyedTable.merge
 
     def merge_and_crash(*arguments):
@@ -61,48 +63,44 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(deliver, folder, mon
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
         patch.setattr(jobs.KeyedTable, "merge", merge_and_crash)
-        jobs.keep_latest_jobs(deliver([job(1), job(2)], "jobs_typed"), folder)
-    table = jobs.keep_latest_jobs(deliver([job(1)], "jobs_typed"), folder)
+        jobs.keep_latest_jobs(deliver([job(1), job(2)], "jobs_typed"), target)
+    table = jobs.keep_latest_jobs(deliver([job(1)], "jobs_typed"), target)
     assert_rows(table.select("job_req_id", "rows_seen"), [(1, 2), (2, 1)])
 
 
-def test_an_anonymized_application_stays_deleted(deliver, folder):
+def test_an_anonymized_application_stays_deleted(deliver, target):
     first = [event(1), event(2, created_date=day(9)), event(3, **ERASED), event(None)]
-    assert jobs.keep_milestones(deliver(first), folder).count() == 2
-    table = jobs.keep_milestones(deliver([event(1, **ERASED), event(2), event(3)]), folder)
+    assert jobs.keep_milestones(deliver(first), target).count() == 2
+    table = jobs.keep_milestones(deliver([event(1, **ERASED), event(2), event(3)]), target)
     assert_rows(table.select("application_id", "date_application_review"), [(2, day(9))])
 
 
-def test_a_late_event_lowers_the_first_date_but_not_the_status(spark, dirty_dir, deliver, folder):
+def test_a_late_event_lowers_the_first_date_but_not_the_status(spark, dirty_dir, deliver, target):
     alignment = open_mart(spark, dirty_dir).staged.alignment
-    jobs.keep_current_status(deliver([event(1, "Hired"), event(2, "Hired")]), alignment, folder)
+    jobs.keep_current_status(deliver([event(1, "Hired"), event(2, "Hired")]), alignment, target)
     late = [event(1, "Withdrew", created_date=day(-300)), event(1), event(2, "Unmapped")]
     assert_rows(
-        jobs.keep_current_status(deliver(late), alignment, folder),
+        jobs.keep_current_status(deliver(late), alignment, target),
         [(1, "Hired", "Live", day(0), day(-300)), (2, "Unmapped", None, day(0), day(0))],
     )
 
 
-def test_a_redelivered_event_counts_once_and_a_late_one_in_its_own_week(deliver, folder):
-    jobs.keep_weekly_activity(deliver([event(1, "Hired"), event(1, None)]), folder)
+def test_a_redelivered_event_counts_once_and_a_late_one_in_its_own_week(deliver, target):
+    jobs.keep_weekly_activity(deliver([event(1, "Hired"), event(1, None)]), target)
     again = [event(1, "Hired", created_date=day(offset)) for offset in (0, 6, -365)]
-    table = jobs.keep_weekly_activity(deliver(again), folder)
+    table = jobs.keep_weekly_activity(deliver(again), target)
     assert_rows(table, [(day(0), "Hired", 2), (day(-371), "Hired", 1)])
 
 
-def test_an_acceptance_answers_every_offer_up_to_14_days_before_it(deliver, folder):
-    def offers(application_id):
-        return [event(application_id, "Verbal Offer Extended", created_date=day(n)) for n in range(40)]
-
-    def acceptances(application_id):
-        return [event(application_id, "Offer Accepted", created_date=day(n)) for n in (20, 22)]
+def test_an_acceptance_answers_every_offer_up_to_14_days_before_it(deliver, target):
+    def on_days(application_id, status, days):
+        return [event(application_id, status, created_date=day(n)) for n in days]
 
-    jobs.keep_offer_responses(deliver(offers(1) + acceptances(2)), folder)
-    table = jobs.keep_offer_responses(deliver(offers(2) + acceptances(1)), folder)
-    answers = {n: 20 for n in range(6, 21)} | {21: 22, 22: 22}
-    expected = [
-        (application_id, day(n), *((day(answers[n]), answers[n] - n) if n in answers else (None,) * 2))
-        for application_id in (1, 2)
-        for n in range(40)
-    ]
-    assert_rows(table, expected)
+    offers, acceptances = ("Verbal Offer Extended", range(40)), ("Offer Accepted", [20, 22])
+    jobs.keep_offer_responses(deliver(on_days(1, *offers) + on_days(2, *acceptances)), target)
+    later = deliver(on_days(2, *offers) + on_days(1, *acceptances))
+    answers = {n: (day(20), 20 - n) for n in range(6, 21)} | {21: (day(22), 1), 22: (day(22), 0)}
+    assert_rows(
+        jobs.keep_offer_responses(later, target),
+        [(key, day(n), *answers.get(n, (None, None))) for key in (1, 2) for n in range(40)],
+    )
