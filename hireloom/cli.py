@@ -15,7 +15,7 @@ from hireloom.mart.model import Mart
 from hireloom.plans.refresh import refresh_mart, stage_and_refresh
 from hireloom.plans.snapshots import add_snapshot, read_snapshots, seats_by_status
 from hireloom.plans.staging import load_declared, load_inferred
-from hireloom.plans.summaries import describe_tables
+from hireloom.plans.summaries import row_counts
 from hireloom.plans.tenants import describe_tenants, publish_tenant
 from hireloom.session import build_session
 from hireloom.settings import CURRENT_RULES, EARLIER_RULES, Settings
@@ -40,29 +40,29 @@ PLAIN_STREAMS = {
 
 def stage(source: TableStore, target: TableStore, settings: Settings) -> DataFrame:
     """Load the mart's raw extracts under their declared schemas."""
-    return describe_tables(target.read_all(load_declared(source, target, settings.tenant)))
+    return row_counts(target, load_declared(source, target, settings.tenant))
 
 
 def onboard(source: TableStore, target: TableStore, settings: Settings) -> DataFrame:
     """Load every raw table under inferred types."""
-    return describe_tables(target.read_all(load_inferred(source, target, settings.tenant)))
+    return row_counts(target, load_inferred(source, target, settings.tenant))
 
 
 def refresh(source: TableStore, target: TableStore, settings: Settings) -> DataFrame:
     """Rebuild the mart from staged tables."""
     written = refresh_mart(Mart(StagedTables(source), settings), target)
-    return describe_tables(target.read_all(written))
+    return row_counts(target, written)
 
 
 def resume(source: TableStore, target: TableStore, settings: Settings) -> DataFrame:
     """Finish a refresh that stopped midway."""
     written = refresh_mart(Mart(StagedTables(source), settings), target, resume=True)
-    return describe_tables(target.read_all(written))
+    return row_counts(target, written)
 
 
 def run(source: TableStore, target: TableStore, settings: Settings) -> DataFrame:
     """Stage the raw extracts and rebuild the mart from them."""
-    return describe_tables(target.read_all(stage_and_refresh(source, target, settings)))
+    return row_counts(target, stage_and_refresh(source, target, settings))
 
 
 def publish(source: TableStore, target: FolderStore, settings: Settings) -> DataFrame:

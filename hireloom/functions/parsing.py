@@ -24,9 +24,14 @@ MINUTE_TIME = MONTH_FIRST_DATE + r" \d\d?:\d\d"
 TWELVE_HOUR_TIME = MONTH_FIRST_DATE + r" (0?[1-9]|1[0-2]):\d\d:\d\d [AaPp][Mm]"
 
 
+def is_boolean(text: Column) -> Column:
+    """Whether text is one of true/false, t/f, yes/no, y/n, on/off and 1/0."""
+    return _is_token(text, TRUE_TOKENS + FALSE_TOKENS)
+
+
 def parse_boolean(text: Column) -> Column:
-    """Read true/false, t/f, yes/no, y/n, on/off or 1/0."""
-    return F.when(_is_token(text, TRUE_TOKENS + FALSE_TOKENS), _is_token(text, TRUE_TOKENS))
+    """Read a boolean."""
+    return F.when(is_boolean(text), _is_token(text, TRUE_TOKENS))
 
 
 def is_number(text: Column) -> Column:
@@ -46,8 +51,9 @@ def parse_double(text: Column) -> Column:
 
 def parse_default_time(text: Column) -> Column:
     """Read `yyyy-MM-dd` or `M/d/yyyy`, with or without a 24-hour time to the second."""
-    return F.when(_has_shape(text, YEAR_FIRST_TIME), text.try_cast("timestamp_ntz")).when(
-        _has_shape(text, MONTH_FIRST_TIME), _read_month_first(text)
+    return F.coalesce(
+        F.when(_has_shape(text, YEAR_FIRST_TIME, telltale="-"), text.try_cast("timestamp_ntz")),
+        F.when(_has_shape(text, MONTH_FIRST_TIME, telltale="/"), _read_month_first(text)),
     )
 
 
@@ -58,7 +64,7 @@ def parse_date(text: Column) -> Column:
 
 def parse_minute_time(text: Column) -> Column:
     """Read `M/d/yyyy H:mm`, a 24-hour time without seconds."""
-    return F.when(_has_shape(text, MINUTE_TIME), _read_month_first(text))
+    return F.when(_has_shape(text, MINUTE_TIME, telltale=":"), _read_month_first(text))
 
 
 def parse_twelve_hour_time(text: Column) -> Column:
@@ -66,11 +72,13 @@ def parse_twelve_hour_time(text: Column) -> Column:
     before_noon = F.replace(F.substring_index(text, " ", 2), F.lit(" 12:"), F.lit(" 0:"))
     hours_later = F.when(text.rlike("[Pp]"), 12).otherwise(0)
     moment = _read_month_first(before_noon) + F.make_dt_interval(hours=hours_later)
-    return F.when(_has_shape(text, TWELVE_HOUR_TIME), moment)
+    return F.when(_has_shape(text, TWELVE_HOUR_TIME, telltale=":"), moment)
 
 
-def _has_shape(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A(?:{pattern})\z")
+def _has_shape(text: Column, pattern: str, telltale: str | None = None) -> Column:
+    """Match the whole text. A `telltale` that every match contains rejects most text far sooner."""
+    matches = text.rlike(rf"\A(?:{pattern})\z")
+    return text.contains(telltale) & matches if telltale else matches
 
 
 def _is_token(text: Column, tokens: Sequence[str]) -> Column:

@@ -66,13 +66,15 @@ def fact_recruitment_transactions(
     Where a history names several candidates, jobs or recruiters, an id and its hashed key are each
     the greatest of their own kind, and so may belong to different ones.
     """
-    events = lookup_join(applicants, jobs.select("job_req_id", "recruiter_name"), "job_req_id")
+    recruiters = jobs.select("job_req_id", "recruiter_name")
+    recruiters = recruiters.withColumn("recruiter_id", hashed_id("recruiter_name"))
+    events = lookup_join(applicants, recruiters, "job_req_id")
     greatest = {
         "applicant_key": tenant_key("candidate_id", tenant),
         "applicant_id": "candidate_id",
         "job_req_key": tenant_key("job_req_id", tenant),
         "job_req_id": "job_req_id",
-        "recruiter_id": hashed_id("recruiter_name"),
+        "recruiter_id": "recruiter_id",
         "recruiter_name": "recruiter_name",
     }
     step, status = "survivor_application_step_name", "survivor_ats_application_status"
@@ -101,6 +103,13 @@ def offer_holders(survivors: DataFrame) -> DataFrame:
     return survivors.where(at_offer & F.col("application_id").isNotNull())
 
 
+def with_offer_counts(jobs: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The deduplicated jobs that have an id, each with the number of `offers` that it has out."""
+    counts = offer_holders(survivors).groupBy("job_req_id").agg(F.count("*").alias("offers"))
+    counted = jobs.dropna(subset="job_req_id").join(counts, "job_req_id", "left")
+    return counted.fillna(0, ["offers"])
+
+
 def filled_seats(
     applicants: DataFrame, survivors: DataFrame, jobs: DataFrame, rules: MartRules
 ) -> DataFrame:

@@ -92,11 +92,13 @@ def similar_names(applicants: DataFrame) -> DataFrame:
         profiles.select(spelling("last_name").alias("group"), F.col(CANDIDATE).alias("member")),
         links(namesakes, "last_name", 0).union(links(near, "other", 1)),
     )
+    # Namesakes meet in both orders, of which one is enough.
+    one, other = F.col("member"), F.col("other_member")
     return (
-        pairs.where(F.col("member") != F.col("other_member"))
+        pairs.where(F.when(F.col("distance") == 0, one < other).otherwise(one != other))
         .groupBy(
-            F.least("member", "other_member").alias(CANDIDATE),
-            F.greatest("member", "other_member").alias("other_candidate_id"),
+            F.least(one, other).alias(CANDIDATE),
+            F.greatest(one, other).alias("other_candidate_id"),
         )
         .agg(F.min("distance").alias("distance"))
     )

@@ -27,15 +27,21 @@ def unpivot_events(
     return df.unpivot(list(ids), values, label, value).where(F.col(value).isNotNull())
 
 
-def cells(df: DataFrame) -> DataFrame:
-    """One row per cell: its column's `position` from 1, and its `value` as text.
+def cells(df: DataFrame, positions: Sequence[int] | None = None) -> DataFrame:
+    """One row per cell, of all columns or of some: its `position` from 1 and its `value` as text.
 
     A test then needs one expression for all columns, where a copy per column would outgrow
     generated code on a wide table.
     """
-    values = ", ".join(f"CAST({quote_name(name)} AS string)" for name in df.columns)
-    indexed = df.selectExpr(f"posexplode(array({values})) AS (index, value)")
-    return indexed.selectExpr("index + 1 AS position", "value")
+    names = df.columns
+    positions = range(1, len(names) + 1) if positions is None else positions
+    values = ", ".join(f"string({quote_name(names[position - 1])})" for position in positions)
+    numbers = ", ".join(map(str, positions))
+    return (
+        df.where(F.lit(len(positions) > 0))
+        .selectExpr(f"posexplode(array({values})) AS (index, value)")
+        .selectExpr(f"int(array({numbers})[index]) AS position", "string(value) AS value")
+    )
 
 
 def measure_columns(

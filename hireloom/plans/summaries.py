@@ -1,6 +1,6 @@
 """Describe stored tables, so that a job's result can be checked without reading it row by row."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField
 from hireloom.functions.columns import quote_name, quote_text
 from hireloom.operators.reshape import measure_columns, union_all
 from hireloom.sources.literals import inline_table
+from hireloom.sources.stores import TableStore
 
 # A value of each type as a number; dates and times count seconds from 1970-01-01 00:00.
 _AS_NUMBER = {
@@ -26,6 +27,14 @@ def first_key(df: DataFrame) -> str | None:
     return next((name for name in df.columns if name.endswith("_key")), None)
 
 
+def row_counts(store: TableStore, names: Iterable[str]) -> DataFrame:
+    """The number of rows in each table, which Parquet tells without any of them being read."""
+    return union_all(
+        df.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, df in store.read_all(names).items()
+    )
+
+
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, its columns, rows, non-null cells and, if it has a key column, distinct keys."""
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import quote_name
 from hireloom.functions.labels import first_match, recode
+from hireloom.functions.parsing import is_number, parse_date, parse_default_time
 from hireloom.operators.reshape import cells, measure_columns, union_all
 from hireloom.sources.literals import inline_table
 from hireloom.staging.extracts import Extract
@@ -19,34 +20,38 @@ COLUMN = ["table_name", "column_name"]
 
 def cast_failures(tables: Mapping[str, DataFrame], extracts: Mapping[str, Extract]) -> DataFrame:
     """Per declared column that is not text, the values that would fail, and the commonest one."""
-    columns, values = [], []
-    for table_name, raw in tables.items():
-        typed = [column for column in extracts[table_name] if column.type is not ColumnType.VARCHAR]
-        columns += [(table_name, position, column.name) for position, column in enumerate(typed, 1)]
-        type_name = F.element_at(F.lit([column.type.name for column in typed]), F.col("position"))
-        labels = {"table_name": F.lit(table_name), "type_name": type_name}
-        values.append(cells(declared_text(raw, table_name, typed)).withColumns(labels))
-
     value = F.col("value")
-    fails = first_match(
-        (F.col("type_name") == kind.name, try_convert(value, kind).isNull()) for kind in ColumnType
-    )
+    fails = first_match((_is_type(kind), try_convert(value, kind).isNull()) for kind in ColumnType)
     # All good values of a column fall in one group, so only failures are shuffled one by one.
-    groups = (
-        union_all(values)
-        .where(value.isNotNull())
-        .groupBy("table_name", "position", F.when(fails, value).alias("failure"))
-        .count()
-    )
+    failure = F.when(fails, value).alias("failure")
+    groups = _typed_values(tables, extracts).groupBy(*COLUMN, failure).count()
     failed, rows = F.col("failure").isNotNull(), F.col("count")
-    counts = groups.groupBy("table_name", "position").agg(
+    counts = groups.groupBy(COLUMN).agg(
         F.sum(rows).alias("non_null"),
         F.sum(F.when(failed, rows)).alias("failures"),
         F.min(F.when(failed, F.struct(-rows, "failure")))["failure"].alias("commonest_failure"),
     )
-    schema = "table_name string, position int, column_name string"
-    declared = inline_table(counts.sparkSession, columns, schema)
-    return declared.join(counts, ["table_name", "position"], "left").fillna(0).drop("position")
+    columns = [(name, column.name) for name in tables for column in _typed_columns(extracts[name])]
+    declared = inline_table(counts.sparkSession, columns, "table_name string, column_name string")
+    return declared.join(counts, COLUMN, "left").fillna(0)
+
+
+def precision_losses(tables: Mapping[str, DataFrame], extracts: Mapping[str, Extract]) -> DataFrame:
+    """Per declared column, the values that convert but lose something, and the least such value."""
+    value = F.col("value")
+    is_integer = _is_type(ColumnType.NUMBER) & is_number(value)
+    has_clock = _is_type(ColumnType.DATE) & value.contains(":")
+    loss = (
+        F.when(is_integer & value.rlike(r"\.\d*[1-9]"), "fraction")
+        .when(is_integer & value.rlike(r"\A[+-]?0\d"), "leading_zeros")
+        .when(has_clock & (parse_default_time(value) > parse_date(value)), "clock_time")
+    )
+    return (
+        _typed_values(tables, extracts)
+        .groupBy(*COLUMN, loss.alias("loss"))
+        .agg(F.count("*").alias("affected_rows"), F.min(value).alias("example"))
+        .dropna(subset="loss")
+    )
 
 
 def schema_drift(tables: Mapping[str, DataFrame], extracts: Mapping[str, Extract]) -> DataFrame:
@@ -57,7 +62,12 @@ def schema_drift(tables: Mapping[str, DataFrame], extracts: Mapping[str, Extract
     """
     renamed = {name: with_declared_names(raw, extracts[name]) for name, raw in tables.items()}
     stored_type = recode("inferred_type", {kind.name: name for kind, name in STORED_TYPES.items()})
-    found = infer_types(renamed).select(*COLUMN, "non_null", stored_type.alias("inferred_type"))
+    found = infer_types(renamed).select(
+        "table_name",
+        F.col("header").alias("column_name"),
+        stored_type.alias("inferred_type"),
+        "is_empty",
+    )
     columns = [
         (table_name, column.name, STORED_TYPES[column.type])
         for table_name in tables
@@ -68,11 +78,11 @@ def schema_drift(tables: Mapping[str, DataFrame], extracts: Mapping[str, Extract
     verdict = (
         F.when(F.col("inferred_type").isNull(), "missing")
         .when(F.col("declared_type").isNull(), "new")
-        .when(F.col("non_null") == 0, "empty")
+        .when(F.col("is_empty"), "empty")
         .when(F.col("declared_type") == F.col("inferred_type"), "same")
         .otherwise("drifted")
     )
-    return declared.join(found, COLUMN, "full").withColumn("verdict", verdict).drop("non_null")
+    return declared.join(found, COLUMN, "full").withColumn("verdict", verdict).drop("is_empty")
 
 
 def text_lengths(tables: Mapping[str, DataFrame], limit: int) -> DataFrame:
@@ -90,3 +100,27 @@ def text_lengths(tables: Mapping[str, DataFrame], limit: int) -> DataFrame:
 
     measured = union_all(measure_columns(df, name, measures(df)) for name, df in tables.items())
     return measured.drop("position").withColumn("fits", F.col("over_limit") == 0)
+
+
+def _typed_columns(extract: Extract) -> Extract:
+    return tuple(column for column in extract if column.type is not ColumnType.VARCHAR)
+
+
+def _typed_values(tables: Mapping[str, DataFrame], extracts: Mapping[str, Extract]) -> DataFrame:
+    """Each raw value that staging would convert, with its table, its column and `type_name`."""
+
+    def values(table_name: str, columns: Extract) -> DataFrame:
+        index = F.col("position") - 1
+        return cells(declared_text(tables[table_name], table_name, columns)).select(
+            F.lit(table_name).alias("table_name"),
+            F.lit([column.name for column in columns])[index].alias("column_name"),
+            F.lit([column.type.name for column in columns])[index].alias("type_name"),
+            "value",
+        )
+
+    stacked = union_all(values(name, _typed_columns(extracts[name])) for name in tables)
+    return stacked.dropna(subset="value")
+
+
+def _is_type(column_type: ColumnType) -> Column:
+    return F.col("type_name") == column_type.name

@@ -8,11 +8,13 @@ from hireloom.mart.model import Mart, open_mart
 from hireloom.mart.schemas import MART_TABLES, MAX_TEXT_LENGTH
 from hireloom.operators.sketches import column_cardinalities, frequent_values
 from hireloom.quality import extracts, lookups, reconciliation, records
-from hireloom.settings import EARLIER_RULES, STORED_EXTRACT, Settings
+from hireloom.settings import EARLIER_RULES, NEW_EXTRACT, STORED_EXTRACT, Settings
 from hireloom.sources.stores import FolderStore
-from hireloom.staging.extracts import ALL_EXTRACTS, MART_EXTRACTS
+from hireloom.staging.extracts import ALL_EXTRACTS, MART_EXTRACTS, OFFERS
+from hireloom.staging.loading import convert_leniently, declared_text, stage_extract
 
 LARGE_EXTRACTS = ["applicants_untyped", "jobs_untyped", "offers_untyped"]
+CONVERTED_EXTRACTS = [*LARGE_EXTRACTS, "application_status_alignment_untyped"]
 
 # Columns of the status history in which a dominant value would skew a join or betray a placeholder.
 SKEW_COLUMNS = ["job_req_id", "candidate_id", "source_details", "email_address", "city"]
@@ -21,8 +23,14 @@ FREQUENT_SHARE = 0.005
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which declared number, date and time columns would fail a load, and on what value."""
-    names = [*LARGE_EXTRACTS, "application_status_alignment_untyped"]
-    return extracts.cast_failures(FolderStore(spark, data_dir).read_all(names), ALL_EXTRACTS)
+    tables = FolderStore(spark, data_dir).read_all(CONVERTED_EXTRACTS)
+    return extracts.cast_failures(tables, ALL_EXTRACTS)
+
+
+def precision_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which declared columns would silently lose a fraction, leading zeros or a clock time."""
+    tables = FolderStore(spark, data_dir).read_all(CONVERTED_EXTRACTS)
+    return extracts.precision_losses(tables, ALL_EXTRACTS)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +90,28 @@ def date_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return applications.union(jobs)
 
 
+def current_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applications whose stated current status is not that of their latest events."""
+    return records.stale_current_statuses(open_mart(spark, data_dir).staged.applicants)
+
+
+def offer_history_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers for which neither the stored history nor the new extract shows an offer event."""
+    store = FolderStore(spark, data_dir)
+    text = declared_text(store.read("offers_untyped"), "offers_untyped", OFFERS)
+    incoming = stage_extract(store, "applicants_untyped", NEW_EXTRACT.tenant)
+    history = store.read("applicants_typed").unionByName(incoming)
+    return records.unsupported_offers(convert_leniently(text, OFFERS), history)
+
+
+def seat_shortfall_report(
+    spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
+) -> DataFrame:
+    """The jobs whose openings or offers do not all fit in the seat inventory."""
+    mart = open_mart(spark, data_dir, settings)
+    return reconciliation.seat_shortfalls(mart.jobs, mart.survivors)
+
+
 def application_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every staged application, whether the mart keeps it or why it is dropped."""
     mart = open_mart(spark, data_dir)

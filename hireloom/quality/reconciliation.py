@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.aggregates import any_flags
+from hireloom.functions.columns import named
 from hireloom.mart.applications import is_anonymized
+from hireloom.mart.facts import with_offer_counts
 from hireloom.mart.model import Mart
 from hireloom.mart.schemas import FACTS
 from hireloom.operators.joins import flag_matching
@@ -49,6 +51,19 @@ def drop_reasons(applicants: DataFrame, jobs: DataFrame, survivors: DataFrame) -
     )
 
 
+def seat_shortfalls(jobs: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The jobs with more openings than the seat inventory lists, or with more offers than seats."""
+    beyond_seats = {
+        "unlisted_openings": F.greatest("number_of_openings", "seats") - F.col("seats"),
+        "unseated_offers": F.greatest("offers", "seats") - F.col("seats"),
+    }
+    return (
+        with_offer_counts(jobs, survivors)
+        .select("job_req_id", "number_of_openings", "seats", "offers", *named(beyond_seats))
+        .where(F.greatest(*beyond_seats) > 0)
+    )
+
+
 def key_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per fact and key, the rows whose key is null, in no dimension row, or in several.
 

@@ -1,13 +1,14 @@
-"""Checks of staged rows: dangling ids, attributes that disagree and dates that run backwards."""
+"""Checks of staged rows: dangling ids, values that disagree and dates that run backwards."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.aggregates import latest_value
+from hireloom.functions.aggregates import any_flags, latest_value
 from hireloom.functions.dates import days_between
-from hireloom.operators.joins import drop_matching, keep_matching
+from hireloom.mart.vocabulary import OFFER_STATUSES
+from hireloom.operators.joins import drop_matching, flag_matching, keep_matching, lookup_join
 from hireloom.operators.reshape import unpivot_events
 from hireloom.sources.scratch import materialize
 
@@ -88,3 +89,46 @@ def backward_dates(
         .groupBy(F.lit(entity).alias("entity"), F.col(id_column).alias("entity_id"), "rule_name")
         .agg(F.count("*").alias("bad_rows"), F.max("days").alias("worst_days"))
     )
+
+
+def stale_current_statuses(applicants: DataFrame) -> DataFrame:
+    """The current statuses that an application claims but that none of its latest events has.
+
+    Survivors are chosen by that claim. `status_date` is the last day on which the application
+    really had the status, if it ever did.
+    """
+    has_it = F.col("application_status") == F.col("application_current_status")
+    claims = (
+        applicants.dropna(subset="application_id")
+        .groupBy("application_id", "application_current_status")
+        .agg(
+            F.max(F.when(has_it, F.col("created_date"))).alias("status_date"),
+            F.max("created_date").alias("last_event_date"),
+        )
+    )
+    last_event = F.max("last_event_date").over(Window.partitionBy("application_id"))
+    is_latest = F.col("status_date").eqNullSafe(F.col("last_event_date"))
+    return claims.withColumn("last_event_date", last_event).where(
+        F.col("application_current_status").isNotNull() & ~is_latest
+    )
+
+
+def unsupported_offers(offers: DataFrame, applicants: DataFrame) -> DataFrame:
+    """The offers that the status history does not bear out, each with its `problem`."""
+    offer = ["offer_id", "application_id", F.col("req_number").alias("job_req_id")]
+    sent = offers.groupBy(offer).agg(F.count("*").alias("revisions"))
+    events = keep_matching(applicants, offers, "application_id")
+    applications = events.groupBy("application_id").agg(
+        *any_flags({"had_offer": F.col("application_status").isin(*OFFER_STATUSES)})
+    )
+    checked = flag_matching(sent, events, ["application_id", "job_req_id"], "same_job")
+    problem = (
+        F.when(F.isnull("had_offer"), "unknown_application")
+        .when(~F.col("same_job"), "other_job")
+        .when(~F.col("had_offer"), "no_offer_event")
+    )
+    return (
+        lookup_join(checked, applications, "application_id")
+        .select(*sent.columns, problem.alias("problem"))
+        .dropna(subset="problem")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.columns import is_true, named
 from hireloom.functions.dates import days_between
 from hireloom.functions.labels import day_band_labels
-from hireloom.mart.facts import offer_holders
+from hireloom.mart.facts import with_offer_counts
 from hireloom.mart.jobs import with_ageing
 from hireloom.mart.vocabulary import AGE_BAND_BOUNDS
 from hireloom.operators.ranking import top_per_group
@@ -82,18 +82,12 @@ def seat_coverage(jobs: DataFrame, survivors: DataFrame) -> DataFrame:
     An offer takes one seat, so a job fills the lesser of its seats and its offers; no seat rows
     need to be made.
     """
-    offers = offer_holders(survivors).groupBy("job_req_id").agg(F.count("*").alias("offers"))
     counts = {
         "jobs": F.count("*"),
         "seats": F.sum("seats"),
-        "filled_seats": F.sum(F.least("seats", F.coalesce("offers", F.lit(0)))),
+        "filled_seats": F.sum(F.least("seats", "offers")),
     }
-    departments = (
-        jobs.dropna(subset="job_req_id")
-        .join(offers, "job_req_id", "left")
-        .groupBy(*ORGANISATION)
-        .agg(*named(counts))
-    )
+    departments = with_offer_counts(jobs, survivors).groupBy(*ORGANISATION).agg(*named(counts))
     totals = with_subtotals(departments, {level: level for level in ORGANISATION}, counts)
     return totals.withColumn("fill_rate", F.try_divide("filled_seats", "seats"))
 

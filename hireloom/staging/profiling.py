@@ -1,15 +1,16 @@
 """Infer the type of every raw column from all of its values, in one scan per table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions import parsing
-from hireloom.functions.columns import named
+from hireloom.functions.columns import any_of, named
 from hireloom.functions.labels import first_match
 from hireloom.operators.reshape import cells, union_all
-from hireloom.staging.headers import header_mapping
+from hireloom.session import run_concurrently
+from hireloom.sources.literals import inline_table
 from hireloom.staging.types import ColumnType
 
 # A column is boolean only if one of these occurs in it, so Yes/No stays text and 0/1 is a number.
@@ -18,6 +19,11 @@ BOOLEAN_WORDS = ("true", "True", "TRUE", "false", "False", "FALSE")
 # Rows with a dot or a colon that it takes to choose FLOAT over NUMBER or TIMESTAMP over DATE.
 MIN_EVIDENCE = 2
 
+# The search for columns that can only be text ends once it has found this many such values.
+TEXT_WITNESSES = 10_000
+
+COLUMN = ["table_name", "position"]
+
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, for each column of `tables`, the values that look like each type.
@@ -25,30 +31,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each task reduces its rows to one set of counters per column, so nothing of size is shuffled.
     Counters that the caller does not select are never computed.
     """
-    value = F.col("value")
-    # Byte comparisons rule out most text before any pattern is run. ":" follows "9" in ASCII.
-    is_short = F.octet_length(value) <= len("false")
-    may_be_numeric = value < ":"
-    counters = {
-        "row_count": F.count("*"),
-        "non_null": F.count(value),
-        "boolean_tokens": F.count_if(is_short & parsing.parse_boolean(value).isNotNull()),
-        "boolean_words": F.count_if(is_short & value.isin(*BOOLEAN_WORDS)),
-        "numbers": F.count_if(may_be_numeric & parsing.is_number(value)),
-        "default_times": F.count_if(may_be_numeric & parsing.parse_default_time(value).isNotNull()),
-        "ampm_times": F.count_if(
-            may_be_numeric & parsing.parse_twelve_hour_time(value).isNotNull()
-        ),
-        "with_dot": F.count_if(value.contains(".")),
-        "with_colon": F.count_if(value.contains(":")),
-    }
-    aggregates = named(counters)
-    counted = union_all(
-        cells(df).groupBy("position").agg(*aggregates).withColumn("table_name", F.lit(name))
-        for name, df in tables.items()
-    )
-    columns = header_mapping(counted.sparkSession, tables)
-    return columns.join(counted, ["table_name", "position"], "left").fillna(0, list(counters))
+    return _profile(tables, {name: range(1, len(df.columns) + 1) for name, df in tables.items()})
 
 
 def type_tests(min_evidence: int = MIN_EVIDENCE) -> dict[ColumnType, Column]:
@@ -68,10 +51,19 @@ def type_tests(min_evidence: int = MIN_EVIDENCE) -> dict[ColumnType, Column]:
 
 
 def infer_types(tables: Mapping[str, DataFrame], min_evidence: int = MIN_EVIDENCE) -> DataFrame:
-    """The profile of each column plus `inferred_type`. One misfit value makes a column text."""
+    """Each column of `tables` with its `inferred_type`, and whether it `is_empty`.
+
+    A type must fit every value, so a single value that fits none settles a column as text. Most
+    columns show one within their first rows. Only the others are profiled, each in full, and the
+    bulk of an extract is never read.
+    """
     fitting = first_match((fits, kind.name) for kind, fits in type_tests(min_evidence).items())
-    inferred = fitting.otherwise(ColumnType.VARCHAR.name)
-    return profile_columns(tables).withColumn("inferred_type", inferred)
+    return _profile(tables, _undecided_positions(tables)).select(
+        *COLUMN,
+        "header",
+        fitting.otherwise(ColumnType.VARCHAR.name).alias("inferred_type"),
+        (F.col("is_profiled") & (F.col("non_null") == 0)).alias("is_empty"),
+    )
 
 
 def inferred_schemas(
@@ -83,3 +75,58 @@ def inferred_schemas(
     for table_name, _, type_name in sorted(inferred.collect()):
         schemas[table_name].append(ColumnType[type_name])
     return schemas
+
+
+def _shapes(value: Column) -> dict[str, Column]:
+    """Whether a value has each of the shapes that some type takes, by the name of its counter."""
+    # Byte comparisons rule out most text before any pattern is run. ":" follows "9" in ASCII.
+    is_short, may_be_numeric = F.octet_length(value) <= len("false"), value < ":"
+    return {
+        "boolean_tokens": is_short & parsing.is_boolean(value),
+        "numbers": may_be_numeric & parsing.is_number(value),
+        "default_times": may_be_numeric & parsing.parse_default_time(value).isNotNull(),
+        "ampm_times": may_be_numeric & parsing.parse_twelve_hour_time(value).isNotNull(),
+    }
+
+
+def _undecided_positions(tables: Mapping[str, DataFrame]) -> dict[str, list[int]]:
+    """Per table, the columns in which a brief search finds no value that could only be text."""
+    value = F.col("value")
+    only_text = value.isNotNull() & ~any_of(_shapes(value).values())
+
+    def undecided(df: DataFrame) -> list[int]:
+        witnesses = cells(df).where(only_text).select("position").take(TEXT_WITNESSES)
+        settled = {row.position for row in witnesses}
+        return [position for position in range(1, len(df.columns) + 1) if position not in settled]
+
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, run_concurrently(spark, undecided, tables.values())))
+
+
+def _profile(tables: Mapping[str, DataFrame], positions: Mapping[str, Sequence[int]]) -> DataFrame:
+    """One row per column; the counters of those not at `positions` are zero."""
+    value = F.col("value")
+    counters = named(
+        {
+            "row_count": F.count("*"),
+            "non_null": F.count(value),
+            **{name: F.count_if(has_shape) for name, has_shape in _shapes(value).items()},
+            "with_dot": F.count_if(value.contains(".")),
+            "with_colon": F.count_if(value.contains(":")),
+            "boolean_words": F.count_if(value.isin(*BOOLEAN_WORDS)),
+        }
+    )
+    counted = union_all(
+        cells(df, positions[name])
+        .groupBy("position")
+        .agg(F.lit(name).alias("table_name"), *counters)
+        for name, df in tables.items()
+    )
+    columns = [
+        (name, position, header, position in positions[name])
+        for name, df in tables.items()
+        for position, header in enumerate(df.columns, start=1)
+    ]
+    schema = "table_name string, position int, header string, is_profiled boolean"
+    listed = inline_table(counted.sparkSession, columns, schema)
+    return listed.join(counted, COLUMN, "left").fillna(0)

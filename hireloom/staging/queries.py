@@ -13,13 +13,13 @@ from hireloom.staging.types import ColumnType, try_convert
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind type inference: how many values of each raw column look like what."""
     tables = read_raw_tables(FolderStore(spark, data_dir))
-    return profile_columns(tables).drop("header", "column_name", "boolean_words")
+    return profile_columns(tables).drop("header", "is_profiled", "boolean_words")
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each raw table would be given, judged by all of its values."""
     tables = read_raw_tables(FolderStore(spark, data_dir))
-    return infer_types(tables).select("table_name", "position", "header", "inferred_type")
+    return infer_types(tables).drop("is_empty")
 
 
 def parse_timestamps_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from hireloom.sources.stores import CatalogStore, FolderStore
 from hireloom.staging.extracts import ALL_EXTRACTS, JOBS, Declared
 from hireloom.staging.headers import column_names, snake_case
 from hireloom.staging.loading import stage_declared, stage_table
-from hireloom.staging.profiling import inferred_schemas
+from hireloom.staging.profiling import TEXT_WITNESSES, inferred_schemas
 from hireloom.staging.types import ColumnType
 from hireloom.views.extracts import offers_with_inferred_types
 from tests.comparison import assert_rows, sql_rows
@@ -96,6 +96,18 @@ def test_types_follow_from_all_values_and_not_from_names(spark):
     assert inferred_schemas({"raw": raw}) == {"raw": list(INFERRED.values())}
 
 
+def test_a_misfit_in_the_last_row_still_decides_the_type(spark):
+    rows = 3 * TEXT_WITNESSES
+    raw = spark.range(1, rows + 1, numPartitions=1).selectExpr(
+        "'text' AS note",
+        f"if(id = {rows}, 'x', string(id)) AS late_text",
+        f"if(id = {rows}, 'true', 'Yes') AS late_boolean",
+        f"if(id = {rows}, '7', NULL) AS late_number",
+    )
+    expected = [ColumnType.VARCHAR, ColumnType.VARCHAR, ColumnType.BOOLEAN, ColumnType.NUMBER]
+    assert inferred_schemas({"raw": raw}) == {"raw": expected}
+
+
 def test_one_fraction_or_time_can_be_made_enough(spark):
     raw = raw_table(spark, ["a", "b"], ["1.5", "2023-06-15 10:00:00"], ["2", "2023-06-15"])
     types = inferred_schemas({"raw": raw}, min_evidence=1)["raw"]
