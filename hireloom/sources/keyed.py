@@ -12,7 +12,6 @@ COMMIT = "_commit"
 DELETED = "_deleted"
 SNAPSHOT_MARKER = "_SNAPSHOT"
 CHANGES_MARKER = "_CHANGES"
-COMMITS_BEFORE_COMPACTION = 20
 
 
 class KeyedTable:
@@ -20,14 +19,15 @@ class KeyedTable:
 
     A merge writes only the rows that change, into a folder of its own, and then a marker. Folders
     without a marker are ignored, so a stop at any point leaves the old table or the new one. A key
-    may have several rows, which are replaced together, and null is a key like any other. One job
-    writes at a time.
+    may have several rows, which are replaced together, and null is a key like any other. Beyond
+    `max_commits` the table is compacted. One job writes at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_commits: int = 20):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.max_commits = max_commits
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -60,7 +60,7 @@ class KeyedTable:
         flag = F.col(deleted) if deleted else F.lit(False)
         kept = [name for name in changes.columns if name != deleted]
         self._commit(changes.select(*kept, flag.alias(DELETED)), CHANGES_MARKER)
-        if len(self._live_commits()) > COMMITS_BEFORE_COMPACTION:
+        if len(self._live_commits()) > self.max_commits:
             self.compact()
 
     def compact(self) -> None:

@@ -3,6 +3,7 @@
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +56,9 @@ class TableStore(ABC):
 class FolderStore(TableStore):
     """Parquet tables in a folder, each a file or subfolder called `name` or `name.parquet`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | PathLike):
         self.spark = spark
-        self._folder = folder
+        self._folder = fspath(folder)
 
     @property
     def root(self) -> str:

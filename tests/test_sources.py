@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hireloom.sources import files, keyed
+from hireloom.sources import files
 from hireloom.sources.keyed import KeyedTable
 from hireloom.sources.literals import inline_table
 from hireloom.sources.scratch import materialize, shared_folder, temporary_folder
@@ -43,8 +43,8 @@ def test_an_unfinished_commit_is_invisible_and_does_not_block_the_next(spark, ta
     assert_rows(table.read(), [(1, "a"), (1, "b"), (2, "e"), (None, "d")])
 
 
-def test_many_commits_are_compacted(spark, table, monkeypatch):
-    monkeypatch.setattr(keyed, "COMMITS_BEFORE_COMPACTION", 2)
+def test_many_commits_are_compacted(spark, table):
+    table.max_commits = 2
     for value in "ef":
         table.merge(inline_table(spark, [(1, value)], ROWS))
     assert_rows(table.read(), [(1, "f"), (2, "c"), (None, "d")])
