@@ -67,10 +67,12 @@ def drop_matching(
     return lookup_join(df, _distinct_keys(other, keys), keys, "left_anti", nulls_match)
 
 
-def flag_matching(df: DataFrame, other: DataFrame, keys: Keys, name: str) -> DataFrame:
+def flag_matching(
+    df: DataFrame, other: DataFrame, keys: Keys, name: str, nulls_match: bool = False
+) -> DataFrame:
     """Add a column that tells whether each row's key occurs in `other`; never null."""
     found = _distinct_keys(other, keys).withColumn(name, F.lit(True))
-    return lookup_join(df, found, keys).withColumn(name, is_true(name))
+    return lookup_join(df, found, keys, nulls_match=nulls_match).withColumn(name, is_true(name))
 
 
 def exclude_flagged(

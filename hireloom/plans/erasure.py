@@ -8,24 +8,36 @@ from hireloom.functions.labels import mask_when
 from hireloom.mart.applications import is_anonymized
 from hireloom.mart.vocabulary import ANONYMIZED, PERSONAL_COLUMNS
 from hireloom.operators.joins import flag_matching
-from hireloom.sources.scratch import materialize, temporary_folder
+from hireloom.sources.scratch import materialize
 from hireloom.sources.stores import FolderStore, output_store, require_apart
 
 HISTORY = "applicants_typed"
+IDS = ["candidate_id", "application_id"]
 
 
-def erasure_requests(applicants: DataFrame) -> DataFrame:
-    """The candidate and application ids of the rows that the source system has erased."""
-    return applicants.where(is_anonymized()).select("candidate_id", "application_id").distinct()
+def ids_to_erase(applicants: DataFrame) -> DataFrame:
+    """Every pair of ids in which the candidate or the application has an anonymized row.
 
+    Working this out on the ids alone leaves a single join for the history's full rows.
+    """
+    marked = applicants.where(is_anonymized()).select(IDS).distinct()
+    marked = materialize(marked, "erasure-requests")
+    pairs = flag_matching(applicants.select(IDS), marked, "candidate_id", "same_candidate")
+    pairs = flag_matching(pairs, marked, "application_id", "same_application")
+    return pairs.where(F.col("same_candidate") | F.col("same_application")).select(IDS).distinct()
 
-def scrub(applicants: DataFrame, requests: DataFrame) -> DataFrame:
-    """Blank the personal columns of every row that shares an id with a request; add `erased`."""
-    flagged = flag_matching(applicants, requests, "candidate_id", "same_candidate")
-    flagged = flag_matching(flagged, requests, "application_id", "same_application")
-    erased = F.col("same_candidate") | F.col("same_application") | is_true(is_anonymized())
+
+def scrub(applicants: DataFrame) -> DataFrame:
+    """Blank the personal columns of each row that is anonymized or shares an id with one that is.
+
+    Every row is kept, and `erased` tells which were blanked.
+    """
+    # Once stored, the ids have a known size; if they are few, the history is not shuffled at all.
+    listed = materialize(ids_to_erase(applicants), "erased-ids")
+    flagged = flag_matching(applicants, listed, IDS, "listed", nulls_match=True)
+    erased = F.col("listed") | is_true(is_anonymized())
     blanked = {name: mask_when(name, F.col("erased"), ANONYMIZED) for name in PERSONAL_COLUMNS}
-    return flagged.select(*applicants.columns, erased.alias("erased")).withColumns(blanked)
+    return flagged.withColumn("erased", erased).withColumns(blanked).drop("listed")
 
 
 def erase_anonymized_candidates(
@@ -34,9 +46,5 @@ def erase_anonymized_candidates(
     """Write a copy of the status history with no trace of erased contact details, and return it."""
     source, target = FolderStore(spark, data_dir), output_store(spark, output_dir, "erasure")
     require_apart(source, [HISTORY], target, [HISTORY])
-    applicants = source.read(HISTORY)
-    with temporary_folder(spark, "erasure-requests") as folder:
-        # Once stored, the requests have a known size; if they are few, the history is not shuffled.
-        requests = materialize(erasure_requests(applicants), "requests", folder)
-        target.write(scrub(applicants, requests), HISTORY)
+    target.write(scrub(source.read(HISTORY)), HISTORY)
     return target.read(HISTORY)

@@ -18,7 +18,8 @@ def merge_jobs(table: KeyedTable, incoming: DataFrame) -> DataFrame:
     A version approved before the stored one is stale and changes nothing. No job is deleted.
     """
     compared = F.struct(*(name for name in incoming.columns if name != TENANT_COLUMN))
-    stored = table.read().select("job_req_id", compared.alias("stored"))
+    resent = keep_matching(table.read(), incoming, "job_req_id")
+    stored = resent.select("job_req_id", compared.alias("stored"))
     # Inside a struct a null compares as the earliest time, instead of making the result null.
     is_older = F.struct("approved_date") < F.struct("stored.approved_date")
     action = (

@@ -28,6 +28,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -56,8 +59,8 @@ def arriving_files(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": MAX_FILE_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def stage_arriving_applicants(raw: DataFrame, tenant: str, target: StreamTarget) -> DataFrame:

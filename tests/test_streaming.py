@@ -1,5 +1,9 @@
 """Streaming jobs, each fed two deliveries with a restart in between."""
 
+import os
+import time
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -18,7 +22,7 @@ def target(tmp_path):
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Land rows as a new file, and return the stream of all files."""
+    """Land rows in a file that is a month older than the last; return the stream of all files."""
     landing = tmp_path / "landing"
     landing.mkdir()
     schemas = {
@@ -29,7 +33,10 @@ def deliver(spark, tmp_path):
 
     def land(rows, table_name="applicants_typed"):
         number = len(list(landing.iterdir()))
-        pq.write_table(arrow_table(table_name, rows), landing / f"{number}.parquet")
+        path = landing / f"{number}.parquet"
+        pq.write_table(arrow_table(table_name, rows), path)
+        written = time.time() - number * timedelta(days=30).total_seconds()
+        os.utime(path, (written, written))
         return jobs.arriving_files(spark, str(landing), schemas[table_name], files_per_batch=1)
 
     return land
