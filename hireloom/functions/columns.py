@@ -30,6 +30,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, list(conditions) or [F.lit(False)])
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter reaches a Parquet scan."""
+    return all_of(F.isnotnull(name) for name in names)
+
+
 def is_true(condition: ColumnOrName) -> Column:
     """A condition that is false where it would be null."""
     return as_column(condition).eqNullSafe(True)

@@ -7,6 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.columns import present
 from hireloom.functions.dates import days_between
 from hireloom.learning import training
 from hireloom.learning.training import SCORE, TEST, TRAIN, Quality, rows_in
@@ -33,7 +34,7 @@ def closing_examples(jobs: DataFrame, test_from: date) -> DataFrame:
     """One row per approved job with its features, its split and, if it has closed, its duration."""
     days = days_between("date_job_opened", "date_job_closed")
     split = F.when(days >= 0, training.split_by_date("date_job_opened", test_from)).otherwise(SCORE)
-    return jobs.dropna(subset=["job_req_id", "date_job_opened"]).select(
+    return jobs.where(present("job_req_id", "date_job_opened")).select(
         "job_req_id",
         split.alias("split"),
         F.when(days >= 0, days).alias("actual_days"),

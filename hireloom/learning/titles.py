@@ -6,6 +6,7 @@ from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.columns import present
 from hireloom.functions.text import fold
 from hireloom.learning import training
 from hireloom.learning.training import SCORE, TEST, TRAIN, Quality, rows_in
@@ -33,7 +34,7 @@ def title_examples(jobs: DataFrame, job_segments: DataFrame) -> DataFrame:
     split = F.when(F.isnull("label"), SCORE).when(held_out, TEST).otherwise(TRAIN)
     return (
         labelled.unionByName(jobs.select("job_title"), allowMissingColumns=True)
-        .dropna(subset="job_title")
+        .where(present("job_title"))
         .groupBy("job_title")
         .agg(F.max("label").alias("label"))
         .select("job_title", split.alias("split"), "label")

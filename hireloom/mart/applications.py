@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import all_of
+from hireloom.functions.columns import all_of, present
 from hireloom.functions.labels import mask_when
 from hireloom.mart.vocabulary import ANONYMIZED, PERSONAL_COLUMNS
 from hireloom.operators.joins import keep_matching, lookup_join
@@ -54,7 +54,7 @@ def valid_applications(
     applicants: DataFrame, jobs: DataFrame, alignment: DataFrame, rules: MartRules = CURRENT_RULES
 ) -> DataFrame:
     """The best row of each application that is dated, is for a known job and is not anonymized."""
-    dated = applicants.select(EVENT_COLUMNS).dropna(subset="application_date")
+    dated = applicants.select(EVENT_COLUMNS).where(present("application_date"))
     rankers = status_standings(alignment).select(CURRENT_STATUS, RANKER)
     ranked = lookup_join(keep_matching(dated, jobs, "job_req_id"), rankers, CURRENT_STATUS)
     order = [RANKER, "application_date", "created_date", "application_status"]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.aggregates import collapse_max
-from hireloom.functions.columns import named
+from hireloom.functions.columns import named, present
 from hireloom.functions.dates import date_key
 from hireloom.functions.keys import hashed_id, seat_label, surrogate_key, tenant_key
 from hireloom.mart.histories import summarize, surviving_events
@@ -106,7 +106,7 @@ def offer_holders(survivors: DataFrame) -> DataFrame:
 def with_offer_counts(jobs: DataFrame, survivors: DataFrame) -> DataFrame:
     """The deduplicated jobs that have an id, each with the number of `offers` that it has out."""
     counts = offer_holders(survivors).groupBy("job_req_id").agg(F.count("*").alias("offers"))
-    counted = jobs.dropna(subset="job_req_id").join(counts, "job_req_id", "left")
+    counted = jobs.where(present("job_req_id")).join(counts, "job_req_id", "left")
     return counted.fillna(0, ["offers"])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.aggregates import any_flags, pivot_milestones
-from hireloom.functions.columns import any_of, is_true
+from hireloom.functions.columns import any_of, is_true, present
 from hireloom.functions.dates import calendar_date, days_between, days_less_hold, days_open
 from hireloom.functions.labels import bucket_days, mask_when, recode, recode_pattern
 from hireloom.functions.text import full_name
@@ -66,7 +66,7 @@ def with_job_status(jobs: DataFrame, applicants: DataFrame, rule: JobStatusRule)
     """Add `job_req_status` to deduplicated jobs."""
     if rule is JobStatusRule.ACCEPTED_OFFER:
         applicants = applicants.where(F.col("application_status") == words.OFFER_ACCEPTED)
-        applicants = applicants.dropna(subset="created_date")
+        applicants = applicants.where(present("created_date"))
     closed = applicants.select(F.col("job_req_id").alias("closed_id")).distinct()
     return (
         jobs.join(closed, F.col("job_req_id") == F.col("closed_id"), "left")

@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireloom.functions.columns import present
 from hireloom.mart import jobs
 from hireloom.mart.facts import filled_seats
 from hireloom.mart.histories import MILESTONE_COLUMNS, OUTCOME_COLUMNS
@@ -30,21 +31,33 @@ JOB_DATES = [
 def dedupe_applications(
     spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
 ) -> DataFrame:
-    """The best valid application per candidate and job; no orphaned, anonymized or undated ones."""
+    """The best valid application per candidate and job; no orphaned, anonymized or undated ones.
+
+    People apply twice to one job, and counting both would inflate every funnel. The live
+    application with the highest status rank survives; ties go to the newest.
+    """
     return open_mart(spark, data_dir, settings).survivors
 
 
 def application_milestones(
     spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
 ) -> DataFrame:
-    """When each surviving application reached each milestone, and how long after the job opened."""
+    """When each surviving application reached each milestone, and how long after the job opened.
+
+    A status that was reached twice is dated by the second time. Durations are calendar days, and
+    are negative if the job was approved again after the milestone.
+    """
     return open_mart(spark, data_dir, settings).milestones().select(MILESTONE_COLUMNS)
 
 
 def application_outcomes(
     spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
 ) -> DataFrame:
-    """Where each surviving application came from, where it stands and how it ended."""
+    """Where each surviving application came from, where it stands and how it ended.
+
+    The flags follow from the current step and are never null. The disposition reason is the
+    history's greatest status in alphabetical order, not its latest.
+    """
     return open_mart(spark, data_dir, settings).applications().select(OUTCOME_COLUMNS)
 
 
@@ -58,7 +71,10 @@ def dedupe_jobs(
 def job_ageing(
     spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
 ) -> DataFrame:
-    """How long each job has been open and on hold at the reporting date."""
+    """How long each job has been open and on hold at the reporting date.
+
+    Only open jobs have an age. The net age subtracts a hold that has both a start and an end.
+    """
     latest = open_mart(spark, data_dir, settings).jobs_with_status
     dated = latest.select("job_req_id", "job_req_status", "is_open", *JOB_DATES)
     aged = jobs.with_ageing(dated, settings.as_of, settings.rules.missing_hold_as_zero)
@@ -93,7 +109,11 @@ def job_offer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_accepts_per_job(
     spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
 ) -> DataFrame:
-    """Per job, how many surviving applications stand at or beyond an accepted offer."""
+    """Per job, how many surviving applications stand at or beyond an accepted offer.
+
+    The alignment sheet sets the threshold, so the query fails if it gives an accepted offer two
+    different ranks.
+    """
     mart = open_mart(spark, data_dir, settings)
     return jobs.count_offer_accepts(mart.survivors, mart.staged.alignment)
 
@@ -107,7 +127,7 @@ def job_status_by_accepted_offer(spark: SparkSession, data_dir: str) -> DataFram
     usual = jobs.job_status(F.col("has_applications"), JobStatusRule.ANY_APPLICATION)
     strict = jobs.job_status(F.col("date_offer_accepted").isNotNull(), JobStatusRule.ACCEPTED_OFFER)
     return (
-        mart.jobs.dropna(subset="job_req_id")
+        mart.jobs.where(present("job_req_id"))
         .join(applied, "job_req_id", "left")
         .select(
             "job_req_id",
@@ -129,7 +149,7 @@ def applications_as_of_job_version(
 ) -> DataFrame:
     """Each surviving application with the job version and recruiter of the day it was made."""
     mart = open_mart(spark, data_dir, settings)
-    return credit_to_versions(mart.survivors, version_history(mart.staged.jobs), mart.jobs)
+    return credit_to_versions(mart.survivors, mart.staged.jobs)
 
 
 def seat_fill_per_application(
@@ -138,7 +158,7 @@ def seat_fill_per_application(
     """Every seat of every job, where an application with an offer takes exactly one of them."""
     mart = open_mart(spark, data_dir, settings)
     rules = replace(settings.rules, one_seat_per_application=True)
-    known_jobs = mart.jobs.dropna(subset="job_req_id")
+    known_jobs = mart.jobs.where(present("job_req_id"))
     return filled_seats(mart.staged.applicants, mart.survivors, known_jobs, rules).select(
         "job_req_id",
         "seat_number",

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import is_true
+from hireloom.functions.columns import is_true, present
 from hireloom.functions.dates import calendar_date
-from hireloom.mart.jobs import MANUAL_STATUS, VERSION_ORDER, recruiter_name
+from hireloom.mart.jobs import MANUAL_STATUS, VERSION_ORDER, latest_versions, recruiter_name
 from hireloom.operators.joins import interval_join, lookup_join
-from hireloom.operators.ranking import keep_best, number_within
+from hireloom.operators.numbering import number_within
+from hireloom.operators.ranking import keep_best
 from hireloom.sources.scratch import materialize
 
 
 def version_history(jobs: DataFrame) -> DataFrame:
     """Every approved version of each job, with the interval in which it was in force."""
     version = ["job_req_id", "approved_date"]
-    versions = keep_best(jobs.dropna(subset=version), version, VERSION_ORDER[1:]).select(
+    versions = keep_best(jobs.where(present(*version)), version, VERSION_ORDER[1:]).select(
         "job_req_id",
         F.col("approved_date").alias("valid_from"),
         MANUAL_STATUS,
@@ -36,39 +37,46 @@ def version_history(jobs: DataFrame) -> DataFrame:
     )
 
 
-def credit_to_versions(survivors: DataFrame, versions: DataFrame, jobs: DataFrame) -> DataFrame:
+def credit_to_versions(survivors: DataFrame, jobs: DataFrame) -> DataFrame:
     """Give each survivor the version and recruiter of its job on the day of applying.
 
     A version counts from the start of the day of its approval. Past versions are found by their
-    interval; the current one has no end, and is found by the job alone.
+    interval; the current one has no end, and is found by the job alone. `handed_over` tells that
+    the job has since passed to another recruiter.
     """
-    version = F.struct("version_number", "recruiter_name")
-    dated = materialize(versions, "job-versions").select(
+    versions = materialize(version_history(jobs), "job-versions").select(
         "job_req_id",
         calendar_date("valid_from").alias("first_day"),
         calendar_date("valid_to").alias("replaced_on"),
-        version.alias("version"),
+        F.struct("version_number", "recruiter_name").alias("version"),
     )
-    last_versions = dated.where(F.col("replaced_on").isNull()).select(
-        "job_req_id", F.col("first_day").alias("current_since"), F.col("version").alias("current")
-    )
-    current = jobs.select("job_req_id", F.col("recruiter_name").alias("current_recruiter_name"))
-
-    applications = survivors.dropna(subset="application_id")
+    applications = survivors.where(present("application_id"))
     applications = interval_join(
-        applications, dated, "job_req_id", "application_date", "first_day", "replaced_on"
-    )
-    applications = lookup_join(
-        applications, current.join(last_versions, "job_req_id", "left"), "job_req_id"
+        applications, versions, "job_req_id", "application_date", "first_day", "replaced_on"
     )
+    applications = lookup_join(applications, _current_versions(versions, jobs), "job_req_id")
+
     under_current = F.col("current_since") <= F.col("application_date")
     in_force = F.when(under_current, F.col("current")).otherwise(F.col("version"))
+    then, now = in_force["recruiter_name"], F.col("current.recruiter_name")
     return applications.select(
         "application_id",
         "job_req_id",
         "application_date",
         in_force["version_number"].alias("version_number"),
-        in_force["recruiter_name"].alias("recruiter_name"),
-        "current_recruiter_name",
-        is_true(in_force["recruiter_name"] != F.col("current_recruiter_name")).alias("handed_over"),
+        then.alias("recruiter_name"),
+        now.alias("current_recruiter_name"),
+        is_true(then != now).alias("handed_over"),
+    )
+
+
+def _current_versions(versions: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Each job's last version or, if it was never approved, its latest draft, which has no day."""
+    draft = F.struct(F.lit(None).alias("version_number"), recruiter_name().alias("recruiter_name"))
+    drafts = latest_versions(jobs.where(F.isnull("approved_date")))
+    options = versions.where(F.isnull("replaced_on")).unionByName(
+        drafts.select("job_req_id", draft.alias("version")), allowMissingColumns=True
+    )
+    return keep_best(options, ["job_req_id"], ["first_day"]).select(
+        "job_req_id", F.col("first_day").alias("current_since"), F.col("version").alias("current")
     )

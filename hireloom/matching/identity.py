@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.columns import present
 from hireloom.functions.text import fold
 from hireloom.mart.vocabulary import ANONYMIZED
 from hireloom.operators.graph import connected_components, star_edges
@@ -106,7 +107,7 @@ def similar_names(applicants: DataFrame) -> DataFrame:
 
 def _distinct_rows(applicants: DataFrame, *columns: str) -> DataFrame:
     """Merge a candidate's repeated details first, so that each is cleaned only once."""
-    return applicants.dropna(subset=CANDIDATE).select(CANDIDATE, *columns).distinct()
+    return applicants.where(present(CANDIDATE)).select(CANDIDATE, *columns).distinct()
 
 
 def _is_erased(column: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.aggregates import latest_value
-from hireloom.functions.columns import all_of, named
+from hireloom.functions.columns import all_of, named, present
 from hireloom.functions.labels import mask_when
 from hireloom.mart.applications import is_anonymized
 from hireloom.matching import identity
@@ -53,7 +53,7 @@ def candidate_profiles(applicants: DataFrame) -> DataFrame:
     An erased candidate keeps no details, so that no link can tell who they were.
     """
     rows = (
-        applicants.dropna(subset=CANDIDATE)
+        applicants.where(present(CANDIDATE))
         .groupBy(CANDIDATE, *FIELDS)
         .agg(F.max("created_date").alias("last_seen"))
     )
@@ -132,13 +132,13 @@ def master_records(applicants: DataFrame) -> DataFrame:
 
     keys = F.array(*map(_match_key, rules)).cast("array<array<string>>")
     clusters = identity.cluster_candidates(profiles, keys)
-    clusters = materialize(clusters.toDF(CANDIDATE, "master_id", "merged_ids"), "masters")
+    clusters = materialize(clusters.toDF(CANDIDATE, "master_id", "merged_ids"), "clusters")
     details = {
         name: latest_value(F.when(F.col(name).isNotNull(), F.col("written")[name]), "last_seen")
         for name in FIELDS
     }
     masters = lookup_join(profiles, clusters, CANDIDATE).groupBy("master_id").agg(*named(details))
-    return lookup_join(clusters, masters, "master_id")
+    return lookup_join(clusters, materialize(masters, "masters"), "master_id")
 
 
 def _without_shared_contacts(profiles: DataFrame) -> DataFrame:

@@ -9,7 +9,11 @@ MAX_TITLE_EDITS = 3
 
 
 def candidate_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candidate ids that belong together through chains of shared emails or phones."""
+    """The candidate ids that belong together through chains of shared emails or phones.
+
+    A cluster is named after its least id. Placeholders and erased values link nobody, but a real
+    mailbox that many share does; `candidate_record_linkage` is stricter.
+    """
     return identity.contact_clusters(open_mart(spark, data_dir).staged.applicants)
 
 
@@ -24,7 +28,10 @@ def candidate_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def referral_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who referred each hire, where that chain starts, and how many hires each one led to."""
+    """Who referred each hire, where that chain starts, and how many hires each one led to.
+
+    A referral is only a name, and is taken to mean the most recent earlier hire of that name.
+    """
     return referrals.chains(open_mart(spark, data_dir).staged.applicants)
 
 

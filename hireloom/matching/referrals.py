@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.aggregates import collapse_max
+from hireloom.functions.columns import present
 from hireloom.functions.text import full_name
 from hireloom.operators.graph import trace_forest
 from hireloom.operators.joins import lookup_join
@@ -18,7 +19,7 @@ def first_hires(applicants: DataFrame) -> DataFrame:
         "referral": "if_employee_referral_provide_name",
     }
     return (
-        applicants.dropna(subset=["candidate_id", "hired_on"])
+        applicants.where(present("candidate_id", "hired_on"))
         .groupBy("candidate_id", F.col("hired_on").alias("hire_date"))
         .agg(*collapse_max(details))
         .groupBy("candidate_id")
@@ -43,7 +44,7 @@ def with_referrers(hires: DataFrame) -> DataFrame:
     earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
     referrers = (
         hires.select("hire_date", uses)
-        .dropna(subset="referral")
+        .where(present("referral"))
         .groupBy("referral", "hire_date")
         .agg(F.max("bearer").alias("bearer"))
         .withColumn("referrer_id", F.last("bearer", ignorenulls=True).over(earlier_days))

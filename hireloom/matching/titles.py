@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.columns import present
 from hireloom.functions.text import fold
 from hireloom.operators.similarity import within_distance
 
@@ -11,7 +12,7 @@ def nearest_titles(jobs: DataFrame, job_segments: DataFrame, max_edits: int) ->
     """Each unmapped title with its number of jobs and the nearest mapped one within `max_edits`."""
     mapped = job_segments.select("job_title").dropna()
     unmapped = (
-        jobs.dropna(subset="job_title")
+        jobs.where(present("job_title"))
         .groupBy("job_title")
         .agg(F.count_distinct("job_req_id").alias("jobs"))
         .join(mapped, "job_title", "left_anti")

@@ -1,4 +1,4 @@
-"""Choose, rank and number rows within groups, without ever sorting a whole group in one task."""
+"""Choose the best or the top rows of each group, without ever sorting a whole group in one task."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import quote_name
-from hireloom.sources.scratch import materialize
 
 TOP_SALTS = 256
 UNSALTED_TOP_LIMIT = 20
@@ -54,40 +53,3 @@ def top_per_group(
         salted = df.withColumn("_salt", F.pmod(F.hash(*df.columns), F.lit(TOP_SALTS)))
         df = first_rows(salted, [*keys, "_salt"]).drop("_salt", name)
     return first_rows(df, keys)
-
-
-def number_within(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    name: str,
-    following: str | None = None,
-) -> DataFrame:
-    """Number all rows of each group from 1 in `order`, in a bigint column called `name`.
-
-    The table is cut into ranges of equal size, so a hot group spans many. Each group's run of rows
-    within a range is numbered by itself, and shifted by the size of its runs in earlier ranges.
-
-    `following` names a column that rises along `order`; the next row's value of it is added as
-    `next_<following>`.
-    """
-    # Range bounds come from a sample, so they are fixed in storage before being used twice.
-    ranged = df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    rows = materialize(ranged, "ranges")
-
-    run, value = F.struct(*keys, "_range"), F.col(following) if following else F.lit(None)
-    along_group = Window.partitionBy(*keys).orderBy("_range")
-    runs = (
-        rows.groupBy(*keys, "_range")
-        .agg(F.count("*").alias("_size"), F.min(value).alias("_first"))
-        .select(
-            run.alias("_run"),
-            (F.sum("_size").over(along_group) - F.col("_size")).alias("_before"),
-            F.lead("_first").over(along_group).alias("_after"),
-        )
-    )
-    along_run = Window.partitionBy("_run").orderBy(*order)
-    added = [(F.col("_before") + F.row_number().over(along_run)).alias(name)]
-    if following:
-        added.append(F.coalesce(F.lead(value).over(along_run), "_after").alias(f"next_{following}"))
-    return rows.withColumn("_run", run).join(runs, "_run").select(*df.columns, *added)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireloom.functions.columns import present
 from hireloom.mart.jobs import latest_versions
 from hireloom.operators.joins import keep_matching
 from hireloom.settings import NEW_EXTRACT, Settings
@@ -29,7 +30,7 @@ def merge_jobs(table: KeyedTable, incoming: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     judged = materialize(
-        latest_versions(incoming.dropna(subset="job_req_id"))
+        latest_versions(incoming.where(present("job_req_id")))
         .join(stored, "job_req_id", "left")
         .select(*incoming.columns, action.alias("merge_action")),
         "job-changes",
@@ -56,7 +57,7 @@ def compare_histories(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """For each incoming application, how its status and its events differ from those stored."""
     event = ["application_id", "application_status", "created_date"]
     columns = [*event, F.col("application_current_status").alias("status")]
-    new = incoming.select(*columns, F.lit(True).alias("is_new")).dropna(subset="application_id")
+    new = incoming.select(*columns, F.lit(True).alias("is_new")).where(present("application_id"))
     old = stored.select(*columns, F.lit(False).alias("is_new"))
 
     is_new, in_old, in_new = F.col("is_new"), F.col("in_old"), F.col("in_new")
@@ -102,7 +103,7 @@ def upsert_jobs(
     source, target = FolderStore(spark, data_dir), output_store(spark, output_dir, "merge")
     table = KeyedTable(spark, target.location("latest_jobs"), ["job_req_id"])
     if not table.exists():
-        table.replace(latest_versions(source.read("jobs_typed").dropna(subset="job_req_id")))
+        table.replace(latest_versions(source.read("jobs_typed").where(present("job_req_id"))))
     actions = merge_jobs(table, stage_extract(source, "jobs_untyped", settings.tenant))
     merged = table.read()
     return merged.join(actions, "job_req_id", "left").select(

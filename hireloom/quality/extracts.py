@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import quote_name
+from hireloom.functions.columns import present, quote_name
 from hireloom.functions.labels import first_match, recode
 from hireloom.functions.parsing import is_number, parse_date, parse_default_time
 from hireloom.operators.reshape import cells, measure_columns, union_all
@@ -50,7 +50,7 @@ def precision_losses(tables: Mapping[str, DataFrame], extracts: Mapping[str, Ext
         _typed_values(tables, extracts)
         .groupBy(*COLUMN, loss.alias("loss"))
         .agg(F.count("*").alias("affected_rows"), F.min(value).alias("example"))
-        .dropna(subset="loss")
+        .where(present("loss"))
     )
 
 
@@ -119,7 +119,7 @@ def _typed_values(tables: Mapping[str, DataFrame], extracts: Mapping[str, Extrac
         )
 
     stacked = union_all(values(name, _typed_columns(extracts[name])) for name in tables)
-    return stacked.dropna(subset="value")
+    return stacked.where(present("value"))
 
 
 def _is_type(column_type: ColumnType) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.columns import present
 from hireloom.functions.text import ascii_lower
 from hireloom.mart.inputs import StagedTables
 from hireloom.mart.jobs import recruiter_name
@@ -35,7 +36,7 @@ def sheet_rows(store: TableStore) -> DataFrame:
         )
         for lookup, (table_name, key) in SHEETS.items()
     )
-    return rows.dropna(subset="lookup_key")
+    return rows.where(present("lookup_key"))
 
 
 def keys_in_use(staged: StagedTables) -> DataFrame:

@@ -8,6 +8,7 @@ from hireloom.mart.model import Mart, open_mart
 from hireloom.mart.schemas import MART_TABLES, MAX_TEXT_LENGTH
 from hireloom.operators.sketches import column_cardinalities, frequent_values
 from hireloom.quality import extracts, lookups, reconciliation, records
+from hireloom.session import run_concurrently
 from hireloom.settings import EARLIER_RULES, NEW_EXTRACT, STORED_EXTRACT, Settings
 from hireloom.sources.stores import FolderStore
 from hireloom.staging.extracts import ALL_EXTRACTS, MART_EXTRACTS, OFFERS
@@ -22,7 +23,10 @@ FREQUENT_SHARE = 0.005
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which declared number, date and time columns would fail a load, and on what value."""
+    """Which declared number, date and time columns would fail a load, and on what value.
+
+    It applies the same conversions as staging but never fails itself, so run it first.
+    """
     tables = FolderStore(spark, data_dir).read_all(CONVERTED_EXTRACTS)
     return extracts.cast_failures(tables, ALL_EXTRACTS)
 
@@ -34,7 +38,11 @@ def precision_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the columns and inferred types of the raw extracts differ from the declared ones."""
+    """Where the columns and inferred types of the raw extracts differ from the declared ones.
+
+    A column can drift while all of its values still load, which is an early sign of a change at the
+    source.
+    """
     tables = FolderStore(spark, data_dir).read_all(MART_EXTRACTS)
     return extracts.schema_drift(tables, MART_EXTRACTS)
 
@@ -52,13 +60,19 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The jobs, candidates, sources, mailboxes and cities that dominate the status history."""
+    """The jobs, candidates, sources, mailboxes and cities that dominate the status history.
+
+    Every value with at least 0.5% of the rows is listed, and none with less than 0.25%.
+    """
     applicants = open_mart(spark, data_dir).staged.applicants
     return frequent_values(applicants, SKEW_COLUMNS, FREQUENT_SHARE)
 
 
 def unmapped_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that the hand-kept sheets lack, with their weight and any near match."""
+    """The values that the hand-kept sheets lack, with their weight and any near match.
+
+    Each gives nulls in the mart until someone adds it to its sheet.
+    """
     staged = open_mart(spark, data_dir).staged
     return lookups.unmapped_values(lookups.keys_in_use(staged), lookups.sheet_rows(staged.store))
 
@@ -113,7 +127,11 @@ def seat_shortfall_report(
 
 
 def application_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every staged application, whether the mart keeps it or why it is dropped."""
+    """For every staged application, whether the mart keeps it or why it is dropped.
+
+    The outcome is the first that applies of `anonymized`, `unknown_job`, `no_date` and `duplicate`,
+    or else `kept`.
+    """
     mart = open_mart(spark, data_dir)
     return reconciliation.drop_reasons(mart.staged.applicants, mart.staged.jobs, mart.survivors)
 
@@ -123,13 +141,18 @@ def mart_key_integrity(
 ) -> DataFrame:
     """Whether every hashed key in the facts is in its dimension, and there only once."""
     mart = open_mart(spark, data_dir, settings).pinned()
-    return reconciliation.key_integrity({name: mart.table(name) for name in MART_TABLES})
+    tables = run_concurrently(spark, mart.table, MART_TABLES)
+    return reconciliation.key_integrity(dict(zip(MART_TABLES, tables)))
 
 
 def mart_rule_version_diff(
     spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
 ) -> DataFrame:
-    """Which applications and jobs change between the earlier mart rules and the current ones."""
+    """Which applications and jobs change between the earlier mart rules and the current ones.
+
+    The earlier rules kept anonymized applications, dated a pending screen by its completion, and
+    reported the hand-kept job status as it was.
+    """
     current = open_mart(spark, data_dir, settings)
     earlier = Mart(current.staged, replace(settings, rules=EARLIER_RULES))
     return reconciliation.rule_differences(earlier, current)

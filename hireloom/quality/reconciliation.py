@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.aggregates import any_flags
-from hireloom.functions.columns import named
+from hireloom.functions.columns import named, present
 from hireloom.mart.applications import is_anonymized
 from hireloom.mart.facts import with_offer_counts
 from hireloom.mart.model import Mart
@@ -34,7 +34,7 @@ def drop_reasons(applicants: DataFrame, jobs: DataFrame, survivors: DataFrame) -
         "has_date": known & F.col("application_date").isNotNull(),
     }
     applications = (
-        flag_matching(applicants.dropna(subset="application_id"), jobs, "job_req_id", "known_job")
+        flag_matching(applicants.where(present("application_id")), jobs, "job_req_id", "known_job")
         .groupBy("application_id")
         .agg(F.count("*").alias("history_rows"), *any_flags(tests))
     )
@@ -104,7 +104,7 @@ def rule_differences(old: Mart, new: Mart) -> DataFrame:
 
     def compared(old_rows: DataFrame, new_rows: DataFrame, key: str, value: str) -> DataFrame:
         def side(rows: DataFrame, label: str) -> DataFrame:
-            return rows.dropna(subset=key).select(
+            return rows.where(present(key)).select(
                 F.col(key).alias("entity_id"),
                 F.lit(True).alias(f"in_{label}"),
                 F.col(value).cast("string").alias(f"{label}_value"),
@@ -126,7 +126,7 @@ def rule_differences(old: Mart, new: Mart) -> DataFrame:
     return (
         applications.withColumn("difference", of_application)
         .union(jobs.withColumn("difference", F.when(differs, "job_status")))
-        .dropna(subset="difference")
+        .where(present("difference"))
         .select(
             "difference",
             "entity_id",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.aggregates import any_flags, latest_value
+from hireloom.functions.columns import present
 from hireloom.functions.dates import days_between
 from hireloom.mart.vocabulary import OFFER_STATUSES
 from hireloom.operators.joins import drop_matching, flag_matching, keep_matching, lookup_join
@@ -56,7 +57,7 @@ def attribute_conflicts(applicants: DataFrame) -> DataFrame:
     """Attributes on which a candidate's rows disagree, with the greatest and the latest value."""
     # Most candidates have one profile on all their rows; only the others are split by attribute.
     profiles = materialize(
-        applicants.dropna(subset="candidate_id")
+        applicants.where(present("candidate_id"))
         .groupBy("candidate_id", *CANDIDATE_ATTRIBUTES)
         .agg(F.max("created_date").alias("last_seen")),
         "candidate-profiles",
@@ -99,7 +100,7 @@ def stale_current_statuses(applicants: DataFrame) -> DataFrame:
     """
     has_it = F.col("application_status") == F.col("application_current_status")
     claims = (
-        applicants.dropna(subset="application_id")
+        applicants.where(present("application_id"))
         .groupBy("application_id", "application_current_status")
         .agg(
             F.max(F.when(has_it, F.col("created_date"))).alias("status_date"),
@@ -130,5 +131,5 @@ def unsupported_offers(offers: DataFrame, applicants: DataFrame) -> DataFrame:
     return (
         lookup_join(checked, applications, "application_id")
         .select(*sent.columns, problem.alias("problem"))
-        .dropna(subset="problem")
+        .where(present("problem"))
     )

@@ -28,7 +28,11 @@ def hiring_funnel(
 def stage_conversion_times(
     spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
 ) -> DataFrame:
-    """The rate and speed of the six moves from one hiring stage to the next."""
+    """The rate and speed of the six moves from one hiring stage to the next.
+
+    An application counts in a move if it reached the first stage and the alignment sheet's flag for
+    that move includes its current status.
+    """
     mart = open_mart(spark, data_dir, settings)
     return funnel.stage_conversions(mart.milestones(), mart.staged.alignment)
 
@@ -51,21 +55,32 @@ def source_effectiveness(
 def offer_acceptance_trend(
     spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
 ) -> DataFrame:
-    """The monthly rate at which offers are accepted, and the trailing three-month rate."""
+    """The monthly rate at which offers are accepted, and the trailing three-month rate.
+
+    An offer belongs to the month in which it was first made, verbally or in writing, whenever it
+    was accepted. Months without an offer are listed with zeros.
+    """
     return funnel.acceptance_trend(open_mart(spark, data_dir, settings).milestones())
 
 
 def selection_rate_parity(
     spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
 ) -> DataFrame:
-    """Hire rates by demographic group in each job function, against the best-placed group."""
+    """Hire rates by demographic group in each job function, against the best-placed group.
+
+    A low `impact_ratio` flags a group for a fair-hiring audit. Groups of fewer than 30 applications
+    are listed but not compared.
+    """
     mart = open_mart(spark, data_dir, settings)
     demographics = collapse_max({name: name for name in funnel.DEMOGRAPHICS})
     return funnel.selection_rates(mart.milestones(demographics), mart.jobs)
 
 
 def application_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each status that an application held, what followed it and how long that took."""
+    """Each status that an application held, what followed it and how long that took.
+
+    It covers the whole history, not just survivors. Events of one day are ordered by status rank.
+    """
     staged = open_mart(spark, data_dir).staged
     return statuses.status_intervals(staged.applicants, staged.alignment)
 
@@ -77,7 +92,11 @@ def status_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_hire_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of an eventual hire from each status, and the hires expected from there."""
+    """The chance of an eventual hire from each status, and the hires expected from there.
+
+    Applications are assumed to keep moving by the shares of `status_transition_matrix` until they
+    are hired or ended.
+    """
     staged = open_mart(spark, data_dir).staged
     intervals = statuses.status_intervals(staged.applicants, staged.alignment)
     return statuses.hire_outlook(intervals, staged.alignment)
@@ -86,21 +105,30 @@ def status_hire_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def backlog_by_month_end(
     spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
 ) -> DataFrame:
-    """The applications waiting in each live status at every month end of this year and last."""
+    """The applications waiting in each live status at every month end of this year and last.
+
+    It is rebuilt from the status intervals, so it needs no stored snapshots.
+    """
     staged = open_mart(spark, data_dir).staged
     intervals = statuses.status_intervals(staged.applicants, staged.alignment)
     return statuses.month_end_backlog(intervals, staged.alignment, *_since_last_year(settings))
 
 
 def approx_status_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median and tail of the days spent in each status."""
+    """Estimates of the median and tail of the days spent in each status.
+
+    Each is a real duration whose rank is off by at most 0.1% of the status's finished stays.
+    """
     return statuses.duration_quantiles(application_status_intervals(spark, data_dir))
 
 
 def open_requisitions_daily(
     spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
 ) -> DataFrame:
-    """The open and held jobs of each region on every day of this year and last."""
+    """The open and held jobs of each region on every day of this year and last.
+
+    It goes by the dates of approval, hold and closing, because the status text shows only today.
+    """
     mart = open_mart(spark, data_dir, settings)
     return requisitions.daily_inventory(mart.jobs, *_since_last_year(settings))
 
@@ -155,7 +183,10 @@ def open_job_team_options(
 def stalled_applications(
     spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
 ) -> DataFrame:
-    """Live applications to open jobs that have not moved for more than 30 days."""
+    """Live applications to open jobs that have not moved for more than 30 days.
+
+    This is the recruiters' list of candidates who are owed a decision.
+    """
     mart = open_mart(spark, data_dir, settings)
     return workload.stalled(mart.milestones(), mart.jobs, settings.as_of, MAX_IDLE_DAYS)
 
@@ -163,7 +194,10 @@ def stalled_applications(
 def runner_up_candidates(
     spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
 ) -> DataFrame:
-    """For each open job, three unhired candidates who interviewed for its title elsewhere."""
+    """For each open job, three unhired candidates who interviewed for its title elsewhere.
+
+    The most recently interviewed come first. Nobody is suggested for a job they applied to.
+    """
     mart = open_mart(spark, data_dir, settings)
     return workload.runners_up(mart.milestones(), mart.jobs, RUNNERS_UP_PER_JOB)
 

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import is_true, named
+from hireloom.functions.columns import is_true, named, present
 from hireloom.functions.dates import days_between
 from hireloom.functions.labels import day_band_labels
 from hireloom.mart.facts import with_offer_counts
@@ -42,7 +42,7 @@ def daily_inventory(jobs: DataFrame, first_day: date, last_day: date) -> DataFra
 
     stocks = ["open_jobs", "held_jobs", "open_seats"]
     daily = (
-        jobs.dropna(subset="job_req_id")
+        jobs.where(present("job_req_id"))
         .select("region", "seats", changes)
         .where(F.col("day") < never)
         .withColumn("open_seats", F.col("open_jobs") * F.col("seats"))
@@ -66,7 +66,7 @@ def age_bands(jobs: DataFrame, as_of: date) -> DataFrame:
     bands = zip(AGE_BAND_COLUMNS, day_band_labels(AGE_BAND_BOUNDS), strict=True)
     return (
         with_ageing(jobs, as_of, missing_hold_as_zero=True)
-        .dropna(subset=["job_req_id", net_days])
+        .where(present("job_req_id", net_days))
         .groupBy("business_unit")
         .agg(
             F.count("*").alias("open_jobs"),
@@ -111,7 +111,7 @@ def closing_survival(jobs: DataFrame, as_of: date) -> DataFrame:
     """
     ends = F.least("date_job_closed", F.lit(as_of))
     durations = (
-        jobs.dropna(subset="job_req_id")
+        jobs.where(present("job_req_id"))
         .select(
             "tier",
             days_between("date_job_opened", ends).alias("days_open"),

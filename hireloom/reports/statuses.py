@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireloom.functions.columns import present
 from hireloom.functions.dates import days_between
 from hireloom.mart.vocabulary import HIRED
 from hireloom.operators.joins import drop_matching, lookup_join
 from hireloom.operators.markov import hitting_probabilities
+from hireloom.operators.numbering import number_within
 from hireloom.sources.scratch import materialize
 
 STATUS = "application_status"
@@ -33,24 +35,26 @@ def ranked_events(events: DataFrame, alignment: DataFrame) -> DataFrame:
 def status_intervals(applicants: DataFrame, alignment: DataFrame) -> DataFrame:
     """Each stay of an application in a status: what followed it, and after how many days.
 
-    Repeats are merged before the window. However many rows an application has, the window then
-    sees at most one per status and calendar day.
+    A repeated event counts once, and an application's last stay has no end.
     """
-    events = ranked_events(applicants.select(EVENT).dropna().distinct(), alignment)
-    in_order = Window.partitionBy("application_id").orderBy(EVENT_ORDER)
-    return events.select(
+    ranked = ranked_events(applicants.select(EVENT).where(present(*EVENT)), alignment)
+    events = ranked.select("application_id", F.struct(EVENT_ORDER).alias("event"))
+    steps = number_within(
+        events, ["application_id"], [F.asc("event")], "step", following="event", distinct=True
+    )
+    return steps.select(
         "application_id",
-        F.row_number().over(in_order).alias("step_number"),
-        STATUS,
-        "created_date",
-        F.lead(STATUS).over(in_order).alias("next_status"),
-        F.lead("created_date").over(in_order).alias("left_date"),
+        F.col("step").cast("int").alias("step_number"),
+        "event.application_status",
+        "event.created_date",
+        F.col("next_event.application_status").alias("next_status"),
+        F.col("next_event.created_date").alias("left_date"),
     ).withColumn("days_in_status", days_between("created_date", "left_date"))
 
 
 def only_live(df: DataFrame, alignment: DataFrame) -> DataFrame:
     """Drop the rows whose status ends an application, with a hire or without one."""
-    ending = alignment.dropna(subset="application_disposition_type")
+    ending = alignment.where(present("application_disposition_type"))
     ending = ending.select(F.col("ats_application_status").alias(STATUS))
     return drop_matching(df.where(F.col(STATUS) != HIRED), ending, STATUS)
 
@@ -65,7 +69,7 @@ def count_moves(intervals: DataFrame) -> DataFrame:
 def transition_matrix(moves: DataFrame) -> DataFrame:
     """The counted moves between statuses, each with its share of all moves out of its status."""
     share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy(STATUS))
-    return moves.dropna(subset="next_status").select(
+    return moves.where(present("next_status")).select(
         STATUS, "next_status", "transitions", share.alias("share"), "mean_days"
     )
 
@@ -115,7 +119,7 @@ def duration_quantiles(intervals: DataFrame) -> DataFrame:
     accuracy = int(1 / QUANTILE_RANK_ERROR)
     quantiles = F.percentile_approx("days_in_status", list(DURATION_QUANTILES.values()), accuracy)
     return (
-        intervals.dropna(subset="days_in_status")
+        intervals.where(present("days_in_status"))
         .groupBy(STATUS)
         .agg(
             F.count("*").alias("intervals"),

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.columns import present
 from hireloom.operators.reshape import grain
 from hireloom.operators.sketches import HLL_PRECISION
 
@@ -17,7 +18,7 @@ def candidate_sketches(applicants: DataFrame) -> DataFrame:
     """
     month = F.trunc("application_date", "month").alias("application_month")
     return (
-        applicants.dropna(subset=["candidate_id", "application_date"])
+        applicants.where(present("candidate_id", "application_date"))
         .groupBy("source", month)
         .agg(F.hll_sketch_agg("candidate_id", HLL_PRECISION).alias("sketch"))
     )
@@ -42,7 +43,7 @@ def weekly_forecast(
     first_monday = F.lit(as_of - timedelta(days=as_of.weekday(), weeks=training_weeks))
     week = F.floor(F.datediff(F.min("application_date"), first_monday) / 7)
     sums = (
-        applicants.dropna(subset="application_id")
+        applicants.where(present("application_id"))
         .groupBy("application_id")
         .agg(week.alias("week"), F.max("source").alias("source"))
         .where(F.col("week").between(0, training_weeks - 1))

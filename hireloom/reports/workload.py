@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireloom.functions.columns import present
 from hireloom.functions.dates import days_between
 from hireloom.mart.dimensions import with_recruitment_team
 from hireloom.operators.joins import attach_all, drop_matching, flag_matching, lookup_join
-from hireloom.operators.ranking import number_within, top_per_group
+from hireloom.operators.numbering import number_within
+from hireloom.operators.ranking import top_per_group
 from hireloom.sources.scratch import materialize
 
 JOB = "job_req_id"
@@ -23,7 +25,7 @@ def scorecard(jobs: DataFrame, milestones: DataFrame, recruiters: DataFrame) ->
         F.sum("elapsed_days_to_hire").alias("days_to_hire"),
     )
     per_recruiter = (
-        jobs.dropna(subset="recruiter_name")
+        jobs.where(present("recruiter_name"))
         .join(per_job, JOB, "left")
         .groupBy("recruiter_name")
         .agg(
@@ -43,9 +45,10 @@ def scorecard(jobs: DataFrame, milestones: DataFrame, recruiters: DataFrame) ->
 
 def team_options(jobs: DataFrame, recruiters: DataFrame) -> DataFrame:
     """Each open job beside each team it could go to, with the open jobs that team holds."""
-    open_jobs = jobs.where("is_open").dropna(subset=JOB).select(JOB, "recruiter_name")
+    open_jobs = jobs.where("is_open").where(present(JOB)).select(JOB, "recruiter_name")
+    open_jobs = materialize(open_jobs, "open-jobs")
     members = recruiters.select("recruiter_name", "recruitment_team")
-    members = members.dropna(subset="recruitment_team").distinct()
+    members = members.where(present("recruitment_team")).distinct()
     loads = (
         members.join(open_jobs.groupBy("recruiter_name").count(), "recruiter_name", "left")
         .groupBy("recruitment_team")
@@ -84,11 +87,11 @@ def runners_up(milestones: DataFrame, jobs: DataFrame, per_job: int) -> DataFram
     own applicants. Only those places are examined.
     """
     titles = materialize(jobs.select(JOB, "job_title", "is_open").dropna(), "job-titles")
-    applications = milestones.dropna(subset="candidate_id").select(
+    applications = milestones.where(present("candidate_id")).select(
         "candidate_id", JOB, "date_hm_interview", "date_hire"
     )
     applications = materialize(lookup_join(applications, titles, JOB), "titled-applications")
-    line = _line_up(applications)
+    line = materialize(_line_up(applications), "interviewed")
 
     job = [JOB, "job_title"]
     own_applicants = lookup_join(
@@ -112,10 +115,10 @@ def runners_up(milestones: DataFrame, jobs: DataFrame, per_job: int) -> DataFram
 def _line_up(applications: DataFrame) -> DataFrame:
     """Number each title's interviewed, never hired candidates, most recently interviewed first."""
     interviewed = (
-        applications.dropna(subset=["job_title", "date_hm_interview"])
+        applications.where(present("job_title", "date_hm_interview"))
         .groupBy("job_title", "candidate_id")
         .agg(F.max("date_hm_interview").alias("last_interview"))
     )
-    unhired = drop_matching(interviewed, applications.dropna(subset="date_hire"), "candidate_id")
+    unhired = drop_matching(interviewed, applications.where(present("date_hire")), "candidate_id")
     order = [F.desc("last_interview"), F.asc("candidate_id")]
     return number_within(unhired, ["job_title"], order, "position")

@@ -1,4 +1,4 @@
-"""Infer the type of every raw column from all of its values, in one scan per table."""
+"""Infer the type of every raw column from all of its values, without shuffling any of them."""
 
 from collections.abc import Mapping, Sequence
 

@@ -17,7 +17,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each column of each raw table would be given, judged by all of its values."""
+    """The type that each column of each raw table would be given, judged by all of its values.
+
+    Yes/No stays text and 0/1 is a number. It takes two fractions to make a column FLOAT, and two
+    clock times to make it TIMESTAMP.
+    """
     tables = read_raw_tables(FolderStore(spark, data_dir))
     return infer_types(tables).drop("is_empty")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.aggregates import any_flags, collapse_max, pivot_milestones
+from hireloom.functions.columns import present
 from hireloom.functions.dates import days_between
 from hireloom.mart.applications import is_anonymized
 from hireloom.mart.jobs import VERSION_ORDER
@@ -21,13 +22,13 @@ RESPONSE_DAYS = 14
 def latest_jobs(versions: DataFrame) -> DataFrame:
     """The latest version of each job, and how many rows have been seen for it."""
     seen = F.count("*").alias("rows_seen")
-    return keep_best(versions.dropna(subset="job_req_id"), ["job_req_id"], VERSION_ORDER, [seen])
+    return keep_best(versions.where(present("job_req_id")), ["job_req_id"], VERSION_ORDER, [seen])
 
 
 def application_milestones(events: DataFrame) -> DataFrame:
     """The milestone dates of each application, and whether it was ever `anonymized`."""
     return (
-        events.dropna(subset="application_id")
+        events.where(present("application_id"))
         .groupBy("application_id")
         .agg(
             *pivot_milestones(STATUS, "created_date", MILESTONES),
@@ -39,7 +40,7 @@ def application_milestones(events: DataFrame) -> DataFrame:
 
 def current_status(events: DataFrame, alignment: DataFrame) -> DataFrame:
     """The last status of each application by event date, and the date of its first event."""
-    ranked = ranked_events(events.select(EVENT).dropna(), alignment)
+    ranked = ranked_events(events.select(EVENT).where(present(*EVENT)), alignment)
     first = F.min("created_date").alias("first_event_date")
     return keep_best(ranked, ["application_id"], EVENT_ORDER, [first]).select(
         "application_id",
@@ -54,7 +55,7 @@ def weekly_activity(events: DataFrame) -> DataFrame:
     """The distinct events per week and status; one that is delivered again counts once."""
     return (
         events.select(EVENT)
-        .dropna()
+        .where(present(*EVENT))
         .dropDuplicates()
         .groupBy(F.trunc("created_date", "week").alias("week_start"), STATUS)
         .agg(F.count("*").alias("event_count"))
@@ -73,7 +74,7 @@ def offer_responses(events: DataFrame, response_days: int = RESPONSE_DAYS) -> Da
     spans = F.when(is_offer, F.array(span)).otherwise(F.array(span - 1, span))
     dates = (
         events.select(EVENT)
-        .dropna()
+        .where(present(*EVENT))
         .where(F.col(STATUS).isin(VERBAL_OFFER, OFFER_ACCEPTED))
         .withColumn("span", F.explode(spans))
         .groupBy("application_id", "span")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.aggregates import any_flags, collapse_max, pivot_milestones
-from hireloom.functions.columns import any_of, is_true
+from hireloom.functions.columns import any_of, is_true, present
 from hireloom.functions.dates import date_key, days_between
 from hireloom.functions.keys import hashed_id, tenant_key
 from hireloom.functions.labels import bucket_days
@@ -14,7 +14,8 @@ from hireloom.mart.histories import surviving_events
 from hireloom.mart.jobs import accepted_statuses
 from hireloom.mart.model import open_mart
 from hireloom.operators.joins import exclude_flagged, keep_matching, lookup_join
-from hireloom.operators.ranking import keep_best, keep_best_cascade, number_within
+from hireloom.operators.numbering import number_within
+from hireloom.operators.ranking import keep_best, keep_best_cascade
 from hireloom.reports.statuses import EVENT, STATUS
 from hireloom.settings import STORED_EXTRACT, Settings
 from hireloom.sources.scratch import materialize
@@ -29,7 +30,7 @@ def status_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that pass the rule that an application must have a date."""
-    return _history(spark, data_dir).dropna(subset="application_date").select(EVENT)
+    return _history(spark, data_dir).where(present("application_date")).select(EVENT)
 
 
 def events_of_known_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +164,7 @@ def newest_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survivors of each job, numbered newest first: the order in which seats are given."""
-    survivors = open_mart(spark, data_dir).survivors.select(APPLICATION)
+    survivors = materialize(open_mart(spark, data_dir).survivors.select(APPLICATION), "survivors")
     order = [F.desc("application_date"), F.desc("application_id")]
     return number_within(survivors, ["job_req_id"], order, "place")
 

@@ -131,6 +131,7 @@ VALUES = {
     "number_of_openings": [-2, 0, 1, 2, 3, 40, 1500],
 }
 TEXTS = ["a", "B", "é", "😀", "～", ""]
+# Good values among deliberately malformed ones, all made up for the tests.
 OFFER_TEXTS = [
     *("7", "-1.5", "+007", "1.", "1,500", "NaN", "1e3", "9" * 19, "٣", "5\n", "TRUE", "off", ""),
     *("2024-03-10 02:30:00", "2024-02-29T23:59:59", "3/7/2024", "2/30/2024", " 2024-04-15", "2024"),

@@ -7,10 +7,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from hireloom.operators import similarity
+from hireloom.operators import numbering, similarity
 from hireloom.operators.graph import connected_components, trace_forest
 from hireloom.operators.markov import hitting_probabilities
-from hireloom.operators.ranking import keep_best, number_within, top_per_group
+from hireloom.operators.numbering import number_within
+from hireloom.operators.ranking import keep_best, top_per_group
 from hireloom.session import session_settings
 from hireloom.sources.literals import inline_table
 from tests.comparison import assert_rows, edit_distance
@@ -53,11 +54,13 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark, scores, count):
     assert f"row_number(), {count}, Partial" in physical_plan(top)
 
 
-def test_numbering_carries_over_the_ranges_of_a_hot_group(spark, scores):
-    table = inline_table(spark, scores, "key int, score int")
+@pytest.mark.parametrize("large_group_rows", [0, 400], ids=["all large", "one large"])
+def test_numbering_carries_over_the_ranges_of_a_group(spark, scores, monkeypatch, large_group_rows):
+    monkeypatch.setattr(numbering, "LARGE_GROUP_ROWS", large_group_rows)
+    table, order = inline_table(spark, scores * 2, "key int, score int"), [F.asc("score")]
     with session_settings(spark, AS_IF_LARGE):
-        numbered = number_within(table, ["key"], [F.asc("score")], "place", following="score")
-        assert len(numbered.inputFiles()) > 4
+        numbered = number_within(table, ["key"], order, "place", following="score", distinct=True)
+        assert sum("/ranges-" in path for path in numbered.inputFiles()) > 4
         assert_rows(numbered, ranked(scores))
 
 
