@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.aggregates import any_flags, pivot_milestones
-from hireloom.functions.columns import any_of, is_true, present
+from hireloom.functions.columns import any_of, is_true, named, present
 from hireloom.functions.dates import calendar_date, days_between, days_less_hold, days_open
 from hireloom.functions.labels import bucket_days, mask_when, recode, recode_pattern
 from hireloom.functions.text import full_name
@@ -77,18 +77,17 @@ def with_job_status(jobs: DataFrame, applicants: DataFrame, rule: JobStatusRule)
 
 def with_ageing(jobs: DataFrame, as_of: date, missing_hold_as_zero: bool = False) -> DataFrame:
     """Add to deduplicated jobs how long each has been open and on hold, in days and in bands."""
-    held = days_between("date_job_hold", "date_job_removed_hold")
-    gross = days_open("is_open", "date_job_opened", as_of)
-    net = days_less_hold(gross, held, missing_hold_as_zero)
-    return jobs.withColumns(
-        {
-            "elapsed_days_job_in_hold_status": held,
-            "elapsed_days_job_open": gross,
-            "elapsed_days_job_open_group": bucket_days(gross, words.AGE_BAND_BOUNDS),
-            "elapsed_days_job_open_less_hold": net,
-            "elapsed_days_job_open_less_hold_group": bucket_days(net, words.AGE_BAND_BOUNDS),
-        }
-    )
+    held, gross = "elapsed_days_job_in_hold_status", "elapsed_days_job_open"
+    net = "elapsed_days_job_open_less_hold"
+    # Each column may use those before it by name, and is then computed only once.
+    columns = {
+        held: days_between("date_job_hold", "date_job_removed_hold"),
+        gross: days_open("is_open", "date_job_opened", as_of),
+        f"{gross}_group": bucket_days(gross, words.AGE_BAND_BOUNDS),
+        net: days_less_hold(gross, held, missing_hold_as_zero),
+        f"{net}_group": bucket_days(net, words.AGE_BAND_BOUNDS),
+    }
+    return jobs.select("*", *named(columns))
 
 
 def with_classification(

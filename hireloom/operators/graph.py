@@ -13,7 +13,8 @@ from hireloom.sources.scratch import materialize, temporary_folder
 def star_edges(members: DataFrame, node: str, group: str) -> DataFrame:
     """Edges that connect all nodes of each group: from each to the least, not between all pairs."""
     hubs = members.groupBy(group).agg(F.min(node).alias("hub"), F.max(node).alias("_last"))
-    shared = hubs.where(F.col("hub") < F.col("_last")).drop("_last")
+    # Few groups have a second node. Once stored, their size is known and may spare a shuffle.
+    shared = materialize(hubs.where(F.col("hub") < F.col("_last")).drop("_last"), "hubs")
     return lookup_join(members, shared, group, "inner").select(node, "hub")
 
 

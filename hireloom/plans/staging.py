@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from hireloom.plans.summaries import describe_columns
 from hireloom.session import run_concurrently
 from hireloom.settings import NEW_EXTRACT, Settings
+from hireloom.sources.scratch import materialize, temporary_folder
 from hireloom.sources.stores import FolderStore, TableStore, output_store, require_apart
 from hireloom.staging import loading
 from hireloom.staging.extracts import MART_EXTRACTS, OFFERS, Extract
 from hireloom.staging.headers import header_mapping, normalize_columns
-from hireloom.staging.loading import BAD_COLUMNS, typed_name
+from hireloom.staging.loading import BAD_COLUMNS, RAW_ROW, typed_name
 from hireloom.staging.profiling import MIN_EVIDENCE, inferred_schemas
 from hireloom.staging.types import ColumnType
 
@@ -63,13 +64,15 @@ def load_with_quarantine(
     quarantine_name = clean_name + QUARANTINE_SUFFIX
     require_apart(source, [raw_name], target, [clean_name, quarantine_name])
     text = loading.declared_text(source.read(raw_name), raw_name, extract)
-    checked = loading.with_bad_columns(loading.tag_tenant(text, tenant), extract)
-    is_clean = F.col(BAD_COLUMNS).isNull()
-    outputs = {
-        clean_name: loading.convert_leniently(checked.where(is_clean), extract).drop(BAD_COLUMNS),
-        quarantine_name: checked.where(~is_clean),
-    }
-    run_concurrently(target.spark, lambda name: target.write(outputs[name], name), outputs)
+    flagged = loading.convert_and_flag(loading.tag_tenant(text, tenant), extract)
+    with temporary_folder(target.spark, "quarantine") as folder:
+        # Converting costs more than storing, so it is done once for both tables.
+        rows, is_clean = materialize(flagged, "converted", folder), F.isnull(BAD_COLUMNS)
+        outputs = {
+            clean_name: rows.where(is_clean).drop(RAW_ROW, BAD_COLUMNS),
+            quarantine_name: rows.where(~is_clean).select(f"{RAW_ROW}.*", BAD_COLUMNS),
+        }
+        run_concurrently(target.spark, lambda name: target.write(outputs[name], name), outputs)
     return clean_name, quarantine_name
 
 

@@ -17,6 +17,7 @@ RAW_SUFFIX = "untyped"
 TYPED_SUFFIX = "typed"
 TENANT_COLUMN = "global_nickname"
 BAD_COLUMNS = "bad_columns"
+RAW_ROW = "raw_row"
 
 # Longest staged text and longest tenant name, in code points.
 MAX_TEXT_LENGTH = 32767
@@ -110,15 +111,18 @@ def convert_leniently(text: DataFrame, extract: Extract) -> DataFrame:
     )
 
 
-def with_bad_columns(text: DataFrame, extract: Extract) -> DataFrame:
-    """Add `bad_columns`: the names of the columns whose value does not convert; null if none."""
-    failing = [
-        F.when(F.col(name).isNotNull() & try_convert(F.col(name), column_type).isNull(), name)
-        for _, name, column_type in extract
-        if column_type is not ColumnType.VARCHAR
-    ]
-    listed = text.withColumn(BAD_COLUMNS, F.concat_ws(",", *failing))
-    return listed.withColumn(BAD_COLUMNS, F.nullif(F.col(BAD_COLUMNS), F.lit("")))
+def convert_and_flag(text: DataFrame, extract: Extract) -> DataFrame:
+    """Convert leniently, and describe each row that loses a value by it.
+
+    `bad_columns` names the columns that did not convert, and `raw_row` holds the row as it came.
+    Both are null for a clean row.
+    """
+    converted = convert_leniently(text.withColumn(RAW_ROW, F.struct("*")), extract)
+    raw, bad = F.col(RAW_ROW), F.col(BAD_COLUMNS)
+    lost = [F.when(raw[name].isNotNull() & F.isnull(name), name) for _, name, _ in extract]
+    return converted.withColumn(BAD_COLUMNS, F.concat_ws(",", *lost)).withColumns(
+        {RAW_ROW: F.when(bad != "", raw), BAD_COLUMNS: F.when(bad != "", bad)}
+    )
 
 
 def _as_text(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -33,10 +35,11 @@ def deliver(spark, tmp_path):
 
     def land(rows, table_name="applicants_typed"):
         number = len(list(landing.iterdir()))
-        path = landing / f"{number}.parquet"
+        path = tmp_path / f"{number}.parquet"
         pq.write_table(arrow_table(table_name, rows), path)
         written = time.time() - number * timedelta(days=30).total_seconds()
         os.utime(path, (written, written))
+        path.rename(landing / path.name)
         return jobs.arriving_files(spark, str(landing), schemas[table_name], files_per_batch=1)
 
     return land
@@ -111,3 +114,19 @@ def test_an_acceptance_answers_every_offer_up_to_14_days_before_it(deliver, targ
         jobs.keep_offer_responses(later, target),
         [(key, day(n), *answers.get(n, (None, None))) for key in (1, 2) for n in range(40)],
     )
+
+
+def test_with_an_interval_a_job_takes_new_files_until_it_is_stopped(spark, deliver, target):
+    running = replace(target, interval="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        table = pool.submit(jobs.keep_weekly_activity, deliver([event(1, "Hired")]), running)
+        while not (spark.streams.active or table.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                deliver([event(2, "Hired")])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_rows(table.result(), [(day(0), "Hired", 2)])
