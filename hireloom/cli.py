@@ -38,42 +38,40 @@ PLAIN_STREAMS = {
 }
 
 
-def stage(source: TableStore, target: TableStore, settings: Settings) -> DataFrame:
+def stage(source: StagedTables, target: TableStore, settings: Settings) -> DataFrame:
     """Load the mart's raw extracts under their declared schemas."""
-    return row_counts(target, load_declared(source, target, settings.tenant))
+    return row_counts(target, load_declared(source.store, target, settings.tenant))
 
 
-def onboard(source: TableStore, target: TableStore, settings: Settings) -> DataFrame:
+def onboard(source: StagedTables, target: TableStore, settings: Settings) -> DataFrame:
     """Load every raw table under inferred types."""
-    return row_counts(target, load_inferred(source, target, settings.tenant))
+    return row_counts(target, load_inferred(source.store, target, settings.tenant))
 
 
-def refresh(source: TableStore, target: TableStore, settings: Settings) -> DataFrame:
+def refresh(source: StagedTables, target: TableStore, settings: Settings) -> DataFrame:
     """Rebuild the mart from staged tables."""
-    written = refresh_mart(Mart(StagedTables(source), settings), target)
-    return row_counts(target, written)
+    return row_counts(target, refresh_mart(Mart(source, settings), target))
 
 
-def resume(source: TableStore, target: TableStore, settings: Settings) -> DataFrame:
+def resume(source: StagedTables, target: TableStore, settings: Settings) -> DataFrame:
     """Finish a refresh that stopped midway."""
-    written = refresh_mart(Mart(StagedTables(source), settings), target, resume=True)
-    return row_counts(target, written)
+    return row_counts(target, refresh_mart(Mart(source, settings), target, resume=True))
 
 
-def run(source: TableStore, target: TableStore, settings: Settings) -> DataFrame:
+def run(source: StagedTables, target: TableStore, settings: Settings) -> DataFrame:
     """Stage the raw extracts and rebuild the mart from them."""
-    return row_counts(target, stage_and_refresh(source, target, settings))
+    return row_counts(target, stage_and_refresh(source.store, target, settings, source.customers))
 
 
-def publish(source: TableStore, target: FolderStore, settings: Settings) -> DataFrame:
+def publish(source: StagedTables, target: FolderStore, settings: Settings) -> DataFrame:
     """Replace one tenant's rows in a mart folder that tenants share."""
-    publish_tenant(Mart(StagedTables(source), settings), target)
+    publish_tenant(Mart(source, settings), target)
     return describe_tenants(target)
 
 
-def snapshot(source: TableStore, target: FolderStore, settings: Settings) -> DataFrame:
+def snapshot(source: StagedTables, target: FolderStore, settings: Settings) -> DataFrame:
     """Add the seat inventory of the reporting date to a folder of snapshots."""
-    add_snapshot(Mart(StagedTables(source), settings), target)
+    add_snapshot(Mart(source, settings), target)
     return seats_by_status(read_snapshots(target))
 
 
@@ -93,6 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--tenant", required=True)
         command.add_argument("--as-of", type=date.fromisoformat, default=date.today())
         command.add_argument("--rules", choices=RULE_SETS, default="current")
+        command.add_argument("--shared", help="the store with dim_customer, if not the input")
 
     stream = commands.add_parser("stream", help="Keep a table current from arriving files.")
     stream.set_defaults(handler=_run_stream)
@@ -138,7 +137,9 @@ def _open_store(spark: SparkSession, address: str) -> TableStore:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    source, target = _open_store(spark, args.input), _open_store(spark, args.output)
+    customers = StagedTables(_open_store(spark, args.shared)).customers if args.shared else None
+    source = StagedTables(_open_store(spark, args.input), customers=customers)
+    target = _open_store(spark, args.output)
     if args.job in FOLDER_JOBS and not isinstance(target, FolderStore):
         raise SystemExit(f"{args.command} writes to a folder, not to the catalog")
     return args.job(source, target, Settings(args.tenant, args.as_of, RULE_SETS[args.rules]))

@@ -50,12 +50,15 @@ def refresh_mart(mart: Mart, target: TableStore, resume: bool = False) -> dict[s
     return {name: earlier[name] or run for name in MART_TABLES}
 
 
-def stage_and_refresh(source: TableStore, target: TableStore, settings: Settings) -> list[str]:
+def stage_and_refresh(
+    source: TableStore, target: TableStore, settings: Settings, customers: DataFrame | None = None
+) -> list[str]:
     """Stage the raw extracts and build the mart on them; return the names of all tables written.
 
-    A staging failure ends the run before any mart table is touched.
+    A staging failure ends the run before any mart table is touched. `customers` is the tenant
+    dimension, if that is not kept in `source`.
     """
-    customers = source.read("dim_customer")
+    customers = StagedTables(source, customers=customers).customers
     typed = load_declared(source, target, settings.tenant)
     built = refresh_mart(Mart(StagedTables(target, customers=customers), settings), target)
     return [*typed, *built]

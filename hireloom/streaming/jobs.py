@@ -4,7 +4,7 @@ Run again on the same target, after a clean end or a crash, a job carries on fro
 without losing or doubling a row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,9 +90,14 @@ def keep_current_status(events: DataFrame, alignment: DataFrame, target: StreamT
 
 
 def keep_weekly_activity(events: DataFrame, target: StreamTarget) -> DataFrame:
-    """Keep the number of distinct events per week and status."""
-    keys = ["week_start", "application_status"]
-    return _keep_current(trackers.weekly_activity(events), keys, target)
+    """Keep the number of distinct events per week and status; a redelivered one counts once."""
+    table = _open_table(events.sparkSession, target, trackers.WEEK_KEY, trackers.WEEK_SCHEMA)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.merge(trackers.add_to_weeks(table.read(), batch, batch_id))
+
+    _for_each_update(trackers.new_events(events), add, target)
+    return table.read().drop("last_batch")
 
 
 def keep_offer_responses(events: DataFrame, target: StreamTarget) -> DataFrame:
@@ -104,12 +109,23 @@ def _keep_current(
     updates: DataFrame, keys: Sequence[str], target: StreamTarget, deleted: str | None = None
 ) -> DataFrame:
     """Merge each batch's changed rows into the table; a batch that is replayed writes the same."""
-    spark = updates.sparkSession
+    stored = StructType([field for field in updates.schema if field.name != deleted])
+    table = _open_table(updates.sparkSession, target, keys, stored.toDDL())
+    _for_each_update(updates, lambda batch, _: table.merge(batch, deleted), target)
+    return table.read()
+
+
+def _open_table(
+    spark: SparkSession, target: StreamTarget, keys: Sequence[str], schema: str
+) -> KeyedTable:
     table = KeyedTable(spark, target.table, keys)
     if not table.exists():
-        stored = StructType([field for field in updates.schema if field.name != deleted])
-        table.replace(inline_table(spark, [], stored.toDDL()))
-    writer = updates.writeStream.outputMode("update")
-    with session_settings(spark, STATE_SETTINGS):
-        target.run(writer.foreachBatch(lambda batch, _: table.merge(batch, deleted)))
-    return table.read()
+        table.replace(inline_table(spark, [], schema))
+    return table
+
+
+def _for_each_update(
+    updates: DataFrame, store: Callable[[DataFrame, int], None], target: StreamTarget
+) -> None:
+    with session_settings(updates.sparkSession, STATE_SETTINGS):
+        target.run(updates.writeStream.outputMode("update").foreachBatch(store))

@@ -1,4 +1,4 @@
-"""What the streams keep track of. Each is an aggregate that also works on a batch DataFrame.
+"""What the streams keep track of.
 
 Events arrive months late and must still count, so there is no watermark. Instead the state of each
 key has a fixed size, and every task reduces its rows to one per key before they reach it.
@@ -17,6 +17,8 @@ from hireloom.operators.ranking import keep_best
 from hireloom.reports.statuses import EVENT, EVENT_ORDER, STATUS, ranked_events
 
 RESPONSE_DAYS = 14
+WEEK_KEY = ["week_start", STATUS]
+WEEK_SCHEMA = "week_start date, application_status string, event_count bigint, last_batch bigint"
 
 
 def latest_jobs(versions: DataFrame) -> DataFrame:
@@ -51,14 +53,33 @@ def current_status(events: DataFrame, alignment: DataFrame) -> DataFrame:
     )
 
 
-def weekly_activity(events: DataFrame) -> DataFrame:
-    """The distinct events per week and status; one that is delivered again counts once."""
+def new_events(events: DataFrame) -> DataFrame:
+    """Each distinct event, in the batch that first delivers it and in no later one.
+
+    `dropDuplicates` would send all copies of an event to one task. Instead, every row is stamped
+    with its batch's time, and an event is new while it has only ever had one stamp.
+    """
     return (
-        events.select(EVENT)
+        events.select(*EVENT, F.current_timestamp().alias("arrived"))
         .where(present(*EVENT))
-        .dropDuplicates()
-        .groupBy(F.trunc("created_date", "week").alias("week_start"), STATUS)
-        .agg(F.count("*").alias("event_count"))
+        .groupBy(EVENT)
+        .agg((F.min("arrived") == F.max("arrived")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def add_to_weeks(weeks: DataFrame, events: DataFrame, batch_id: int) -> DataFrame:
+    """The rows of `weeks` that a batch of new events changes, unless they already count it."""
+    added = events.groupBy(F.trunc("created_date", "week").alias("week_start"), STATUS).count()
+    return (
+        added.join(weeks, WEEK_KEY, "left")
+        .where(~F.col("last_batch").eqNullSafe(batch_id))
+        .select(
+            *WEEK_KEY,
+            (F.col("count") + F.coalesce("event_count", F.lit(0))).alias("event_count"),
+            F.lit(batch_id).cast("bigint").alias("last_batch"),
+        )
     )
 
 

@@ -64,7 +64,14 @@ def test_a_late_older_version_does_not_replace_a_job(deliver, target):
     assert_rows(table.select("job_req_id", "city", "rows_seen"), [(1, "new", 3), (2, None, 1)])
 
 
-def test_a_batch_that_is_replayed_after_a_crash_counts_once(deliver, target, monkeypatch):
+@pytest.mark.parametrize(
+    "keep, table_name, row",
+    [
+        (jobs.keep_latest_jobs, "jobs_typed", lambda number: job(1, number_of_openings=number)),
+        (jobs.keep_weekly_activity, "applicants_typed", event),
+    ],
+)
+def test_a_batch_that_is_replayed_counts_once(deliver, target, monkeypatch, keep, table_name, row):
     merge = jobs.KeyedTable.merge
 
     def merge_and_crash(*arguments):
@@ -73,9 +80,9 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(deliver, target, mon
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
         patch.setattr(jobs.KeyedTable, "merge", merge_and_crash)
-        jobs.keep_latest_jobs(deliver([job(1), job(2)], "jobs_typed"), target)
-    table = jobs.keep_latest_jobs(deliver([job(1)], "jobs_typed"), target)
-    assert_rows(table.select("job_req_id", "rows_seen"), [(1, 2), (2, 1)])
+        keep(deliver([row(1), row(2)], table_name), target)
+    table = keep(deliver([row(3)], table_name), target)
+    assert_rows(table.select(table.columns[-1]), [(3,)])
 
 
 def test_an_anonymized_application_stays_deleted(deliver, target):
