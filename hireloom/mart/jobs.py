@@ -65,8 +65,8 @@ def job_status(closes: Column, rule: JobStatusRule) -> Column:
 def with_job_status(jobs: DataFrame, applicants: DataFrame, rule: JobStatusRule) -> DataFrame:
     """Add `job_req_status` to deduplicated jobs."""
     if rule is JobStatusRule.ACCEPTED_OFFER:
-        applicants = applicants.where(F.col("application_status") == words.OFFER_ACCEPTED)
-        applicants = applicants.where(present("created_date"))
+        accepted = F.col("application_status") == words.OFFER_ACCEPTED
+        applicants = applicants.where(accepted & present("created_date"))
     closed = applicants.select(F.col("job_req_id").alias("closed_id")).distinct()
     return (
         jobs.join(closed, F.col("job_req_id") == F.col("closed_id"), "left")

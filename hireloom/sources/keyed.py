@@ -92,8 +92,10 @@ class KeyedTable:
         return live[::-1]
 
     def _numbers(self) -> list[int]:
-        entries = (entry.partition("=") for entry in files.list_names(self.spark, self.path))
-        return sorted(int(number) for name, _, number in entries if name == COMMIT)
+        entries, prefix = files.list_names(self.spark, self.path), f"{COMMIT}="
+        if not all(entry.startswith(("_", ".")) for entry in entries):
+            raise ValueError(f"{self.path} holds files that do not belong to a keyed table")
+        return sorted(int(entry[len(prefix) :]) for entry in entries if entry.startswith(prefix))
 
     def _folder(self, number: int) -> str:
         return files.child(self.path, f"{COMMIT}={number}")

@@ -89,7 +89,8 @@ def test_only_a_small_lookup_is_broadcast(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_against_a_grouped_lookup(spark, how):
-    rows = spark.range(60000).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    ids = spark.range(60000, numPartitions=8)
+    rows = ids.selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
     with session_settings(spark, AS_IF_LARGE):
         counts = spark.range(50).toDF("key").groupBy("key").count()
         summary = joins.lookup_join(rows, counts, "key", how).agg(F.max(F.struct("*")))

@@ -53,6 +53,12 @@ def test_many_commits_are_compacted(spark, table):
     assert superseded == ["_commit=1", "_commit=2", "_commit=3"]
 
 
+def test_a_plain_table_is_not_mistaken_for_an_empty_keyed_one(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(ValueError, match="do not belong to a keyed table"):
+        KeyedTable(spark, str(tmp_path / "plain"), ["id"]).replace(spark.range(2))
+
+
 def test_a_partition_is_replaced_alone_even_by_no_rows(spark, tmp_path):
     store, tenants = FolderStore(spark, str(tmp_path)), ["007", "../a b=%41", "Acmé", "emptied"]
     for tenant in tenants:
