@@ -42,7 +42,8 @@ def top_per_group(
     """The first `count` rows of each group, numbered from 1 in a column called `name`.
 
     Spark trims each task's rows to `count` per group before the shuffle. For a large `count` those
-    leftovers would still pile up, so salted slices of each group are trimmed first.
+    leftovers would still pile up, so salted slices of each group are trimmed first. The salt comes
+    from the task and not from the row, so that equal rows spread out too.
     """
 
     def first_rows(rows: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -50,6 +51,6 @@ def top_per_group(
         return rows.withColumn(name, place).where(F.col(name) <= count)
 
     if count > UNSALTED_TOP_LIMIT:
-        salted = df.withColumn("_salt", F.pmod(F.hash(*df.columns), F.lit(TOP_SALTS)))
+        salted = df.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(TOP_SALTS)))
         df = first_rows(salted, [*keys, "_salt"]).drop("_salt", name)
     return first_rows(df, keys)
