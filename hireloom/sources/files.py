@@ -41,10 +41,15 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file, such as a marker."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = hadoop_path(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -4,7 +4,6 @@ Intermediate results are written there as tables. Unlike cached blocks they surv
 executor, their readers can prune columns, and the optimizer learns their true size.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,18 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hireloom.sources.files import child, hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint directory. Only a single-machine session may go without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hireloom-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint directory or, if it has none, `_scratch` in its warehouse."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return configured or child(spark.conf.get(WAREHOUSE_SETTING), "_scratch")
 
 
 def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
@@ -33,6 +27,15 @@ def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> st
     return child(parent or shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def session_folder(spark: SparkSession, label: str) -> str:
+    """Make a folder that is removed when the application ends."""
+    folder = new_folder(spark, label)
+    file_system, location = hadoop_path(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a folder for the length of a `with` block, and remove it afterwards."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from hireloom.functions.columns import quote_name
 from hireloom.session import run_concurrently
 from hireloom.sources import files
-from hireloom.sources.scratch import new_folder
+from hireloom.sources.scratch import session_folder
 
 PARQUET_SUFFIX = ".parquet"
 
@@ -135,8 +135,8 @@ class CatalogStore(TableStore):
 
 
 def output_store(spark: SparkSession, folder: str | None, label: str) -> FolderStore:
-    """The store at `folder` or, if none is given, a new one in the shared scratch space."""
-    return FolderStore(spark, folder or new_folder(spark, label))
+    """The store at `folder` or, if none is given, one that lasts until the application ends."""
+    return FolderStore(spark, folder or session_folder(spark, label))
 
 
 def require_apart(
