@@ -6,19 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import all_of, is_true
+from hireloom.operators.sizes import bounded_by, is_exploded
+from hireloom.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.hireloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
-GRID_SLICES = 64
+DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 DAYS_PER_BUCKET = 32
 
 Keys = str | Sequence[str]
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether `df` may be sent to every executor, judged by the size of the files behind it."""
+    """Whether `df` may be sent to every executor, judged by its most rows and their width."""
     limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return bounded_by(df, limit)
 
 
 def lookup_join(
@@ -50,6 +51,7 @@ def lookup_join(
     else:
         alike = [F.col(other).try_cast(df.schema[key].dataType) for key, other in zip(keys, theirs)]
         conditions.append(F.hash(*keys) == F.hash(*alike))
+        lookup = _never_misjudged(lookup)
     return df.join(lookup, all_of(conditions), how).drop(*theirs)
 
 
@@ -109,9 +111,10 @@ def attach_all(df: DataFrame, options: DataFrame) -> DataFrame:
     if is_small(options):
         listed = options.agg(F.collect_list(F.struct("*"))).scalar()
         return df.withColumn("_all", listed).select("*", F.inline_outer("_all")).drop("_all")
-    sliced = df.withColumn("_slice", F.pmod(F.hash(*df.columns), F.lit(GRID_SLICES)))
-    copies = options.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(GRID_SLICES - 1))))
-    return sliced.join(copies, "_slice", "left").drop("_slice")
+    slices = shuffle_partitions(df.sparkSession)
+    sliced = df.withColumn("_slice", F.pmod(F.hash(*df.columns), F.lit(slices)))
+    copies = options.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    return sliced.join(_never_misjudged(copies), "_slice", "left").drop("_slice")
 
 
 def interval_join(
@@ -133,6 +136,11 @@ def interval_join(
     return lookup_join(points, pieces, [key, "_bucket"], condition=inside).drop("_bucket")
 
 
+def _never_misjudged(df: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting an exploded table, whose size it takes to be that before."""
+    return df.hint("merge") if is_exploded(df) else df
+
+
 def _distinct_keys(df: DataFrame, keys: Keys) -> DataFrame:
     return df.select(_as_list(keys)).distinct()
 

@@ -35,6 +35,11 @@ def build_session(app_name: str, overrides: Mapping[str, str] | None = None) ->
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session deals shuffled rows to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a `with` block and put the earlier values back afterwards."""
