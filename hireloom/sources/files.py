@@ -39,6 +39,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file or folder a new place, where nothing may be yet."""
+    file_system, old = hadoop_path(spark, path)
+    _, new = hadoop_path(spark, destination)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot move {path} to {destination}")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file, such as a marker."""
     write_bytes(spark, path, text.encode())
@@ -59,6 +68,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         return None
+    if file_system.getScheme() == "file":
+        # Hadoop keeps a checksum beside a local file, and would reject one that a person has
+        # edited.
+        file_system = file_system.getRawFileSystem()
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -66,6 +79,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def is_plain_scan(df: DataFrame) -> bool:
+    """Whether `df` is a stored table as it stands, so that its files alone determine its rows."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "SubqueryAlias":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def fingerprint(spark: SparkSession, tables: Iterable[DataFrame]) -> str | None:
     """A digest of the names, sizes and times of the files behind `tables`, none of which is read.
 

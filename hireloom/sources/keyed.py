@@ -1,6 +1,9 @@
 """A Parquet table that takes upserts and deletes without being rewritten."""
 
+import json
+import time
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +11,16 @@ from pyspark.sql import functions as F
 from hireloom.operators.joins import drop_matching, keep_matching
 from hireloom.sources import files
 
+DESCRIPTION = "keyed-table.json"
+COMMITS_FOLDER = "_commits"
 COMMIT = "_commit"
 DELETED = "_deleted"
 SNAPSHOT_MARKER = "_SNAPSHOT"
 CHANGES_MARKER = "_CHANGES"
+FOLDED_MARKER = "_FOLDED"
+
+# The snapshot is rewritten only for changes that have at least this share of its rows.
+COMPACTION_SHARE = 0.25
 
 
 class KeyedTable:
@@ -20,7 +29,11 @@ class KeyedTable:
     A merge writes only the rows that change, into a folder of its own, and then a marker. Folders
     without a marker are ignored, so a stop at any point leaves the old table or the new one. A key
     may have several rows, which are replaced together, and null is a key like any other. Beyond
-    `max_commits` the table is compacted. One job writes at a time.
+    `max_commits`, the changes are folded into one set or, if they are many, into the snapshot. One
+    job writes at a time.
+
+    Read it through this class or a `FolderStore`. A plain Parquet read finds only the description
+    and fails, instead of returning replaced rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_commits: int = 20):
@@ -28,6 +41,14 @@ class KeyedTable:
         self.path = path
         self.keys = list(keys)
         self.max_commits = max_commits
+        # The commits that this object wrote, each with the last time at which it was still live.
+        self._written: dict[int, float] = {}
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
+        """The keyed table at `path`, if that is one."""
+        description = files.read_text(spark, files.child(path, DESCRIPTION))
+        return cls(spark, path, json.loads(description)["keys"]) if description else None
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -35,17 +56,13 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later commits do not change the returned DataFrame."""
-        commits = self._live_commits()
-        if not commits:
+        snapshot, *changes = self._live_commits() or [None]
+        if snapshot is None:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
-        rows = self._read(commits[:1])
-        if len(commits) > 1:
-            changes = self._read(commits[1:])
-            rows = drop_matching(rows, changes, self.keys, nulls_match=True)
-            if len(commits) > 2:
-                newest = changes.groupBy(self.keys).agg(F.max(COMMIT).alias(COMMIT))
-                changes = keep_matching(changes, newest, newest.columns, nulls_match=True)
-            rows = rows.unionByName(changes.where(~F.col(DELETED)))
+        rows = self._read([snapshot])
+        if changes:
+            rows = drop_matching(rows, self._read(changes), self.keys, nulls_match=True)
+            rows = rows.unionByName(self._newest(changes).where(~F.col(DELETED)))
         return rows.drop(COMMIT, DELETED)
 
     def replace(self, rows: DataFrame) -> None:
@@ -55,47 +72,89 @@ class KeyedTable:
     def merge(self, changes: DataFrame, deleted: str | None = None) -> None:
         """Replace the rows of every key in `changes`.
 
-        `deleted` names a boolean column, not itself stored, that marks the keys to remove.
+        `deleted` names a boolean column, not itself stored, that marks the keys to remove. Of such
+        a row only the key is written.
         """
         flag = F.col(deleted) if deleted else F.lit(False)
         kept = [name for name in changes.columns if name != deleted]
-        self._commit(changes.select(*kept, flag.alias(DELETED)), CHANGES_MARKER)
-        if len(self._live_commits()) > self.max_commits:
+        blanked = {name: F.when(~flag, F.col(name)) for name in kept if name not in self.keys}
+        rows = changes.withColumns(blanked) if deleted else changes
+        self._commit(rows.select(*kept, flag.alias(DELETED)), CHANGES_MARKER)
+
+        snapshot, *later = self._live_commits()
+        if len(later) < self.max_commits:
+            return
+        if self._read(later).count() >= COMPACTION_SHARE * self._read([snapshot]).count():
             self.compact()
+        else:
+            self._commit(self._newest(later).drop(COMMIT), FOLDED_MARKER)
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, so that reading needs no join."""
+        """Write a new snapshot, which is read without a join and holds no deleted row."""
         self.replace(self.read())
 
+    def expire(self, retention: timedelta = timedelta(0)) -> None:
+        """Remove the commits that this object wrote and that were superseded `retention` ago.
+
+        DataFrames that were read before then stop working. What earlier runs wrote is never
+        removed; `superseded_folders` lists it.
+        """
+        live, horizon = self._live_commits(), time.monotonic() - retention.total_seconds()
+        for number, last_live in list(self._written.items()):
+            if number not in live and last_live <= horizon:
+                file_system, location = files.hadoop_path(self.spark, self._folder(number))
+                file_system.delete(location, True)
+                del self._written[number]
+
     def superseded_folders(self) -> list[str]:
-        """Folders older than the snapshot, which a retention policy may expire."""
-        oldest_live = min(self._live_commits(), default=0)
-        return [self._folder(number) for number in self._numbers() if number < oldest_live]
+        """Folders that the table no longer needs, which a retention policy may expire."""
+        live = self._live_commits()
+        earlier = (number for number in self._numbers() if number < max(live, default=0))
+        return [self._folder(number) for number in earlier if number not in live]
 
     def _read(self, commits: Sequence[int]) -> DataFrame:
-        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, commits))
+        reader = self.spark.read.option("basePath", files.child(self.path, COMMITS_FOLDER))
+        return reader.parquet(*map(self._folder, commits))
+
+    def _newest(self, commits: Sequence[int]) -> DataFrame:
+        """Of each key in `commits`, the rows or the delete marker of the last one that has it."""
+        changes = self._read(commits)
+        if len(commits) == 1:
+            return changes
+        newest = changes.groupBy(self.keys).agg(F.max(COMMIT).alias(COMMIT))
+        return keep_matching(changes, newest, newest.columns, nulls_match=True)
 
     def _commit(self, rows: DataFrame, marker: str) -> None:
-        folder = self._folder(max(self._numbers(), default=0) + 1)
-        rows.write.parquet(folder)
-        files.write_text(self.spark, files.child(folder, marker))
+        live, number = self._live_commits(), max(self._numbers(), default=0) + 1
+        if not live:
+            description = json.dumps({"keys": self.keys})
+            files.write_text(self.spark, files.child(self.path, DESCRIPTION), description)
+        rows.write.parquet(self._folder(number))
+        files.write_text(self.spark, files.child(self._folder(number), marker))
+        self._written |= dict.fromkeys({number} | self._written.keys() & live, time.monotonic())
 
     def _live_commits(self) -> list[int]:
-        """The finished commits from the last snapshot on, oldest first."""
-        live = []
+        """The last snapshot and the finished changes to it that are not folded, oldest first."""
+        live, folded = [], False
         for number in reversed(self._numbers()):
-            if files.exists(self.spark, files.child(self._folder(number), CHANGES_MARKER)):
+            marker = self._marker(number)
+            if marker == SNAPSHOT_MARKER:
+                return [number, *reversed(live)]
+            if marker and not folded:
                 live.append(number)
-            elif files.exists(self.spark, files.child(self._folder(number), SNAPSHOT_MARKER)):
-                live.append(number)
-                break
+                folded = marker == FOLDED_MARKER
         return live[::-1]
 
+    def _marker(self, number: int) -> str | None:
+        folder, markers = self._folder(number), (CHANGES_MARKER, FOLDED_MARKER, SNAPSHOT_MARKER)
+        return next((m for m in markers if files.exists(self.spark, files.child(folder, m))), None)
+
     def _numbers(self) -> list[int]:
         entries, prefix = files.list_names(self.spark, self.path), f"{COMMIT}="
-        if not all(entry.startswith(("_", ".")) for entry in entries):
+        if not all(entry.startswith((".", DESCRIPTION, COMMITS_FOLDER)) for entry in entries):
             raise ValueError(f"{self.path} holds files that do not belong to a keyed table")
-        return sorted(int(entry[len(prefix) :]) for entry in entries if entry.startswith(prefix))
+        commits = files.list_names(self.spark, files.child(self.path, COMMITS_FOLDER))
+        return sorted(int(name[len(prefix) :]) for name in commits if name.startswith(prefix))
 
     def _folder(self, number: int) -> str:
-        return files.child(self.path, f"{COMMIT}={number}")
+        return files.child(self.path, COMMITS_FOLDER, f"{COMMIT}={number}")

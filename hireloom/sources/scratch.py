@@ -37,9 +37,9 @@ def session_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
     """Make a folder for the length of a `with` block, and remove it afterwards."""
-    folder = new_folder(spark, label)
+    folder = new_folder(spark, label, parent)
     file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)
     try:

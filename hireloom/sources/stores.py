@@ -1,6 +1,7 @@
 """Named sets of tables: a folder of Parquet tables or a namespace of the Spark catalog."""
 
 import re
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from os import PathLike, fspath
@@ -9,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hireloom.functions.columns import quote_name
+from hireloom.functions.columns import quote_name, quote_text
 from hireloom.session import run_concurrently
 from hireloom.sources import files
-from hireloom.sources.scratch import session_folder
+from hireloom.sources.keyed import KeyedTable
+from hireloom.sources.scratch import materialize, new_folder, session_folder, temporary_folder
 
 PARQUET_SUFFIX = ".parquet"
+CATALOG_PREFIX = "catalog:"
+REPLACED_FOLDER = "_replaced"
 
 
 class TableStore(ABC):
@@ -45,7 +49,7 @@ class TableStore(ABC):
 
     @abstractmethod
     def write(self, df: DataFrame, name: str) -> None:
-        """Store `df` as a table, replacing any earlier one of that name."""
+        """Store `df` as a table, replacing any earlier one only once all rows are computed."""
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Open several tables, fetching their schemas side by side."""
@@ -54,7 +58,11 @@ class TableStore(ABC):
 
 
 class FolderStore(TableStore):
-    """Parquet tables in a folder, each a file or subfolder called `name` or `name.parquet`."""
+    """Parquet tables in a folder, each a file or subfolder called `name` or `name.parquet`.
+
+    A table is written beside its place and moved there when it is complete. The one that it
+    replaces is set aside and not deleted; `replaced_tables` lists those for a retention policy.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | PathLike):
         self.spark = spark
@@ -77,10 +85,17 @@ class FolderStore(TableStore):
         return plain + PARQUET_SUFFIX if files.exists(self.spark, plain + PARQUET_SUFFIX) else plain
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(name))
+        location = self.location(name)
+        keyed = KeyedTable.at(self.spark, location)
+        return keyed.read() if keyed else self.spark.read.parquet(location)
 
     def write(self, df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").parquet(self.location(name))
+        self._publish(df, name, self.location(name))
+
+    def replaced_tables(self) -> list[str]:
+        """The earlier versions of tables and partitions that are still kept."""
+        folder = files.child(self.root, REPLACED_FOLDER)
+        return [files.child(folder, name) for name in files.list_names(self.spark, folder)]
 
     def read_partitioned(self, name: str, schema: StructType) -> DataFrame:
         """Open a partitioned table under `schema`, so that a tenant called `007` stays text."""
@@ -95,7 +110,16 @@ class FolderStore(TableStore):
             raise ValueError(f"The {column} of a partition of {name} must not be empty")
         escaped = re.sub(r"[^\w.\-\x80-\U0010ffff]", lambda found: f"%{ord(found[0]):02X}", value)
         partition = files.child(self.location(name), f"{column}={escaped}")
-        df.drop(column).write.mode("overwrite").parquet(partition)
+        self._publish(df.drop(column), name, partition)
+
+    def _publish(self, df: DataFrame, name: str, place: str) -> None:
+        with temporary_folder(self.spark, "_writing", self.root) as folder:
+            written = files.child(folder, name)
+            df.write.parquet(written)
+            if files.exists(self.spark, place):
+                kept = new_folder(self.spark, name, files.child(self.root, REPLACED_FOLDER))
+                files.move(self.spark, place, kept)
+            files.move(self.spark, written, place)
 
 
 class CatalogStore(TableStore):
@@ -128,12 +152,34 @@ class CatalogStore(TableStore):
         return self.spark.table(self._identifier(name))
 
     def write(self, df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").saveAsTable(self._identifier(name))
+        with temporary_folder(self.spark, "table") as folder:
+            # Spark drops the old table first, so rows that may fail are computed before that.
+            rows = materialize(df, name, folder) if self.exists(name) else df
+            rows.write.mode("overwrite").saveAsTable(self._identifier(name))
+
+    def register(self, name: str, location: str) -> None:
+        """Enter a Parquet table in the namespace, leaving its files where they are."""
+        path = files.qualified(self.spark, location)
+        self.spark.catalog.createTable(self._identifier(name), path, "parquet")
 
     def _identifier(self, name: str) -> str:
         return f"{self.namespace}.{quote_name(name)}"
 
 
+def open_store(spark: SparkSession, address: str | PathLike) -> TableStore:
+    """The store at an address: a folder, or `catalog:` and a namespace."""
+    if fspath(address).startswith(CATALOG_PREFIX):
+        return CatalogStore(spark, fspath(address).removeprefix(CATALOG_PREFIX))
+    return FolderStore(spark, address)
+
+
+def session_namespace(spark: SparkSession, label: str) -> CatalogStore:
+    """A new namespace whose files last until the application ends."""
+    namespace, folder = f"{label}_{uuid.uuid4().hex}", session_folder(spark, label)
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {quote_text(files.qualified(spark, folder))}")
+    return CatalogStore(spark, namespace)
+
+
 def output_store(spark: SparkSession, folder: str | None, label: str) -> FolderStore:
     """The store at `folder` or, if none is given, one that lasts until the application ends."""
     return FolderStore(spark, folder or session_folder(spark, label))

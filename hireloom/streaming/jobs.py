@@ -6,6 +6,7 @@ without losing or doubling a row.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -37,11 +38,13 @@ class StreamTarget:
     """Where a job keeps its table and its checkpoint, and for how long it runs.
 
     With an `interval`, such as `5 minutes`, it looks for new files that often until it is stopped.
-    Without one it ends once it has caught up.
+    Without one it ends once it has caught up. While it runs, it removes the files that it wrote
+    itself and has not needed for `retention`; no read of the table should take longer than that.
     """
 
     folder: str
     interval: str | None = None
+    retention: timedelta = timedelta(hours=6)
 
     @property
     def table(self) -> str:
@@ -95,6 +98,7 @@ def keep_weekly_activity(events: DataFrame, target: StreamTarget) -> DataFrame:
 
     def add(batch: DataFrame, batch_id: int) -> None:
         table.merge(trackers.add_to_weeks(table.read(), batch, batch_id))
+        table.expire(target.retention)
 
     _for_each_update(trackers.new_events(events), add, target)
     return table.read().drop("last_batch")
@@ -111,7 +115,12 @@ def _keep_current(
     """Merge each batch's changed rows into the table; a batch that is replayed writes the same."""
     stored = StructType([field for field in updates.schema if field.name != deleted])
     table = _open_table(updates.sparkSession, target, keys, stored.toDDL())
-    _for_each_update(updates, lambda batch, _: table.merge(batch, deleted), target)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        table.merge(batch, deleted)
+        table.expire(target.retention)
+
+    _for_each_update(updates, merge, target)
     return table.read()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.aggregates import any_flags, collapse_max, pivot_milestones
 from hireloom.functions.columns import present
 from hireloom.functions.dates import days_between
-from hireloom.mart.applications import is_anonymized
+from hireloom.mart.entries import is_anonymized
 from hireloom.mart.jobs import VERSION_ORDER
 from hireloom.mart.vocabulary import MILESTONES, OFFER_ACCEPTED, VERBAL_OFFER
 from hireloom.operators.ranking import keep_best

@@ -1,8 +1,10 @@
 """Stores, the scratch space and keyed tables."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,10 +13,11 @@ from hireloom.sources import files
 from hireloom.sources.keyed import KeyedTable
 from hireloom.sources.literals import inline_table
 from hireloom.sources.scratch import materialize, shared_folder, temporary_folder
-from hireloom.sources.stores import FolderStore
+from hireloom.sources.stores import FolderStore, session_namespace
 from tests.comparison import assert_rows
 
 ROWS = "key bigint, value string"
+CHANGES = f"{ROWS}, gone boolean"
 
 
 @pytest.fixture
@@ -29,7 +32,7 @@ def test_the_newest_commit_of_a_key_replaces_all_its_rows(spark, table):
     table.merge(inline_table(spark, [(1, "e"), (3, "f"), (None, "g")], ROWS))
     assert_rows(table.read(), [(1, "e"), (2, "c"), (3, "f"), (None, "g")])
     changes = [(2, None, True), (3, None, True), (None, "h", False)]
-    table.merge(inline_table(spark, changes, ROWS + ", gone boolean"), deleted="gone")
+    table.merge(inline_table(spark, changes, CHANGES), deleted="gone")
     assert_rows(table.read(), [(1, "e"), (None, "h")])
     assert before.count() == 4
 
@@ -38,7 +41,7 @@ def test_an_unfinished_commit_is_invisible_and_does_not_block_the_next(spark, ta
     with pytest.raises(Exception, match="stopped"):
         value = F.when(F.col("id") == 99, F.raise_error("stopped")).otherwise("x")
         table.merge(spark.range(100).select(F.col("id").alias("key"), value.alias("value")))
-    inline_table(spark, [(1, "unmarked")], ROWS).write.parquet(f"{table.path}/_commit=5")
+    inline_table(spark, [(1, "unmarked")], ROWS).write.parquet(f"{table.path}/_commits/_commit=5")
     table.merge(inline_table(spark, [(2, "e")], ROWS))
     assert_rows(table.read(), [(1, "a"), (1, "b"), (2, "e"), (None, "d")])
 
@@ -53,6 +56,61 @@ def test_many_commits_are_compacted(spark, table):
     assert superseded == ["_commit=1", "_commit=2", "_commit=3"]
 
 
+def test_many_tiny_commits_leave_a_large_snapshot_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_commits=3)
+    table.replace(spark.range(1000).selectExpr("id AS key", "'old' AS value"))
+    for number in range(8):
+        change = inline_table(spark, [(number % 5, str(number), number == 3)], CHANGES)
+        table.merge(change, deleted="gone")
+    assert {Path(path).parent.name for path in table.read().inputFiles()} == {
+        f"_commit={number}" for number in (1, 11, 12)
+    }
+    assert_rows(table.read().where("key < 6"), [(0, "5"), (1, "6"), (2, "7"), (4, "4"), (5, "old")])
+
+
+def test_deleted_values_are_gone_from_disk_after_expiry(spark, table):
+    def on_disk():
+        stored = (pq.ParquetFile(path).read() for path in Path(table.path).rglob("*.parquet"))
+        return {value for part in stored for value in part["value"].to_pylist()}
+
+    table.merge(inline_table(spark, [(1, "private", True)], CHANGES), "gone")
+    table.compact()
+    table.expire(timedelta(hours=1))
+    KeyedTable.at(spark, table.path).expire()
+    assert on_disk() == {"a", "b", "c", "d", None}
+    table.expire()
+    assert on_disk() == {"c", "d"}
+    assert_rows(table.read(), [(2, "c"), (None, "d")])
+
+
+def test_other_readers_see_live_rows_or_fail(spark, table, tmp_path):
+    table.merge(inline_table(spark, [(1, "e")], ROWS))
+    assert_rows(FolderStore(spark, tmp_path).read("table"), [(1, "e"), (2, "c"), (None, "d")])
+    for reader in (spark.read, spark.read.schema(ROWS)):
+        with pytest.raises(Exception, match="keyed-table.json"):
+            reader.parquet(table.path).collect()
+
+
+@pytest.mark.parametrize("kind", ["folder", "partition", "catalog"])
+def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path, kind):
+    store = session_namespace(spark, "test") if kind == "catalog" else FolderStore(spark, tmp_path)
+
+    def write(rows):
+        if kind == "partition":
+            store.write_partition(rows, "numbers", "tenant", "Acme")
+        else:
+            store.write(rows, "numbers")
+
+    write(spark.range(3))
+    with pytest.raises(Exception, match="bad value"):
+        write(spark.range(100).selectExpr("if(id = 99, raise_error('bad value'), id) AS id"))
+    assert store.names() == ["numbers"] and store.read("numbers").count() == 3
+    write(spark.range(5))
+    assert store.read("numbers").count() == 5
+    if kind != "catalog":
+        assert [spark.read.parquet(path).count() for path in store.replaced_tables()] == [3]
+
+
 def test_a_plain_table_is_not_mistaken_for_an_empty_keyed_one(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "plain"))
     with pytest.raises(ValueError, match="do not belong to a keyed table"):
@@ -77,7 +135,7 @@ def test_intermediate_results_go_to_the_checkpoint_directory(spark):
     assert not files.exists(spark, folder)
 
 
-def test_a_cluster_must_name_a_checkpoint_directory():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_checkpoint_directory_the_warehouse_is_used():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///w"})
+    assert shared_folder(session) == "hdfs:///w/_scratch"
