@@ -1,62 +1,68 @@
-"""The chance of ever reaching a state in a Markov chain."""
+"""The chance of ever reaching a state in a Markov chain, by squaring the chain with joins.
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+Each pass replaces every move by the moves that follow it, so the number of steps that are accounted
+for doubles. A loop that is taken with share 0.99 is thus exhausted in about a dozen passes.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.operators.joins import lookup_join
 from hireloom.sources.literals import inline_table
 from hireloom.sources.scratch import materialize, temporary_folder
 
-# A chain with at most this many distinct moves has a matrix of at most 200 MB, and is solved
-# directly. A larger one is solved by iterating over joins.
-DIRECT_SOLVE_MOVES = 5000
-TOLERANCE = 1e-13
-RESULT_SCHEMA = "state string, probability double"
+# The passes end when no chance grows by this share of itself, which then also bounds its error.
+TOLERANCE = 1e-12
+# A share this small is lost in rounding against the others of its state.
+NEGLIGIBLE_SHARE = 1e-20
+# A move waits while its next state has this many times as many moves as its own. Otherwise each
+# stray spelling would inherit a move to every other from the common status that it leads to.
+WIDENING = 32
 
 
-def hitting_probabilities(
-    moves: DataFrame, target: str, direct_solve_moves: int = DIRECT_SOLVE_MOVES
-) -> DataFrame:
-    """For each state that can reach `target`, the chance that it ever does.
+def hitting_probabilities(moves: DataFrame, target: str) -> DataFrame:
+    """For each `state` that can reach `target`, the `probability` that it ever does.
 
     `moves` has one row per `state` and `next_state`, with the `share` of the state's moves that go
     there. A state without rows is final.
     """
-    moves = moves.where(F.col("state") != target).select("state", "next_state", "share")
-    if moves.count() <= direct_solve_moves:
-        return inline_table(moves.sparkSession, _solve(moves.collect(), target), RESULT_SCHEMA)
-    return _iterate(moves, target)
-
-
-def _solve(moves: list[Row], target: str) -> list[tuple[str, float]]:
-    # Leaving out the states that cannot reach the target makes the solution unique.
-    reaching, added = {target}, True
-    while added:
-        added = {move.state for move in moves if move.next_state in reaching} - reaching
-        reaching |= added
-    index = {state: position for position, state in enumerate(sorted(reaching))}
-    system, arrived = np.identity(len(index)), np.zeros(len(index))
-    arrived[index[target]] = 1.0
-    for state, next_state, share in moves:
-        if next_state in index:
-            system[index[state], index[next_state]] -= share
-    chances = dict(zip(index, np.linalg.solve(system, arrived).clip(0.0, 1.0).tolist()))
-    return list({**chances, target: 1.0}.items())
-
-
-def _iterate(moves: DataFrame, target: str) -> DataFrame:
-    """Raise the chances from zero, one move at a time, until their sum stops growing."""
-    arrived = inline_table(moves.sparkSession, [(target, 1.0)], RESULT_SCHEMA)
-    chances, total, earlier_total = arrived, 1.0, 0.0
-    with temporary_folder(moves.sparkSession, "markov") as folder:
-        while total - earlier_total > TOLERANCE * total:
-            onward = chances.withColumnRenamed("state", "next_state")
-            stepped = (
-                lookup_join(moves, onward, "next_state", "inner")
-                .groupBy("state")
-                .agg(F.sum(F.col("share") * F.col("probability")).alias("probability"))
-            )
-            chances = materialize(stepped.union(arrived), "chances", folder)
-            earlier_total, total = total, chances.agg(F.sum("probability")).first()[0]
-        return materialize(chances, "hitting-probabilities")
+    spark, arrives = moves.sparkSession, F.col("next_state") == target
+    grew = arrives & (F.col("gained") > TOLERANCE * F.col("share"))
+    with temporary_folder(spark, "markov") as folder:
+        moves = moves.where(F.col("state") != target).select("state", "next_state", "share")
+        moves, widening = materialize(moves, "moves", folder), WIDENING
+        while True:
+            moves = materialize(_square(moves, target, widening), "moves", folder)
+            growing, waiting = moves.agg(F.count_if(grew), F.count_if("waited")).first()
+            if not growing and not waiting:
+                break
+            if not growing:
+                widening *= WIDENING
+        chances = materialize(moves.where(arrives).select("state", "share"), "chances")
+    return inline_table(spark, [(target, 1.0)], "state string, probability double").union(chances)
+
+
+def _square(moves: DataFrame, target: str, widening: int) -> DataFrame:
+    """The moves after one pass, each with the share that it `gained` and whether any `waited`."""
+    moves, arrives = moves.select("state", "next_state", "share"), F.col("next_state") == target
+    fans = moves.groupBy("state").agg(F.count("*").alias("fan"))
+    sized = lookup_join(moves, fans, "state")
+    sized = lookup_join(sized, fans.toDF("next_state", "next_fan"), "next_state")
+    stays = arrives | (F.col("next_fan") > widening * F.col("fan"))
+
+    onward = moves.toDF("next_state", "end", "onward_share")
+    stepped = lookup_join(sized.where(~stays), onward, "next_state", "inner").select(
+        "state", "end", F.col("share") * F.col("onward_share"), F.lit(True)
+    )
+    return (
+        sized.where(stays)
+        .select(*moves.columns, F.lit(False).alias("stepped"))
+        .union(stepped)
+        .groupBy("state", "next_state")
+        .agg(
+            F.least(F.sum("share"), F.lit(1.0)).alias("share"),
+            F.sum(F.when(F.col("stepped"), F.col("share"))).alias("gained"),
+            F.bool_or(~F.col("stepped") & ~arrives).alias("waited"),
+        )
+        .where(arrives | (F.col("share") > NEGLIGIBLE_SHARE))
+    )
