@@ -36,15 +36,11 @@ def comparable_phone(column: str = "mobile_phone") -> Column:
     return F.when(is_real & ~_is_erased(column), digits)
 
 
-def cluster_candidates(keyed: DataFrame, keys: Column) -> DataFrame:
-    """Give each candidate of `keyed` the least id and the size of all those it is chained to.
-
-    `keys` is an array; two candidates are linked if any of their rows share a non-null element.
-    """
-    members = keyed.select(CANDIDATE, F.explode(keys).alias("link")).dropna()
-    components = connected_components(star_edges(members, CANDIDATE, "link"))
+def cluster_candidates(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each candidate the least id and the number of all those that `links` chain it to."""
+    components = connected_components(links)
     return (
-        keyed.select(CANDIDATE)
+        candidates.select(CANDIDATE)
         .distinct()
         .join(components.withColumnRenamed("node", CANDIDATE), CANDIDATE, "left")
         .select(
@@ -60,8 +56,10 @@ def contact_clusters(applicants: DataFrame) -> DataFrame:
     contacts = _distinct_rows(applicants, "email_address", "mobile_phone").select(
         CANDIDATE, comparable_email().alias("email"), comparable_phone().alias("phone")
     )
+    contacts = materialize(contacts, "contacts")
     # An email has an "@" and a phone has only digits, so the two kinds of key cannot collide.
-    return cluster_candidates(materialize(contacts, "contacts"), F.array("email", "phone"))
+    members = contacts.select(CANDIDATE, F.explode(F.array("email", "phone")).alias("link"))
+    return cluster_candidates(contacts, star_edges(members.dropna(), CANDIDATE, "link"))
 
 
 def similar_names(applicants: DataFrame) -> DataFrame:

@@ -1,30 +1,31 @@
 """Learn which candidate profiles are one person, and merge them into a master record.
 
-The model is Fellegi and Sunter's: a pair is judged by the fields on which it agrees, with weights
-fitted without labels by expectation-maximisation. No pair is ever formed. How many pairs show each
-pattern of agreement follows from group sizes, and each pattern that is strong enough becomes a key
-to group by.
+The model is Fellegi and Sunter's. How often the profiles of one person agree in each field is
+fitted without labels by expectation-maximisation, on counts that follow from group sizes. An
+agreement then weighs by how rare the value is, so a common name or an agency's mailbox says little,
+and a conflict weighs against the match. Each profile is compared with only one other per blocking
+key.
 """
 
-import logging
 from collections.abc import Iterable
 from itertools import combinations
+from math import log
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.aggregates import latest_value
-from hireloom.functions.columns import all_of, named, present
+from hireloom.functions.columns import all_of, is_true, named, present
 from hireloom.functions.labels import mask_when
-from hireloom.mart.applications import is_anonymized
+from hireloom.mart.entries import is_anonymized
 from hireloom.matching import identity
 from hireloom.matching.identity import CANDIDATE
 from hireloom.operators.joins import flag_matching, lookup_join
+from hireloom.operators.ranking import keep_best
 from hireloom.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 # The fields that are compared, each with the function that makes it comparable.
 FIELDS = {
     "first_name": identity.comparable_name,
@@ -33,10 +34,21 @@ FIELDS = {
     "mobile_phone": identity.comparable_phone,
     "city": identity.comparable_text,
 }
-CONTACT_FIELDS = ("email_address", "mobile_phone")
-
-# A mailbox or phone used under more first names than this belongs to an office, not a person.
-MAX_NAMES_PER_CONTACT = 2
+APPLICATION = "application_id"
+NAME = ("first_name", "last_name")
+# Profiles are compared if they agree in all fields of one of these.
+BLOCKING_KEYS = (
+    ("email_address",),
+    ("mobile_phone",),
+    ("email_address", "mobile_phone"),
+    NAME,
+    (*NAME, "city"),
+    (*NAME, "email_address"),
+    (*NAME, "mobile_phone"),
+)
+
+# A table of a few candidates is taken as a sample of this many, in judging how rare a value is.
+MIN_POPULATION = 1000
 MIN_MATCH_PROBABILITY = 0.9
 MIN_AGREEING_FIELDS = 2
 FITTING_STEPS = 200
@@ -47,21 +59,36 @@ PATTERNS = [
 ]
 
 
+class MatchModel(NamedTuple):
+    """How many pairs are one person, and by field how often those and other pairs agree."""
+
+    matches: float
+    agreement: list[float]
+    coincidence: list[float]
+
+
 def candidate_profiles(applicants: DataFrame) -> DataFrame:
     """Each candidate's distinct sets of details: as `written`, and comparable under their names.
 
-    An erased candidate keeps no details, so that no link can tell who they were.
+    Events that name another candidate than most of their application does were misfiled, and say
+    nothing about that candidate. An erased candidate keeps no details, so that no link can tell who
+    they were.
     """
     rows = (
         applicants.where(present(CANDIDATE))
-        .groupBy(CANDIDATE, *FIELDS)
-        .agg(F.max("created_date").alias("last_seen"))
+        .groupBy(CANDIDATE, APPLICATION, *FIELDS)
+        .agg(F.max("created_date").alias("last_seen"), F.count("*").alias("events"))
+    )
+    rows = materialize(rows, "details")
+    filed = rows.groupBy(APPLICATION, F.col(CANDIDATE).alias("owner"))
+    owners = keep_best(filed.agg(F.sum("events").alias("share")), [APPLICATION], ["share"])
+    checked = flag_matching(
+        lookup_join(rows, owners, APPLICATION), rows.where(is_anonymized()), CANDIDATE, "erased"
     )
-    rows = flag_matching(rows, applicants.where(is_anonymized()), CANDIDATE, "erased")
-    comparable = {name: mask_when(clean(name), F.col("erased")) for name, clean in FIELDS.items()}
-    written = F.struct(*FIELDS).alias("written")
-    profiles = rows.select(CANDIDATE, "last_seen", written, *named(comparable))
-    return materialize(_without_shared_contacts(materialize(profiles, "profiles")), "profiles")
+    unusable = F.col("erased") | is_true(F.col("owner") != F.col(CANDIDATE))
+    comparable = {name: mask_when(clean(name), unusable) for name, clean in FIELDS.items()}
+    profiles = checked.groupBy(CANDIDATE, F.struct(*FIELDS).alias("written"), *named(comparable))
+    return materialize(profiles.agg(F.max("last_seen").alias("last_seen")), "profiles")
 
 
 def count_patterns(profiles: DataFrame) -> dict[Pattern, int]:
@@ -93,45 +120,63 @@ def count_patterns(profiles: DataFrame) -> dict[Pattern, int]:
     return {pattern: exactly(pattern) for pattern in PATTERNS}
 
 
-def match_probabilities(pairs: dict[Pattern, int]) -> dict[Pattern, float]:
-    """Fit the model to the pattern counts; return the chance that each pattern is one person."""
+def fit_match_model(pairs: dict[Pattern, int]) -> MatchModel:
+    """Fit a mixture of matches and other pairs to the pattern counts."""
     agrees = np.array([[name in pattern for name in FIELDS] for pattern in pairs])
     counts = np.array(list(pairs.values()), dtype=float)
 
+    def rates(weights: np.ndarray) -> np.ndarray:
+        return (weights @ agrees + 0.5) / (weights.sum() + 1.0)
+
     def expected_pairs(weights: np.ndarray) -> np.ndarray:
-        rates = (weights @ agrees + 0.5) / (weights.sum() + 1.0)
-        return (weights.sum() + 0.5) * np.where(agrees, rates, 1.0 - rates).prod(axis=1)
+        chances = np.where(agrees, rates(weights), 1.0 - rates(weights))
+        return (weights.sum() + 0.5) * chances.prod(axis=1)
 
-    chances = (agrees.sum(axis=1) > len(FIELDS) / 2).astype(float)
+    matching = counts * (agrees.sum(axis=1) > len(FIELDS) / 2)
     for _ in range(FITTING_STEPS):
-        matches, others = expected_pairs(counts * chances), expected_pairs(counts * (1.0 - chances))
-        chances = matches / (matches + others)
-    return dict(zip(pairs, chances.tolist()))
-
-
-def match_rules(probabilities: dict[Pattern, float]) -> list[Pattern]:
-    """The smallest sets of fields whose agreement is enough, whatever the other fields do."""
-    enough = [
-        pattern
-        for pattern in probabilities
-        if len(pattern) >= MIN_AGREEING_FIELDS
-        and all(
-            chance >= MIN_MATCH_PROBABILITY
-            for wider, chance in probabilities.items()
-            if wider >= pattern
-        )
-    ]
-    return [pattern for pattern in enough if not any(other < pattern for other in enough)]
+        matches, others = expected_pairs(matching), expected_pairs(counts - matching)
+        matching = counts * matches / (matches + others)
+    return MatchModel(matching.sum(), rates(matching).tolist(), rates(counts - matching).tolist())
+
+
+def matching_pairs(profiles: DataFrame, model: MatchModel) -> DataFrame:
+    """Pairs of candidates of whom two profiles are one person with `MIN_MATCH_PROBABILITY`."""
+    population = max(MIN_POPULATION, profiles.select(CANDIDATE).distinct().count())
+    values = profiles.unpivot(CANDIDATE, list(FIELDS), "field", "value").dropna().distinct()
+    # Most values have one or two holders, and any that two candidates agree in has at least two.
+    common = values.groupBy("field", "value").count().where(F.col("count") > 2)
+    common, counted = materialize(common, "common-values"), profiles.select(CANDIDATE, *FIELDS)
+    for name in FIELDS:
+        holders = common.where(F.col("field") == name).select("value", "count")
+        counted = lookup_join(counted, holders.toDF(name, f"{name}_holders"), name)
+
+    keys = [_if_complete(key, F.xxhash64(F.lit(len(key)), *key)) for key in BLOCKING_KEYS]
+    blocked = materialize(counted, "counted-profiles").select(
+        F.struct("*").alias("one"), F.explode(F.array_compact(F.array(*keys))).alias("block")
+    )
+    firsts = blocked.groupBy("block").agg(F.min("one").alias("other"), F.count("*").alias("size"))
+    compared = lookup_join(blocked, firsts.where(F.col("size") > 1), "block", "inner")
+
+    one, other = F.col("one"), F.col("other")
+    log_odds, agreeing = F.lit(log(2 * (model.matches + 1) / population**2)), F.lit(0)
+    for name, rate, coincidence in zip(FIELDS, model.agreement, model.coincidence):
+        same = one[name] == other[name]
+        # Beside the pair itself, a value may have one unseen holder, if strangers ever share any.
+        others = F.coalesce(one[f"{name}_holders"] - 2, F.lit(0)) + min(1, population * coincidence)
+        by_chance = others / population
+        log_odds += F.when(same, F.log(rate / by_chance)).when(~same, log(1 - rate)).otherwise(0.0)
+        agreeing += F.when(same, 1).otherwise(0)
+    likely = log_odds >= log(MIN_MATCH_PROBABILITY / (1 - MIN_MATCH_PROBABILITY))
+    return compared.where(likely & (agreeing >= MIN_AGREEING_FIELDS)).select(
+        one[CANDIDATE].alias(CANDIDATE), other[CANDIDATE].alias("other_candidate_id")
+    )
 
 
 def master_records(applicants: DataFrame) -> DataFrame:
     """For each candidate id, the person's master id, number of ids and latest usable details."""
     profiles = candidate_profiles(applicants)
-    rules = match_rules(match_probabilities(count_patterns(profiles)))
-    logger.info("Linking candidates that agree on any of %s", [sorted(rule) for rule in rules])
-
-    keys = F.array(*map(_match_key, rules)).cast("array<array<string>>")
-    clusters = identity.cluster_candidates(profiles, keys)
+    pairs = matching_pairs(profiles, fit_match_model(count_patterns(profiles)))
+    clusters = identity.cluster_candidates(profiles, pairs)
     clusters = materialize(clusters.toDF(CANDIDATE, "master_id", "merged_ids"), "clusters")
     details = {
         name: latest_value(F.when(F.col(name).isNotNull(), F.col("written")[name]), "last_seen")
@@ -141,20 +186,6 @@ def master_records(applicants: DataFrame) -> DataFrame:
     return lookup_join(clusters, materialize(masters, "masters"), "master_id")
 
 
-def _without_shared_contacts(profiles: DataFrame) -> DataFrame:
-    personal = profiles
-    for contact in CONTACT_FIELDS:
-        names = profiles.groupBy(contact).agg(F.count_distinct("first_name").alias("names"))
-        shared = names.where(F.col("names") > MAX_NAMES_PER_CONTACT)
-        personal = flag_matching(personal, shared, contact, "shared")
-        personal = personal.withColumn(contact, mask_when(contact, F.col("shared"))).drop("shared")
-    return personal
-
-
-def _match_key(rule: Pattern) -> Column:
-    return _if_complete(rule, F.array(*(name if name in rule else F.lit("") for name in FIELDS)))
-
-
 def _if_complete(fields: Iterable[str], key: Column) -> Column:
     """A missing value agrees with nothing, so a key that needs one is null."""
     return F.when(all_of(F.col(name).isNotNull() for name in fields), key)

@@ -23,7 +23,7 @@ def similar_candidate_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each candidate id with the master record of the person behind it, by learned match rules."""
+    """Each candidate id with the master record of the person behind it, by learned weights."""
     return linkage.master_records(open_mart(spark, data_dir).staged.applicants)
 
 

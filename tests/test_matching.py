@@ -62,8 +62,11 @@ def test_agreement_patterns_are_counted_as_if_all_pairs_were_compared(spark):
     assert Counter(linkage.count_patterns(inline_table(spark, profiles, schema))) == expected
 
 
-def invented_population(people):
-    """Made-up people, a fifth of whom come back under new ids; an id's tens tell the person."""
+def invented_population(people, skew=1):
+    """Made-up people, a fifth of whom come back under new ids; an id's tens tell the person.
+
+    A `skew` above 1 makes a few names and cities very common.
+    """
     random = Random(9)
     variety = {"first_name": 150, "last_name": 600, "city": 40}
     variety |= {"email_address": 10**9, "mobile_phone": 10**9}
@@ -71,7 +74,8 @@ def invented_population(people):
     def invent(name):
         if name == "email_address" and random.random() < 0.1:
             return "desk@agency.example"
-        number = 10**7 + random.randrange(variety[name])
+        draw = random.random() ** (skew if variety[name] < 10**9 else 1)
+        number = 10**7 + int(variety[name] * draw)
         return f"{number}@mail.example" if name == "email_address" else str(number)
 
     for person in range(people):
@@ -82,8 +86,9 @@ def invented_population(people):
             yield event(10 * person + visit, **details | slip)
 
 
-def test_linkage_recovers_people_it_was_never_told_about(spark):
-    events = list(invented_population(3000))
+@pytest.mark.parametrize("skew, recall", [(1, 0.9), (5, 0.85)])
+def test_linkage_recovers_people_it_was_never_told_about(spark, skew, recall):
+    events = list(invented_population(3000, skew))
     masters = linkage.master_records(frame(spark, "applicants_typed", events)).collect()
 
     def pairs(group_of):
@@ -92,7 +97,7 @@ def test_linkage_recovers_people_it_was_never_told_about(spark):
     right = pairs(lambda row: (row.master_id, row.candidate_id // 10))
     assert len(masters) == len(events)
     assert right / pairs(lambda row: row.master_id) > 0.98
-    assert right / pairs(lambda row: row.candidate_id // 10) > 0.9
+    assert right / pairs(lambda row: row.candidate_id // 10) > recall
 
 
 def test_a_master_has_the_latest_real_details_and_never_an_erased_id(spark):
@@ -113,5 +118,30 @@ def test_a_master_has_the_latest_real_details_and_never_an_erased_id(spark):
     )
 
 
+def test_three_spellings_with_one_mailbox_merge_but_an_agencys_clients_do_not(spark):
+    # Made-up details of one person, and of strangers who applied through the same agency.
+    details = {"email_address": "lund@mail.example", "mobile_phone": "999 000 1234", "city": "Oslo"}
+    events = [
+        event(number, first_name=name, last_name="Lund", **details)
+        for number, name in enumerate(["Robert", "Rob", "Bob"])
+    ]
+    events += [event(number, email_address="desk@agency.example") for number in range(3, 6)]
+    masters = linkage.master_records(frame(spark, "applicants_typed", events))
+    strangers = [(number, "desk@agency.example", None, None) for number in range(3, 6)]
+    assert_rows(masters.select("master_id", *details), [(0, *details.values())] * 3 + strangers)
+
+
+def test_linkage_agrees_with_recruiters_whose_reviews_it_never_saw(spark, large_dir):
+    masters = queries.candidate_record_linkage(spark, large_dir).select("candidate_id", "master_id")
+    master = dict(masters.collect())
+    outcomes = Counter(
+        (verdict, master[one] == master[other])
+        for one, other, verdict in sql_rows(large_dir, "FROM candidate_pair_reviews")
+        if one != other and one in master and other in master
+    )
+    assert outcomes["different", True] < 0.03 * outcomes["same", True]
+    assert outcomes["same", False] < 0.25 * outcomes["same", True]
+
+
 def test_linkage_of_nobody(spark, empty_dir):
     assert queries.candidate_record_linkage(spark, empty_dir).isEmpty()
