@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with temporary_folder(edges.sparkSession, "components") as folder:
         edges, moves = materialize(_simplified(edges), "edges", folder), []
         while True:
-            moves.append(_moves(edges, seed=len(moves)))
+            moves.append(materialize(_moves(edges, seed=len(moves)), "moves", folder))
             moved = lookup_join(edges, moves[-1].toDF("low", "new_low"), "low")
             moved = lookup_join(moved, moves[-1].toDF("high", "new_high"), "high")
             edges = materialize(_simplified(moved.select("new_low", "new_high")), "edges", folder)
@@ -59,20 +59,21 @@ def trace_forest(parents: DataFrame) -> DataFrame:
         F.col("parent").isNotNull().cast("int").alias("depth"),
         F.lit(1).cast("bigint").alias("nodes"),
     )
-    state, reach = materialize(start, "forest"), 1
-    while not (climbing := state.where(F.col("depth") == reach)).isEmpty():
-        above = state.select("node", "ancestor", "depth").toDF("ancestor", "higher", "further")
-        below = climbing.groupBy("ancestor").sum("nodes").toDF("node", "gained")
-        doubled = lookup_join(state.join(below, "node", "left"), above, "ancestor").select(
-            "node",
-            F.col("higher").alias("ancestor"),
-            (F.col("depth") + F.col("further")).alias("depth"),
-            (F.col("nodes") + F.coalesce("gained", F.lit(0))).alias("nodes"),
-        )
-        state, reach = materialize(doubled, "forest"), 2 * reach
-    return state.select(
-        "node", F.col("ancestor").alias("root"), "depth", (F.col("nodes") - 1).alias("descendants")
-    )
+    with temporary_folder(parents.sparkSession, "forest") as folder:
+        state, reach = materialize(start, "forest", folder), 1
+        while not (climbing := state.where(F.col("depth") == reach)).isEmpty():
+            above = state.select("node", "ancestor", "depth").toDF("ancestor", "higher", "further")
+            below = climbing.groupBy("ancestor").sum("nodes").toDF("node", "gained")
+            doubled = lookup_join(state.join(below, "node", "left"), above, "ancestor").select(
+                "node",
+                F.col("higher").alias("ancestor"),
+                (F.col("depth") + F.col("further")).alias("depth"),
+                (F.col("nodes") + F.coalesce("gained", F.lit(0))).alias("nodes"),
+            )
+            state, reach = materialize(doubled, "forest", folder), 2 * reach
+        descendants = (F.col("nodes") - 1).alias("descendants")
+        traced = state.select("node", F.col("ancestor").alias("root"), "depth", descendants)
+        return materialize(traced, "forest")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

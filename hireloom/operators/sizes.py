@@ -5,6 +5,7 @@ and ignores `explode`, so it can be too low by orders of magnitude. These bounds
 counts in the Parquet footers, and hold only for plans that cannot multiply rows.
 """
 
+from functools import lru_cache
 from math import inf
 
 from py4j.java_gateway import JavaObject
@@ -52,12 +53,17 @@ def _contents(spark: SparkSession, plan: JavaObject, limit: int) -> tuple[float,
 
 
 def _parquet_contents(spark: SparkSession, relation: JavaObject, limit: int) -> tuple[float, float]:
-    if relation.sizeInBytes() > limit or len(paths := relation.inputFiles()) > MAX_FOOTERS:
+    if relation.sizeInBytes() > limit or len(relation.inputFiles()) > MAX_FOOTERS:
         return inf, inf
+    return _footer_totals(spark, relation.location())
+
+
+@lru_cache(maxsize=64)
+def _footer_totals(spark: SparkSession, listing: JavaObject) -> tuple[int, int]:
     reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
     settings = spark._jsc.hadoopConfiguration()
     rows = size = 0
-    for path in paths:
+    for path in listing.inputFiles():
         _, location = hadoop_path(spark, spark._jvm.java.net.URI(path))
         groups = reader.readFooter(settings, location).getBlocks()
         for group in map(groups.get, range(groups.size())):

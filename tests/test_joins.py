@@ -96,3 +96,18 @@ def test_a_hot_key_is_split_even_against_a_grouped_lookup(spark, how):
         summary = joins.lookup_join(rows, counts, "key", how).agg(F.max(F.struct("*")))
         summary.collect()
     assert "skew=true" in physical_plan(summary)
+
+
+def test_a_lookup_is_judged_by_its_rows_and_not_by_its_compressed_size(spark, tmp_path):
+    for rows, small in ((1000, True), (5_000_000, False)):
+        path = str(tmp_path / f"{rows} rows")
+        spark.range(rows).select(F.lit(7).alias("key")).write.parquet(path)
+        assert joins.is_small(spark.read.parquet(path)) == small
+
+
+def test_an_interval_of_two_thousand_years_is_not_broadcast(spark):
+    points = spark.range(10**10).selectExpr("id AS key", "DATE '2024-01-01' AS day")
+    ends = ["DATE '0024-01-01' AS first", "DATE '2025-01-01' AS after"]
+    spans = spark.range(20).selectExpr("id AS key", *ends)
+    joined = joins.interval_join(points, spans, "key", "day", "first", "after")
+    assert "Broadcast" not in physical_plan(joined)
