@@ -9,7 +9,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.aggregates import collapse_max
 from hireloom.learning import training
 from hireloom.learning.training import TEST, TRAIN, Quality, rows_in
 from hireloom.mart.model import Mart
@@ -32,8 +31,8 @@ def hire_examples(mart: Mart, test_from: date) -> DataFrame:
     """One row per surviving application with its features, its split and whether it was `hired`."""
     known = {name: name for name in APPLICATION_FEATURES}
     known["names_referrer"] = F.col("if_employee_referral_provide_name").isNotNull()
-    jobs = mart.jobs.select("job_req_id", *JOB_FEATURES)
-    return lookup_join(mart.milestones(collapse_max(known)), jobs, "job_req_id").select(
+    jobs = mart.job_columns(*JOB_FEATURES)
+    return lookup_join(mart.milestones(known), jobs, "job_req_id").select(
         "application_id",
         training.split_by_date("date_application_created", test_from).alias("split"),
         F.col("date_hire").isNotNull().alias("hired"),

@@ -1,12 +1,11 @@
 """Choose the one application of each candidate to each job that counts: its survivor."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.columns import all_of, present
+from hireloom.functions.columns import present
 from hireloom.functions.labels import mask_when
-from hireloom.mart.vocabulary import ANONYMIZED, PERSONAL_COLUMNS
-from hireloom.operators.joins import keep_matching, lookup_join
+from hireloom.operators.joins import flag_matching, lookup_join
 from hireloom.operators.ranking import keep_best
 from hireloom.settings import CURRENT_RULES, MartRules
 
@@ -32,11 +31,6 @@ ALIGNMENT_COLUMNS = [
 ]
 
 
-def is_anonymized() -> Column:
-    """Whether a history row has the erasure marker in all four personal columns."""
-    return all_of(F.col(name).contains(ANONYMIZED) for name in PERSONAL_COLUMNS)
-
-
 def status_standings(alignment: DataFrame) -> DataFrame:
     """The best alignment row of each current status.
 
@@ -51,19 +45,20 @@ def status_standings(alignment: DataFrame) -> DataFrame:
 
 
 def valid_applications(
-    applicants: DataFrame, jobs: DataFrame, alignment: DataFrame, rules: MartRules = CURRENT_RULES
+    entries: DataFrame, jobs: DataFrame, alignment: DataFrame, rules: MartRules = CURRENT_RULES
 ) -> DataFrame:
-    """The best row of each application that is dated, is for a known job and is not anonymized."""
-    dated = applicants.select(EVENT_COLUMNS).where(present("application_date"))
+    """The best event of each application that is dated, for a known job and not anonymized."""
     rankers = status_standings(alignment).select(CURRENT_STATUS, RANKER)
-    ranked = lookup_join(keep_matching(dated, jobs, "job_req_id"), rankers, CURRENT_STATUS)
-    order = [RANKER, "application_date", "created_date", "application_status"]
-    best = keep_best(ranked, ["application_id"], order)
-    if not rules.drop_anonymized:
-        return best
-    # Both sides are grouped by application already, so this join needs no shuffle of its own.
-    anonymized = applicants.where(is_anonymized()).select("application_id").distinct()
-    return best.join(anonymized, "application_id", "left_anti")
+    checked = flag_matching(entries, jobs, "job_req_id", "known")
+    ranked = lookup_join(checked, rankers, CURRENT_STATUS)
+    usable = (F.col("known") & present("application_date")).alias("usable")
+    rows = ranked.select("*", "last_event.*").select(*EVENT_COLUMNS, RANKER, usable, "anonymized")
+    # Entries that are not usable take part, last in order, since they may be the anonymized ones.
+    order = ["usable", RANKER, "application_date", "created_date", "application_status"]
+    erased = (F.bool_or("anonymized") & present("application_id")).alias("erased")
+    best = keep_best(rows, ["application_id"], order, [erased]).where("usable")
+    kept = best.where(~F.col("erased")) if rules.drop_anonymized else best
+    return kept.select(*EVENT_COLUMNS, RANKER)
 
 
 def choose_survivors(valid: DataFrame, alignment: DataFrame) -> DataFrame:
@@ -74,7 +69,7 @@ def choose_survivors(valid: DataFrame, alignment: DataFrame) -> DataFrame:
 
 
 def dedupe_applications(
-    applicants: DataFrame, jobs: DataFrame, alignment: DataFrame, rules: MartRules = CURRENT_RULES
+    entries: DataFrame, jobs: DataFrame, alignment: DataFrame, rules: MartRules = CURRENT_RULES
 ) -> DataFrame:
     """The surviving application of each candidate and job, with its standard status and step."""
-    return choose_survivors(valid_applications(applicants, jobs, alignment, rules), alignment)
+    return choose_survivors(valid_applications(entries, jobs, alignment, rules), alignment)

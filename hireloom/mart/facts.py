@@ -8,16 +8,28 @@ from hireloom.functions.columns import named, present
 from hireloom.functions.dates import date_key
 from hireloom.functions.keys import hashed_id, seat_label, surrogate_key, tenant_key
 from hireloom.mart.histories import summarize, surviving_events
+from hireloom.mart.jobs import with_listed_seats
 from hireloom.mart.tenants import attach_tenant, customer_key
 from hireloom.mart.vocabulary import JOB_EVENTS, OFFER_STATUSES
 from hireloom.operators.joins import lookup_join
-from hireloom.operators.reshape import unpivot_events
+from hireloom.operators.reshape import repeat_rows, unpivot_events
 from hireloom.operators.seats import SEAT_NUMBER, allocate_seats, expand_seats
 from hireloom.settings import MartRules, Settings
 
 # The newest application takes the first seat.
 CLAIM_ORDER = ("application_date", "application_id", "candidate_id")
 
+# What the facts need of a deduplicated job.
+EVENT_JOB_COLUMNS = ("recruiter_name", *filter(None, JOB_EVENTS.values()))
+SEAT_JOB_COLUMNS = (
+    "seats",
+    "recruiter_name",
+    "is_job_opening_evergreen",
+    "job_opening_justification",
+    "job_opening_type",
+    "replacement_or_redeployment_for_please_add_employee_name",
+)
+
 
 def fact_applications(applications: DataFrame, customers: DataFrame, tenant: str) -> DataFrame:
     """The accumulating snapshot: each survivor's milestones and outcome, with its keys."""
@@ -59,7 +71,7 @@ def fact_job_requisition_transactions(
 
 
 def fact_recruitment_transactions(
-    applicants: DataFrame, survivors: DataFrame, jobs: DataFrame, customers: DataFrame, tenant: str
+    entries: DataFrame, survivors: DataFrame, jobs: DataFrame, customers: DataFrame, tenant: str
 ) -> DataFrame:
     """One row per survivor at its current status, dated by the day of applying.
 
@@ -68,7 +80,7 @@ def fact_recruitment_transactions(
     """
     recruiters = jobs.select("job_req_id", "recruiter_name")
     recruiters = recruiters.withColumn("recruiter_id", hashed_id("recruiter_name"))
-    events = lookup_join(applicants, recruiters, "job_req_id")
+    recruited = lookup_join(entries, recruiters, "job_req_id")
     greatest = {
         "applicant_key": tenant_key("candidate_id", tenant),
         "applicant_id": "candidate_id",
@@ -93,7 +105,7 @@ def fact_recruitment_transactions(
         "date_application_status": "application_date",
         "event_datetime": "application_date",
     }
-    summary = summarize(events, survivors, collapse_max(greatest))
+    summary = summarize(recruited, survivors, collapse_max(greatest))
     return summary.select("application_id", *greatest, *named(columns))
 
 
@@ -111,14 +123,15 @@ def with_offer_counts(jobs: DataFrame, survivors: DataFrame) -> DataFrame:
 
 
 def filled_seats(
-    applicants: DataFrame, survivors: DataFrame, jobs: DataFrame, rules: MartRules
+    entries: DataFrame, survivors: DataFrame, jobs: DataFrame, rules: MartRules
 ) -> DataFrame:
-    """One row per seat of each deduplicated job, with the offer that takes it, if any."""
+    """One row per listed seat of each deduplicated job, with the offer that takes it, if any."""
     claims = offer_holders(survivors)
     if not rules.one_seat_per_application:
-        claims = surviving_events(applicants, claims)
+        times = F.least("events", F.lit(rules.max_seats))
+        claims = repeat_rows(surviving_events(entries, claims), times, "event_number")
     return allocate_seats(
-        expand_seats(jobs, "seats"),
+        expand_seats(with_listed_seats(jobs, rules), "seats"),
         claims.select("job_req_id", *CLAIM_ORDER),
         key="job_req_id",
         order=[F.desc(name) for name in CLAIM_ORDER],

@@ -1,6 +1,6 @@
 """Sum up the status history of each surviving application in one row.
 
-A survivor's history is the events that share its id and application date. Events are aggregated
+A survivor's history is the entries that share its id and application date. They are aggregated
 first and joined to the survivors afterwards, so that join is between two unique keys.
 """
 
@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.aggregates import collapse_max, pivot_milestones
+from hireloom.functions.aggregates import collapse_max
 from hireloom.functions.columns import is_true
 from hireloom.functions.dates import calendar_date, days_between
-from hireloom.functions.labels import recode
 from hireloom.mart import vocabulary as words
 from hireloom.operators.joins import lookup_join
 from hireloom.settings import CURRENT_RULES, MartRules
@@ -57,9 +56,9 @@ OUTCOME_COLUMNS = [
 ]
 
 
-def surviving_events(applicants: DataFrame, survivors: DataFrame) -> DataFrame:
-    """The history rows that belong to `survivors`."""
-    return lookup_join(applicants, survivors.select(HISTORY_KEY), HISTORY_KEY, "left_semi")
+def surviving_events(history: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The events, or the entries, that belong to `survivors`."""
+    return lookup_join(history, survivors.select(HISTORY_KEY), HISTORY_KEY, "left_semi")
 
 
 def job_openings(jobs: DataFrame) -> DataFrame:
@@ -68,21 +67,21 @@ def job_openings(jobs: DataFrame) -> DataFrame:
     return jobs.groupBy("job_req_id").agg(opened.alias("date_job_opened"))
 
 
-def summarize(events: DataFrame, survivors: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+def summarize(entries: DataFrame, survivors: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
     """One row per survivor with `aggregates` over its history and the day of its last event.
 
     The survivor's own columns follow, prefixed with `survivor_`.
     """
     prefixed = {name: f"survivor_{name}" for name in survivors.columns if name not in HISTORY_KEY}
     return (
-        events.groupBy(HISTORY_KEY)
-        .agg(F.max("created_date").alias("date_last_event"), *aggregates)
+        entries.groupBy(HISTORY_KEY)
+        .agg(F.max("date_last_event").alias("date_last_event"), *aggregates)
         .join(survivors.withColumnsRenamed(prefixed), HISTORY_KEY)
     )
 
 
 def milestones(
-    applicants: DataFrame,
+    entries: DataFrame,
     survivors: DataFrame,
     jobs: DataFrame,
     rules: MartRules = CURRENT_RULES,
@@ -90,31 +89,20 @@ def milestones(
 ) -> DataFrame:
     """When each survivor reached each milestone, and how long after its job opened.
 
-    `extras` are further aggregates over the history, computed in the same pass.
+    `extras` are further aggregates over the entries, computed in the same pass.
     """
-    statuses = dict(words.MILESTONES)
+    names = ["candidate_id", "job_req_id", "date_job_opened", "date_hire", "date_start"]
+    greatest = {name: name for name in (*names, *words.MILESTONES)}
     if rules.screen_pending_repeats_screen:
-        statuses["date_application_screen_pending"] = statuses["date_application_screen"]
-    greatest = {
-        "candidate_id": "candidate_id",
-        "job_req_id": "job_req_id",
-        "date_job_opened": "date_job_opened",
-        "date_hire": "hired_on",
-        "date_start": "app_job_start_date",
-    }
-    aggregates = [
-        *collapse_max(greatest),
-        *pivot_milestones("application_status", "created_date", statuses),
-        *extras,
-    ]
-    events = lookup_join(applicants, job_openings(jobs), "job_req_id")
-    summary = summarize(events, survivors, aggregates)
+        greatest["date_application_screen_pending"] = "date_application_screen"
+    with_opening = lookup_join(entries, job_openings(jobs), "job_req_id")
+    summary = summarize(with_opening, survivors, [*collapse_max(greatest), *extras])
     durations = {name: days_between("date_job_opened", end) for name, end in DURATIONS.items()}
     return summary.withColumns({"date_application_created": F.col("application_date"), **durations})
 
 
 def milestones_and_outcomes(
-    applicants: DataFrame,
+    entries: DataFrame,
     survivors: DataFrame,
     jobs: DataFrame,
     source_segments: DataFrame,
@@ -128,18 +116,17 @@ def milestones_and_outcomes(
     segments = source_segments.groupBy(F.col("ats_source_details").alias("source_details")).agg(
         *collapse_max(segment_columns)
     )
-    at_current_status = F.col("application_status") == F.col("application_current_status")
-    greatest = {
-        "application_source_name": "source_details",
-        "application_source_type": recode("is_internal", words.SOURCE_TYPES),
-        "application_source_referral_name": "if_employee_referral_provide_name",
-        **{name: name for name in segment_columns},
-        "application_current_status": "application_current_status",
-        "greatest_status": "application_status",
-        "date_application_current_status": F.when(at_current_status, F.col("created_date")),
-    }
-    events = lookup_join(applicants, segments, "source_details")
-    summary = milestones(events, survivors, jobs, rules, collapse_max(greatest))
+    names = [
+        "application_source_type",
+        "application_source_referral_name",
+        *segment_columns,
+        "application_current_status",
+        "greatest_status",
+        "date_application_current_status",
+    ]
+    greatest = {"application_source_name": "source_details", **{name: name for name in names}}
+    segmented = lookup_join(entries, segments, "source_details")
+    summary = milestones(segmented, survivors, jobs, rules, collapse_max(greatest))
 
     step, last_event = F.col("survivor_application_step_name"), F.col("date_last_event")
     ended = is_true(step.isin(*words.DISPOSITION_STEPS))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hireloom.session import run_concurrently
+from hireloom.sources import files
 from hireloom.sources.stores import TableStore
 from hireloom.staging.extracts import MART_EXTRACTS
 from hireloom.staging.loading import convert_leniently, declared_text, stage_extract, typed_name
@@ -13,6 +14,7 @@ class StagedTables:
 
     Tables given as DataFrames take the place of the stored ones. A hand-kept sheet that has not
     been staged is read from its raw table, where a rank that is no number counts as no rank.
+    `version` names the contents of the given DataFrames, so that a refresh of them can be resumed.
     """
 
     def __init__(
@@ -21,10 +23,12 @@ class StagedTables:
         applicants: DataFrame | None = None,
         jobs: DataFrame | None = None,
         customers: DataFrame | None = None,
+        version: str | None = None,
     ):
         self.store = store
         given = {"applicants_typed": applicants, "jobs_typed": jobs, "dim_customer": customers}
         self._opened = {name: df for name, df in given.items() if df is not None}
+        self._given, self._version = list(self._opened.values()), version
 
     @classmethod
     def from_raw(cls, store: TableStore, tenant: str) -> "StagedTables":
@@ -85,6 +89,17 @@ class StagedTables:
         every = [name for name, value in vars(StagedTables).items() if isinstance(value, property)]
         return run_concurrently(self.store.spark, lambda name: getattr(self, name), names or every)
 
+    def fingerprint(self) -> str | None:
+        """Text that changes whenever the tables' rows may have; `None` if there is no telling.
+
+        Files say nothing of what a caller has done to a DataFrame, so such a one needs a `version`.
+        """
+        if self._version is None and not all(map(files.is_plain_scan, self._given)):
+            return None
+        stored = [table for table in self.open() if self._version is None or table.inputFiles()]
+        digest = files.fingerprint(self.store.spark, stored)
+        return digest and f"{digest} {self._version!r}"
+
     def _table(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self.store.read(name)

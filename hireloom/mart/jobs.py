@@ -1,5 +1,6 @@
 """Job requisitions: the latest version of each, its status, its age and its classification."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from hireloom.functions.labels import bucket_days, mask_when, recode, recode_pat
 from hireloom.functions.text import full_name
 from hireloom.mart import vocabulary as words
 from hireloom.operators.joins import at_or_above, flag_matching, lookup_join
-from hireloom.operators.ranking import keep_best
+from hireloom.operators.ranking import keep_best, keep_best_columns
 from hireloom.operators.seats import seat_count
 from hireloom.settings import CURRENT_RULES, JobStatusRule, MartRules
 
@@ -31,16 +32,33 @@ def latest_versions(jobs: DataFrame) -> DataFrame:
     return keep_best(jobs, ["job_req_id"], VERSION_ORDER)
 
 
-def dedupe_jobs(jobs: DataFrame, rules: MartRules = CURRENT_RULES) -> DataFrame:
-    """The latest version of each job, with the attributes that need no other table."""
+def dedupe_jobs(
+    jobs: DataFrame, rules: MartRules = CURRENT_RULES, columns: Sequence[str] = ()
+) -> DataFrame:
+    """The latest version of each job, with the attributes that need no other table.
+
+    With `columns`, only the id and those are returned, and the others stay out of the shuffle.
+    """
+    if columns:
+        versions = _with_attributes(jobs, rules)
+        return keep_best_columns(versions, ["job_req_id"], VERSION_ORDER, columns)
+    return _with_attributes(latest_versions(jobs), rules)
+
+
+def with_listed_seats(jobs: DataFrame, rules: MartRules) -> DataFrame:
+    """Deduplicated jobs with no more `seats` than the seat inventory lists."""
+    return jobs.withColumn("seats", F.least("seats", F.lit(rules.max_seats)))
+
+
+def _with_attributes(jobs: DataFrame, rules: MartRules) -> DataFrame:
     evergreen = is_true(F.col("requisition_type").isin(*words.EVERGREEN_TYPES))
     justifications = dict(words.JUSTIFICATION_PATTERNS)
     if rules.redeployment_is_replacement:
         justifications |= words.REDEPLOYMENT_PATTERNS
-    return latest_versions(jobs).withColumns(
+    return jobs.withColumns(
         {
             "is_open": is_true(job_status(F.lit(False), rules.job_status) == words.OPEN),
-            "seats": seat_count("number_of_openings", rules.max_seats),
+            "seats": seat_count("number_of_openings"),
             "date_job_created": F.col("date_created"),
             "date_job_opened": calendar_date("approved_date"),
             "date_job_hold": F.col("requisition_put_on_hold_date"),

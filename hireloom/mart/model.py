@@ -1,19 +1,29 @@
 """How the mart's tables and intermediate results follow from the staged tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from hireloom.functions.aggregates import collapse_max
+from hireloom.functions.columns import ColumnOrName
 from hireloom.mart import dimensions, facts, histories
 from hireloom.mart.applications import dedupe_applications
+from hireloom.mart.entries import condense
 from hireloom.mart.inputs import StagedTables
-from hireloom.mart.jobs import dedupe_jobs, with_ageing, with_classification, with_job_status
+from hireloom.mart.jobs import (
+    MANUAL_STATUS,
+    dedupe_jobs,
+    with_ageing,
+    with_classification,
+    with_job_status,
+    with_listed_seats,
+)
 from hireloom.mart.schemas import fit_to_table
 from hireloom.session import run_concurrently
 from hireloom.settings import STORED_EXTRACT, Settings
 from hireloom.sources.scratch import materialize
-from hireloom.sources.stores import FolderStore
+from hireloom.sources.stores import open_store
 
 
 class Mart:
@@ -22,17 +32,23 @@ class Mart:
     def __init__(self, staged: StagedTables, settings: Settings):
         self.staged = staged
         self.settings = settings
+        self._is_pinned = False
 
     @property
     def spark(self) -> SparkSession:
         """The session that the staged tables belong to."""
         return self.staged.store.spark
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        """The condensed history, on which the survivors and the facts rest."""
+        return condense(self.staged.applicants)
+
     @cached_property
     def survivors(self) -> DataFrame:
         """The application that counts for each candidate and job."""
-        applicants, jobs, alignment = self.staged.open("applicants", "jobs", "alignment")
-        return dedupe_applications(applicants, jobs, alignment, self.settings.rules)
+        _, jobs, alignment = self.staged.open("applicants", "jobs", "alignment")
+        return dedupe_applications(self.entries, jobs, alignment, self.settings.rules)
 
     @cached_property
     def jobs(self) -> DataFrame:
@@ -44,26 +60,47 @@ class Mart:
         """The latest version of each job with `job_req_status`, which depends on the history."""
         return with_job_status(self.jobs, self.staged.applicants, self.settings.rules.job_status)
 
-    def milestones(self, extras: Sequence[Column] = ()) -> DataFrame:
-        """The milestones of each survivor, and any further aggregates over its history."""
+    def job_columns(self, *columns: str, with_status: bool = False) -> DataFrame:
+        """The id and some columns of `jobs`, and if asked for `job_req_status`, for less work."""
+        staged, rules = self.staged, self.settings.rules
+        if self._is_pinned:
+            return self.jobs.select("job_req_id", *columns, *["job_req_status"] * with_status)
+        if not with_status:
+            return dedupe_jobs(staged.jobs, rules, columns)
+        jobs = dedupe_jobs(staged.jobs, rules, [*columns, MANUAL_STATUS])
+        return with_job_status(jobs, staged.applicants, rules.job_status).drop(MANUAL_STATUS)
+
+    def listed_seats(self, *columns: str) -> DataFrame:
+        """Like `job_columns`, with the number of `seats` that the seat inventory lists."""
+        return with_listed_seats(self.job_columns("seats", *columns), self.settings.rules)
+
+    def milestones(self, extras: Mapping[str, ColumnOrName] | None = None) -> DataFrame:
+        """The milestones of each survivor, and the greatest of any `extras` in its history."""
         staged, rules = self.staged, self.settings.rules
-        return histories.milestones(staged.applicants, self.survivors, staged.jobs, rules, extras)
+        entries = condense(staged.applicants, extras) if extras else self.entries
+        greatest = collapse_max({name: name for name in extras or ()})
+        return histories.milestones(entries, self.survivors, staged.jobs, rules, greatest)
 
     def applications(self) -> DataFrame:
         """The milestones, source and outcome of each survivor."""
         staged, rules = self.staged, self.settings.rules
         return histories.milestones_and_outcomes(
-            staged.applicants, self.survivors, staged.jobs, staged.source_segments, rules
+            self.entries, self.survivors, staged.jobs, staged.source_segments, rules
         )
 
     def pinned(self, folder: str | None = None) -> "Mart":
-        """The same mart with its survivors and latest jobs computed once, for many tables."""
-        shared = {"survivors": self.survivors, "jobs": self.jobs_with_status}
+        """The same mart with its entries, survivors and latest jobs computed only once."""
         mart = Mart(self.staged, self.settings)
-        mart.survivors, mart.jobs = run_concurrently(
-            self.spark, lambda label: materialize(shared[label], label, folder), shared
-        )
-        mart.jobs_with_status = mart.jobs
+
+        def pin_history() -> None:
+            mart.entries = materialize(self.entries, "entries", folder)
+            mart.survivors = materialize(mart.survivors, "survivors", folder)
+
+        def pin_jobs() -> None:
+            mart.jobs = mart.jobs_with_status = materialize(self.jobs_with_status, "jobs", folder)
+
+        run_concurrently(self.spark, lambda pin: pin(), [pin_history, pin_jobs])
+        mart._is_pinned = True
         return mart
 
     def table(self, name: str) -> DataFrame:
@@ -86,25 +123,25 @@ class Mart:
                 jobs = with_ageing(jobs, self.settings.as_of, rules.missing_hold_as_zero)
                 return dimensions.dim_job_requisition(jobs, staged.customers, tenant)
             case "dim_recruiter":
-                return dimensions.dim_recruiter(
-                    self.jobs, staged.recruiters, staged.customers, tenant
-                )
+                jobs = self.job_columns("recruiter_name")
+                return dimensions.dim_recruiter(jobs, staged.recruiters, staged.customers, tenant)
             case "fact_applications":
                 return facts.fact_applications(self.applications(), staged.customers, tenant)
             case "fact_job_requisition_transactions":
-                return facts.fact_job_requisition_transactions(self.jobs, staged.customers, tenant)
+                jobs = self.job_columns(*facts.EVENT_JOB_COLUMNS)
+                return facts.fact_job_requisition_transactions(jobs, staged.customers, tenant)
             case "fact_recruitment_transactions":
+                jobs = self.job_columns("recruiter_name")
                 return facts.fact_recruitment_transactions(
-                    staged.applicants, self.survivors, self.jobs, staged.customers, tenant
+                    self.entries, self.survivors, jobs, staged.customers, tenant
                 )
             case "fact_job_opening":
-                seats = facts.filled_seats(
-                    staged.applicants, self.survivors, self.jobs_with_status, rules
-                )
+                jobs = self.job_columns(*facts.SEAT_JOB_COLUMNS, with_status=True)
+                seats = facts.filled_seats(self.entries, self.survivors, jobs, rules)
                 return facts.fact_job_opening(seats, staged.customers, self.settings)
         raise KeyError(name)
 
 
 def open_mart(spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT) -> Mart:
-    """The mart over the staged tables in a folder."""
-    return Mart(StagedTables(FolderStore(spark, data_dir)), settings)
+    """The mart over the staged tables in a folder, or in `catalog:<namespace>`."""
+    return Mart(StagedTables(open_store(spark, data_dir)), settings)

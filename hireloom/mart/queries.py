@@ -75,7 +75,8 @@ def job_ageing(
 
     Only open jobs have an age. The net age subtracts a hold that has both a start and an end.
     """
-    latest = open_mart(spark, data_dir, settings).jobs_with_status
+    mart = open_mart(spark, data_dir, settings)
+    latest = mart.job_columns("is_open", *JOB_DATES, with_status=True)
     dated = latest.select("job_req_id", "job_req_status", "is_open", *JOB_DATES)
     aged = jobs.with_ageing(dated, settings.as_of, settings.rules.missing_hold_as_zero)
     return aged.drop("is_open")
@@ -158,10 +159,10 @@ def seat_fill_per_application(
     """Every seat of every job, where an application with an offer takes exactly one of them."""
     mart = open_mart(spark, data_dir, settings)
     rules = replace(settings.rules, one_seat_per_application=True)
-    known_jobs = mart.jobs.where(present("job_req_id"))
-    return filled_seats(mart.staged.applicants, mart.survivors, known_jobs, rules).select(
+    known_jobs = mart.job_columns("seats").where(present("job_req_id"))
+    return filled_seats(mart.entries, mart.survivors, known_jobs, rules).select(
         "job_req_id",
-        "seat_number",
+        F.col("seat_number").cast("int"),
         "application_id",
         "candidate_id",
         F.col("application_date").alias("fill_date"),

@@ -3,6 +3,7 @@ WITH seats AS (
     SELECT j.*, application_id AS application, candidate_id AS candidate,
         j.job_req_id || '|Seat-' || seat_number AS seat
     FROM ${dedupe_jobs} j JOIN ${seat_claims} s ON s.job_req_id IS NOT DISTINCT FROM j.job_req_id
+    WHERE seat_number <= 1000
 )
 SELECT md5(seat || '|Acme') AS job_inventory_key, customer_key,
     md5(job_req_id || '|Acme') AS job_req_key, job_req_id::VARCHAR AS job_req_id,

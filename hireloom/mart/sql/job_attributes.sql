@@ -1,7 +1,7 @@
 -- The latest version of each job, with the attributes derived from it alone.
 SELECT *,
     (job_req_status_manual_update IN ('Approved', 'Open')) IS TRUE AS is_open,
-    least(if(number_of_openings > 0, number_of_openings, 1), 1000) AS seats,
+    if(number_of_openings > 0, number_of_openings, 1) AS seats,
     date_created AS date_job_created,
     approved_date::DATE AS date_job_opened,
     requisition_put_on_hold_date AS date_job_hold,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import quote_name
+from hireloom.operators.joins import lookup_join
 
 TOP_SALTS = 256
 UNSALTED_TOP_LIMIT = 20
@@ -27,6 +28,26 @@ def keep_best(
     return best.selectExpr(*(("_row." if n in compared else "") + quote_name(n) for n in names))
 
 
+def keep_best_columns(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: Sequence[str]
+) -> DataFrame:
+    """The keys and `wanted` columns of `keep_best`, without shuffling the other columns.
+
+    Those only break ties. They are looked at just for the keys whose rows tie in `order` and differ
+    in what is wanted.
+    """
+    standing, digest = F.struct(*order), F.xxhash64(*wanted, *map(F.isnull, wanted))
+    highest = F.max(F.struct(standing, digest.alias("digest"), F.struct(*wanted).alias("row")))
+    lowest = F.max(F.struct(standing, F.bitwise_not(digest).alias("digest")))
+    best = df.groupBy(*keys).agg(highest.alias("_highest"), lowest.alias("_lowest"))
+    agreed = F.col("_highest.digest") == F.bitwise_not("_lowest.digest")
+
+    unsettled = best.where(~agreed).select(*keys)
+    disputed = lookup_join(df, unsettled, keys, "left_semi", nulls_match=True)
+    settled = best.where(agreed).select(*keys, "_highest.row.*")
+    return settled.unionByName(keep_best(disputed, keys, order).select(*keys, *wanted))
+
+
 def keep_best_cascade(
     df: DataFrame, key_sets: Sequence[Sequence[str]], order: Sequence[str]
 ) -> DataFrame:

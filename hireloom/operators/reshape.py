@@ -8,10 +8,26 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.columns import ColumnOrName, as_column, named, quote_name, quote_text
 
+COPIES_AT_ONCE = 65536
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack one or more tables by column name, keeping repeated rows."""
-    return reduce(DataFrame.unionByName, tables)
+
+def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Stack one or more tables by column name, keeping repeated rows.
+
+    With `fill_missing`, a column that a table lacks is null in its rows.
+    """
+    return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), tables)
+
+
+def repeat_rows(df: DataFrame, times: ColumnOrName, name: str) -> DataFrame:
+    """Repeat each row a positive number of `times`, numbered from 1 in a column called `name`.
+
+    The numbers are made in runs, so that no count is too large for a task's memory.
+    """
+    last = as_column(times).cast("bigint")
+    firsts = df.withColumn(name, F.explode(F.sequence(F.lit(1), last, F.lit(COPIES_AT_ONCE))))
+    run = F.sequence(name, F.least(F.col(name) + COPIES_AT_ONCE - 1, last))
+    return firsts.withColumn(name, F.explode(run))
 
 
 def rows_of(rows: Iterable[Mapping[str, ColumnOrName]]) -> Column:

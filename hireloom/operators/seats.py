@@ -6,28 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import ColumnOrName
+from hireloom.operators.numbering import number_within
 from hireloom.operators.ranking import top_per_group
+from hireloom.operators.reshape import repeat_rows
 
 SEAT_NUMBER = "seat_number"
 
 
-def seat_count(openings: ColumnOrName, most: int) -> Column:
-    """The number of seats: `openings` if that is positive, otherwise one; at most `most`."""
-    return F.least(F.greatest(openings, F.lit(1)), F.lit(most)).cast("bigint")
+def seat_count(openings: ColumnOrName) -> Column:
+    """The number of seats: `openings` if that is positive, otherwise one."""
+    return F.greatest(openings, F.lit(1)).cast("bigint")
 
 
 def expand_seats(df: DataFrame, seats: str) -> DataFrame:
     """One row per seat, numbered from 1 up to the positive count in the column `seats`."""
-    return df.withColumn(SEAT_NUMBER, F.explode(F.sequence(F.lit(1), F.col(seats).cast("int"))))
+    return repeat_rows(df, seats, SEAT_NUMBER)
 
 
 def allocate_seats(
-    seats: DataFrame, claims: DataFrame, key: str, order: Sequence[Column], most: int
+    seats: DataFrame, claims: DataFrame, key: str, order: Sequence[Column], most: int | None = None
 ) -> DataFrame:
     """Give the k-th claim of each key its k-th seat.
 
-    Spare seats stay empty and surplus claims get nothing. No key has more than `most` seats, so
+    Spare seats stay empty and surplus claims get nothing. If no key has more than `most` seats,
     only that many of its claims need to be put in order.
     """
-    queue = top_per_group(claims, [key], order, most, SEAT_NUMBER)
+    if most is None:
+        queue = number_within(claims, [key], order, SEAT_NUMBER)
+    else:
+        queue = top_per_group(claims, [key], order, most, SEAT_NUMBER)
     return seats.join(queue, [key, SEAT_NUMBER], "left")

@@ -10,7 +10,7 @@ from hireloom.operators.sketches import column_cardinalities, frequent_values
 from hireloom.quality import extracts, lookups, reconciliation, records
 from hireloom.session import run_concurrently
 from hireloom.settings import EARLIER_RULES, NEW_EXTRACT, STORED_EXTRACT, Settings
-from hireloom.sources.stores import FolderStore
+from hireloom.sources.stores import open_store
 from hireloom.staging.extracts import ALL_EXTRACTS, MART_EXTRACTS, OFFERS
 from hireloom.staging.loading import convert_leniently, declared_text, stage_extract
 
@@ -27,13 +27,13 @@ def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It applies the same conversions as staging but never fails itself, so run it first.
     """
-    tables = FolderStore(spark, data_dir).read_all(CONVERTED_EXTRACTS)
+    tables = open_store(spark, data_dir).read_all(CONVERTED_EXTRACTS)
     return extracts.cast_failures(tables, ALL_EXTRACTS)
 
 
 def precision_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which declared columns would silently lose a fraction, leading zeros or a clock time."""
-    tables = FolderStore(spark, data_dir).read_all(CONVERTED_EXTRACTS)
+    tables = open_store(spark, data_dir).read_all(CONVERTED_EXTRACTS)
     return extracts.precision_losses(tables, ALL_EXTRACTS)
 
 
@@ -43,19 +43,19 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     A column can drift while all of its values still load, which is an early sign of a change at the
     source.
     """
-    tables = FolderStore(spark, data_dir).read_all(MART_EXTRACTS)
+    tables = open_store(spark, data_dir).read_all(MART_EXTRACTS)
     return extracts.schema_drift(tables, MART_EXTRACTS)
 
 
 def text_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which staged text columns hold values too long for the mart."""
-    tables = FolderStore(spark, data_dir).read_all(["applicants_typed", "jobs_typed"])
+    tables = open_store(spark, data_dir).read_all(["applicants_typed", "jobs_typed"])
     return extracts.text_lengths(tables, MAX_TEXT_LENGTH)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each column of the large extracts has: key or category?"""
-    tables = FolderStore(spark, data_dir).read_all(LARGE_EXTRACTS)
+    tables = open_store(spark, data_dir).read_all(LARGE_EXTRACTS)
     return column_cardinalities(tables).withColumnRenamed("column_name", "header")
 
 
@@ -111,7 +111,7 @@ def current_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_history_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers for which neither the stored history nor the new extract shows an offer event."""
-    store = FolderStore(spark, data_dir)
+    store = open_store(spark, data_dir)
     text = declared_text(store.read("offers_untyped"), "offers_untyped", OFFERS)
     incoming = stage_extract(store, "applicants_untyped", NEW_EXTRACT.tenant)
     history = store.read("applicants_typed").unionByName(incoming)
@@ -123,7 +123,7 @@ def seat_shortfall_report(
 ) -> DataFrame:
     """The jobs whose openings or offers do not all fit in the seat inventory."""
     mart = open_mart(spark, data_dir, settings)
-    return reconciliation.seat_shortfalls(mart.jobs, mart.survivors)
+    return reconciliation.seat_shortfalls(mart.listed_seats("number_of_openings"), mart.survivors)
 
 
 def application_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def application_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     or else `kept`.
     """
     mart = open_mart(spark, data_dir)
-    return reconciliation.drop_reasons(mart.staged.applicants, mart.staged.jobs, mart.survivors)
+    return reconciliation.drop_reasons(mart.entries, mart.staged.jobs, mart.survivors)
 
 
 def mart_key_integrity(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.aggregates import any_flags
 from hireloom.functions.columns import named, present
-from hireloom.mart.applications import is_anonymized
 from hireloom.mart.facts import with_offer_counts
 from hireloom.mart.model import Mart
 from hireloom.mart.schemas import FACTS
@@ -25,18 +24,18 @@ DIMENSION_OF_KEY = {
 }
 
 
-def drop_reasons(applicants: DataFrame, jobs: DataFrame, survivors: DataFrame) -> DataFrame:
+def drop_reasons(entries: DataFrame, jobs: DataFrame, survivors: DataFrame) -> DataFrame:
     """For each application, whether the mart keeps it, or else the first rule that drops it."""
     known = F.col("known_job")
     tests = {
-        "anonymized": is_anonymized(),
+        "anonymized": F.col("anonymized"),
         "has_job": known,
         "has_date": known & F.col("application_date").isNotNull(),
     }
     applications = (
-        flag_matching(applicants.where(present("application_id")), jobs, "job_req_id", "known_job")
+        flag_matching(entries.where(present("application_id")), jobs, "job_req_id", "known_job")
         .groupBy("application_id")
-        .agg(F.count("*").alias("history_rows"), *any_flags(tests))
+        .agg(F.sum("events").alias("history_rows"), *any_flags(tests))
     )
     outcome = (
         F.when(F.col("anonymized"), "anonymized")

@@ -105,12 +105,15 @@ def stale_current_statuses(applicants: DataFrame) -> DataFrame:
         .agg(
             F.max(F.when(has_it, F.col("created_date"))).alias("status_date"),
             F.max("created_date").alias("last_event_date"),
+            *any_flags({"had_it": has_it}),
         )
     )
     last_event = F.max("last_event_date").over(Window.partitionBy("application_id"))
-    is_latest = F.col("status_date").eqNullSafe(F.col("last_event_date"))
-    return claims.withColumn("last_event_date", last_event).where(
-        F.col("application_current_status").isNotNull() & ~is_latest
+    is_latest = F.col("had_it") & F.col("status_date").eqNullSafe(F.col("last_event_date"))
+    return (
+        claims.withColumn("last_event_date", last_event)
+        .where(F.col("application_current_status").isNotNull() & ~is_latest)
+        .drop("had_it")
     )
 
 

@@ -8,3 +8,4 @@ JOIN (SELECT application_id, max(created_date) AS last_event_date FROM applicant
 WHERE application_current_status IS NOT NULL
 GROUP BY ALL
 HAVING status_date IS DISTINCT FROM last_event_date
+    OR bool_or(application_status = application_current_status) IS NOT TRUE

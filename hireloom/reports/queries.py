@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.functions.aggregates import collapse_max
 from hireloom.mart.model import open_mart
 from hireloom.reports import funnel, requisitions, statuses, volume, workload
 from hireloom.settings import STORED_EXTRACT, Settings
@@ -16,6 +15,8 @@ MAX_IDLE_DAYS = 30
 TRAINING_WEEKS = 104
 FORECAST_WEEKS = 8
 SKETCH_TABLE = "candidate_sketches"
+OPEN_PERIOD = ("date_job_opened", "date_job_closed")
+HOLD_PERIOD = ("date_job_hold", "date_job_removed_hold")
 
 
 def hiring_funnel(
@@ -42,7 +43,7 @@ def time_to_hire_percentiles(
 ) -> DataFrame:
     """The exact median and tail of the days from opening to hire, by region and quarter."""
     mart = open_mart(spark, data_dir, settings)
-    return funnel.hiring_speed(mart.milestones(), mart.jobs)
+    return funnel.hiring_speed(mart.milestones(), mart.job_columns("region"))
 
 
 def source_effectiveness(
@@ -72,8 +73,9 @@ def selection_rate_parity(
     are listed but not compared.
     """
     mart = open_mart(spark, data_dir, settings)
-    demographics = collapse_max({name: name for name in funnel.DEMOGRAPHICS})
-    return funnel.selection_rates(mart.milestones(demographics), mart.jobs)
+    demographics = {name: name for name in funnel.DEMOGRAPHICS}
+    jobs = mart.job_columns("job_posting_function")
+    return funnel.selection_rates(mart.milestones(demographics), jobs)
 
 
 def application_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,15 +131,17 @@ def open_requisitions_daily(
 
     It goes by the dates of approval, hold and closing, because the status text shows only today.
     """
-    mart = open_mart(spark, data_dir, settings)
-    return requisitions.daily_inventory(mart.jobs, *_since_last_year(settings))
+    jobs = open_mart(spark, data_dir, settings).listed_seats("region", *OPEN_PERIOD, *HOLD_PERIOD)
+    return requisitions.daily_inventory(jobs, *_since_last_year(settings))
 
 
 def ageing_band_report(
     spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
 ) -> DataFrame:
     """Open jobs by business unit and band of net age."""
-    return requisitions.age_bands(open_mart(spark, data_dir, settings).jobs, settings.as_of)
+    mart = open_mart(spark, data_dir, settings)
+    jobs = mart.job_columns("business_unit", "is_open", "date_job_opened", *HOLD_PERIOD)
+    return requisitions.age_bands(jobs, settings.as_of)
 
 
 def seat_fill_rollup(
@@ -145,7 +149,7 @@ def seat_fill_rollup(
 ) -> DataFrame:
     """Seats and the share covered by offers, by department, business unit and division."""
     mart = open_mart(spark, data_dir, settings)
-    return requisitions.seat_coverage(mart.jobs, mart.survivors)
+    return requisitions.seat_coverage(mart.listed_seats(*requisitions.ORGANISATION), mart.survivors)
 
 
 def most_contested_jobs(
@@ -153,7 +157,8 @@ def most_contested_jobs(
 ) -> DataFrame:
     """The ten jobs of each region with the most surviving applications per seat."""
     mart = open_mart(spark, data_dir, settings)
-    return requisitions.most_contested(mart.jobs, mart.survivors, CONTESTED_JOBS_PER_REGION)
+    jobs = mart.listed_seats("region", "job_title")
+    return requisitions.most_contested(jobs, mart.survivors, CONTESTED_JOBS_PER_REGION)
 
 
 def time_to_close_survival(
@@ -161,7 +166,7 @@ def time_to_close_survival(
 ) -> DataFrame:
     """The survival curve of how long jobs stay open, per tier."""
     mart = open_mart(spark, data_dir, settings)
-    return requisitions.closing_survival(mart.jobs, settings.as_of)
+    return requisitions.closing_survival(mart.job_columns("tier", *OPEN_PERIOD), settings.as_of)
 
 
 def recruiter_scorecard(
@@ -169,7 +174,8 @@ def recruiter_scorecard(
 ) -> DataFrame:
     """The workload, hires and speed of each recruiter, ranked within their team."""
     mart = open_mart(spark, data_dir, settings)
-    return workload.scorecard(mart.jobs, mart.milestones(), mart.staged.recruiters)
+    jobs = mart.job_columns("recruiter_name", "is_open")
+    return workload.scorecard(jobs, mart.milestones(), mart.staged.recruiters)
 
 
 def open_job_team_options(
@@ -177,7 +183,8 @@ def open_job_team_options(
 ) -> DataFrame:
     """Every open job beside every recruitment team: the grid for reassigning work."""
     mart = open_mart(spark, data_dir, settings)
-    return workload.team_options(mart.jobs, mart.staged.recruiters)
+    jobs = mart.job_columns("recruiter_name", "is_open")
+    return workload.team_options(jobs, mart.staged.recruiters)
 
 
 def stalled_applications(
@@ -188,7 +195,8 @@ def stalled_applications(
     This is the recruiters' list of candidates who are owed a decision.
     """
     mart = open_mart(spark, data_dir, settings)
-    return workload.stalled(mart.milestones(), mart.jobs, settings.as_of, MAX_IDLE_DAYS)
+    jobs = mart.job_columns("recruiter_name", "is_open")
+    return workload.stalled(mart.milestones(), jobs, settings.as_of, MAX_IDLE_DAYS)
 
 
 def runner_up_candidates(
@@ -199,7 +207,8 @@ def runner_up_candidates(
     The most recently interviewed come first. Nobody is suggested for a job they applied to.
     """
     mart = open_mart(spark, data_dir, settings)
-    return workload.runners_up(mart.milestones(), mart.jobs, RUNNERS_UP_PER_JOB)
+    jobs = mart.job_columns("job_title", "is_open")
+    return workload.runners_up(mart.milestones(), jobs, RUNNERS_UP_PER_JOB)
 
 
 def application_volume_forecast(

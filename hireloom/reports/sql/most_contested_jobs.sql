@@ -4,7 +4,7 @@ SELECT region,
         PARTITION BY region ORDER BY applications / seats DESC, applications DESC, job_req_id
     ))::INTEGER AS place,
     job_req_id, job_title, applications, seats, applications / seats AS applications_per_seat
-FROM ${job_attributes}
+FROM ${listed_jobs}
 JOIN (SELECT job_req_id, count(*) AS applications FROM ${dedupe_applications} GROUP BY ALL)
     USING (job_req_id)
 QUALIFY place <= 10

@@ -5,7 +5,7 @@ WITH states AS (
             AS active,
         (date_job_hold <= calendar_date AND ifnull(date_job_removed_hold > calendar_date, true))
             IS TRUE AS held
-    FROM ${job_attributes}, range(731)
+    FROM ${listed_jobs}, range(731)
     WHERE job_req_id IS NOT NULL
 )
 SELECT calendar_date, region, count(*) FILTER (active AND NOT held) AS open_jobs,

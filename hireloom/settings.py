@@ -25,7 +25,7 @@ class MartRules:
         redeployment_is_replacement: Report a redeployment as a replacement.
         missing_hold_as_zero: Give a job that was never on hold a net age, instead of null.
         one_seat_per_application: An offer takes one seat, instead of one per history row.
-        max_seats: The most seats that the inventory lists for one job.
+        max_seats: The most seats that the inventory lists for one job; `None` lists all.
     """
 
     drop_anonymized: bool = True
@@ -34,7 +34,7 @@ class MartRules:
     redeployment_is_replacement: bool = False
     missing_hold_as_zero: bool = False
     one_seat_per_application: bool = False
-    max_seats: int = 1000
+    max_seats: int | None = 1000
 
 
 CURRENT_RULES = MartRules()

@@ -9,7 +9,8 @@ from hireloom.functions.dates import date_key, days_between
 from hireloom.functions.keys import hashed_id, tenant_key
 from hireloom.functions.labels import bucket_days
 from hireloom.mart import vocabulary as words
-from hireloom.mart.applications import CURRENT_STATUS, RANKER, is_anonymized, status_standings
+from hireloom.mart.applications import CURRENT_STATUS, RANKER, status_standings
+from hireloom.mart.entries import is_anonymized
 from hireloom.mart.histories import surviving_events
 from hireloom.mart.jobs import accepted_statuses
 from hireloom.mart.model import open_mart

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hireloom.plans.summaries import describe_tables
 from hireloom.settings import NEW_EXTRACT, Settings
-from hireloom.sources.stores import FolderStore
+from hireloom.sources.stores import open_store
 from hireloom.staging.loading import read_raw_tables, stage_extract, stage_table, tag_tenant
 from hireloom.staging.profiling import profile_columns, type_tests
 from hireloom.staging.types import ColumnType, try_convert
@@ -15,7 +15,7 @@ OFFERS = "offers_untyped"
 
 def raw_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw tables that staging would find, with their columns, rows and filled cells."""
-    return describe_tables(read_raw_tables(FolderStore(spark, data_dir))).drop("distinct_keys")
+    return describe_tables(read_raw_tables(open_store(spark, data_dir))).drop("distinct_keys")
 
 
 def empty_column_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def twelve_hour_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approval_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approval time of each raw job version; one that cannot be read fails the query."""
-    jobs = stage_extract(FolderStore(spark, data_dir), "jobs_untyped", NEW_EXTRACT.tenant)
+    jobs = stage_extract(open_store(spark, data_dir), "jobs_untyped", NEW_EXTRACT.tenant)
     return jobs.select("job_req_id", "approved_date")
 
 
@@ -59,23 +59,23 @@ def offer_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         "proposed_start_date": ColumnType.DATE,
     }
     terms = [try_convert(F.col(name), kind).alias(name) for name, kind in types.items()]
-    return FolderStore(spark, data_dir).read(OFFERS).select(terms)
+    return open_store(spark, data_dir).read(OFFERS).select(terms)
 
 
 def tagged_offers(
     spark: SparkSession, data_dir: str, settings: Settings = NEW_EXTRACT
 ) -> DataFrame:
     """The raw offers with the tenant's name on each row."""
-    return tag_tenant(FolderStore(spark, data_dir).read(OFFERS), settings.tenant)
+    return tag_tenant(open_store(spark, data_dir).read(OFFERS), settings.tenant)
 
 
 def offers_with_inferred_types(
     spark: SparkSession, data_dir: str, settings: Settings = NEW_EXTRACT
 ) -> DataFrame:
     """The offers as they would be staged without a declared schema."""
-    return stage_table(FolderStore(spark, data_dir).read(OFFERS), OFFERS, settings.tenant)
+    return stage_table(open_store(spark, data_dir).read(OFFERS), OFFERS, settings.tenant)
 
 
 def _evidence(spark: SparkSession, data_dir: str, counters: list[str], fits: Column) -> DataFrame:
-    profile = profile_columns(read_raw_tables(FolderStore(spark, data_dir)))
+    profile = profile_columns(read_raw_tables(open_store(spark, data_dir)))
     return profile.select("table_name", "header", "non_null", *counters, fits.alias("fits"))

@@ -1,5 +1,7 @@
 """Single rules applied to the jobs in a data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +23,7 @@ from hireloom.operators.joins import flag_matching
 from hireloom.operators.seats import SEAT_NUMBER, expand_seats
 from hireloom.settings import STORED_EXTRACT, Settings
 from hireloom.sources.literals import number_series
+from hireloom.sources.scratch import materialize
 from hireloom.sources.stores import output_store
 
 JOB = "job_req_id"
@@ -40,7 +43,8 @@ def job_id_map(
     spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
 ) -> DataFrame:
     """Each job's key, ids and title, in the types in which the mart declares them."""
-    keyed = _jobs(spark, data_dir).withColumn("job_req_key", tenant_key(JOB, settings.tenant))
+    jobs = open_mart(spark, data_dir, settings).job_columns("job_title")
+    keyed = jobs.withColumn("job_req_key", tenant_key(JOB, settings.tenant))
     schema = StructType.fromDDL(JOB_ID_SCHEMA)
     return keys_as_hex(conform(keyed, schema, "job_id_map", MAX_TEXT_LENGTH))
 
@@ -48,7 +52,8 @@ def job_id_map(
 def job_organisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each job sits in the organisation, under the mart's column names."""
     names = ["organizational_division_name", "business_unit_name", "department_name"]
-    return _jobs(spark, data_dir).select(JOB, *named({n: REQUISITION_SOURCES[n] for n in names}))
+    sources = {name: REQUISITION_SOURCES[name] for name in names}
+    return _jobs(spark, data_dir, *sources.values()).select(JOB, *named(sources))
 
 
 def job_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,25 +71,26 @@ def job_versions_applied_to(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_position_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's requisition type beside the position type that is reported."""
     reported = recode("requisition_type", POSITION_TYPES, keep_others=True)
-    return _jobs(spark, data_dir).select(JOB, "requisition_type", reported.alias("position_type"))
+    return _jobs(spark, data_dir, "requisition_type").withColumn("position_type", reported)
 
 
 def opening_justifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's free-text reason for hiring beside the one that is reported."""
-    return _jobs(spark, data_dir).select(JOB, "headcount_type", "job_opening_justification")
+    return _jobs(spark, data_dir, "headcount_type", "job_opening_justification")
 
 
 def job_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs per family, which the extract keeps in either of two columns."""
-    family = F.coalesce("job_function_type", "job_function_type_1").alias("job_family_group_name")
-    return _jobs(spark, data_dir).groupBy(family).agg(F.count("*").alias("jobs"))
+    columns = ["job_function_type", "job_function_type_1"]
+    family = F.coalesce(*columns).alias("job_family_group_name")
+    return _jobs(spark, data_dir, *columns).groupBy(family).agg(F.count("*").alias("jobs"))
 
 
 def job_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full names of each job's recruiter and hiring manager."""
-    manager = full_name("hiring_manager_first_name", "hiring_manager_last_name")
-    contacts = ["recruiter_name", manager.alias("hiring_manager_name")]
-    return _jobs(spark, data_dir).select(JOB, *contacts)
+    manager = ["hiring_manager_first_name", "hiring_manager_last_name"]
+    contacts = ["recruiter_name", full_name(*manager).alias("hiring_manager_name")]
+    return _jobs(spark, data_dir, "recruiter_name", *manager).select(JOB, *contacts)
 
 
 def job_customers(
@@ -100,14 +106,19 @@ def job_open_days(
 ) -> DataFrame:
     """How many days each open job has been open at the reporting date."""
     days = days_open("is_open", "date_job_opened", settings.as_of)
-    return _jobs(spark, data_dir).select(JOB, days.alias("elapsed_days_job_open"))
+    jobs = open_mart(spark, data_dir, settings).job_columns("is_open", "date_job_opened")
+    return jobs.select(JOB, days.alias("elapsed_days_job_open"))
 
 
 def job_net_days(
     spark: SparkSession, data_dir: str, settings: Settings = STORED_EXTRACT
 ) -> DataFrame:
-    """How many days each open job has been open apart from its hold, if it had one."""
-    aged = with_ageing(_jobs(spark, data_dir), settings.as_of, missing_hold_as_zero=True)
+    """How many days each open job has been open apart from its hold.
+
+    It is null for a job without a finished hold, unless the rules count that as zero days.
+    """
+    jobs = open_mart(spark, data_dir, settings).jobs
+    aged = with_ageing(jobs, settings.as_of, settings.rules.missing_hold_as_zero)
     return aged.select(JOB, F.col("elapsed_days_job_open_less_hold").alias("net_days"))
 
 
@@ -129,12 +140,13 @@ def open_job_snapshot(
 ) -> DataFrame:
     """The open jobs and their seats, stamped with the reporting date."""
     snapshot = F.lit(settings.as_of).alias("snapshot")
-    return _jobs(spark, data_dir).where("is_open").select(snapshot, JOB, "seats")
+    jobs = open_mart(spark, data_dir, settings).job_columns("is_open", "seats")
+    return jobs.where("is_open").select(snapshot, JOB, "seats")
 
 
 def job_life_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each life-cycle date that a job has."""
-    return facts.job_events(_jobs(spark, data_dir))
+    return facts.job_events(_jobs(spark, data_dir, *facts.EVENT_JOB_COLUMNS))
 
 
 def job_event_counts(
@@ -147,7 +159,7 @@ def job_event_counts(
 
 def job_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each seat of each job."""
-    return expand_seats(_jobs(spark, data_dir), "seats").select(JOB, SEAT_NUMBER)
+    return expand_seats(_jobs(spark, data_dir, "seats"), "seats").select(JOB, SEAT_NUMBER)
 
 
 def opening_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,17 +170,18 @@ def opening_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def seat_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seat with the plain ids of the application and candidate that the inventory hashes."""
     mart = open_mart(spark, data_dir)
-    rules = mart.settings.rules
-    seats = facts.filled_seats(mart.staged.applicants, mart.survivors, mart.jobs, rules)
+    rules = replace(mart.settings.rules, max_seats=None)
+    seats = facts.filled_seats(mart.entries, mart.survivors, mart.job_columns("seats"), rules)
     return seats.select(JOB, SEAT_NUMBER, "application_id", "candidate_id")
 
 
 def jobs_by_seat_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many jobs have each possible number of seats, zeros included."""
-    counts = _jobs(spark, data_dir).groupBy("seats").agg(F.count("*").alias("jobs"))
-    sizes = number_series(spark, STORED_EXTRACT.rules.max_seats, "seats")
+    """How many jobs have each number of seats up to the greatest, zeros included."""
+    counts = _jobs(spark, data_dir, "seats").groupBy("seats").agg(F.count("*").alias("jobs"))
+    counts = materialize(counts, "seat-counts")
+    sizes = number_series(spark, counts.agg(F.max("seats")).first()[0] or 0, "seats")
     return sizes.join(counts, "seats", "left").fillna(0)
 
 
-def _jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_mart(spark, data_dir).jobs
+def _jobs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return open_mart(spark, data_dir).job_columns(*columns)

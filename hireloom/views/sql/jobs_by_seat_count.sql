@@ -1,3 +1,4 @@
 -- Jobs per number of seats.
-SELECT range AS seats, count(j.seats) AS jobs
-FROM range(1, 1001) LEFT JOIN ${job_attributes} j ON j.seats = range GROUP BY range
+SELECT size AS seats, count(j.seats) AS jobs
+FROM (SELECT unnest(generate_series(1, max(seats))) AS size FROM ${job_attributes})
+LEFT JOIN ${job_attributes} j ON j.seats = size GROUP BY size

@@ -3,11 +3,13 @@
 import pytest
 
 from hireloom.catalog import named_queries
+from hireloom.mart.model import open_mart
+from hireloom.mart.schemas import FACTS, MART_TABLES
 from hireloom.operators import numbering
 from hireloom.session import session_settings
 from hireloom.sql_specs import load_specs
 from tests.comparison import assert_matches_sql
-from tests.plans import AS_IF_LARGE, physical_plan
+from tests.plans import AS_IF_LARGE, assert_scalable, physical_plan, raw_shuffles
 
 
 @pytest.mark.parametrize(
@@ -29,3 +31,21 @@ def test_query_needs_no_broadcast(spark, dirty_dir, monkeypatch, name):
         result = named_queries()[name](spark, dirty_dir)
         assert_matches_sql(result, dirty_dir, load_specs()[name])
     assert "Broadcast" not in physical_plan(result)
+
+
+def test_single_events_are_never_shuffled(spark, dirty_dir):
+    with session_settings(spark, AS_IF_LARGE):
+        mart = open_mart(spark, dirty_dir)
+        plain_join = mart.staged.applicants.join(mart.jobs, "job_req_id")
+        assert raw_shuffles(plain_join, "applicants_typed")
+        reasons = named_queries()["application_drop_reasons"](spark, dirty_dir)
+        for table in (mart.survivors, reasons, *map(mart.table, ["dim_applicant", *FACTS])):
+            assert raw_shuffles(table, "applicants_typed") == []
+        for name in MART_TABLES:
+            assert_scalable(mart.table(name))
+
+
+def test_after_pinning_only_the_applicant_dimension_reads_the_history(spark, dirty_dir):
+    pinned = open_mart(spark, dirty_dir).pinned()
+    readers = [n for n in MART_TABLES if "applicants_typed" in str(pinned.table(n).inputFiles())]
+    assert readers == ["dim_applicant"]

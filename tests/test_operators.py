@@ -7,11 +7,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from hireloom.operators import numbering, similarity
+from hireloom.operators import markov, numbering, reshape, similarity
 from hireloom.operators.graph import connected_components, trace_forest
 from hireloom.operators.markov import hitting_probabilities
 from hireloom.operators.numbering import number_within
-from hireloom.operators.ranking import keep_best, top_per_group
+from hireloom.operators.ranking import keep_best, keep_best_columns, top_per_group
 from hireloom.session import session_settings
 from hireloom.sources.literals import inline_table
 from tests.comparison import assert_rows, edit_distance
@@ -122,8 +122,7 @@ def test_tiles_cover_each_pair_of_members_once(spark, monkeypatch):
     assert_rows(pairs.select("member", "other_member"), expected)
 
 
-@pytest.mark.parametrize("direct_solve_moves", [100, 0], ids=["solved", "iterated"])
-def test_hitting_probabilities_with_loops_and_traps(spark, direct_solve_moves):
+def test_hitting_probabilities_with_loops_and_traps(spark):
     moves = [
         *[("new", "offer", 0.5), ("new", "trap", 0.49), ("new", "new", 0.01)],
         *[("offer", "hired", 0.8), ("offer", "lost", 0.19), ("offer", "new", 0.01)],
@@ -132,6 +131,39 @@ def test_hitting_probabilities_with_loops_and_traps(spark, direct_solve_moves):
     table = inline_table(spark, moves, "state string, next_state string, share double")
     from_new = 0.4 / 0.985
     assert_rows(
-        hitting_probabilities(table, "hired", direct_solve_moves),
+        hitting_probabilities(table, "hired"),
         [("hired", 1.0), ("new", from_new), ("offer", 0.8 + 0.01 * from_new)],
     )
+
+
+def test_a_large_chain_with_a_slow_loop_takes_few_passes_and_stays_sparse(spark, monkeypatch):
+    strays = [f"stray {number}" for number in range(3000)]
+    moves = [("new", "new", 0.9), ("new", "hired", 0.004), ("new", "lost", 0.006)]
+    moves += [("new", stray, 0.09 / 3000) for stray in strays]
+    moves += [(stray, "new", 1.0) for stray in strays]
+    square, sizes = markov._square, []
+
+    def counted(table, *arguments):
+        sizes.append(table.count())
+        return square(table, *arguments)
+
+    monkeypatch.setattr(markov, "_square", counted)
+    table = inline_table(spark, moves, "state string, next_state string, share double")
+    expected = [("hired", 1.0), *((state, 0.4) for state in ["new", *strays])]
+    assert_rows(hitting_probabilities(table, "hired"), expected)
+    assert len(sizes) <= 20 and max(sizes) <= 2 * len(moves)
+
+
+@pytest.mark.parametrize("wanted", [["a"], ["c", "b"], ["rank"]])
+def test_choosing_a_few_columns_breaks_ties_as_choosing_all_does(spark, wanted):
+    random, keys = Random(3), [*range(60), None]
+    rows = [(random.choice(keys), *random.choices([1, 2, None], k=4)) for _ in range(300)]
+    table = inline_table(spark, rows, "key int, a int, rank int, b int, c int")
+    expected = keep_best(table, ["key"], ["rank"]).select("key", *wanted).collect()
+    assert_rows(keep_best_columns(table, ["key"], ["rank"], wanted), expected)
+
+
+def test_rows_are_repeated_in_runs_without_gaps(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "COPIES_AT_ONCE", 3)
+    expected = [(times, copy + 1) for times in range(1, 9) for copy in range(times)]
+    assert_rows(reshape.repeat_rows(spark.range(1, 9), "id", "copy"), expected)
