@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.columns import is_true
 from hireloom.functions.labels import mask_when
-from hireloom.mart.applications import is_anonymized
+from hireloom.mart.entries import is_anonymized
 from hireloom.mart.vocabulary import ANONYMIZED, PERSONAL_COLUMNS
 from hireloom.operators.joins import flag_matching
 from hireloom.sources.scratch import materialize
-from hireloom.sources.stores import FolderStore, output_store, require_apart
+from hireloom.sources.stores import open_store, output_store, require_apart
 
 HISTORY = "applicants_typed"
 IDS = ["candidate_id", "application_id"]
@@ -44,7 +44,7 @@ def erase_anonymized_candidates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write a copy of the status history with no trace of erased contact details, and return it."""
-    source, target = FolderStore(spark, data_dir), output_store(spark, output_dir, "erasure")
+    source, target = open_store(spark, data_dir), output_store(spark, output_dir, "erasure")
     require_apart(source, [HISTORY], target, [HISTORY])
     target.write(scrub(source.read(HISTORY)), HISTORY)
     return target.read(HISTORY)

@@ -24,7 +24,7 @@ class RefreshJournal:
         self._built_from = {
             "version": __version__,
             "settings": repr(mart.settings),
-            "inputs": files.fingerprint(mart.spark, mart.staged.open()),
+            "inputs": mart.staged.fingerprint(),
         }
 
     def finished_in(self, table_name: str) -> int | None:

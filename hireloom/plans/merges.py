@@ -9,7 +9,7 @@ from hireloom.operators.joins import keep_matching
 from hireloom.settings import NEW_EXTRACT, Settings
 from hireloom.sources.keyed import KeyedTable
 from hireloom.sources.scratch import materialize
-from hireloom.sources.stores import FolderStore, output_store
+from hireloom.sources.stores import open_store, output_store
 from hireloom.staging.loading import TENANT_COLUMN, stage_extract
 
 
@@ -100,7 +100,7 @@ def upsert_jobs(
 
     The first run in `output_dir` fills the table from the typed jobs.
     """
-    source, target = FolderStore(spark, data_dir), output_store(spark, output_dir, "merge")
+    source, target = open_store(spark, data_dir), output_store(spark, output_dir, "merge")
     table = KeyedTable(spark, target.location("latest_jobs"), ["job_req_id"])
     if not table.exists():
         table.replace(latest_versions(source.read("jobs_typed").where(present("job_req_id"))))
@@ -121,7 +121,7 @@ def merge_application_history(
 
     The first run in `output_dir` fills the history from the typed applicants.
     """
-    source, target = FolderStore(spark, data_dir), output_store(spark, output_dir, "merge")
+    source, target = open_store(spark, data_dir), output_store(spark, output_dir, "merge")
     table = KeyedTable(spark, target.location("application_history"), ["application_id"])
     if not table.exists():
         store_history(table, source.read("applicants_typed"))
@@ -131,6 +131,6 @@ def merge_application_history(
 
 def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the raw applicants extract would change for each application that it holds."""
-    source = FolderStore(spark, data_dir)
+    source = open_store(spark, data_dir)
     incoming = stage_extract(source, "applicants_untyped", NEW_EXTRACT.tenant)
     return compare_histories(source.read("applicants_typed"), incoming)

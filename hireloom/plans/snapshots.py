@@ -7,7 +7,7 @@ from hireloom.mart.inputs import StagedTables
 from hireloom.mart.model import Mart
 from hireloom.mart.schemas import table_schema
 from hireloom.settings import NEW_EXTRACT, STORED_EXTRACT
-from hireloom.sources.stores import FolderStore, output_store
+from hireloom.sources.stores import FolderStore, open_store, output_store
 
 SNAPSHOT_TABLE = "fact_job_opening_snapshots"
 
@@ -39,7 +39,7 @@ def opening_snapshots(
 
     The new date is then run a second time, as after a correction, which replaces it.
     """
-    source, target = FolderStore(spark, data_dir), output_store(spark, output_dir, "snapshots")
+    source, target = open_store(spark, data_dir), output_store(spark, output_dir, "snapshots")
     stored = Mart(StagedTables(source), STORED_EXTRACT)
     new = Mart(StagedTables.from_raw(source, NEW_EXTRACT.tenant), NEW_EXTRACT)
     for mart in (stored, new, new):

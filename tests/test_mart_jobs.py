@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from hireloom.mart.model import open_mart
+from hireloom.mart.inputs import StagedTables
+from hireloom.mart.model import Mart, open_mart
 from hireloom.mart.schemas import DIMENSIONS, MART_TABLES, table_schema
 from hireloom.operators.conform import keys_as_hex
 from hireloom.plans.incremental import incremental_fact_applications
@@ -17,7 +18,17 @@ from hireloom.settings import STORED_EXTRACT
 from hireloom.sources.stores import FolderStore
 from hireloom.sql_specs import load_specs
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.tables import ALIGNMENT, ERASED, as_text, day, dirty_tables, event, job, write_tables
+from tests.tables import (
+    ALIGNMENT,
+    ERASED,
+    as_text,
+    at_noon,
+    day,
+    dirty_tables,
+    event,
+    job,
+    write_tables,
+)
 
 SPECS = load_specs()
 
@@ -71,6 +82,25 @@ def test_a_table_is_reused_only_if_finished_from_the_same_settings_and_input(spa
     assert journal().finished_in("numbers") is None
 
 
+def test_a_table_built_on_a_callers_dataframe_is_reused_only_under_its_version(
+    spark, dirty_dir, tmp_path
+):
+    source, target = FolderStore(spark, dirty_dir), FolderStore(spark, tmp_path)
+    history = source.read("applicants_typed")
+    target.write(spark.range(1), "numbers")
+
+    def journal(applicants=None, version=None):
+        staged = StagedTables(source, applicants, version=version)
+        return RefreshJournal(Mart(staged, STORED_EXTRACT), target)
+
+    journal().finish("numbers", run=1)
+    assert journal(history).finished_in("numbers") == 1
+    assert journal(history.where("job_req_id = 7")).finished_in("numbers") is None
+    journal(history.where("job_req_id = 7"), "seven").finish("numbers", run=2)
+    assert journal(history.where("job_req_id = 7"), "seven").finished_in("numbers") == 2
+    assert journal(history.where("job_req_id = 8"), "eight").finished_in("numbers") is None
+
+
 def test_a_staging_failure_leaves_the_mart_untouched(spark, tmp_path):
     data_dir = write_tables(tmp_path / "input", jobs_untyped=[{"approved_date": "last week"}])
     with pytest.raises(Exception, match="jobs_untyped.approved_date: cannot convert 'last week'"):
@@ -140,3 +170,23 @@ def test_a_small_extract_gives_the_same_fact_as_a_full_rebuild(spark, tmp_path):
     data_dir = write_tables(tmp_path, **tables)
     result = incremental_fact_applications(spark, data_dir)
     assert_matches_sql(result, data_dir, SPECS["incremental_fact_applications"])
+
+
+def test_two_extracts_in_turn_give_the_same_fact_as_a_full_rebuild(spark, tmp_path):
+    sheets = {"application_status_alignment_untyped": ALIGNMENT}
+    events, jobs = [event(1), event(2, job_req_id=2, hired_on=day(9))], [job(1)]
+    stored = {"applicants_typed": events, "jobs_typed": jobs, **sheets}
+    extracts = [
+        ([event(50, candidate_id=7)], [job(2, approved_date=at_noon(5))]),
+        ([event(51, candidate_id=7), event(52, job_req_id=2)], [job(2, approved_date=at_noon(1))]),
+    ]
+    for number, (new_events, new_jobs) in enumerate(extracts):
+        raw = {"applicants_untyped": as_text(new_events), "jobs_untyped": as_text(new_jobs)}
+        data_dir = write_tables(tmp_path / str(number), **stored, **raw)
+        incremental_fact_applications(spark, data_dir, output_dir=str(tmp_path / "mart"))
+        events, jobs = events + new_events, jobs + new_jobs
+
+    whole = write_tables(tmp_path / "whole", applicants_typed=events, jobs_typed=jobs, **sheets)
+    fact = keys_as_hex(FolderStore(spark, tmp_path / "mart").read("fact_applications"))
+    assert_rows(fact.select("application_id"), zip(["1", "2", "51", "52"]))
+    assert_matches_sql(fact, whole, SPECS["fact_applications"])
