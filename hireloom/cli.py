@@ -14,17 +14,17 @@ from hireloom.mart.inputs import StagedTables
 from hireloom.mart.model import Mart
 from hireloom.plans.refresh import refresh_mart, stage_and_refresh
 from hireloom.plans.snapshots import add_snapshot, read_snapshots, seats_by_status
-from hireloom.plans.staging import load_declared, load_inferred
+from hireloom.plans.staging import load_declared, load_inferred, load_reviewed, save_inferred_schema
 from hireloom.plans.summaries import row_counts
 from hireloom.plans.tenants import describe_tenants, publish_tenant
+from hireloom.reports.stored import hiring_by_segment
 from hireloom.session import build_session
 from hireloom.settings import CURRENT_RULES, EARLIER_RULES, Settings
-from hireloom.sources.stores import CatalogStore, FolderStore, TableStore
+from hireloom.sources.stores import CATALOG_PREFIX, FolderStore, TableStore, open_store
 from hireloom.staging.extracts import APPLICANTS, JOBS
 from hireloom.staging.loading import raw_schema, typed_schema
 from hireloom.streaming import jobs as streams
 
-CATALOG_PREFIX = "catalog:"
 STORE_HELP = f"a folder of Parquet tables, or {CATALOG_PREFIX}<namespace>"
 RULE_SETS = {"current": CURRENT_RULES, "earlier": EARLIER_RULES}
 SHOWN_ROWS = 50
@@ -92,6 +92,18 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--as-of", type=date.fromisoformat, default=date.today())
         command.add_argument("--rules", choices=RULE_SETS, default="current")
         command.add_argument("--shared", help="the store with dim_customer, if not the input")
+        if job is stage:
+            command.add_argument("--schema", help="load under this reviewed schema file instead")
+
+    infer = commands.add_parser("infer", help="Save the inferred schema of raw tables for review.")
+    infer.set_defaults(handler=_run_inference)
+    infer.add_argument("input", help=STORE_HELP)
+    infer.add_argument("schema", help="the CSV file to write")
+
+    report = commands.add_parser("report", help="Report hiring by segment from a stored mart.")
+    report.set_defaults(handler=lambda spark, args: hiring_by_segment(open_store(spark, args.mart)))
+    report.add_argument("mart", help=STORE_HELP)
+    report.add_argument("--save", help="a new Parquet folder for the whole result")
 
     stream = commands.add_parser("stream", help="Keep a table current from arriving files.")
     stream.set_defaults(handler=_run_stream)
@@ -107,7 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a named query and show or save its result.")
     query.set_defaults(handler=_run_query)
     query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("input", help="a folder of Parquet tables")
+    query.add_argument("input", help=STORE_HELP)
     query.add_argument("--tenant")
     query.add_argument("--as-of", type=date.fromisoformat)
     query.add_argument("--output", help="where a query that keeps tables or models keeps them")
@@ -130,21 +142,22 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(SHOWN_ROWS, truncate=False)
 
 
-def _open_store(spark: SparkSession, address: str) -> TableStore:
-    if address.startswith(CATALOG_PREFIX):
-        return CatalogStore(spark, address.removeprefix(CATALOG_PREFIX))
-    return FolderStore(spark, address)
-
-
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    customers = StagedTables(_open_store(spark, args.shared)).customers if args.shared else None
-    source = StagedTables(_open_store(spark, args.input), customers=customers)
-    target = _open_store(spark, args.output)
+    customers = StagedTables(open_store(spark, args.shared)).customers if args.shared else None
+    source = StagedTables(open_store(spark, args.input), customers=customers)
+    target = open_store(spark, args.output)
     if args.job in FOLDER_JOBS and not isinstance(target, FolderStore):
         raise SystemExit(f"{args.command} writes to a folder, not to the catalog")
+    if getattr(args, "schema", None):
+        return row_counts(target, load_reviewed(source.store, args.schema, target, args.tenant))
     return args.job(source, target, Settings(args.tenant, args.as_of, RULE_SETS[args.rules]))
 
 
+def _run_inference(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    save_inferred_schema(open_store(spark, args.input), args.schema)
+    return spark.read.csv(args.schema, header=True, escape='"', multiLine=True)
+
+
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     def arriving(schema: StructType) -> DataFrame:
         return streams.arriving_files(spark, args.input, schema, args.files_per_batch)
@@ -159,7 +172,7 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         raw = arriving(raw_schema(APPLICANTS))
         return streams.stage_arriving_applicants(raw, option("tenant"), target)
     if args.name == "current_status":
-        alignment = StagedTables(_open_store(spark, option("sheets"))).alignment
+        alignment = StagedTables(open_store(spark, option("sheets"))).alignment
         return streams.keep_current_status(arriving(typed_schema(APPLICANTS)), alignment, target)
     job, extract = PLAIN_STREAMS[args.name]
     return job(arriving(typed_schema(extract)), target)

@@ -16,6 +16,7 @@ FALSE_TOKENS = ("false", "f", "no", "n", "off", "0")
 
 # Shapes of the values that convert. Eighteen digits always fit in a bigint.
 NUMBER = r"[+-]?\d{1,18}(\.\d+)?"
+WIDE_NUMBER = r"[+-]?\d{1,38}(\.\d+)?"
 YEAR = r"(?!0000)\d{4}"
 YEAR_FIRST_TIME = YEAR + r"-\d\d-\d\d([ T]\d\d:\d\d:\d\d)?"
 MONTH_FIRST_DATE = r"\d\d?/\d\d?/" + YEAR
@@ -44,6 +45,11 @@ def parse_integer(text: Column) -> Column:
     return F.when(is_number(text), text.try_cast("decimal(19,0)").try_cast("bigint"))
 
 
+def parse_wide_integer(text: Column) -> Column:
+    """Read a number of up to 38 digits exactly, with halves going away from zero."""
+    return F.when(_has_shape(text, WIDE_NUMBER), text.try_cast("decimal(38,0)"))
+
+
 def parse_double(text: Column) -> Column:
     """Read a number as a double."""
     return F.when(is_number(text), text.try_cast("double"))

@@ -13,7 +13,7 @@ from hireloom.plans.summaries import describe_tables
 from hireloom.session import run_concurrently
 from hireloom.settings import NEW_EXTRACT, STORED_EXTRACT, Settings
 from hireloom.sources.scratch import temporary_folder
-from hireloom.sources.stores import FolderStore, TableStore, output_store
+from hireloom.sources.stores import TableStore, open_store, output_store
 
 
 def build_tables(
@@ -51,16 +51,21 @@ def refresh_mart(mart: Mart, target: TableStore, resume: bool = False) -> dict[s
 
 
 def stage_and_refresh(
-    source: TableStore, target: TableStore, settings: Settings, customers: DataFrame | None = None
+    source: TableStore,
+    target: TableStore,
+    settings: Settings,
+    customers: DataFrame | None = None,
+    staging: TableStore | None = None,
 ) -> list[str]:
     """Stage the raw extracts and build the mart on them; return the names of all tables written.
 
     A staging failure ends the run before any mart table is touched. `customers` is the tenant
-    dimension, if that is not kept in `source`.
+    dimension, if that is not kept in `source`. The typed tables go to `staging`, or else to
+    `target`.
     """
-    customers = StagedTables(source, customers=customers).customers
-    typed = load_declared(source, target, settings.tenant)
-    built = refresh_mart(Mart(StagedTables(target, customers=customers), settings), target)
+    customers, staging = StagedTables(source, customers=customers).customers, staging or target
+    typed = load_declared(source, staging, settings.tenant)
+    built = refresh_mart(Mart(StagedTables(staging, customers=customers), settings), target)
     return [*typed, *built]
 
 
@@ -84,5 +89,5 @@ def raw_to_mart(
 ) -> DataFrame:
     """Go from the raw extracts in a folder to the finished mart; describe each table stored."""
     target = output_store(spark, output_dir, "mart")
-    written = stage_and_refresh(FolderStore(spark, data_dir), target, settings)
+    written = stage_and_refresh(open_store(spark, data_dir), target, settings)
     return describe_tables(target.read_all(written))

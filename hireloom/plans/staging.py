@@ -4,7 +4,7 @@ The `load_*` functions work between any two stores. The named queries below them
 folder and write to `output_dir`, by default a new folder in the shared scratch space.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from hireloom.plans.summaries import describe_columns
 from hireloom.session import run_concurrently
 from hireloom.settings import NEW_EXTRACT, Settings
+from hireloom.sources import files
 from hireloom.sources.scratch import materialize, temporary_folder
-from hireloom.sources.stores import FolderStore, TableStore, output_store, require_apart
-from hireloom.staging import loading
+from hireloom.sources.stores import TableStore, open_store, output_store, require_apart
+from hireloom.staging import loading, schema_file
 from hireloom.staging.extracts import MART_EXTRACTS, OFFERS, Extract
 from hireloom.staging.headers import header_mapping, normalize_columns
 from hireloom.staging.loading import BAD_COLUMNS, RAW_ROW, typed_name
@@ -39,8 +40,7 @@ def load_declared(
         name: loading.declared_text(raw, name, extracts[name])
         for name, raw in source.read_all(extracts).items()
     }
-    schemas = {name: [column.type for column in extract] for name, extract in extracts.items()}
-    return _write_typed(tables, schemas, target, tenant)
+    return _write_typed(tables, _types_of(extracts), target, tenant)
 
 
 def load_inferred(
@@ -52,6 +52,34 @@ def load_inferred(
     return _write_typed(tables, inferred_schemas(tables, min_evidence), target, tenant)
 
 
+def save_inferred_schema(source: TableStore, schema_path: str) -> None:
+    """Infer the schema of every raw table and save it for review, loading nothing.
+
+    A file that is there already may hold someone's edits, and is never replaced.
+    """
+    if files.exists(source.spark, schema_path):
+        raise FileExistsError(f"There is a schema at {schema_path} already")
+    proposed = schema_file.propose_schema(loading.read_raw_tables(source))
+    schema_file.write_schema(source.spark, schema_path, proposed)
+
+
+def load_reviewed(
+    source: TableStore, schema_path: str, target: TableStore, tenant: str
+) -> list[str]:
+    """Load the tables of a saved schema under it; return the names of the typed tables.
+
+    Nothing is inferred, so no type flips from one extract to the next. The headers of all tables
+    are checked before the first is written.
+    """
+    extracts = schema_file.as_extracts(schema_file.read_schema(source.spark, schema_path))
+    require_apart(source, extracts, target, map(typed_name, extracts))
+    tables = {
+        name: loading.text_by_header(raw, name, extracts[name])
+        for name, raw in source.read_all(extracts).items()
+    }
+    return _write_typed(tables, _types_of(extracts), target, tenant, loading.convert_table)
+
+
 def load_with_quarantine(
     source: TableStore, target: TableStore, tenant: str, raw_name: str, extract: Extract
 ) -> tuple[str, str]:
@@ -92,7 +120,7 @@ def stage_declared_schema(
 ) -> DataFrame:
     """Load the mart's eight extracts under their declared schemas; describe each column stored."""
     target = output_store(spark, output_dir, "staging")
-    written = load_declared(FolderStore(spark, data_dir), target, settings.tenant)
+    written = load_declared(open_store(spark, data_dir), target, settings.tenant)
     return describe_columns(target.read_all(written))
 
 
@@ -104,7 +132,7 @@ def auto_stage_schema(
 ) -> DataFrame:
     """Load every raw table of a new tenant under inferred types; describe each column stored."""
     target = output_store(spark, output_dir, "staging")
-    written = load_inferred(FolderStore(spark, data_dir), target, settings.tenant)
+    written = load_inferred(open_store(spark, data_dir), target, settings.tenant)
     return describe_columns(target.read_all(written))
 
 
@@ -116,7 +144,7 @@ def stage_applicants(
 ) -> DataFrame:
     """Load the raw status events into their typed table, and return it."""
     target = output_store(spark, output_dir, "staging")
-    return _load_one(FolderStore(spark, data_dir), target, settings.tenant, "applicants_untyped")
+    return _load_one(open_store(spark, data_dir), target, settings.tenant, "applicants_untyped")
 
 
 def stage_jobs(
@@ -127,7 +155,7 @@ def stage_jobs(
 ) -> DataFrame:
     """Load the raw job versions into their typed table, and return it."""
     target = output_store(spark, output_dir, "staging")
-    return _load_one(FolderStore(spark, data_dir), target, settings.tenant, "jobs_untyped")
+    return _load_one(open_store(spark, data_dir), target, settings.tenant, "jobs_untyped")
 
 
 def stage_offers_with_quarantine(
@@ -137,7 +165,7 @@ def stage_offers_with_quarantine(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load the offers, setting bad rows aside; return all rows, converted as far as they go."""
-    source, target = FolderStore(spark, data_dir), output_store(spark, output_dir, "staging")
+    source, target = open_store(spark, data_dir), output_store(spark, output_dir, "staging")
     written = load_with_quarantine(source, target, settings.tenant, "offers_untyped", OFFERS)
     clean, quarantined = target.read_all(written).values()
     salvaged = loading.convert_leniently(quarantined, OFFERS)
@@ -149,14 +177,19 @@ def _load_one(source: TableStore, target: TableStore, tenant: str, raw_name: str
     return target.read(written)
 
 
+def _types_of(extracts: Mapping[str, Extract]) -> dict[str, list[ColumnType]]:
+    return {name: [column.type for column in extract] for name, extract in extracts.items()}
+
+
 def _write_typed(
     tables: Mapping[str, DataFrame],
     schemas: Mapping[str, list[ColumnType]],
     target: TableStore,
     tenant: str,
+    stage: Callable[..., DataFrame] = loading.stage_table,
 ) -> list[str]:
     def load(name: str) -> str:
-        typed = loading.stage_table(tables[name], name, tenant, schemas[name])
+        typed = stage(tables[name], name, tenant, schemas[name])
         target.write(typed, typed_name(name))
         return typed_name(name)
 

@@ -15,6 +15,7 @@ from hireloom.sources.stores import TableStore
 _AS_NUMBER = {
     "boolean": "{0}",
     "bigint": "{0}",
+    "decimal(38,0)": "{0}",
     "double": "{0}",
     "date": "unix_date({0}) * 86400L",
     "timestamp_ntz": "unix_date(CAST({0} AS date)) * 86400L"
@@ -65,18 +66,23 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column, its type, how many values it has, and its least and greatest as numbers."""
+def describe_columns(tables: Mapping[str, DataFrame], exact_high: bool = False) -> DataFrame:
+    """Per column, its type, how many values it has, and its least and greatest as numbers.
+
+    `exact_high` adds the greatest whole number as text, since a double holds only 15 of its digits.
+    """
 
     def measures(field: StructField) -> dict[str, str]:
         value, data_type = quote_name(field.name), field.dataType.simpleString()
         as_number = "CAST(" + _AS_NUMBER.get(data_type, "NULL") + " AS double)"
+        whole = f"max({value})" if data_type in ("bigint", "decimal(38,0)") else "NULL"
         return {
             "data_type": quote_text(data_type),
             "row_count": "count(*)",
             "non_null": f"count({value})",
             "low": as_number.format(f"min({value})"),
             "high": as_number.format(f"max({value})"),
+            **({"exact_high": f"CAST({whole} AS string)"} if exact_high else {}),
         }
 
     return union_all(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hireloom.functions.columns import quote_name
 from hireloom.operators.conform import conform
 from hireloom.sources.stores import TableStore
 from hireloom.staging.extracts import ALL_EXTRACTS, Extract
@@ -68,9 +69,16 @@ def stage_table(
     if types is None:
         types = inferred_schemas({table_name: raw})[table_name]
     text = _as_text(normalize_columns(raw, reserved=[TENANT_COLUMN]))
+    return convert_table(text, table_name, tenant, types)
+
+
+def convert_table(
+    text: DataFrame, table_name: str, tenant: str, types: Sequence[ColumnType]
+) -> DataFrame:
+    """Like `stage_table`, for text columns that have their final names already."""
     typed = text.withColumns(
         {
-            name: convert(F.col(name), column_type, f"{table_name}.{name}")
+            name: convert(F.col(quote_name(name)), column_type, f"{table_name}.{name}")
             for name, column_type in zip(text.columns, types, strict=True)
             if column_type is not ColumnType.VARCHAR
         }
@@ -93,6 +101,14 @@ def declared_text(raw: DataFrame, table_name: str, extract: Extract) -> DataFram
     return _as_text(renamed, [column.name for column in extract])
 
 
+def text_by_header(raw: DataFrame, table_name: str, extract: Extract) -> DataFrame:
+    """Like `declared_text`, but a column is found by its exact header alone."""
+    missing = [column.header for column in extract if column.header not in raw.columns]
+    if missing:
+        raise ValueError(f"{table_name} lacks the headers {', '.join(missing)}")
+    return raw.select([raw[quote_name(c.header)].cast("string").alias(c.name) for c in extract])
+
+
 def stage_declared(raw: DataFrame, table_name: str, extract: Extract, tenant: str) -> DataFrame:
     """Stage a batch or a stream under its declared schema."""
     types = [column.type for column in extract]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.parsing import parse_default_time
-from hireloom.sources.stores import FolderStore
+from hireloom.sources.stores import open_store
 from hireloom.staging.loading import read_raw_tables
 from hireloom.staging.profiling import infer_types, profile_columns
 from hireloom.staging.types import ColumnType, try_convert
@@ -12,7 +12,7 @@ from hireloom.staging.types import ColumnType, try_convert
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind type inference: how many values of each raw column look like what."""
-    tables = read_raw_tables(FolderStore(spark, data_dir))
+    tables = read_raw_tables(open_store(spark, data_dir))
     return profile_columns(tables).drop("header", "is_profiled", "boolean_words")
 
 
@@ -22,7 +22,7 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     Yes/No stays text and 0/1 is a number. It takes two fractions to make a column FLOAT, and two
     clock times to make it TIMESTAMP.
     """
-    tables = read_raw_tables(FolderStore(spark, data_dir))
+    tables = read_raw_tables(open_store(spark, data_dir))
     return infer_types(tables).drop("is_empty")
 
 
@@ -36,7 +36,7 @@ def parse_timestamps_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("default")
     )
     return (
-        FolderStore(spark, data_dir)
+        open_store(spark, data_dir)
         .read("offers_untyped")
         .select("offer_id", F.col("candidates_reply_time").alias("raw_value"))
         .withColumn("reply_time", try_convert(text, ColumnType.TIMESTAMP))

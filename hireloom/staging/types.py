@@ -12,12 +12,14 @@ class ColumnType(Enum):
     """A stored type together with the forms of text that convert to it.
 
     Every timestamp type takes the default formats. In addition, `TIMESTAMP` takes times without
-    seconds, `TIMESTAMP_TYPE2` takes 12-hour times, and `TIMESTAMP_ANY` takes both.
+    seconds, `TIMESTAMP_TYPE2` takes 12-hour times, and `TIMESTAMP_ANY` takes both. `DECIMAL` is for
+    whole numbers too long for `NUMBER`; it is never inferred.
     """
 
     VARCHAR = auto()
     BOOLEAN = auto()
     NUMBER = auto()
+    DECIMAL = auto()
     FLOAT = auto()
     DATE = auto()
     TIMESTAMP = auto()
@@ -29,6 +31,7 @@ STORED_TYPES = {
     ColumnType.VARCHAR: "string",
     ColumnType.BOOLEAN: "boolean",
     ColumnType.NUMBER: "bigint",
+    ColumnType.DECIMAL: "decimal(38,0)",
     ColumnType.FLOAT: "double",
     ColumnType.DATE: "date",
     ColumnType.TIMESTAMP: "timestamp_ntz",
@@ -39,6 +42,7 @@ STORED_TYPES = {
 _PARSERS = {
     ColumnType.BOOLEAN: [parsing.parse_boolean],
     ColumnType.NUMBER: [parsing.parse_integer],
+    ColumnType.DECIMAL: [parsing.parse_wide_integer],
     ColumnType.FLOAT: [parsing.parse_double],
     ColumnType.DATE: [parsing.parse_date],
     ColumnType.TIMESTAMP: [parsing.parse_default_time, parsing.parse_minute_time],
