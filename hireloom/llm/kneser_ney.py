@@ -1,9 +1,10 @@
 """A pair of interpolated Kneser-Ney bigram models, one for each of two classes of text.
 
-Both orders count the distinct tokens that an expression follows, not its occurrences, so that copied
-documents and repeated phrases weigh no more than one. An expression keeps counts of its own only if
-the classes clearly differ in it. All others, the rare ones above all, share their counts between the
-classes and so cancel out of the likelihood ratio, where they would otherwise drown the few that tell.
+Both orders count the distinct tokens that an expression follows, not its occurrences, so that
+copied documents and repeated phrases weigh no more than one. An expression keeps counts of its own
+only if the classes clearly differ in it. All others, the rare ones above all, share their counts
+between the classes and so cancel out of the likelihood ratio, where they would otherwise drown the
+few that tell.
 """
 
 from collections.abc import Iterator
@@ -68,22 +69,24 @@ class _Table:
     """A value for each class by 64-bit key, and a default for the keys that it lacks."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, default: np.ndarray | float):
-        self._keys = pd.Index(keys)
+        self.keys = pd.Index(keys)
         self._values = np.vstack((values, np.broadcast_to(default, (1, 2))))
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self._values.take(self._keys.get_indexer(keys), axis=0)
+        return self._values.take(self.keys.get_indexer(keys), axis=0)
 
 
 @dataclass(frozen=True)
 class ClassModels:
-    """P(token | previous) = `bigram` + `backoff` * `unigram`, for the negative and positive class."""
+    """P(token | previous) = `bigram` + `backoff` * `unigram`, negative class first."""
 
     unigram: _Table
     backoff: _Table
     bigram: _Table
 
-    def probabilities(self, hashes: np.ndarray, before: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    def probabilities(
+        self, hashes: np.ndarray, before: np.ndarray, codes: np.ndarray
+    ) -> np.ndarray:
         """Under each class, the chance of each token of `codes` after that of `before`."""
         chances = self.unigram[hashes].take(codes, axis=0)
         chances *= self.backoff[hashes].take(before, axis=0)
@@ -144,19 +147,22 @@ def _smooth(tokens: pd.DataFrame, contexts: pd.DataFrame, pairs: pd.DataFrame) -
     telling = _differ_clearly(token_counts, shares)
     counts, kept = _discount(token_counts, telling, shares)
     totals = counts.sum(axis=0) + shares
-    pooled = np.append(token_counts.sum(axis=1), 0) + 1
+    pooled = np.append(token_counts.sum(axis=1) * ~telling, 0) + 1
     shared = np.outer(pooled / pooled.sum(), 1 - kept.sum(axis=0) / totals)
     unigram = _Table(tokens["token"].to_numpy(), kept / totals + shared[:-1], shared[-1])
 
     context = pd.Index(contexts["previous"]).get_indexer(pairs["previous"])
-    pairs, pair_counts, context = (values[context >= 0] for values in (pairs, pair_counts, context))
+    listed = (context >= 0) & pairs["token"].isin(tokens["token"]).to_numpy()
+    pairs, pair_counts, context = pairs[listed], pair_counts[listed], context[listed]
+    # A bigram must not hide a telling token, unless the one before it, its stem, has told already.
+    tells = pairs[["previous", "token"]].isin(tokens["token"][telling].to_numpy()).to_numpy()
     shares = _class_shares(context_counts)
-    ends_telling = pairs["token"].isin(tokens["token"][telling]).to_numpy()
-    own = ends_telling | _differ_clearly(pair_counts, shares)
+    in_context = (context_counts + shares) / (context_counts.sum(axis=1, keepdims=True) + 1)
+    own = (tells[:, 1] & ~tells[:, 0]) | _differ_clearly(pair_counts, in_context[context])
     counts, kept = _discount(pair_counts, own, shares)
 
     def by_context(values: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(context, column, len(contexts)) for column in values.T], axis=1)
+        return np.column_stack([np.bincount(context, column, len(contexts)) for column in values.T])
 
     unlisted = (context_counts - by_context(pair_counts)).sum(axis=1)
     totals = by_context(counts) + np.outer(unlisted + 1, shares)
@@ -172,7 +178,7 @@ def _class_shares(counts: np.ndarray) -> np.ndarray:
 def _differ_clearly(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     clear = np.zeros(len(counts), bool)
     for favoured, tilt in enumerate(([RATE_RATIO, 1], [1, RATE_RATIO])):
-        expected = np.outer(counts.sum(axis=1), shares * tilt / (shares @ tilt))
+        expected = shares * tilt * (counts.sum(axis=1) / (shares @ tilt))[:, None]
         statistic = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
         clear |= (counts[:, favoured] > expected[:, favoured]) & (statistic > MIN_G_STATISTIC)
     return clear

@@ -35,7 +35,8 @@ class ToxicityModel:
         """The `log_ratio` per token and the `score` of each text."""
         totals, lengths = self.classes.log_ratios(texts)
         ratio = totals / (lengths + NEUTRAL_TOKENS)
-        return to_struct({"log_ratio": ratio, "score": sigmoid(self.intercept + self.slope * ratio)})
+        score = sigmoid(self.intercept + self.slope * ratio)
+        return to_struct({"log_ratio": ratio, "score": score})
 
 
 def fit_toxicity_model(
@@ -62,7 +63,8 @@ def fit_toxicity_model(
         examples = materialize(examples, "examples", folder)
 
         spared = F.pmod(F.hash("doc_id"), F.lit(CALIBRATION_FOLDS)) == 0
-        trial, final = run_concurrently(spark, fit_class_models, [examples.where(~spared), examples])
+        training_sets = [examples.where(~spared), examples]
+        trial, final = run_concurrently(spark, fit_class_models, training_sets)
         tried = _with_scores(examples.where(spared), ToxicityModel(trial))
         ratios = sorted(tried.groupBy("doc_id", "positive").agg(F.max("log_ratio")).collect())
 
