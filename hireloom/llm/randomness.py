@@ -1,7 +1,7 @@
 """Tell random strings from ordinary identifiers with a character Markov model of each.
 
-Spark counts the transitions in labelled samples, and the log-likelihood ratios, one for each pair of
-the alphabet's characters, become a constant of the query. It is all built-in functions.
+Spark counts the transitions in labelled samples, and the log-likelihood ratios, one for each pair
+of the alphabet's characters, become a constant of the query. It is all built-in functions.
 """
 
 from collections import Counter
@@ -49,11 +49,11 @@ class RandomnessModel:
 
     log_ratios: tuple[float, ...]
 
-    def log_ratio(self, value: Column) -> Column:
-        """The log-likelihood ratio of a whole string; positive speaks for random."""
+    def log_ratio(self, pairs: Column) -> Column:
+        """The log-likelihood ratio of some `transitions`; positive speaks for random."""
         written = ",".join(f"{ratio:.2f}" for ratio in self.log_ratios)
         table = F.split(F.lit(written), ",").cast("array<double>")
-        return F.aggregate(transitions(value), F.lit(0.0), lambda total, pair: total + table[pair])
+        return F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + table[pair])
 
 
 def transitions(value: Column) -> Column:
@@ -84,8 +84,9 @@ def labelled_samples(
 ) -> DataFrame:
     """Samples for a corpus that has none labelled by hand.
 
-    Ordinary identifiers are spelt from program words and from at most `max_phrases` phrases of about
-    `max_documents` documents. As many random strings are digests, in the usual alphabets of keys.
+    Ordinary identifiers are spelt from program words and from at most `max_phrases` phrases of
+    about `max_documents` documents. As many random strings are digests, in the usual alphabets of
+    keys.
     """
     found = F.explode(F.regexp_extract_all("text", F.lit(PHRASE), 0)).alias("phrase")
     sampled = training_sample(docs, "doc_id", max_documents).select(found).distinct()

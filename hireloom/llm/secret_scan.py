@@ -5,7 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.llm.randomness import RandomnessModel, fit_randomness_model, labelled_samples
+from hireloom.llm.randomness import (
+    RandomnessModel,
+    fit_randomness_model,
+    labelled_samples,
+    transitions,
+)
 from hireloom.llm.spans import find_matches, let, replace_spans
 
 
@@ -33,7 +38,7 @@ KINDS = (*KNOWN_FORMS, RANDOM)
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 # A candidate is random if its log-likelihood ratio reaches both of these.
 MIN_LOG_RATIO = 6.0
-MIN_LOG_RATIO_PER_CHARACTER = 0.25
+MIN_LOG_RATIO_PER_TRANSITION = 0.25
 PLACEHOLDER = "[SECRET]"
 
 
@@ -47,17 +52,21 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
     def spans_of(kind: str, matches: Column) -> Column:
         rank, name = F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind")
         return F.transform(
-            matches, lambda m: F.struct(m["start"].alias("start"), rank, m["end"].alias("end"), name)
+            matches, lambda m: F.struct(m.start.alias("start"), rank, m.end.alias("end"), name)
         )
 
     def known(kind: str, form: Form) -> Column:
         matches = find_matches(text, form.pattern, form.group)
         return spans_of(kind, F.filter(matches, lambda m: F.length(m["value"]) >= form.min_length))
 
+    def convincing(pairs: Column) -> Column:
+        needed = F.greatest(F.lit(MIN_LOG_RATIO), MIN_LOG_RATIO_PER_TRANSITION * F.size(pairs))
+        return model.log_ratio(pairs) >= needed
+
     def looks_random(match: Column) -> Column:
-        value = match["value"]
-        needed = F.greatest(F.lit(MIN_LOG_RATIO), MIN_LOG_RATIO_PER_CHARACTER * F.length(value))
-        return value.rlike("[A-Za-z]") & (model.log_ratio(value) >= needed)
+        # Repeating a transition makes a string no more random, so each counts once.
+        pairs = F.array_distinct(transitions(match["value"]))
+        return match["value"].rlike("[A-Za-z]") & let(pairs, convincing)
 
     def tidy(spans: Column) -> Column:
         def adds_something(span: Column, at: Column) -> Column:
@@ -79,8 +88,8 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel | None = None) -> DataF
 
     Without a `model`, one is trained on `labelled_samples` of these documents.
 
-    A null or empty text has no secrets. Every row is scanned, also with a null or repeated id. Other
-    columns are ignored, and an empty table gives no rows.
+    A null or empty text has no secrets. Every row is scanned, also with a null or repeated id.
+    Other columns are ignored, and an empty table gives no rows.
     """
     model = model or fit_randomness_model(labelled_samples(docs))
     return docs.select("doc_id", secret_spans(F.col("text"), model).alias("secrets"))

@@ -1,7 +1,7 @@
 """Find and replace stretches of a text with built-in functions, within the row.
 
-Spans count code points from 0 and exclude their end. The work grows about in proportion to the text,
-however many spans it has.
+Spans count code points from 0 and exclude their end. The work grows about in proportion to the
+text, however many spans it has.
 """
 
 from collections.abc import Callable
