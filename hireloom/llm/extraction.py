@@ -1,8 +1,9 @@
 """Extract the main text of web pages by minimum-cut labelling of their blocks.
 
-A classifier gives each block log-odds of being content, from its shape and from where it lies. Those
-are its capacities to the two terminals. Edges tie it to the blocks next to it on the page and in the
-element tree, so a doubtful block goes the way of its neighbours when the maximum flow cuts the graph.
+A classifier gives each block log-odds of being content, from its shape and from where it lies.
+Those are its capacities to the two terminals. Edges tie it to the blocks next to it on the page and
+in the element tree, so a doubtful block goes the way of its neighbours when the maximum flow cuts
+the graph.
 """
 
 import re
@@ -32,8 +33,8 @@ PRIOR_WEIGHTS = {
 PRIOR_SPREAD = 1.5
 MAX_TRAINING_PAGES = 500
 
-# Log-odds for where a block lies: in furniture, or in or out of the page's main region, which counts
-# for more if the markup declares it than if it was found by its density of text.
+# Log-odds for where a block lies: in furniture, or in or out of the page's main region, which
+# counts for more if the markup declares it than if it was found by its density of text.
 IN_FURNITURE = -12.0
 DECLARED_REGION = 4.0
 DENSE_REGION = 3.0
@@ -56,7 +57,7 @@ NOTICE_WORDING = re.compile(
 
 
 def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None) -> DataFrame:
-    """Each row's `page_id`, `url`, and as `text` the content blocks of its whole `html`, one a line.
+    """Each row's `page_id`, `url`, and `text`: the content blocks of its whole `html`, one a line.
 
     Without `weights`, those of `fit_block_classifier` on these pages are used.
 
@@ -127,7 +128,7 @@ class _Layout:
             return IN_FURNITURE
         odds = DECLARED_REGION if self.is_declared else DENSE_REGION
         odds = odds if element in self.region else -odds
-        if element.tag == "h1" and self._page.title.startswith(block.text):
+        if element.tag in ("h1", "h2") and _mostly_same(block.text, self._page.title):
             return odds + IS_TITLE
         return odds + IS_BYLINE * (element in self._headers and element.tag not in HEADINGS)
 
@@ -190,6 +191,12 @@ class _Layout:
         return found
 
 
+def _mostly_same(heading: str, title: str) -> bool:
+    """Whether one is most of the other, as when a title adds the site's name or is cut short."""
+    shorter, longer = sorted((heading, title), key=len)
+    return shorter in longer and len(shorter) > 0.4 * len(longer)
+
+
 def _shape(block: Block) -> tuple[float, ...]:
     """The features that `PRIOR_WEIGHTS` names."""
     text = block.text

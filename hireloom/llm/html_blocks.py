@@ -86,7 +86,7 @@ def parse_page(html: str) -> Page:
     One line break is white space, whereas two in a row end the block.
     """
     reader = _PageReader()
-    reader.feed(ENDLESS_REFERENCE.sub("�", html.replace(MARKED_SECTION, "<! [")))
+    reader.feed(ENDLESS_REFERENCE.sub("\ufffd", html.replace(MARKED_SECTION, "<! [")))
     reader.close()
     reader.end_block()
     return Page(" ".join("".join(reader.title).split()), reader.elements, reader.blocks)
@@ -164,6 +164,7 @@ class _PageReader(HTMLParser):
             words = {word.lower() for word in NAME_WORD.findall(labels)}
             furniture |= bool(words & FURNITURE_WORDS) or ("header" in words and not own_header)
             furniture |= attributes.get("role") in FURNITURE_ROLES
-            unseen |= "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
+            unseen |= "hidden" in attributes
+            unseen |= bool(HIDING_STYLE.search(attributes.get("style", "")))
         linked = parent.linked or (tag == "a" and "href" in attributes)
         return Element(tag, parent, parent.depth + 1, names, furniture, unseen, linked)

@@ -8,8 +8,8 @@ def cheapest_labels(gains: Sequence[int], edges: Iterable[tuple[int, int, int]])
 
     A positive gain is forgone by labelling its node false, and is its capacity from the source. A
     negative one is forgone by labelling it true, and is its capacity to the sink. An edge
-    `(node, node, capacity)` is cut if its ends differ. Of equally cheap labellings, the one with the
-    fewest true nodes is returned.
+    `(node, node, capacity)` is cut if its ends differ. Of equally cheap labellings, the one with
+    the fewest true nodes is returned.
     """
     spare = list(gains)
     residual: list[dict[int, int]] = [{} for _ in gains]
