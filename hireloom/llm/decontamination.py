@@ -26,8 +26,8 @@ class Overlap:
         error_rate: Edits allowed per character of a passage.
         q: The length of the q-grams; it must stay under 1 / `error_rate`.
         min_item_chars: A shorter item, such as a bare answer, occurs by chance and proves nothing.
-        block_chars: The most of the benchmark that is indexed and broadcast at once. A larger one is
-            searched block by block, with the same result.
+        block_chars: The most of the benchmark that is indexed and broadcast at once. A larger one
+            is searched block by block, with the same result.
     """
 
     passage_chars: int = 80
@@ -50,12 +50,12 @@ def find_contamination(
     A match gives the `item_id`, the `start` and `end` of the quoted passage in code points, and its
     `edits`. Of several quotations of one passage it is the closest, and then the first.
 
-    A null or empty text, on either side, matches nothing. Every row is searched, also with a null or
-    repeated id; a repeated item counts once. Other columns are ignored. An empty benchmark gives no
-    matches, and an empty table no rows.
+    A null or empty text, on either side, matches nothing. Every row is searched, also with a null
+    or repeated id; a repeated item counts once. Other columns are ignored. An empty benchmark gives
+    no matches, and an empty table no rows.
     """
     searched = _search(docs, F.col("doc_id"), benchmark, overlap)
-    return searched.select(F.col("carried").alias("doc_id"), F.sort_array("matches").alias("matches"))
+    return searched.select("carried", F.sort_array("matches")).toDF("doc_id", "matches")
 
 
 def drop_contaminated(

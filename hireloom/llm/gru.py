@@ -64,7 +64,9 @@ def initial_weights(frequencies: np.ndarray, hidden: int, seed: int = 0) -> Weig
 class Window:
     """The network run from `state` over `inputs[step, lane]`, predicting `targets[step, lane]`."""
 
-    def __init__(self, weights: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray):
+    def __init__(
+        self, weights: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray
+    ):
         self._weights, self._inputs, self._steps = weights, inputs, []
         outputs = np.empty((*inputs.shape, state.shape[1]), state.dtype)
         for step, symbols in enumerate(inputs):
@@ -85,7 +87,8 @@ class Window:
         self._hidden = outputs.reshape(targets.size, -1).take(self._order, axis=0)
         member_logits = np.empty((weights.members.shape[1], targets.size), state.dtype)
         for n, run in self._runs:
-            member_logits[:, run] = weights.members[n] @ self._hidden[run].T + weights.member_bias[n]
+            product = weights.members[n] @ self._hidden[run].T
+            np.add(product, weights.member_bias[n], out=member_logits[:, run])
         class_logits = weights.classes @ self._hidden.T + weights.class_bias
         of_class, self._class_errors = _softmax(class_logits, classes[self._order])
         of_member, self._member_errors = _softmax(member_logits, members[self._order])

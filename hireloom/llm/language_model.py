@@ -1,8 +1,9 @@
 """Train a recurrent language model on a whole corpus, and give every document its likelihood.
 
-Tokens are words with A to Z lower-cased, and one end per document. The commonest words are symbols of
-their own to the network. Any other word is the symbol of its first two letters, and takes a share of
-that symbol's probability by its smoothed count in the corpus, so that every word is priced exactly.
+Tokens are words with A to Z lower-cased, and one end per document. The commonest words are symbols
+of their own to the network. Any other word is the symbol of its first two letters, and takes a
+share of that symbol's probability by its smoothed count in the corpus, so that every word is priced
+exactly.
 
 Training is one pass in a few rounds. In each, every task improves the same weights on its own
 documents, and Spark averages the results (McDonald, Hall and Mann, 2010).
@@ -69,7 +70,8 @@ class ModelShape:
 class Lexicon:
     """The listed `words` and their `counts`, the end first and then the commonest.
 
-    `masses` are the smoothed counts of the symbols, and `tokens` and `distinct` those of the corpus.
+    `masses` are the smoothed counts of the symbols, and `tokens` and `distinct` those of the
+    corpus.
     """
 
     words: pa.Array
@@ -84,13 +86,13 @@ def score_documents(
 ) -> DataFrame:
     """Learn from all rows but those `held_out`, a condition on `doc_id`, and score every `text`.
 
-    Returns `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, and
-    two log10 probabilities of the whole text: `base_score` by the smoothed counts alone, and `score`
-    by the network. The last depends a little on how the input is partitioned.
+    Returns `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`,
+    and two log10 probabilities of the whole text: `base_score` by the smoothed counts alone, and
+    `score` by the network. The last depends a little on how the input is partitioned.
 
     A null or empty text is its end alone. Every row is counted and scored, also with a repeated id,
-    and one for which `held_out` is null is learnt from. Other columns are ignored, and an empty table
-    gives no rows.
+    and one for which `held_out` is null is learnt from. Other columns are ignored, and an empty
+    table gives no rows.
     """
     texts = id_and_text(docs).withColumn("held_out", is_true(held_out))
     counts = materialize(count_tokens(texts.where(~F.col("held_out")), shape), "token-counts")

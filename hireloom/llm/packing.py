@@ -87,9 +87,10 @@ def pack_documents(
     A document is cut where it is too long, and where a sequence of pieces as long as it would be
     more than `max_padding` empty; 1 keeps every document whole that fits.
 
-    Returns one row per piece: `doc_id`, `start` and `length` within the document, `doc_tokens`, `ids`
-    (little-endian unsigned 32-bit), `sequence_id`, and `offset` within the sequence. Sequence ids are
-    unique but not consecutive, and which pieces share one follows the input's partitions.
+    Returns one row per piece: `doc_id`, `start` and `length` within the document, `doc_tokens`,
+    `ids` (little-endian unsigned 32-bit), `sequence_id`, and `offset` within the sequence. Sequence
+    ids are unique but not consecutive, and which pieces share one follows the input's partitions.
+    It follows their order too, so pack a stored table, which a repeated task reads the same way.
 
     A null or empty text is its end id alone. Every row is packed, also with a null or repeated id.
     Other columns are ignored, and an empty table gives no pieces.

@@ -1,8 +1,8 @@
 """Find passages in texts within an edit budget, by q-gram filtering and banded alignment.
 
-By the q-gram lemma, a copy of a passage of n characters with k edits still has n + 1 - q(k + 1) of its
-q-grams, on at most k + 1 neighbouring diagonals. So only the bands of diagonals with that many hits
-need to be aligned, and no match is lost (Rasmussen, Stoye and Myers, 2006).
+By the q-gram lemma, a copy of a passage of n characters with k edits still has n + 1 - q(k + 1) of
+its q-grams, on at most k + 1 neighbouring diagonals. So only the bands of diagonals with that many
+hits need to be aligned, and no match is lost (Rasmussen, Stoye and Myers, 2006).
 
 Both sides are compared in lower case, with every run of other than letters and digits as one space.
 """
@@ -26,7 +26,7 @@ BANDS_AT_ONCE = 2**12
 
 
 class Folded(NamedTuple):
-    """Texts as comparable `codes`, where each begins, and each code's place in the original texts."""
+    """Texts as comparable `codes`, where each begins, and each code's original place."""
 
     codes: np.ndarray
     offsets: np.ndarray
@@ -35,7 +35,7 @@ class Folded(NamedTuple):
 
 
 class Matches(NamedTuple):
-    """The `passage` that a `text` holds with `edits`, from `start` up to `end` in its code points."""
+    """The `passage` that a `text` holds with `edits`, from code point `start` up to `end`."""
 
     text: np.ndarray
     passage: np.ndarray
@@ -113,7 +113,7 @@ class PassageIndex:
             yield bands[totals >= self._needed[bands % passages]]
 
     def _align(self, folded: Folded, shifts: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Align each band's passage, whole, with any stretch of the text on the band's diagonals."""
+        """Align each band's passage, whole, with any stretch of text on its diagonals."""
         number, passage = np.divmod(bands, len(self._lengths))
         width, lengths = 2 * self._stride, self._lengths[passage]
         begins = folded.offsets[:-1] + shifts - self._reach

@@ -32,9 +32,9 @@ TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes on a signal, or its ratio to the signal `per`: good within `good`, bad outside `allowed`.
+    """Votes on a signal, or on its ratio to the signal `per`.
 
-    It abstains in between, and where the ratio is undefined.
+    It is for a value within `good` and against one outside `allowed`. Otherwise it abstains.
     """
 
     name: str
@@ -122,8 +122,8 @@ def assess_quality(
     `quality` is the probability that the whole `text` is good. A row is kept if that reaches
     `threshold` and the text is neither too short nor too repetitive (`base_failed`).
 
-    A null or empty text has no words and fails. Every row is judged and counted, also with a null or
-    repeated id. Other columns are ignored, and an empty table gives no rows.
+    A null or empty text has no words and fails. Every row is judged and counted, also with a null
+    or repeated id. Other columns are ignored, and an empty table gives no rows.
     """
     judged = _judge(docs, F.col("doc_id"), rules, threshold)
     verdict = ("votes", "quality", "base_failed", "kept")

@@ -22,7 +22,7 @@ from hireloom.llm.token_files import read_token_files, write_token_files
 from hireloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from hireloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from hireloom.sources.scratch import session_folder
-from hireloom.sources.stores import FolderStore
+from hireloom.sources.stores import open_store
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 FILE_END_ID = 1
@@ -41,7 +41,7 @@ URL_RULES = (
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without what surrounds it, and its length."""
-    extracted = extract_main_text(FolderStore(spark, data_dir).read("pages"))
+    extracted = extract_main_text(open_store(spark, data_dir).read("pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -62,7 +62,7 @@ def stored_token_ids(
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, learnt without the labels of a held-out fifth."""
     docs, held_out = _documents(spark, data_dir), is_held_out(TOXICITY_FOLDS)
-    model = fit_toxicity_model(docs, FolderStore(spark, data_dir).read("labels").where(~held_out))
+    model = fit_toxicity_model(docs, open_store(spark, data_dir).read("labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "log_ratio")
@@ -75,7 +75,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by `URL_RULES` or else its host's reputation."""
-    return judge_urls(FolderStore(spark, data_dir).read("pages"), URL_RULES)
+    return judge_urls(open_store(spark, data_dir).read("pages"), URL_RULES)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes the benchmark, and which items where."""
-    benchmark = FolderStore(spark, data_dir).read("benchmark")
+    benchmark = open_store(spark, data_dir).read("benchmark")
     return find_contamination(_documents(spark, data_dir), benchmark).select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
@@ -103,7 +103,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: how many of each kind, where, and a digest of those of known form."""
+    """Each document's secrets: how many of each kind, where, and a digest of the known forms."""
     secrets = F.col("secrets")
 
     def count(kind: str) -> Column:
@@ -148,7 +148,7 @@ def is_held_out(folds: int) -> Column:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FolderStore(spark, data_dir).read("documents")
+    return open_store(spark, data_dir).read("documents")
 
 
 def _listed(structs: Column, *fields: str) -> Column:

@@ -34,7 +34,8 @@ def text_signals(spark: SparkSession, text: Column | str) -> Column:
     """A struct of the `SIGNALS` of a text, all 0 for a null or empty one.
 
     Echo words equal the word before them. Repeat words lie in a window of eight words that the text
-    has more than once. Lines count if they have a word, and are duplicates from their second time on.
+    has more than once. Lines count if they have a word, and are duplicates from their second time
+    on.
     """
     fields = ", ".join(f"{name} bigint" for name in SIGNALS)
     return text_function(spark, _measure, fields)(text)

@@ -38,8 +38,8 @@ def write_token_files(
 ) -> None:
     """Encode every `text`, append `end_id`, and store the ids in ascending `doc_id` order.
 
-    An id takes the fewest bits that hold the whole vocabulary. A task begins a new shard once it has
-    written `shard_tokens`; a document, however long, lies in one shard.
+    An id takes the fewest bits that hold the whole vocabulary. A task begins a new shard once it
+    has written `shard_tokens`; a document, however long, lies in one shard.
 
     A null or empty text is its end id alone. Every row is written, repeated ones too; null ids come
     first and equal ids are ordered by a hash of the text. Other columns are ignored, and an empty

@@ -22,8 +22,9 @@ ENCODING_CHUNK_BYTES = 4 * 1024 * 1024
 BYTES_PER_CALL = 128 * 1024
 REMEMBERED_WORDS = 1_500_000
 
-# Made up to give other ids word by word than as a whole, if a tokenizer looks at white space at all.
-SPACING_PROBE = " In the  end,\tit's 12 34 of the\r\n\nwords\x0b\x0c ́e ΟΔΟΣ - - ok. "
+# Made up to give other ids word by word than as a whole, if a tokenizer looks at white space at
+# all.
+SPACING_PROBE = " In the  end,\tit's 12 34 of the\r\n\nwords\x0b\x0c \u0301e ΟΔΟΣ - - ok. "
 
 
 def share_tokenizer(spark: SparkSession, tokenizer_file: str | os.PathLike) -> Broadcast:

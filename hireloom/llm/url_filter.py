@@ -68,9 +68,9 @@ def judge_urls(
     `host_verdict` does, from the links in the `html` of all pages. `seeds` gives hosts with their
     known `verdict`; by default they are those of `seed_hosts`.
 
-    A null URL, or one without `://`, has an empty host and path and is allowed. A null or empty page
-    has no links. Every row is judged, also with a null or repeated id, and a repeated link counts
-    once. Other columns are ignored, and an empty table gives no rows.
+    A null URL, or one without `://`, has an empty host and path and is allowed. A null or empty
+    page has no links. Every row is judged, also with a null or repeated id, and a repeated link
+    counts once. Other columns are ignored, and an empty table gives no rows.
     """
     ruled = apply_rules(pages, rules)
     seeds = seed_hosts(ruled) if seeds is None else seeds
