@@ -13,7 +13,7 @@ from hireloom.llm.near_duplicates import drop_near_duplicates
 from hireloom.llm.quality_rules import keep_good_documents
 from hireloom.llm.queries import pack_for_training
 from hireloom.llm.secret_scan import PLACEHOLDER, redact_secrets
-from hireloom.sources.stores import FolderStore, output_store
+from hireloom.sources.stores import open_store, output_store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the folder's `benchmark`. Null and empty texts stay."""
-    return drop_contaminated(docs, FolderStore(spark, sf_dir).read("benchmark"))
+    return drop_contaminated(docs, open_store(spark, sf_dir).read("benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Without an `output_dir`, the tables last until the application ends.
     """
     store = output_store(spark, output_dir, "corpus")
-    docs = FolderStore(spark, sf_dir).read("documents")
+    docs = open_store(spark, sf_dir).read("documents")
     for name, stage in STAGES:
         store.write(stage(spark, docs, sf_dir), name)
         docs = store.read(name)
