@@ -26,3 +26,20 @@ def assert_scalable(df: DataFrame) -> None:
     """Check that a plan has none of the operators that cannot work on large tables."""
     plan = physical_plan(df)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
+
+
+def raw_shuffles(df: DataFrame, table_name: str) -> list[str]:
+    """The exchanges that move a table's rows before any aggregate has reduced them."""
+    found = []
+
+    def is_raw(node) -> bool:
+        children = node.children()
+        below = [is_raw(children.apply(index)) for index in range(children.size())]
+        if node.nodeName() == "Exchange" and any(below):
+            found.append(node.simpleString(100))
+        if node.nodeName().startswith("Scan parquet"):
+            return table_name in node.relation().location().rootPaths().toString()
+        return any(below) and "Aggregate" not in node.nodeName()
+
+    is_raw(df._jdf.queryExecution().executedPlan().initialPlan())
+    return found
