@@ -1,19 +1,20 @@
 """Group documents whose sets of word shingles are nearly the same.
 
 1. Every text is sketched. Rows with the same set become one *node*, however many they are.
-2. Nodes that agree in a band of their sketches share a *bucket*. Each bucket goes to its most central
-   node, its *hub*, and all buckets of a hub form one *neighbourhood*. Any two candidates thus meet in
-   a neighbourhood, without a pair ever being written out.
-3. Neighbourhoods are verified on full sets, in *tiles* of bounded size that return a spanning forest.
-   A crowded one is first thinned exactly: nodes that are linked to the hub need not meet each other,
-   and nodes with too many shingles of their own can meet nobody.
+2. Nodes that agree in a band of their sketches share a *bucket*. Each bucket goes to its most
+   central node, its *hub*, and all buckets of a hub form one *neighbourhood*. Any two candidates
+   thus meet in a neighbourhood, without a pair ever being written out.
+3. Neighbourhoods are verified on full sets, in *tiles* of bounded size that return a spanning
+   forest. A crowded one is first reduced, exactly: each set travels as its difference from the
+   hub's, nodes that are linked to the hub need not meet each other, and nodes with too many
+   differences of their own can be linked to nobody.
 4. The connected components of those forests are the groups.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from math import ceil, log, log1p
+from math import ceil, log, log1p, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,15 @@ from hireloom.llm.similarity_sketch import band_keys, link_sets, shingle_sets, s
 from hireloom.llm.tasks import Batches, id_and_text, map_chunks
 from hireloom.operators.graph import connected_components
 from hireloom.operators.joins import lookup_join
+from hireloom.session import shuffle_partitions
 from hireloom.sources.scratch import materialize, temporary_folder
 
 ROW_KEY = ["doc_id", "text_key"]
 SET_KEY = ["digest_high", "digest_low"]
+MEMBER = ["hub", "node", "n_shingles", "shingles"]
 # In sizing a block, a node counts as at least this many shingles, which bounds the nodes in a tile.
-MIN_NODE_WEIGHT = 512
+MIN_NODE_WEIGHT = 256
+MIN_BLOCK_NODES = 48
 
 
 @dataclass(frozen=True)
@@ -75,11 +79,12 @@ class Similarity:
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each row's `doc_id`, `n_shingles`, and `component_id`: the least id that links lead to.
 
-    A to Z are lower-cased, and shingles are compared by 64-bit hashes. A text with too few words for
-    a shingle is one. A null text, or one without words, is linked with nothing.
+    A to Z are lower-cased, and shingles are compared by 64-bit hashes. A text with too few words
+    for a shingle is one. A null text, or one without words, is linked with nothing.
 
     Every row is compared by its own whole `text` and returned, also with a null or repeated id; a
-    group without any id has a null one. Other columns are ignored, and an empty table gives no rows.
+    group without any id has a null one. Other columns are ignored, and an empty table gives no
+    rows.
     """
     return _group_rows(docs, similarity).select("doc_id", "n_shingles", "component_id")
 
@@ -112,9 +117,11 @@ def _group_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     with temporary_folder(docs.sparkSession, "near-duplicates") as folder:
         members = materialize(_neighbourhoods(nodes, folder), "members", folder)
-        wanted = nodes.select("node", *ROW_KEY).join(members, "node", "left_semi")
+        overflows = _blocks(F.lit(True), similarity) > 1
+        crowded = members.groupBy("hub").agg(overflows.alias("crowded"))
+        wanted = lookup_join(members, crowded, "hub").join(nodes.select("node", *ROW_KEY), "node")
         sets = _full_sets(texts, materialize(wanted, "candidates", folder), similarity)
-        links = _verify(members, materialize(sets, "sets", folder), similarity, folder)
+        links = _verify(materialize(sets, "sets", folder), similarity, folder)
         components = materialize(connected_components(links).drop("size"), "groups")
 
     rows = lookup_join(rows, components, "node").select(
@@ -165,78 +172,80 @@ def _neighbourhoods(nodes: DataFrame, folder: str) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `shingles` of each wanted `node`. They are larger than the texts, so only these are kept."""
+    """The `shingles` of the wanted members only, as they are larger than the texts."""
+    carried = ("hub", "node", "n_shingles", "crowded")
 
     def shingle(chunks: Batches) -> Iterator[dict]:
         for chunk in chunks:
             shingles, counts = shingle_sets(chunk["text"], similarity.shingle_words)
-            yield {"node": chunk["node"], "shingles": to_lists(shingles.view(np.int64), counts)}
+            lists = to_lists(shingles.view(np.int64), counts)
+            yield {**{name: chunk[name] for name in carried}, "shingles": lists}
 
     chosen = lookup_join(texts, wanted, ROW_KEY, "inner", nulls_match=True)
-    chosen = chosen.select("node", "text").distinct()
-    return map_chunks(chosen, shingle, "node bigint, shingles array<bigint>")
+    schema = "hub bigint, node bigint, n_shingles bigint, crowded boolean, shingles array<bigint>"
+    return map_chunks(chosen.select(*carried, "text").distinct(), shingle, schema)
 
 
-def _verify(members: DataFrame, sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
+def _verify(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     """Edges that connect whatever the links within each neighbourhood connect."""
-    blocks = members.groupBy("hub").agg(_blocks(F.lit(True), similarity).alias("blocks"))
-    crowded_hubs = materialize(blocks.where(F.col("blocks") > 1), "crowded", folder)
-    roomy = lookup_join(members, crowded_hubs, "hub", "left_anti")
-    seats = roomy.select("hub", "node", F.array(_tile(F.lit(0), F.lit(0))).alias("tiles"))
-    edges = members.select("node", "hub").limit(0)
-    if not crowded_hubs.isEmpty():
-        crowd = lookup_join(members, crowded_hubs, "hub", "left_semi")
-        crowd = materialize(_thin(crowd.join(sets, "node"), similarity), "crowd", folder)
-        seats = seats.unionByName(_deal_tiles(crowd, similarity))
-        edges = crowd.where("settled").select("node", "hub")
+    only_tile = F.array(_tile(F.lit(0), F.lit(0))).alias("tiles")
+    seats = sets.where(~F.col("crowded")).select(*MEMBER, only_tile)
+    crowd = materialize(_differences(sets.where("crowded"), similarity), "crowd", folder)
+    if not crowd.isEmpty():
+        thinned = materialize(_thin(crowd, similarity), "thinned", folder)
+        seats = seats.unionByName(_deal_tiles(thinned, similarity))
 
     def span(tile: pa.Table) -> pa.Table:
         lists, nodes = tile["shingles"].combine_chunks(), tile["node"].to_numpy()
-        counts = lists.value_lengths().to_numpy().astype(np.int64)
-        leaders = nodes[link_sets(lists.flatten().to_numpy(), counts, similarity.fraction)]
+        leaders = nodes[link_sets(lists, tile["n_shingles"].to_numpy(), similarity.fraction)]
         return pa.table({"node": nodes[nodes != leaders], "leader": leaders[nodes != leaders]})
 
-    tiled = seats.join(sets, "node").select("hub", "node", "shingles", F.inline("tiles"))
-    forests = tiled.groupBy("hub", "low", "high").applyInArrow(span, "node bigint, leader bigint")
-    return forests.union(edges)
+    tiles = seats.select(*MEMBER, F.inline("tiles")).groupBy("hub", "low", "high")
+    forests = tiles.applyInArrow(span, "node bigint, leader bigint")
+    return forests.union(crowd.where("settled").select("node", "hub"))
+
+
+def _differences(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keep only the `shingles` in which each member and its hub differ; `settled` if they link."""
+    hubs = crowd.where(F.col("node") == F.col("hub")).select("hub", F.col("shingles").alias("ours"))
+    differences = F.concat(F.array_except("shingles", "ours"), F.array_except("ours", "shingles"))
+    compared = lookup_join(crowd, hubs, "hub").withColumn("shingles", differences)
+    both, apart = F.col("n_shingles") + F.size("ours"), F.size("shingles")
+    return compared.select(*MEMBER, similarity.reached(both - apart, both + apart).alias("settled"))
 
 
 def _thin(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that can have a link at all, and whether each is `settled` by one to the hub."""
-    size = F.col("n_shingles")
+    """Drop the members whom the differences that they alone have set too far from any other."""
     holders = (
         crowd.select("hub", "node", F.explode("shingles").alias("shingle"))
         .groupBy("hub", "shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
     )
     private = holders.where(F.col("holders") == 1).groupBy("hub", "node").count()
-
-    hubs = crowd.where(F.col("node") == F.col("hub")).select("hub", F.col("shingles").alias("ours"))
-    common = F.size(F.array_intersect("shingles", "ours")).alias("common")
-    compared = lookup_join(crowd, hubs, "hub").select(
-        "hub", "node", size, common, (size + F.size("ours")).alias("both")
-    )
-    settled = similarity.reached(F.col("common"), F.col("both") - F.col("common"))
-    return (
-        compared.join(private, ["hub", "node"], "left")
-        .where(similarity.reached(size - F.coalesce("count", F.lit(0)), size))
-        .select("hub", "node", size, settled.alias("settled"))
-    )
+    size = F.col("n_shingles")
+    within_reach = similarity.reached(size, size + F.coalesce("count", F.lit(0)))
+    return crowd.join(private, ["hub", "node"], "left").where(within_reach).drop("count")
 
 
 def _deal_tiles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal members into blocks, and list the `tiles`: all pairs of blocks but two settled ones."""
     settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
+    # More blocks than memory demands, if it takes that to give every task a few tiles.
+    for_all_tasks = F.lit(ceil(sqrt(2 * shuffle_partitions(crowd.sparkSession))))
+
+    def blocks(among: Column) -> Column:
+        worthwhile = F.ceil(F.count_if(among) / MIN_BLOCK_NODES).cast("int")
+        return F.greatest(_blocks(among, similarity), F.least(for_all_tasks, worthwhile))
+
     counts = crowd.groupBy("hub").agg(
-        _blocks(~settled, similarity).alias("n_open"),
-        _blocks(settled, similarity).alias("n_settled"),
+        blocks(~settled).alias("n_open"), blocks(settled).alias("n_settled")
     )
     draw = F.hash("node", "hub")
     block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
     partners = F.sequence(F.lit(0), n_open - 1 + F.when(settled, 0).otherwise(n_settled))
     tiles = F.transform(partners, lambda partner: _tile(block, partner))
     dealt = lookup_join(crowd, counts.where(n_open > 0), "hub", "inner")
-    return dealt.select("hub", "node", tiles.alias("tiles"))
+    return dealt.select(*MEMBER, tiles.alias("tiles"))
 
 
 def _blocks(among: Column, similarity: Similarity) -> Column:

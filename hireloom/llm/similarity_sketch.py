@@ -1,8 +1,8 @@
 """Shingle sets, their fast similarity sketches, and exact comparison of a bounded number of sets.
 
 The sketch is that of Dahlgaard, Knudsen and Thorup (2017). Two sets agree in each coordinate with a
-probability equal to their Jaccard similarity, as with MinHash and with the same concentration bounds,
-but a set of n shingles costs O(n + t log t) hashes for t coordinates instead of n times t.
+probability equal to their Jaccard similarity, as with MinHash and with the same concentration
+bounds, but a set of n shingles costs O(n + t log t) hashes for t coordinates instead of n times t.
 """
 
 from fractions import Fraction
@@ -47,7 +47,8 @@ def sketch_sets(shingles: np.ndarray, counts: np.ndarray, size: int) -> np.ndarr
     """A row of `size` coordinates for each set, all `EMPTY` for an empty one.
 
     In each of the first `size` rounds every shingle falls into a random bin, which keeps its least
-    value. Round `size + j` puts all into bin j, so no bin stays empty. A set leaves once it is full.
+    value. Round `size + j` puts all into bin j, so no bin stays empty. A set leaves once it is
+    full.
     """
     sketches = np.full((len(counts), size), EMPTY)
     unfinished, counts = np.flatnonzero(counts), counts[counts > 0]
@@ -73,9 +74,14 @@ def band_keys(sketches: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def link_sets(shingles: np.ndarray, counts: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """For each set, the first one that a chain of similarities of at least `threshold` leads to."""
-    codes = pa.array(shingles).dictionary_encode().indices.to_numpy()
+def link_sets(differences: pa.ListArray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """For each set, the first one that a chain of similarities of at least `threshold` leads to.
+
+    A set is given by its size and the shingles in which it differs from one common set, which may
+    be the empty one. Two sets differ in just those shingles in which these lists do.
+    """
+    counts = differences.value_lengths().to_numpy().astype(np.int64)
+    codes = differences.flatten().dictionary_encode().indices.to_numpy()
     is_shared = np.bincount(codes) > 1
     shared = is_shared[codes]
     owners, columns = owners_of(counts)[shared], (np.cumsum(is_shared) - 1)[codes[shared]]
@@ -87,8 +93,8 @@ def link_sets(shingles: np.ndarray, counts: np.ndarray, threshold: Fraction) ->
         incidence = np.zeros((len(counts), min(step, n_shared - first)), np.float32)
         incidence[owners[inside], columns[inside] - first] = 1
         common += (incidence @ incidence.T).astype(np.int64)
-    union = counts[:, None] + counts - common
-    linked = common * threshold.denominator >= union * threshold.numerator
+    both, apart = sizes[:, None] + sizes, counts[:, None] + counts - 2 * common
+    linked = (both - apart) * threshold.denominator >= (both + apart) * threshold.numerator
 
     leaders = np.arange(len(counts))
     while True:
