@@ -118,7 +118,7 @@ def _group_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with temporary_folder(docs.sparkSession, "near-duplicates") as folder:
         members = materialize(_neighbourhoods(nodes, folder), "members", folder)
         overflows = _blocks(F.lit(True), similarity) > 1
-        crowded = members.groupBy("hub").agg(overflows.alias("crowded"))
+        crowded = members.groupBy("hub").agg(overflows.alias("crowded"), F.count("*").alias("size"))
         wanted = lookup_join(members, crowded, "hub").join(nodes.select("node", *ROW_KEY), "node")
         sets = _full_sets(texts, materialize(wanted, "candidates", folder), similarity)
         links = _verify(materialize(sets, "sets", folder), similarity, folder)
@@ -173,7 +173,7 @@ def _neighbourhoods(nodes: DataFrame, folder: str) -> DataFrame:
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
     """The `shingles` of the wanted members only, as they are larger than the texts."""
-    carried = ("hub", "node", "n_shingles", "crowded")
+    carried = ("hub", "node", "n_shingles", "crowded", "size")
 
     def shingle(chunks: Batches) -> Iterator[dict]:
         for chunk in chunks:
@@ -182,7 +182,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> D
             yield {**{name: chunk[name] for name in carried}, "shingles": lists}
 
     chosen = lookup_join(texts, wanted, ROW_KEY, "inner", nulls_match=True)
-    schema = "hub bigint, node bigint, n_shingles bigint, crowded boolean, shingles array<bigint>"
+    schema = f"{wanted.select(*carried).schema.toNullable().toDDL()}, shingles array<bigint>"
     return map_chunks(chosen.select(*carried, "text").distinct(), shingle, schema)
 
 
@@ -211,13 +211,18 @@ def _differences(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     differences = F.concat(F.array_except("shingles", "ours"), F.array_except("ours", "shingles"))
     compared = lookup_join(crowd, hubs, "hub").withColumn("shingles", differences)
     both, apart = F.col("n_shingles") + F.size("ours"), F.size("shingles")
-    return compared.select(*MEMBER, similarity.reached(both - apart, both + apart).alias("settled"))
+    settled = similarity.reached(both - apart, both + apart)
+    return compared.select(*MEMBER, "size", settled.alias("settled"))
 
 
 def _thin(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop the members whom the differences that they alone have set too far from any other."""
+    """Drop the members whom the differences that they alone have set too far from any other.
+
+    That takes a shuffle of its own, which a few long texts are not worth.
+    """
     holders = (
-        crowd.select("hub", "node", F.explode("shingles").alias("shingle"))
+        crowd.where(F.col("size") * MIN_NODE_WEIGHT > similarity.block_shingles)
+        .select("hub", "node", F.explode("shingles").alias("shingle"))
         .groupBy("hub", "shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
     )
