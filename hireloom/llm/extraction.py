@@ -39,7 +39,10 @@ IN_FURNITURE = -12.0
 DECLARED_REGION = 4.0
 DENSE_REGION = 3.0
 IS_TITLE = 6.0
-IS_BYLINE = -5.5
+IS_BYLINE = -7.0
+# Loose text in a `div`, where the region keeps its own in paragraphs, is an insert such as an
+# advert.
+IS_INSERT = -7.0
 
 # The cost of parting two neighbours that share a parent; it falls with their distance in the tree.
 SMOOTHNESS = 1.2
@@ -48,6 +51,7 @@ CAPACITY_UNITS = 1000
 
 PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
 SENTENCE_END = re.compile(r"[.!?。！？]['\")”»]?$")
+HEADING_CHARS = 80
 NOTICE_CHARS = 200
 NOTICE_WORDING = re.compile(
     r"©|\b(?:all rights reserved|advertisement|sponsored|uses? cookies|privacy policy|subscribe"
@@ -117,10 +121,16 @@ class _Layout:
         self._titled = self._ancestors({e for e in page.elements if e.tag in ("h1", "main")})
         self.furniture = self._descendants(self._furniture_roots())
         blocks = [block for block in page.blocks if block.element not in self.furniture]
+        self._beside_title = {b.element.parent for b in blocks if b.element.tag == "p"}
+        self._beside_title &= {b.element.parent for b in blocks if b.element.tag == "h1"}
         declared = self._declared_region(blocks)
         self.is_declared = bool(declared)
         self.region = self._descendants(declared or self._densest_region(blocks))
         self._headers = self._descendants({e for e in page.elements if e.tag == "header"})
+        by_tag = Counter()
+        for block in blocks:
+            by_tag[block.element.tag] += len(block.text) * (block.element in self.region)
+        self._in_paragraphs = by_tag["p"] > 3 * by_tag["div"]
 
     def log_odds(self, block: Block) -> float:
         element = block.element
@@ -128,9 +138,12 @@ class _Layout:
             return IN_FURNITURE
         odds = DECLARED_REGION if self.is_declared else DENSE_REGION
         odds = odds if element in self.region else -odds
-        if element.tag in ("h1", "h2") and _mostly_same(block.text, self._page.title):
-            return odds + IS_TITLE
-        return odds + IS_BYLINE * (element in self._headers and element.tag not in HEADINGS)
+        if element.tag in HEADINGS:
+            return odds + IS_TITLE * _mostly_same(block.text, self._page.title)
+        if element in self._headers:
+            return odds + IS_BYLINE
+        is_insert = self._in_paragraphs and element.tag == "div" and element.parent in self.region
+        return odds + IS_INSERT * is_insert
 
     def _furniture_roots(self) -> set[Element]:
         """The elements marked as furniture, but for those that merely wrap the whole page."""
@@ -141,18 +154,24 @@ class _Layout:
             if element.tag == "form" and prose[element] > max(0.9 * total, 2 * NOTICE_CHARS):
                 return True
             generic = element.tag in ("article", "div", "form", "section")
-            return generic and element in self._titled and prose[element] > 0.5 * total
+            weighty = prose[element] > max(0.5 * total, HEADING_CHARS)
+            return generic and weighty and element in self._titled
 
         return {e for e in self._page.elements if e.furniture and not wraps_page(e)}
 
     def _declared_region(self, blocks: list[Block]) -> set[Element]:
-        """The weightiest `article`, or else `main`, unless it is a mere teaser."""
+        """The weightiest `article` that is no mere teaser, or else the titled part of `main`."""
         prose = self._prose(blocks)
         least = 0.3 * prose[self._page.elements[0]]
         for tag in ("article", "main"):
             tagged = (e for e in self._page.elements if e.tag == tag and prose[e] > 0)
             if found := [e for e in tagged if e in self._titled or prose[e] >= least]:
-                return {max(found, key=lambda e: (e in self._titled, prose[e]))}
+                best = max(found, key=lambda e: (e in self._titled, prose[e]))
+                region = self._descendants({best})
+                if tag == "article":
+                    return region
+                densest = self._densest_region([b for b in blocks if b.element in region])
+                return densest if densest & self._beside_title else region
         return set()
 
     def _densest_region(self, blocks: list[Block]) -> set[Element]:
@@ -166,9 +185,7 @@ class _Layout:
                     element = element.parent
         if not credit:
             return set()
-        beside_title = {b.element.parent for b in blocks if b.element.tag == "h1"}
-        beside_title &= {b.element.parent for b in blocks if b.element.tag == "p"}
-        best = max(credit, key=lambda e: credit[e] * (4 if e in beside_title else 1))
+        best = max(credit, key=lambda e: credit[e] * (4 if e in self._beside_title else 1))
         kind = (best.parent, best.tag, best.names)
         return {best} | {e for e in credit if best.names and (e.parent, e.tag, e.names) == kind}
 

@@ -34,11 +34,12 @@ IMPLIED_ENDS = {
 }
 # Words by which classes and ids name the furniture around an article.
 FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer discussion
-    foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply respond share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    byline comment commentlist comments consent cookie cookies copyright disclaimer discussion foot
+    footer gdpr login masthead menu meta modal nav navbar navigation newsletter notice notification
+    pager pagination popup promo promotion rail recommended related replies reply respond responses
+    share sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar
+    trending widget widgets""".split()
 )
 # A class like `has-sidebar` or `tag-cookies` does not say what the element is.
 DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")

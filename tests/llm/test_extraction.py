@@ -32,6 +32,10 @@ LAYOUTS = {
         now.</div></div><div class="comment-list"><p>{COMMENT}</div></div>""",
     "unnamed": f"""<div><ul>{LINKS}</ul></div><div><div>{BODY}</div><div><div><p>{COMMENT}</p></div>
         </div></div><div>&copy; 2024 Site. All rights reserved.</div>""",
+    "unnamed within main": f"""<main><div>{BODY}<div class="x7">{prose(4, 9)}</div></div><div><div>
+        <p>{COMMENT}</p></div></div></main>""",
+    "headline apart": f"""<title>Title | Us</title><div>{LINKS}</div><h2>Title</h2>
+        <div>{BODY.removeprefix("<h1>Title</h1>")}</div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Privacy policy</table>",
     "all in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div><button>Send</button></form>",
     "furniture inside": f"""<article><header><p>By A. Writer</p></header>{BODY}<ul>{LINKS}</ul>
