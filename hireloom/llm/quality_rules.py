@@ -96,7 +96,7 @@ class LabelModel:
 
 
 def fit_label_model(ballots: DataFrame, n_rules: int) -> LabelModel:
-    """Fit the model to the `votes` of all rows. At most 3 ** `n_rules` counts reach the driver."""
+    """Fit the model to the `votes` of all rows. At most 3 ** `n_rules` counts are fetched."""
     tallies = sorted(ballots.groupBy("votes").count().collect())
     votes = np.array([row["votes"] for row in tallies], int).reshape(-1, n_rules)
     rows, cast = np.array([row["count"] for row in tallies], float), np.eye(3)[votes]
