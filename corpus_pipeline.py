@@ -5,6 +5,8 @@ but the last return the columns that they were given. What a stage makes of null
 repeated rows is said by the operator that it calls; an empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from hireloom.llm.near_duplicates import drop_near_duplicates
 from hireloom.llm.quality_rules import keep_good_documents
 from hireloom.llm.queries import pack_for_training
 from hireloom.llm.secret_scan import PLACEHOLDER, redact_secrets
+from hireloom.session import build_session
 from hireloom.sources.stores import open_store, output_store
 
 
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         store.write(stage(spark, docs, sf_dir), name)
         docs = store.read(name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="the folder with the tables `documents` and `benchmark`")
+    parser.add_argument("output", help="the folder for each stage's table")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.input, args.output)
