@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression triples the cost of building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batch jobs serve no web page; the event log records the same.
+    "spark.ui.enabled": "false",
 }
 
 
