@@ -19,6 +19,7 @@ from hireloom.sources.scratch import materialize
 
 BAD, ABSTAIN, GOOD = range(3)
 
+MIN_QUALITY = 0.9
 # Whatever the votes, a document fails with fewer words or a larger share in repeated windows.
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -34,7 +35,8 @@ TOLERANCE = 1e-9
 class Rule:
     """Votes on a signal, or on its ratio to the signal `per`.
 
-    It is for a value within `good` and against one outside `allowed`. Otherwise it abstains.
+    It is for a value within `good`. It is against one that lies outside `allowed` by more than such
+    a count varies by chance, which spares short texts. Otherwise it abstains.
     """
 
     name: str
@@ -45,9 +47,10 @@ class Rule:
 
     def vote(self, signals: Column) -> Column:
         """`BAD`, `ABSTAIN` or `GOOD`."""
-        value = F.try_divide(signals[self.signal], signals[self.per] if self.per else F.lit(1))
-        verdict = F.when(value.between(*self.good), GOOD).when(~value.between(*self.allowed), BAD)
-        return verdict.otherwise(ABSTAIN)
+        count, per = signals[self.signal], signals[self.per] if self.per else F.lit(1)
+        value, noise = F.try_divide(count, per), F.try_divide(F.sqrt(count), per)
+        outside = (value + noise < self.allowed[0]) | (value - noise > self.allowed[1])
+        return F.when(value.between(*self.good), GOOD).when(outside, BAD).otherwise(ABSTAIN)
 
 
 RULES = (
@@ -80,8 +83,9 @@ class LabelModel:
 
     @property
     def evidence(self) -> np.ndarray:
-        """What each vote of each rule adds to those log-odds."""
-        return np.log(self.chances[1] / self.chances[0])
+        """What each vote of each rule adds to those log-odds; an abstention adds nothing."""
+        if_cast = self.chances / (1 - self.chances[:, :, [ABSTAIN]])
+        return np.log(if_cast[1] / if_cast[0]) * (np.arange(3) != ABSTAIN)
 
     @property
     def accuracies(self) -> np.ndarray:
@@ -115,7 +119,7 @@ def fit_label_model(ballots: DataFrame, n_rules: int) -> LabelModel:
 
 
 def assess_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
+    docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = MIN_QUALITY
 ) -> DataFrame:
     """Each row's `doc_id`, signals, `votes`, `quality`, `base_failed` and `kept`.
 
@@ -131,7 +135,7 @@ def assess_quality(
 
 
 def keep_good_documents(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
+    docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = MIN_QUALITY
 ) -> DataFrame:
     """The rows that `assess_quality` keeps, with all their columns, whatever those are called."""
     return _judge(docs, F.struct("*"), rules, threshold).where("kept").select("carried.*")

@@ -50,7 +50,7 @@ def test_one_objection_does_not_reject_a_document_but_several_do(spark, junk_of_
         lambda text: text.replace(" ", "### "),
         lambda text: text.upper().replace(" ", "!! "),
     ]
-    rows = [(n, prose(n) + "\nMenu\nMenu\nMenu" * (n % 10 == 0)) for n in range(100)]
+    rows = [(n, prose(n) + "\nMenu" * 6 * (n % 10 == 0)) for n in range(100)]
     rows += [(-1, spoil(prose(n))) for spoil in spoilers for n in range(junk_of_each_kind)]
     assessed = assess_quality(documents(spark, rows)).collect()
     assert all(row.kept == (row.doc_id >= 0) for row in assessed)
