@@ -141,12 +141,14 @@ class Trainer:
     def __init__(self, weights: Weights, learning_rate: float):
         self.vector = weights.flatten()
         self.weights = weights.over(self.vector)
-        self._learning_rate, self._updates = learning_rate, 0
+        self._learning_rate, self._updates, self._lanes = learning_rate, 0, 1
         self._mean, self._square = np.zeros_like(self.vector), np.zeros_like(self.vector)
 
     def learn(self, stream: np.ndarray) -> None:
         """One pass over a stream, cut into lanes of equal length; the last one wraps around."""
-        lanes = int(np.clip(len(stream) // (WINDOW * MIN_UPDATES), 1, MAX_LANES))
+        # Lanes never get fewer, or a short last stream would end the training on noisy updates.
+        affordable = len(stream) // (WINDOW * MIN_UPDATES)
+        lanes = self._lanes = int(np.clip(affordable, self._lanes, MAX_LANES))
         shape = (lanes, -(-len(stream) // lanes))
         inputs, targets = (np.resize(s, shape).T.copy() for s in (np.roll(stream, 1), stream))
         state = np.zeros((lanes, self.weights.classes.shape[1]), np.float32)
