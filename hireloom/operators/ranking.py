@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import quote_name
-from hireloom.operators.joins import lookup_join
+from hireloom.operators.joins import is_small, lookup_join
+from hireloom.sources.scratch import materialize
 
 TOP_SALTS = 256
 UNSALTED_TOP_LIMIT = 20
@@ -42,9 +43,14 @@ def keep_best_columns(
     best = df.groupBy(*keys).agg(highest.alias("_highest"), lowest.alias("_lowest"))
     agreed = F.col("_highest.digest") == F.bitwise_not("_lowest.digest")
 
+    settled = best.where(agreed).select(*keys, "_highest.row.*")
     unsettled = best.where(~agreed).select(*keys)
+    if not is_small(unsettled):
+        # Such keys are few. Storing them proves it, so the full rows are filtered where they lie.
+        unsettled = materialize(unsettled, "tied-keys")
+        if unsettled.isEmpty():
+            return settled
     disputed = lookup_join(df, unsettled, keys, "left_semi", nulls_match=True)
-    settled = best.where(agreed).select(*keys, "_highest.row.*")
     return settled.unionByName(keep_best(disputed, keys, order).select(*keys, *wanted))
 
 

@@ -53,17 +53,19 @@ def _contents(spark: SparkSession, plan: JavaObject, limit: int) -> tuple[float,
 
 
 def _parquet_contents(spark: SparkSession, relation: JavaObject, limit: int) -> tuple[float, float]:
-    if relation.sizeInBytes() > limit or len(relation.inputFiles()) > MAX_FOOTERS:
+    file_bytes = relation.sizeInBytes()
+    if file_bytes > limit or len(paths := relation.inputFiles()) > MAX_FOOTERS:
         return inf, inf
-    return _footer_totals(spark, relation.location())
+    return _footer_totals(spark, tuple(paths), file_bytes)
 
 
 @lru_cache(maxsize=64)
-def _footer_totals(spark: SparkSession, listing: JavaObject) -> tuple[int, int]:
+def _footer_totals(spark: SparkSession, paths: tuple[str, ...], file_bytes: int) -> tuple[int, int]:
+    """The rows and uncompressed bytes of some files; `file_bytes` tells rewritten ones apart."""
     reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
     settings = spark._jsc.hadoopConfiguration()
     rows = size = 0
-    for path in listing.inputFiles():
+    for path in paths:
         _, location = hadoop_path(spark, spark._jvm.java.net.URI(path))
         groups = reader.readFooter(settings, location).getBlocks()
         for group in map(groups.get, range(groups.size())):

@@ -10,6 +10,7 @@ from hireloom.session import session_settings
 from hireloom.sql_specs import load_specs
 from tests.comparison import assert_matches_sql
 from tests.plans import AS_IF_LARGE, assert_scalable, physical_plan, raw_shuffles
+from tests.tables import at_noon, job, write_tables
 
 
 @pytest.mark.parametrize(
@@ -49,3 +50,11 @@ def test_after_pinning_only_the_applicant_dimension_reads_the_history(spark, dir
     pinned = open_mart(spark, dirty_dir).pinned()
     readers = [n for n in MART_TABLES if "applicants_typed" in str(pinned.table(n).inputFiles())]
     assert readers == ["dim_applicant"]
+
+
+def test_untied_jobs_are_read_only_for_the_columns_that_are_needed(spark, tmp_path):
+    versions = [job(1, approved_date=at_noon(n // 2), city=str(n)) for n in range(4)]
+    with session_settings(spark, AS_IF_LARGE):
+        mart = open_mart(spark, write_tables(tmp_path, jobs_typed=versions))
+        plan = physical_plan(mart.table("dim_recruiter"))
+    assert "recruiter_last_name" in plan and "job_shift" not in plan
