@@ -46,7 +46,7 @@ def condense(applicants: DataFrame, extras: Mapping[str, ColumnOrName] | None =
         "greatest_status": "application_status",
         "application_source_type": recode("is_internal", words.SOURCE_TYPES),
         "application_source_referral_name": "if_employee_referral_provide_name",
-        **(extras or {}),
+        **{name: value for name, value in (extras or {}).items() if name not in ENTRY_KEY},
     }
     return applicants.groupBy(ENTRY_KEY).agg(
         F.count("*").alias("events"),
