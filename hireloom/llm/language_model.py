@@ -32,8 +32,7 @@ from hireloom.sources.scratch import materialize, session_folder
 END_TOKEN = ""
 PSEUDO_COUNT = 0.1
 MAX_LISTED_BYTES = 64
-TEXT_CHUNK_BYTES = 6 * 1024 * 1024
-SYMBOL_CHUNK_BYTES = 8 * 1024 * 1024
+CHUNK_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -132,7 +131,7 @@ def count_tokens(texts: DataFrame, shape: ModelShape) -> DataFrame:
             yield {"word": words, "group": _groups(words, shape), "count": np.bincount(codes)}
 
     schema = "word string, group int, count bigint"
-    partial = map_chunks(texts.select("text"), count, schema, chunk_bytes=TEXT_CHUNK_BYTES)
+    partial = map_chunks(texts.select("text"), count, schema, chunk_bytes=CHUNK_BYTES)
     return partial.groupBy("word").agg(F.max("group").alias("group"), F.sum("count").alias("count"))
 
 
@@ -187,7 +186,7 @@ def _train_round(encoded: DataFrame, weights: gru.Weights, learning_rate: float)
             yield {"place": places, "value": trainer.vector, "tokens": np.full(len(places), tokens)}
 
     schema = "place int, value float, tokens bigint"
-    trained = map_chunks(encoded.select("symbols"), improve, schema, "symbols", SYMBOL_CHUNK_BYTES)
+    trained = map_chunks(encoded.select("symbols"), improve, schema, "symbols", CHUNK_BYTES)
     mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")
     means = trained.groupBy("place").agg(mean.cast("float").alias("value")).toArrow()
     return weights.over(means.sort_by("place")["value"].to_numpy()) if means.num_rows else weights
@@ -221,7 +220,7 @@ def _encode(texts: DataFrame, lexicon: Lexicon, shape: ModelShape) -> DataFrame:
         "unlisted array<string>"
     )
     in_round = F.pmod(F.hash("doc_id"), F.lit(max(1, len(shape.learning_rates))))
-    encoded = map_chunks(texts, encode, schema, chunk_bytes=TEXT_CHUNK_BYTES).withColumns(
+    encoded = map_chunks(texts, encode, schema, chunk_bytes=CHUNK_BYTES).withColumns(
         {
             "row": F.monotonically_increasing_id(),
             "round": F.when(F.col("held_out"), -1).otherwise(in_round),
@@ -252,7 +251,7 @@ def _score_symbols(encoded: DataFrame, weights: gru.Weights, lexicon: Lexicon) -
         "n_tokens bigint, log_chance_per_count double"
     )
     rows = encoded.select(*carried, "symbols")
-    return map_chunks(rows, score, schema, "symbols", SYMBOL_CHUNK_BYTES)
+    return map_chunks(rows, score, schema, "symbols", CHUNK_BYTES)
 
 
 def _tokens(texts: pa.Array) -> Words:

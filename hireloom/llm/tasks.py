@@ -17,7 +17,10 @@ from hireloom.llm.arrays import bounded_runs
 from hireloom.sources import files
 from hireloom.sources.scratch import session_folder
 
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Batches this small reuse the JVM's pooled buffers. Larger ones fragment its native memory.
+BATCH_BYTES = 900_000
 PACKAGE = Path(__file__).parents[1]
 
 Batches = Iterable[pa.RecordBatch]
@@ -40,14 +43,17 @@ def map_chunks(
 
     The rows come in chunks that hold at most `chunk_bytes` in the column `by`, or one longer row.
     """
-    ship_package(df.sparkSession)
+    _prepare(df.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        chunks = (batch[rows] for batch in batches for rows in _slices(batch[by], chunk_bytes))
-        for columns in function(chunks):
-            yield pa.RecordBatch.from_pydict(columns, layout)
+        for columns in function(_chunks(batches, by, chunk_bytes)):
+            result = pa.RecordBatch.from_pydict(columns, layout)
+            step = max(1, len(result) * BATCH_BYTES // max(1, result.nbytes))
+            yield from (result[first : first + step] for first in range(0, len(result), step))
+        # The process goes on to serve other operators, which cannot use what Arrow holds back.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, fields)
 
@@ -59,7 +65,7 @@ def text_function(
 
     Null texts reach it as empty ones.
     """
-    ship_package(spark)
+    _prepare(spark)
     declared = DataType.fromDDL(result_type)
     layout = to_arrow_type(declared)
 
@@ -91,6 +97,26 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(files.qualified(spark, path))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Send the code, and unless the session says otherwise, keep batches of long texts small."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+def _chunks(batches: Batches, by: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows again, cut or gathered into batches of up to `limit` bytes in one column."""
+    waiting, size = [], 0
+    for part in (batch[rows] for batch in batches for rows in _slices(batch[by], limit)):
+        if waiting and size + part[by].nbytes > limit:
+            chunk, waiting, size = pa.concat_batches(waiting), [], 0
+            yield chunk
+        waiting.append(part)
+        size += part[by].nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _slices(values: pa.Array, limit: int) -> Iterator[slice]:
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
     return (slice(first, after) for first, after in bounded_runs(sizes, limit))

@@ -1,6 +1,7 @@
 """Turn texts into token ids with a vocabulary file of the `tokenizers` library."""
 
 import os
+from array import array
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -12,14 +13,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from hireloom.llm.arrays import append_to_rows, bounded_runs, offsets_of, ranges, row_sums
+from hireloom.llm.arrays import append_to_rows, bounded_runs, ranges, row_sums
 from hireloom.llm.words import split_words
 
 # Columns called `ids` hold token ids in this form.
 ID_TYPE = np.dtype("<u4")
 
 ENCODING_CHUNK_BYTES = 4 * 1024 * 1024
-BYTES_PER_CALL = 128 * 1024
+BYTES_PER_CALL = 32 * 1024
 REMEMBERED_WORDS = 1_500_000
 
 # Made up to give other ids word by word than as a whole, if a tokenizer looks at white space at
@@ -67,9 +68,10 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
         places = self._remember(words.spellings.cast(pa.string()))
-        starts = self._offsets[places]
-        lengths = (self._offsets[places + 1] - starts)[words.codes]
-        return self._ids[ranges(starts[words.codes], lengths)], row_sums(lengths, words.counts)
+        ids, offsets = np.frombuffer(self._ids, ID_TYPE), np.frombuffer(self._offsets, np.int64)
+        starts = offsets[places]
+        lengths = (offsets[places + 1] - starts)[words.codes]
+        return ids[ranges(starts[words.codes], lengths)], row_sums(lengths, words.counts)
 
     def _remember(self, spellings: pa.Array) -> np.ndarray:
         """The place of each spelling among the remembered words, after adding the new ones."""
@@ -83,15 +85,15 @@ class Encoder:
         new = spellings.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         ids, counts = self._whole(new)
-        self._words = pa.concat_arrays([self._words, new])
-        self._offsets = np.concatenate((self._offsets[:-1], len(self._ids) + offsets_of(counts)))
-        self._ids = np.concatenate((self._ids, ids))
+        self._words = pa.chunked_array([*self._words.chunks, new]) if len(new) else self._words
+        self._offsets.frombytes((len(self._ids) + counts.cumsum()).tobytes())
+        self._ids.frombytes(ids.tobytes())
         return places
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._offsets = np.zeros(1, np.int64)
-        self._ids = np.empty(0, ID_TYPE)
+        # These grow in place. Copying them for each chunk would leave the heap full of holes.
+        self._words = pa.chunked_array([], pa.string())
+        self._offsets, self._ids = array("q", [0]), array("I")
 
 
 @lru_cache(maxsize=1)

@@ -9,11 +9,10 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from hireloom.llm import tokenization
+from hireloom.llm import token_files, tokenization
 from hireloom.llm.queries import stored_token_ids
 from hireloom.llm.token_files import read_manifest, read_token_files, write_token_files
 from hireloom.llm.token_shard import BLOCK_IDS, ShardReader, ShardWriter, pack_bits, unpack_bits
-from hireloom.session import session_settings
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -90,10 +89,10 @@ def test_odd_rows_come_back_in_order_without_gaps(spark, odd_docs, vocabulary, e
         write_token_files(odd_docs, folder, vocabulary, end_id=1)
 
 
-def test_a_task_begins_a_new_shard_when_one_is_full(spark, vocabulary, tmp_path):
+def test_a_task_begins_a_new_shard_when_one_is_full(spark, vocabulary, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "ENCODING_CHUNK_BYTES", 1500)
     docs = documents(spark, [(n, prose(n)) for n in reversed(range(40))])
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        write_token_files(docs, tmp_path, vocabulary, end_id=2**16, shard_tokens=1)
+    write_token_files(docs, tmp_path, vocabulary, end_id=2**16, shard_tokens=1)
     assert read_manifest(spark, tmp_path).count() >= 20
     stored = sorted(read_token_files(spark, tmp_path).collect(), key=lambda row: row.start)
     assert [row.doc_id for row in stored] == list(range(40))
