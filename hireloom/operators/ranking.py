@@ -35,8 +35,10 @@ def keep_best_columns(
     """The keys and `wanted` columns of `keep_best`, without shuffling the other columns.
 
     Those only break ties. They are looked at just for the keys whose rows tie in `order` and differ
-    in what is wanted.
+    in what is wanted. A table small enough to broadcast is not worth the second pass.
     """
+    if is_small(df):
+        return keep_best(df, keys, order).select(*keys, *wanted)
     standing, digest = F.struct(*order), F.xxhash64(*wanted, *map(F.isnull, wanted))
     highest = F.max(F.struct(standing, digest.alias("digest"), F.struct(*wanted).alias("row")))
     lowest = F.max(F.struct(standing, F.bitwise_not(digest).alias("digest")))
@@ -44,12 +46,10 @@ def keep_best_columns(
     agreed = F.col("_highest.digest") == F.bitwise_not("_lowest.digest")
 
     settled = best.where(agreed).select(*keys, "_highest.row.*")
-    unsettled = best.where(~agreed).select(*keys)
-    if not is_small(unsettled):
-        # Such keys are few. Storing them proves it, so the full rows are filtered where they lie.
-        unsettled = materialize(unsettled, "tied-keys")
-        if unsettled.isEmpty():
-            return settled
+    # Such keys are few. Storing them proves it, so the full rows are filtered where they lie.
+    unsettled = materialize(best.where(~agreed).select(*keys), "tied-keys")
+    if unsettled.isEmpty():
+        return settled
     disputed = lookup_join(df, unsettled, keys, "left_semi", nulls_match=True)
     return settled.unionByName(keep_best(disputed, keys, order).select(*keys, *wanted))
 
