@@ -12,7 +12,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
-from hireloom.sources.files import hadoop_path
+from hireloom.sources.files import hadoop_path, java_class
 
 # Logical operators that return no more rows than all their inputs hold together, or one.
 NEVER_MULTIPLYING = {"Aggregate", "Filter", "GlobalLimit", "LocalLimit", "Project", "Sort", "Union"}
@@ -32,8 +32,8 @@ def bounded_by(df: DataFrame, limit: int) -> bool:
 
 def is_exploded(df: DataFrame) -> bool:
     """Whether a generator such as `explode` has a part in `df`."""
-    pattern = df.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.GENERATE()
-    return df._jdf.queryExecution().analyzed().containsPattern(pattern)
+    patterns = java_class(df.sparkSession, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return df._jdf.queryExecution().analyzed().containsPattern(patterns.GENERATE())
 
 
 def _contents(spark: SparkSession, plan: JavaObject, limit: int) -> tuple[float, float]:
@@ -62,11 +62,11 @@ def _parquet_contents(spark: SparkSession, relation: JavaObject, limit: int) ->
 @lru_cache(maxsize=64)
 def _footer_totals(spark: SparkSession, paths: tuple[str, ...], file_bytes: int) -> tuple[int, int]:
     """The rows and uncompressed bytes of some files; `file_bytes` tells rewritten ones apart."""
-    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    reader = java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
     settings = spark._jsc.hadoopConfiguration()
     rows = size = 0
     for path in paths:
-        _, location = hadoop_path(spark, spark._jvm.java.net.URI(path))
+        _, location = hadoop_path(spark, java_class(spark, "java.net.URI")(path))
         groups = reader.readFooter(settings, location).getBlocks()
         for group in map(groups.get, range(groups.size())):
             rows, size = rows + group.getRowCount(), size + group.getTotalByteSize()

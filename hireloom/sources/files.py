@@ -1,16 +1,23 @@
 """File access through Hadoop's API, so that every path may be on HDFS or in an object store."""
 
 from collections.abc import Iterable
+from functools import lru_cache
 from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+@lru_cache(maxsize=16)
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of the session's JVM. Looking one up searches the whole class path."""
+    return getattr(spark._jvm, name)
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` that holds `path`, and the path as a Hadoop `Path`."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
