@@ -7,6 +7,7 @@ from hireloom.functions.columns import present
 from hireloom.functions.text import fold
 from hireloom.mart.vocabulary import ANONYMIZED
 from hireloom.operators.graph import connected_components, star_edges
+from hireloom.operators.joins import flag_matching
 from hireloom.operators.similarity import pair_members, within_one_edit
 from hireloom.sources.scratch import materialize
 
@@ -66,6 +67,7 @@ def similar_names(applicants: DataFrame) -> DataFrame:
     """Pairs of candidates with the same first name and city, and last names within one edit.
 
     Names are matched once per distinct spelling, and only then traced back to their candidates.
+    Two candidates with one spelling each can meet only once, so their pair is never shuffled.
     """
     profiles = _distinct_rows(applicants, "first_name", "last_name", "city").select(
         CANDIDATE,
@@ -73,34 +75,42 @@ def similar_names(applicants: DataFrame) -> DataFrame:
         comparable_name("last_name").alias("last_name"),
         comparable_text("city").alias("city"),
     )
-    profiles = materialize(profiles, "name-profiles").dropna()
+    profiles = materialize(profiles.dropna().distinct(), "name-profiles")
+    respelt = profiles.groupBy(CANDIDATE).count().where("count > 1")
 
-    def spelling(last_name: str) -> Column:
-        return F.array("first_name", "city", last_name)
+    def group(last_name: str, is_respelt: str) -> Column:
+        return F.array("first_name", "city", last_name, F.col(is_respelt).cast("string"))
 
-    def links(rows: DataFrame, other: str, distance: int) -> DataFrame:
-        return rows.select(
-            spelling("last_name").alias("group"),
-            spelling(other).alias("other_group"),
-            F.lit(distance).alias("distance"),
-        )
-
-    namesakes = profiles.groupBy("first_name", "city", "last_name").count().where("count > 1")
-    near = within_one_edit(profiles, ["first_name", "city"], "last_name")
-    pairs = pair_members(
-        profiles.select(spelling("last_name").alias("group"), F.col(CANDIDATE).alias("member")),
-        links(namesakes, "last_name", 0).union(links(near, "other", 1)),
+    members = flag_matching(profiles, respelt, CANDIDATE, "respelt").select(
+        group("last_name", "respelt").alias("group"), F.col(CANDIDATE).alias("member")
     )
-    # Namesakes meet in both orders, of which one is enough.
-    one, other = F.col("member"), F.col("other_member")
-    return (
-        pairs.where(F.when(F.col("distance") == 0, one < other).otherwise(one != other))
-        .groupBy(
-            F.least(one, other).alias(CANDIDATE),
-            F.greatest(one, other).alias("other_candidate_id"),
+    either = F.explode(F.lit([False, True]))
+    links = (
+        materialize(_close_spellings(profiles), "close-spellings")
+        .withColumn("respelt", either)
+        .withColumn("other_respelt", either)
+        .select(
+            group("last_name", "respelt").alias("group"),
+            group("other", "other_respelt").alias("other_group"),
+            (F.col("respelt") | F.col("other_respelt")).alias("may_recur"),
+            "distance",
         )
-        .agg(F.min("distance").alias("distance"))
     )
+    one, other = F.col("member"), F.col("other_member")
+    ids = F.least(one, other).alias(CANDIDATE), F.greatest(one, other).alias("other_candidate_id")
+    # Namesakes meet in both orders, of which one is enough.
+    is_pair = F.when(F.col("distance") == 0, one < other).otherwise(one != other)
+    pairs = pair_members(members, links).where(is_pair)
+    merged = pairs.where("may_recur").groupBy(*ids).agg(F.min("distance"))
+    return pairs.where(~F.col("may_recur")).select(*ids, "distance").union(merged)
+
+
+def _close_spellings(profiles: DataFrame) -> DataFrame:
+    """Each last name with any `other` one edit away, and with itself if it is shared."""
+    block = ["first_name", "city"]
+    near = within_one_edit(profiles, block, "last_name").withColumn("distance", F.lit(1))
+    shared = profiles.groupBy(*block, "last_name").count().where("count > 1").drop("count")
+    return near.unionByName(shared.withColumns({"other": F.col("last_name"), "distance": F.lit(0)}))
 
 
 def _distinct_rows(applicants: DataFrame, *columns: str) -> DataFrame:

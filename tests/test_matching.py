@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
-from hireloom.matching import linkage, queries
+from hireloom.matching import identity, linkage, queries
 from hireloom.sources.literals import inline_table
 from tests.comparison import assert_rows, edit_distance, sql_rows
 from tests.tables import ERASED, day, event, frame
@@ -37,6 +37,16 @@ def test_similar_names(spark, data_dir):
     assert_rows(queries.similar_candidate_names(spark, data_dir), expected)
 
 
+def test_candidates_with_several_spellings_are_paired_once_at_their_closest(spark):
+    names = [(1, "Lund"), (1, "Lunde"), (2, "Lund"), (2, "LUND "), (3, "lund"), (4, "Lunder")]
+    applicants = inline_table(
+        spark,
+        [(candidate, "Ada", last_name, "Oslo") for candidate, last_name in names],
+        "candidate_id bigint, first_name string, last_name string, city string",
+    )
+    assert_rows(identity.similar_names(applicants), [(1, 2, 0), (1, 3, 0), (2, 3, 0), (1, 4, 1)])
+
+
 def test_title_suggestions(spark, data_dir):
     sheet = "SELECT DISTINCT job_title FROM job_segmentation_untyped WHERE job_title IS NOT NULL"
     unmapped = f"""
