@@ -17,7 +17,7 @@ from hireloom.plans.snapshots import add_snapshot, read_snapshots, seats_by_stat
 from hireloom.plans.staging import load_declared, load_inferred, load_reviewed, save_inferred_schema
 from hireloom.plans.summaries import row_counts
 from hireloom.plans.tenants import describe_tenants, publish_tenant
-from hireloom.reports.stored import hiring_by_segment
+from hireloom.reports.stored import STORED_REPORTS
 from hireloom.session import build_session
 from hireloom.settings import CURRENT_RULES, EARLIER_RULES, Settings
 from hireloom.sources.stores import CATALOG_PREFIX, FolderStore, TableStore, open_store
@@ -100,9 +100,10 @@ def build_parser() -> argparse.ArgumentParser:
     infer.add_argument("input", help=STORE_HELP)
     infer.add_argument("schema", help="the CSV file to write")
 
-    report = commands.add_parser("report", help="Report hiring by segment from a stored mart.")
-    report.set_defaults(handler=lambda spark, args: hiring_by_segment(open_store(spark, args.mart)))
+    report = commands.add_parser("report", help="Report from a stored mart, without the history.")
+    report.set_defaults(handler=_run_report)
     report.add_argument("mart", help=STORE_HELP)
+    report.add_argument("--name", choices=STORED_REPORTS, default="hiring_by_segment")
     report.add_argument("--save", help="a new Parquet folder for the whole result")
 
     stream = commands.add_parser("stream", help="Keep a table current from arriving files.")
@@ -158,6 +159,10 @@ def _run_inference(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.csv(args.schema, header=True, escape='"', multiLine=True)
 
 
+def _run_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return STORED_REPORTS[args.name](open_store(spark, args.mart))
+
+
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     def arriving(schema: StructType) -> DataFrame:
         return streams.arriving_files(spark, args.input, schema, args.files_per_batch)
