@@ -58,6 +58,13 @@ NOTICE_WORDING = re.compile(
     r"|sign up|log in|share this|read more|leave a (?:comment|reply))\b",
     re.IGNORECASE,
 )
+# Headings that announce what readers wrote, or other articles, in the boxes that follow them.
+APPENDIX_HEADING = re.compile(
+    r"[\d\W]*(?:(?:reader )?comments?|comentarios?|commentaires?|kommentare?|replies|responses"
+    r"|related(?: articles| posts| stories)?|you (?:may|might) also like)[\d\W]*",
+    re.IGNORECASE,
+)
+BOX_TAGS = {"div", "dl", "form", "ol", "section", "ul"}
 
 
 def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None) -> DataFrame:
@@ -118,8 +125,10 @@ class _Layout:
 
     def __init__(self, page: Page):
         self._page = page
-        self._titled = self._ancestors({e for e in page.elements if e.tag in ("h1", "main")})
-        self.furniture = self._descendants(self._furniture_roots())
+        self._titled = self._ancestors(
+            {e for e in page.elements if e.tag in ("h1", "main") or e.role == "main"}
+        )
+        self.furniture = self._descendants(self._furniture_roots() | self._appendices())
         blocks = [block for block in page.blocks if block.element not in self.furniture]
         self._beside_title = {b.element.parent for b in blocks if b.element.tag == "p"}
         self._beside_title &= {b.element.parent for b in blocks if b.element.tag == "h1"}
@@ -159,12 +168,30 @@ class _Layout:
 
         return {e for e in self._page.elements if e.furniture and not wraps_page(e)}
 
+    def _appendices(self) -> set[Element]:
+        """Each `APPENDIX_HEADING` with the boxes right after it, if there are any."""
+        announced = {
+            block.element
+            for block in self._page.blocks
+            if block.element.tag in HEADINGS
+            and block.element not in self._titled
+            and APPENDIX_HEADING.fullmatch(block.text)
+        }
+        found, last_child = set(), {}
+        for element in self._page.elements if announced else ():
+            before = last_child.get(element.parent)
+            if before in announced and element.tag in BOX_TAGS and element not in self._titled:
+                found.update((before, element))
+                announced.add(element)
+            last_child[element.parent] = element
+        return found
+
     def _declared_region(self, blocks: list[Block]) -> set[Element]:
         """The weightiest `article` that is no mere teaser, or else the titled part of `main`."""
         prose = self._prose(blocks)
         least = 0.3 * prose[self._page.elements[0]]
         for tag in ("article", "main"):
-            tagged = (e for e in self._page.elements if e.tag == tag and prose[e] > 0)
+            tagged = (e for e in self._page.elements if tag in (e.tag, e.role) and prose[e] > 0)
             if found := [e for e in tagged if e in self._titled or prose[e] >= least]:
                 best = max(found, key=lambda e: (e in self._titled, prose[e]))
                 region = self._descendants({best})

@@ -41,6 +41,9 @@ FURNITURE_WORDS = set(
     share sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar
     trending widget widgets""".split()
 )
+# Those that name an advert even within a line of text, and those that name the article itself.
+ADVERT_WORDS = {"ad", "ads", "advert", "advertisement", "promo", "sponsored"}
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
 # A class like `has-sidebar` or `tag-cookies` does not say what the element is.
 DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -52,7 +55,10 @@ ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element of a page. It is `furniture` if its own markup says that it is no main text."""
+    """An element of a page. It is `furniture` if its own markup says that it is no main text.
+
+    Its `role` is the one that it declares, or else its tag.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -61,6 +67,8 @@ class Element:
     furniture: bool = False
     unseen: bool = False
     linked: bool = False
+    role: str = ""
+    inline_advert: bool = False
 
 
 @dataclass(slots=True)
@@ -106,13 +114,16 @@ class _PageReader(HTMLParser):
                 self.end_block()
             self._runs.append(" ")
             self._after_break = True
-        if tag in BLOCK_TAGS and not (self._current.unseen and self._current.tag != "p"):
+        # A block ends a hidden paragraph or piece of emphasis that was left open.
+        ends_here = self._current.tag == "p" or self._current.tag in IGNORED_TAGS
+        if tag in BLOCK_TAGS and (ends_here or not self._current.unseen):
             self.end_block()
             self._close("p")
         while self._current.tag in IMPLIED_ENDS.get(tag, ()):
             self._close(self._current.tag)
-        if tag not in VOID_TAGS and tag not in IGNORED_TAGS:
-            self._current = self._element(tag, {name: value or "" for name, value in attrs})
+        attributes = {name: value or "" for name, value in attrs}
+        if tag not in VOID_TAGS and (tag not in IGNORED_TAGS or _is_hidden(attributes)):
+            self._current = self._element(tag, attributes)
             self.elements.append(self._current)
             self._open[tag] += 1
 
@@ -125,7 +136,7 @@ class _PageReader(HTMLParser):
         element = self._current
         if element.tag == "title" and not self._open["svg"]:
             self.title.append(data)
-        if element.unseen:
+        if element.unseen or element.inline_advert:
             return
         self._runs.append(data)
         if not data.isspace():
@@ -153,19 +164,44 @@ class _PageReader(HTMLParser):
             self._current = self._current.parent
 
     def _element(self, tag: str, attributes: dict[str, str]) -> Element:
-        parent, names = self._current, attributes.get("class", "")
+        parent, names, role = self._current, attributes.get("class", ""), attributes.get("role")
+        is_described = bool(attributes) and tag not in ("html", "body", "main")
+        words = _naming_words(tag, names, attributes.get("id", "")) if is_described else set()
         in_article = self._open["article"] > 0
+        furniture = bool(words & FURNITURE_WORDS) or (is_described and role in FURNITURE_ROLES)
+        furniture |= tag in FURNITURE_TAGS and tag != "header"
         # An article's own header holds its title, and an article within another is a comment.
-        own_header = in_article or self._open["main"] > 0
-        furniture = tag in FURNITURE_TAGS and not (tag == "header" and own_header)
+        if (tag == "header" or "header" in words) and not (in_article or self._open["main"]):
+            around = _naming_words(parent.tag, parent.names) if parent.tag != "body" else set()
+            furniture |= not (words | around) & ARTICLE_WORDS
         furniture |= tag == "article" and in_article
-        unseen = parent.unseen or tag in UNSEEN_TAGS
-        if attributes and tag not in ("html", "body", "main"):
-            labels = DESCRIPTIVE_CLASS.sub("", f"{names} {attributes.get('id', '')}")
-            words = {word.lower() for word in NAME_WORD.findall(labels)}
-            furniture |= bool(words & FURNITURE_WORDS) or ("header" in words and not own_header)
-            furniture |= attributes.get("role") in FURNITURE_ROLES
-            unseen |= "hidden" in attributes
-            unseen |= bool(HIDING_STYLE.search(attributes.get("style", "")))
-        linked = parent.linked or (tag == "a" and "href" in attributes)
-        return Element(tag, parent, parent.depth + 1, names, furniture, unseen, linked)
+        # The words of a sponsored link are still part of their sentence.
+        advert = parent.inline_advert or (tag != "a" and bool(words & ADVERT_WORDS))
+        return Element(
+            tag,
+            parent,
+            parent.depth + 1,
+            names,
+            furniture,
+            unseen=parent.unseen or tag in UNSEEN_TAGS or (is_described and _is_hidden(attributes)),
+            linked=parent.linked or (tag == "a" and "href" in attributes),
+            role=role or tag,
+            inline_advert=advert and tag not in BLOCK_TAGS,
+        )
+
+
+def _naming_words(tag: str, classes: str, anchor: str = "") -> set[str]:
+    """The lower-cased words by which an element's classes and id say what it is."""
+
+    def words_of(names: str) -> set[str]:
+        return {word.lower() for word in NAME_WORD.findall(DESCRIPTIVE_CLASS.sub("", names))}
+
+    anchor_words = words_of(anchor)
+    # The id of a heading is mostly made from its text, as in `side-effects`.
+    if tag in HEADINGS and anchor_words - FURNITURE_WORDS - {"heading", "title"}:
+        return words_of(classes)
+    return words_of(classes) | anchor_words
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))

@@ -40,6 +40,15 @@ LAYOUTS = {
     "all in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div><button>Send</button></form>",
     "furniture inside": f"""<article><header><p>By A. Writer</p></header>{BODY}<ul>{LINKS}</ul>
         <form><p>{COMMENT}</form><p hidden>{COMMENT}<p style="display: none">x</article>""",
+    "header of a post": f"""<header><h1>Site</h1></header><div class="post"><header><h1>Title</h1>
+        <p>By A. Writer</p></header>{BODY.removeprefix("<h1>Title</h1>")}</div>""",
+    "main by role": f"""<div role="main">{BODY}</div><div>{f"<p>{COMMENT}" * 3}</div>""",
+    "anchored heading": f"""<article>{BODY.replace("<h2>", '<h2 id="side-effects">')}
+        <h3 id="reply-title">Your turn</h3></article>""",
+    "inline advert": "<article>"
+    + BODY.replace("No.", 'No<i hidden>thing</i>.<span class="ad"> Buy <a href="/">it</a> now.'),
+    "comments under a heading": f"""<article>{BODY}<h2>2 Comments</h2><div><p>{COMMENT}</div>
+        <ol><li>{COMMENT}</ol><section><h3>Related stories</h3><div>{COMMENT}</div></section>""",
 }
 
 
@@ -73,6 +82,17 @@ def test_weights_learnt_on_one_layout_serve_the_others(learnt_weights, layout):
     assert main_text(LAYOUTS[layout], learnt_weights) == ARTICLE
 
 
+def test_a_section_that_is_about_comments_stays():
+    page = f"<article><h2>Comments</h2><p>{FIRST}</p><ul><li>one</ul><p>{SECOND}</p></article>"
+    assert main_text(page) == "\n".join(["Comments", FIRST, "one", SECOND])
+
+
+def test_the_article_goes_on_after_a_list_of_related_stories():
+    insert = f"<h3>Related stories</h3><ul><li>{SECOND}</ul>"
+    page = f"<article><p>{FIRST}</p>{insert}<p>{FIRST}</p><ul><li>one</ul></article>"
+    assert main_text(page) == "\n".join([FIRST, FIRST, "one"])
+
+
 def test_a_doubtful_block_goes_the_way_of_its_neighbours():
     doubtful = '<p>See <a href="/r">the full report</a> here</p>'
     among_prose = f"<article><p>{FIRST}</p>{doubtful}<p>{SECOND}</p></article>"
