@@ -12,7 +12,7 @@ from hireloom.functions.dates import calendar_date, days_between, days_less_hold
 from hireloom.functions.labels import bucket_days, mask_when, recode, recode_pattern
 from hireloom.functions.text import full_name
 from hireloom.mart import vocabulary as words
-from hireloom.operators.joins import at_or_above, flag_matching, lookup_join
+from hireloom.operators.joins import at_or_above, flag_matching, is_small, lookup_join
 from hireloom.operators.ranking import keep_best, keep_best_columns
 from hireloom.operators.seats import seat_count
 from hireloom.settings import CURRENT_RULES, JobStatusRule, MartRules
@@ -37,12 +37,14 @@ def dedupe_jobs(
 ) -> DataFrame:
     """The latest version of each job, with the attributes that need no other table.
 
-    With `columns`, only the id and those are returned, and the others stay out of the shuffle.
+    With `columns`, only the id and those are returned. The others then stay out of the shuffle,
+    unless the table is too small to be worth the second pass that this takes.
     """
-    if columns:
+    if columns and not is_small(jobs):
         versions = _with_attributes(jobs, rules)
         return keep_best_columns(versions, ["job_req_id"], VERSION_ORDER, columns)
-    return _with_attributes(latest_versions(jobs), rules)
+    latest = _with_attributes(latest_versions(jobs), rules)
+    return latest.select("job_req_id", *columns) if columns else latest
 
 
 def with_listed_seats(jobs: DataFrame, rules: MartRules) -> DataFrame:

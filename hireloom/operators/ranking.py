@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.columns import quote_name
-from hireloom.operators.joins import is_small, lookup_join
+from hireloom.operators.joins import lookup_join
 from hireloom.sources.scratch import materialize
 
 TOP_SALTS = 256
@@ -35,10 +35,8 @@ def keep_best_columns(
     """The keys and `wanted` columns of `keep_best`, without shuffling the other columns.
 
     Those only break ties. They are looked at just for the keys whose rows tie in `order` and differ
-    in what is wanted. A table small enough to broadcast is not worth the second pass.
+    in what is wanted.
     """
-    if is_small(df):
-        return keep_best(df, keys, order).select(*keys, *wanted)
     standing, digest = F.struct(*order), F.xxhash64(*wanted, *map(F.isnull, wanted))
     highest = F.max(F.struct(standing, digest.alias("digest"), F.struct(*wanted).alias("row")))
     lowest = F.max(F.struct(standing, F.bitwise_not(digest).alias("digest")))
