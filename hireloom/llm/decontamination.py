@@ -21,8 +21,8 @@ class Overlap:
     """What counts as quoting an item. Lengths are those after `qgram_search.fold`.
 
     Attributes:
-        passage_chars: An item is cut into equal passages of at least this length, if it has that
-            much. One of them in a document is enough.
+        passage_chars: A passage is any stretch of an item of at least this length, wherever it
+            starts, or the whole of a shorter item. One passage in a document is enough.
         error_rate: Edits allowed per character of a passage.
         q: The length of the q-grams; it must stay under 1 / `error_rate`.
         min_item_chars: A shorter item, such as a bare answer, occurs by chance and proves nothing.
@@ -48,7 +48,8 @@ def find_contamination(
     """Each row's `doc_id` and the `matches` in its whole `text` of any benchmark item's `text`.
 
     A match gives the `item_id`, the `start` and `end` of the quoted passage in code points, and its
-    `edits`. Of several quotations of one passage it is the closest, and then the first.
+    `edits`. Of quoted passages that overlap in their item it is the closest, then the longest, and
+    then the first.
 
     A null or empty text, on either side, matches nothing. Every row is searched, also with a null
     or repeated id; a repeated item counts once. Other columns are ignored. An empty benchmark gives
@@ -69,11 +70,11 @@ def drop_contaminated(
 def _search(docs: DataFrame, carried: Column, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     nothing = F.array().cast(MATCHES_TYPE).alias("matches")
     rows = docs.select(carried.alias("carried"), "text", nothing)
-    for number, (item_ids, passages) in enumerate(_blocks(benchmark, overlap)):
+    for number, (item_ids, items) in enumerate(_blocks(benchmark, overlap)):
         if number:
             # A pass of its own for each block, so that a task holds one index at a time.
             rows = materialize(rows, "searched")
-        index = PassageIndex(passages, overlap.q, overlap.error_rate)
+        index = PassageIndex(items, overlap.q, overlap.error_rate, overlap.passage_chars)
         found = _matches(docs.sparkSession, index, pa.array(item_ids, pa.int64()))
         rows = rows.withColumn("matches", F.concat("matches", found))
     return rows
@@ -92,19 +93,18 @@ def _matches(spark: SparkSession, index: PassageIndex, item_ids: pa.Array) -> Co
 
 
 def _blocks(benchmark: DataFrame, overlap: Overlap) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """The passages of all items with their item's id, about `block_chars` at a time."""
+    """All items, whole and folded, with their ids, about `block_chars` at a time."""
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text")
-    item_ids, passages, size = [], [], 0
+    item_ids, folded, size = [], [], 0
     for item_id, text in items.distinct().coalesce(8).toLocalIterator():
         codes = fold(pa.array([text])).codes[:-1]
         if len(codes) < overlap.min_item_chars:
             continue
-        for passage in np.array_split(codes, max(1, len(codes) // overlap.passage_chars)):
-            item_ids.append(item_id)
-            passages.append(passage)
-            size += len(passage)
-            if size >= overlap.block_chars:
-                yield item_ids, passages
-                item_ids, passages, size = [], [], 0
-    if passages:
-        yield item_ids, passages
+        item_ids.append(item_id)
+        folded.append(codes)
+        size += len(codes)
+        if size >= overlap.block_chars:
+            yield item_ids, folded
+            item_ids, folded, size = [], [], 0
+    if folded:
+        yield item_ids, folded

@@ -1,8 +1,9 @@
-"""Find passages in texts within an edit budget, by q-gram filtering and banded alignment.
+"""Find any passage of an item in texts, by q-gram filtering and local banded alignment.
 
 By the q-gram lemma, a copy of a passage of n characters with k edits still has n + 1 - q(k + 1) of
-its q-grams, on at most k + 1 neighbouring diagonals. So only the bands of diagonals with that many
-hits need to be aligned, and no match is lost (Rasmussen, Stoye and Myers, 2006).
+its q-grams, on at most k + 1 neighbouring diagonals. So only the hits in bands of diagonals with
+that many need a closer look, and no match is lost (Rasmussen, Stoye and Myers, 2006). From each run
+of such hits the alignment grows both ways, as far as each number of edits takes it (Ukkonen, 1985).
 
 Both sides are compared in lower case, with every run of other than letters and digits as one space.
 """
@@ -16,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hireloom.llm.arrays import bounded_runs, offsets_of, owners_of, ranges
+from hireloom.llm.arrays import bounded_runs, offsets_of, owners_of, ranges, row_sums
 
 SPACE = ord(" ")
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 MAX_TABLE_BITS = 24
 HITS_AT_ONCE = 2**18
-BANDS_AT_ONCE = 2**12
+SEEDS_AT_ONCE = 2**11
+CODES_AT_ONCE = 2**18
 
 
 class Folded(NamedTuple):
@@ -35,10 +37,10 @@ class Folded(NamedTuple):
 
 
 class Matches(NamedTuple):
-    """The `passage` that a `text` holds with `edits`, from code point `start` up to `end`."""
+    """The `item` that a `text` quotes with `edits`, from code point `start` up to `end`."""
 
     text: np.ndarray
-    passage: np.ndarray
+    item: np.ndarray
     edits: np.ndarray
     start: np.ndarray
     end: np.ndarray
@@ -55,27 +57,43 @@ def fold(texts: pa.Array) -> Folded:
 
 
 class PassageIndex:
-    """The q-grams of folded passages, each of which is at least 2q long.
+    """The q-grams of whole folded items, each of which is at least 2q long.
 
-    A passage allows `error_rate` edits per character, but never so many that under q + 1 q-grams
-    are sure to survive.
+    A passage is any stretch of an item of `passage_chars` or more. An item that is shorter, or any
+    item if no such length is given, is its own only passage. A passage allows `error_rate` edits
+    per character, but never so many that under q + 1 q-grams are sure to survive.
     """
 
-    def __init__(self, passages: Sequence[np.ndarray], q: int, error_rate: float):
-        self._q = q
-        self._lengths = lengths = np.array(list(map(len, passages)))
-        self.budgets = np.minimum((lengths * error_rate + 1e-9).astype(int), lengths // q - 2)
-        self._needed = lengths + 1 - q * (self.budgets + 1)
+    def __init__(
+        self,
+        items: Sequence[np.ndarray],
+        q: int,
+        error_rate: float,
+        passage_chars: int | None = None,
+    ):
+        self._q, self._error_rate = q, error_rate
+        self._lengths = lengths = np.array(list(map(len, items)))
+        self._shortest = np.minimum(lengths, passage_chars or lengths)
+        sizes = np.arange(lengths.max() + 1)
+        by_rate = (sizes * error_rate + 1e-9).astype(int)
+        # From this length on the rate alone sets the budget, so a passage that is twice as long
+        # can match only if one of its halves does.
+        halves = np.maximum(self._shortest, sizes[self._budget(sizes) < by_rate].max() + 1)
+        longest = np.minimum(lengths, 2 * halves - 1)
+        self.budgets = self._budget(longest)
+        n_sizes = longest - self._shortest + 1
+        sizes = ranges(self._shortest, n_sizes)
+        self._needed = row_sums(sizes + 1 - q * (self._budget(sizes) + 1), n_sizes, np.minimum)
         # Bands are two strides wide and begin at every stride, so any alignment lies within one.
         self._stride = int(self.budgets.max()) + 1
-        self._reach = int(lengths.max()) + 2 * self._stride
-        self._codes, self._starts = np.concatenate(passages), offsets_of(lengths)[:-1]
+        self._reach = int(longest.max()) + 2 * self._stride
+        self._codes, self._starts = np.concatenate(items), offsets_of(lengths)[:-1]
 
         n_grams = lengths - q + 1
         self._bits = min(MAX_TABLE_BITS, int(n_grams.sum()).bit_length() + 4)
         slots = self._slots(self._codes)[ranges(self._starts, n_grams)]
         order = np.argsort(slots, kind="stable")
-        self._passage = owners_of(n_grams)[order].astype(np.int32)
+        self._item = owners_of(n_grams)[order].astype(np.int32)
         self._place = ranges(0, n_grams)[order].astype(np.int32)
         self._first = np.zeros(2**self._bits + 1, np.int32)
         np.add.at(self._first, slots + 1, np.int32(1))
@@ -83,63 +101,114 @@ class PassageIndex:
         self._first.cumsum(out=self._first)
 
     def search(self, texts: pa.Array) -> Matches:
-        """The best match of each passage in each text that has one, by text and passage."""
+        """The quoted passages, by text, item and place in the item.
+
+        Passages that overlap in their item give one match: that with the fewest edits, then the
+        longest, then the first.
+        """
         folded = fold(texts)
-        # Texts are set apart on the diagonals, so that no band holds hits from two of them.
-        shifts = (np.arange(len(texts)) + 1) * 2 * self._reach
-        found = [np.empty((len(Matches._fields), 0), np.int64)]
-        for bands in _regrouped(self._promising_bands(folded, shifts), BANDS_AT_ONCE):
-            found.append(self._align(folded, shifts, bands))
+        found = [np.empty((len(Matches._fields) + 2, 0), np.int64)]
+        for seeds in _regrouped(self._seeds(folded), SEEDS_AT_ONCE):
+            found.append(self._align(folded, *seeds.T))
         found = np.hstack(found)
-        found = found[:, np.lexsort(found[::-1])]
-        return Matches(*found[:, np.diff(found[:2], prepend=-1).any(axis=0)])
+        text, item, edits, start, end, head, tail = found[:, np.lexsort(found[[5, 0]])]
+        apart = text * len(self._codes)
+        covered = np.maximum.accumulate(np.append(0, apart + tail))[:-1]
+        group = np.cumsum(apart + head >= covered)
+        order = np.lexsort((end, start, head - tail, edits, group))
+        best = order[np.diff(group, prepend=0) > 0]
+        return Matches(text[best], item[best], edits[best], start[best], end[best])
+
+    def _budget(self, lengths: np.ndarray) -> np.ndarray:
+        return np.minimum((lengths * self._error_rate + 1e-9).astype(int), lengths // self._q - 2)
 
-    def _promising_bands(self, folded: Folded, shifts: np.ndarray) -> Iterator[np.ndarray]:
-        """The bands with enough hits, each as its number times the passages plus its passage."""
-        slots, passages = self._slots(folded.codes), len(self._lengths)
+    def _seeds(self, folded: Folded) -> Iterator[np.ndarray]:
+        """Where runs of hits begin in bands with enough: text, place, item, place in the item."""
+        slots, items = self._slots(folded.codes), len(self._lengths)
         places = np.flatnonzero(self._used.take(slots))
         slots = slots[places].astype(np.intp)
         firsts = self._first[slots]
         counts = self._first[slots + 1] - firsts
-        places += np.repeat(shifts, np.diff(places.searchsorted(folded.offsets)))
+        # Texts are set apart on the diagonals, so that no band holds hits from two of them.
+        texts = owners_of(np.diff(places.searchsorted(folded.offsets)))
+        shifted = places + (texts + 1) * (int(self._lengths.max()) + 2 * self._stride)
         for first, after in bounded_runs(counts, HITS_AT_ONCE):
-            run = slice(first, places.searchsorted(places[after - 1] + self._reach))
+            run = slice(first, shifted.searchsorted(shifted[after - 1] + self._reach))
             entries = ranges(firsts[run], counts[run])
-            diagonals = np.repeat(places[run], counts[run]) - self._place[entries]
-            upper = diagonals // self._stride * passages + self._passage[entries]
-            hits = np.sort(np.concatenate((upper, upper - passages)))
+            diagonals = np.repeat(shifted[run], counts[run]) - self._place[entries]
+            upper = diagonals // self._stride * items + self._item[entries]
+            hits = np.sort(np.concatenate((upper, upper - items)))
             bands = np.unique(hits[self._q :][hits[self._q :] == hits[: -self._q]])
             totals = hits.searchsorted(bands, "right") - hits.searchsorted(bands)
-            yield bands[totals >= self._needed[bands % passages]]
-
-    def _align(self, folded: Folded, shifts: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Align each band's passage, whole, with any stretch of text on its diagonals."""
-        number, passage = np.divmod(bands, len(self._lengths))
-        width, lengths = 2 * self._stride, self._lengths[passage]
-        begins = folded.offsets[:-1] + shifts - self._reach
-        text = begins.searchsorted(number * self._stride, "right") - 1
-        lowest = number * self._stride - shifts[text]
+            bands = bands[totals >= self._needed[bands % items]]
+            if not len(bands):
+                continue
+            halves = np.union1d(bands, bands + items)
+            chosen = np.flatnonzero(halves.take(halves.searchsorted(upper), mode="clip") == upper)
+            gram = first + counts[run].cumsum().searchsorted(chosen, "right")
+            text, place, entries = texts[gram], places[gram], entries[chosen]
+            item, within = self._item[entries], self._place[entries]
+            begins = (gram == first) | (place == folded.offsets[text]) | (within == 0)
+            begins |= folded.codes[place - 1] != self._codes[self._starts[item] + within - 1]
+            yield np.column_stack((text, place, item, within))[begins]
+
+    def _align(
+        self,
+        folded: Folded,
+        text: np.ndarray,
+        place: np.ndarray,
+        item: np.ndarray,
+        within: np.ndarray,
+    ) -> np.ndarray:
+        """Each seed's closest passage: the fields of `Matches`, then its two ends in the index."""
         low, high = folded.offsets[text], folded.offsets[text + 1]
-        places = lowest + np.arange(lengths.max() + width)[:, None]
-        seen = folded.codes.take(places, mode="clip") * ((places >= low) & (places < high))
-
-        # A cell is its edits times the width, plus the diagonal on which its alignment began.
-        diagonal = np.arange(width, dtype=np.int32)[:, None]
-        edit, skipping = np.int32(width), diagonal * np.int32(width)
-        cells = np.repeat(diagonal, len(bands), axis=1)
-        last_row = np.empty_like(cells)
-        for row in range(lengths.max()):
-            wanted = self._codes.take(self._starts[passage] + row, mode="clip")
-            onward = cells + edit * (seen[row : row + width] != wanted)
-            np.minimum(onward[:-1], cells[1:] + edit, out=onward[:-1])
-            cells = np.minimum.accumulate(onward - skipping) + skipping
-            last_row[:, lengths == row + 1] = cells[:, lengths == row + 1]
-
-        edits, began = np.divmod(last_row.min(axis=0), width)
-        ends = np.stack((lowest + began, lowest + last_row.argmin(axis=0) + lengths - 1))
-        first, last = folded.origins[ends.clip(low, high - 1)] - folded.original_offsets[text]
-        after = np.minimum(last + 1, np.diff(folded.original_offsets)[text] - 1)
-        return np.stack((text, passage, edits, first, after))[:, edits <= self.budgets[passage]]
+        at, rest = self._starts[item] + within, self._lengths[item] - within
+        back, seen_back = self._extend(folded.codes, place - 1, place - low, at - 1, within, -1)
+        ahead, seen_ahead = self._extend(folded.codes, place, high - place, at, rest, 1)
+
+        # For each number of edits, every way to share them between the two sides.
+        splits = [back[: edits + 1] + ahead[edits::-1] for edits in range(self._stride)]
+        lengths = np.stack([split.max(axis=0) for split in splits])
+        allowed = np.minimum(self._budget(lengths), self.budgets[item])
+        fits = (lengths >= self._shortest[item]) & (np.arange(self._stride)[:, None] <= allowed)
+        seed = np.flatnonzero(fits.any(axis=0) & (ahead[0] >= self._q))
+        edits = fits.argmax(axis=0)[seed]
+        before = np.stack([split.argmax(axis=0) for split in splits])[edits, seed]
+        left, right = (before, seed), (edits - before, seed)
+
+        ends = place[seed] + np.stack((-seen_back[left], seen_ahead[right] - 1))
+        ends = ends.clip(low[seed], high[seed] - 1)
+        ends += (folded.codes[ends] == SPACE) * np.array([[1], [-1]])
+        first, last = folded.origins[ends] - folded.original_offsets[text[seed]]
+        head, tail = at[seed] - back[left], at[seed] + ahead[right]
+        return np.stack((text[seed], item[seed], edits, first, last + 1, head, tail))
+
+    def _extend(
+        self,
+        codes: np.ndarray,
+        place: np.ndarray,
+        text_room: np.ndarray,
+        at: np.ndarray,
+        item_room: np.ndarray,
+        direction: int,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """By edits and seed, the most of the item that aligns one way, and with how much text."""
+        of_item, of_text = [], []
+        # How far each diagonal has come. Each further edit widens the band by one on either side.
+        rows = np.zeros((1, len(place)), np.int64)
+        for edits in range(self._stride):
+            seen = rows + np.arange(-edits, edits + 1)[:, None]
+            room = np.minimum(item_room - rows, text_room - seen)
+            mine, theirs = at + direction * rows, place + direction * seen
+            rows += _equal_codes(self._codes, mine, codes, theirs, room, direction)
+            of_item.append(rows.max(axis=0))
+            of_text.append(of_item[-1] + rows.argmax(axis=0) - edits)
+            wider = np.zeros((len(rows) + 2, len(place)), np.int64)
+            wider[2:] = rows
+            for replaced_or_dropped in (wider[1:-1], wider[:-2]):
+                np.maximum(replaced_or_dropped, rows + 1, out=replaced_or_dropped)
+            rows = np.minimum(wider, item_room)
+        return np.stack(of_item), np.stack(of_text)
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """The table slot of the q-gram at each place. Sharing a slot only adds hits."""
@@ -150,8 +219,32 @@ class PassageIndex:
         return hashes >> np.uint32(32 - self._bits)
 
 
+def _equal_codes(
+    codes: np.ndarray,
+    places: np.ndarray,
+    other_codes: np.ndarray,
+    other_places: np.ndarray,
+    room: np.ndarray,
+    direction: int,
+) -> np.ndarray:
+    """How many codes in a row are equal from each pair of places on, up to its `room`."""
+    equal = codes.take(places, mode="clip") == other_codes.take(other_places, mode="clip")
+    counts = (equal & (room > 0)).astype(np.int64).ravel()
+    going, width = np.flatnonzero(counts), 1
+    while len(going):
+        width = max(1, min(4 * width, CODES_AT_ONCE // len(going)))
+        steps = counts[going] + np.arange(width)[:, None]
+        one = codes.take(places.take(going) + direction * steps, mode="clip")
+        other = other_codes.take(other_places.take(going) + direction * steps, mode="clip")
+        equal = (one == other) & (steps < room.take(going))
+        unbroken = equal.all(axis=0)
+        counts[going] += np.where(unbroken, width, equal.argmin(axis=0))
+        going = going[unbroken]
+    return counts.reshape(room.shape)
+
+
 def _regrouped(parts: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    waiting = np.empty(0, np.int64)
+    waiting = np.empty((0, 4), np.int64)
     for part in parts:
         waiting = np.concatenate((waiting, part))
         while len(waiting) >= size:

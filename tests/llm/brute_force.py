@@ -87,3 +87,17 @@ def least_edits(pattern, text):
         for at, seen in enumerate(text):
             row.append(min(above[at] + (seen != wanted), above[at + 1] + 1, row[at] + 1))
     return min(row)
+
+
+def closest_passage(item, text, shortest, q, percent):
+    """The fewest edits with which a text holds any long enough stretch of an item, or None."""
+    shortest, found = min(shortest, len(item)), []
+    for start in range(len(item) - shortest + 1):
+        row = [0] * (len(text) + 1)
+        for length, wanted in enumerate(item[start:], 1):
+            above, row = row, [length]
+            for at, seen in enumerate(text):
+                row.append(min(above[at] + (seen != wanted), above[at + 1] + 1, row[at] + 1))
+            if length >= shortest and min(row) <= min(length * percent // 100, length // q - 2):
+                found.append(min(row))
+    return min(found, default=None)

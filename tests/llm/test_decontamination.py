@@ -11,7 +11,7 @@ from hireloom.llm.qgram_search import PassageIndex, fold
 from hireloom.llm.queries import benchmark_leaks
 from hireloom.sources.literals import inline_table
 from tests.comparison import assert_rows
-from tests.llm.brute_force import least_edits
+from tests.llm.brute_force import closest_passage, least_edits
 from tests.llm.corpus import CLASHING_NAMES, LONG_TEXT, ODD_ROWS, documents, prose, with_clashes
 
 QUESTION = "Which of the 7 moons of Émilia rises first, and why does it never set"
@@ -27,7 +27,7 @@ def benchmark(spark, items=ITEMS):
 @pytest.mark.parametrize("letters, at_once", [("abcdefgh", 2**18), ("ab", 50)])
 def test_exactly_the_matches_within_the_budget_are_found(monkeypatch, letters, at_once):
     monkeypatch.setattr(qgram_search, "HITS_AT_ONCE", 20 * at_once)
-    monkeypatch.setattr(qgram_search, "BANDS_AT_ONCE", at_once)
+    monkeypatch.setattr(qgram_search, "SEEDS_AT_ONCE", at_once)
     random = Random(1)
 
     def noise(length):
@@ -52,6 +52,57 @@ def test_exactly_the_matches_within_the_budget_are_found(monkeypatch, letters, a
     assert 30 < len(expected) and list(zip(*index.search(pa.array(texts))[:3])) == expected
 
 
+@pytest.mark.parametrize("letters, at_once", [("abcdefgh", 2**18), ("abcdefgh", 3), ("ab", 50)])
+def test_edited_passages_of_any_length_are_found_at_every_offset(monkeypatch, letters, at_once):
+    monkeypatch.setattr(qgram_search, "HITS_AT_ONCE", at_once)
+    random = Random(2)
+
+    def noise(length):
+        return "".join(random.choices(letters, k=length))
+
+    # Made-up items, and quotations of them that are corrupted on purpose.
+    items, texts = [noise(70), noise(20)], []
+    for start in [*range(45)] * 2:
+        text = items[0][start : start + random.randrange(26, 50)]
+        for _ in range(random.randrange(8)):
+            at = random.randrange(len(text))
+            text = text[:at] + noise(random.randrange(2)) + text[at + random.randrange(2) :]
+        texts.append(noise(random.choice([0, 6])) + text + random.choice(["", noise(6), items[1]]))
+    index = PassageIndex([fold(pa.array([item])).codes[:-1] for item in items], 5, 0.12, 30)
+    found = {}
+    for text, item, edits, start, end in zip(*index.search(pa.array(texts))):
+        assert closest_passage(items[item], texts[text][start:end], 30, 5, 12) == edits
+        found[text, item] = min(edits, found.get((text, item), edits))
+    expected = {
+        (text, item): edits
+        for text in range(len(texts))
+        for item in range(len(items))
+        if (edits := closest_passage(items[item], texts[text], 30, 5, 12)) is not None
+    }
+    assert 40 < len(expected) < 140 and found == expected
+
+
+def test_a_verbatim_quotation_is_found_wherever_in_the_item_it_starts(spark):
+    item = "".join(filter(str.isalpha, ESSAY))
+    starts = range(len(item) - 79)
+    # 71 characters are nine edits short of a passage, which is one too many.
+    rows = [(at, f"000{item[at : at + size]}000") for at in starts for size in (71, 80)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, [(1, item)])).collect()
+    assert sorted((at, [*map(tuple, matches)]) for at, matches in found) == [
+        (at, matches) for at in starts for matches in ([], [(1, 3, 83, 0)])
+    ]
+
+
+def test_a_longer_passage_allows_more_edits_and_separate_ones_are_all_given():
+    item = "".join(filter(str.isalpha, ESSAY))
+    # Corrupted on purpose: every 80 characters of the first two texts hold all their edits.
+    texts = [item[:45] + "0" * edits + item[45 + edits : 100] for edits in (10, 11)]
+    texts += [f"{item[200:290]}000{item[5:105]}", item]
+    index = PassageIndex([fold(pa.array([item])).codes[:-1]], 8, 0.1, 80)
+    expected = [(0, 0, 10, 0, 100), (2, 0, 0, 93, 193), (2, 0, 0, 0, 90), (3, 0, 0, 0, len(item))]
+    assert list(zip(*index.search(pa.array(texts)))) == expected
+
+
 def test_a_match_points_into_the_original_text(spark):
     quoted = QUESTION.upper().replace(" ", " \n ").replace("MOONS", "MONS")
     docs = documents(spark, [(1, f"😀 Quiz:: {quoted}?! The end")])
