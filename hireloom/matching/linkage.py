@@ -3,8 +3,8 @@
 The model is Fellegi and Sunter's. How often the profiles of one person agree in each field is
 fitted without labels by expectation-maximisation, on counts that follow from group sizes. An
 agreement then weighs by how rare the value is, so a common name or an agency's mailbox says little,
-and a conflict weighs against the match. Each profile is compared with only one other per blocking
-key.
+and a conflict weighs against the match. Every two profiles that the model takes for one person end up
+in one master, though they are never compared pair by pair.
 """
 
 from collections.abc import Iterable
@@ -35,17 +35,6 @@ FIELDS = {
     "city": identity.comparable_text,
 }
 APPLICATION = "application_id"
-NAME = ("first_name", "last_name")
-# Profiles are compared if they agree in all fields of one of these.
-BLOCKING_KEYS = (
-    ("email_address",),
-    ("mobile_phone",),
-    ("email_address", "mobile_phone"),
-    NAME,
-    (*NAME, "city"),
-    (*NAME, "email_address"),
-    (*NAME, "mobile_phone"),
-)
 
 # A table of a few candidates is taken as a sample of this many, in judging how rare a value is.
 MIN_POPULATION = 1000
@@ -140,36 +129,44 @@ def fit_match_model(pairs: dict[Pattern, int]) -> MatchModel:
 
 
 def matching_pairs(profiles: DataFrame, model: MatchModel) -> DataFrame:
-    """Pairs of candidates of whom two profiles are one person with `MIN_MATCH_PROBABILITY`."""
+    """Pairs that connect all candidates who are one person with `MIN_MATCH_PROBABILITY`.
+
+    Profiles are blocked by every set of values that is enough for a match. Within a block, a pair
+    scores at least as if it conflicted in each further field that both have, and exactly that in
+    the block of all it shares. So profiles with the same fields are of one kind, and whoever
+    matches a kind matches all of it. Links to its least candidate span those pairs in linear work.
+    """
     population = max(MIN_POPULATION, profiles.select(CANDIDATE).distinct().count())
-    values = profiles.unpivot(CANDIDATE, list(FIELDS), "field", "value").dropna().distinct()
-    # Most values have one or two holders, and any that two candidates agree in has at least two.
-    common = values.groupBy("field", "value").count().where(F.col("count") > 2)
-    common, counted = materialize(common, "common-values"), profiles.select(CANDIDATE, *FIELDS)
-    for name in FIELDS:
-        holders = common.where(F.col("field") == name).select("value", "count")
-        counted = lookup_join(counted, holders.toDF(name, f"{name}_holders"), name)
-
-    keys = [_if_complete(key, F.xxhash64(F.lit(len(key)), *key)) for key in BLOCKING_KEYS]
-    blocked = materialize(counted, "counted-profiles").select(
-        F.struct("*").alias("one"), F.explode(F.array_compact(F.array(*keys))).alias("block")
+    prior = F.lit(log(2 * (model.matches + 1) / population**2))
+    threshold = log(MIN_MATCH_PROBABILITY / (1 - MIN_MATCH_PROBABILITY))
+    conflicts = {name: log(1 - rate) for name, rate in zip(FIELDS, model.agreement)}
+
+    block, kind, at_best, log_odds = [], [], prior, prior
+    for name, conflict in conflicts.items():
+        value, weight = F.col(name), F.col(f"{name}_weight")
+        is_key = F.array_contains("pattern", name)
+        block.append(F.when(is_key, value))
+        at_best += F.when(is_key, weight).otherwise(0.0)
+        # Sharing a very common value can weigh less than a conflict, so it makes a kind of its own.
+        weak = F.when(weight < conflict, value).alias("weak")
+        kind.append(F.struct(value.isNotNull().alias("known"), weak).alias(name))
+        other = F.col("kind")[name]
+        same, both = is_key | (value == other["weak"]), value.isNotNull() & other["known"]
+        log_odds += F.when(same, weight).when(both, conflict).otherwise(0.0)
+
+    patterns = [F.lit(sorted(fields)) for fields in PATTERNS if len(fields) >= MIN_AGREEING_FIELDS]
+    blocked = (
+        materialize(_with_weights(profiles, model, population), "weighed-profiles")
+        .withColumn("pattern", F.explode(F.array(*patterns)))
+        .where(at_best >= threshold)
+        .withColumn("block", F.array(*block))
     )
-    firsts = blocked.groupBy("block").agg(F.min("one").alias("other"), F.count("*").alias("size"))
-    compared = lookup_join(blocked, firsts.where(F.col("size") > 1), "block", "inner")
-
-    one, other = F.col("one"), F.col("other")
-    log_odds, agreeing = F.lit(log(2 * (model.matches + 1) / population**2)), F.lit(0)
-    for name, rate, coincidence in zip(FIELDS, model.agreement, model.coincidence):
-        same = one[name] == other[name]
-        # Beside the pair itself, a value may have one unseen holder, if strangers ever share any.
-        others = F.coalesce(one[f"{name}_holders"] - 2, F.lit(0)) + min(1, population * coincidence)
-        by_chance = others / population
-        log_odds += F.when(same, F.log(rate / by_chance)).when(~same, log(1 - rate)).otherwise(0.0)
-        agreeing += F.when(same, 1).otherwise(0)
-    likely = log_odds >= log(MIN_MATCH_PROBABILITY / (1 - MIN_MATCH_PROBABILITY))
-    return compared.where(likely & (agreeing >= MIN_AGREEING_FIELDS)).select(
-        one[CANDIDATE].alias(CANDIDATE), other[CANDIDATE].alias("other_candidate_id")
+    kinds = blocked.groupBy("block", F.struct(*kind).alias("kind")).agg(
+        F.min(CANDIDATE).alias("other_candidate_id")
     )
+    pairs = lookup_join(blocked, kinds, "block", "inner").where(log_odds >= threshold)
+    pairs = pairs.select(CANDIDATE, "other_candidate_id")
+    return pairs.where(F.col(CANDIDATE) != F.col("other_candidate_id"))
 
 
 def master_records(applicants: DataFrame) -> DataFrame:
@@ -186,6 +183,19 @@ def master_records(applicants: DataFrame) -> DataFrame:
     return lookup_join(clusters, materialize(masters, "masters"), "master_id")
 
 
+def _with_weights(profiles: DataFrame, model: MatchModel, population: int) -> DataFrame:
+    """Add each `<field>_weight`: the log odds of sharing the value, or null if nobody does."""
+    values = profiles.unpivot(CANDIDATE, list(FIELDS), "field", "value").dropna().distinct()
+    shared = values.groupBy("field", "value").count().where(F.col("count") > 1)
+    shared, weighed = materialize(shared, "shared-values"), profiles.select(CANDIDATE, *FIELDS)
+    for name, rate, coincidence in zip(FIELDS, model.agreement, model.coincidence):
+        # Beside the pair itself, a value may have one unseen holder, if strangers ever share any.
+        by_chance = (F.col("count") - 2 + min(1, population * coincidence)) / population
+        weights = shared.where(F.col("field") == name).select("value", F.log(rate / by_chance))
+        weighed = lookup_join(weighed, weights.toDF(name, f"{name}_weight"), name)
+    return weighed
+
+
 def _if_complete(fields: Iterable[str], key: Column) -> Column:
     """A missing value agrees with nothing, so a key that needs one is null."""
     return F.when(all_of(F.col(name).isNotNull() for name in fields), key)

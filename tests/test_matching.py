@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations
+from math import log
 from random import Random
 from string import ascii_lowercase, ascii_uppercase
 
@@ -72,6 +73,53 @@ def test_agreement_patterns_are_counted_as_if_all_pairs_were_compared(spark):
     assert Counter(linkage.count_patterns(inline_table(spark, profiles, schema))) == expected
 
 
+def linked_pairs(spark, profiles, model):
+    schema = "candidate_id int, " + ", ".join(f"{name} string" for name in linkage.FIELDS)
+    pairs = linkage.matching_pairs(inline_table(spark, profiles, schema), model).collect()
+    return {tuple(sorted(pair)) for pair in pairs if pair[0] != pair[1]}
+
+
+def groups_of(pairs):
+    groups = {}
+    for pair in pairs:
+        merged = frozenset(pair).union(*(groups.get(member, ()) for member in pair))
+        groups |= dict.fromkeys(merged, merged)
+    return set(groups.values())
+
+
+def test_two_profiles_are_linked_though_strangers_come_first_in_their_block(spark):
+    # Made-up clients of one agency, of whom the last two are one person.
+    profiles = [(n, f"first{n}", f"last{n}", "desk@agency.example", None, None) for n in range(500)]
+    profiles += [(500, "ada", "lund", "desk@agency.example", None, "oslo")]
+    profiles += [(501, "ada", "lunde", "desk@agency.example", None, "oslo")]
+    model = linkage.MatchModel(500, [0.9] * 5, [0.01] * 5)
+    assert linked_pairs(spark, profiles, model) == {(500, 501)}
+
+
+@pytest.mark.parametrize("city_rate", [0.7, 0.0001])
+def test_the_links_connect_exactly_what_scoring_all_pairs_does(spark, city_rate):
+    random = Random(3)
+    values = [*"abcdefghijkl", None, None, None]
+    profiles = [(n % 140, *random.choices(values, k=5)) for n in range(160)]
+    model = linkage.MatchModel(2000, [0.9, 0.8, 0.85, 0.75, city_rate], [0.01] * 5)
+    holders = Counter(key[1:] for key in {(p[0], n, p[n]) for p in profiles for n in range(1, 6)})
+
+    def passes(one, other):
+        log_odds, agreeing = log(2 * (model.matches + 1) / 1000**2), 0
+        for field, rate in enumerate(model.agreement, 1):
+            if one[field] and one[field] == other[field]:
+                log_odds += log(rate * 1000 / (holders[field, one[field]] - 1))
+                agreeing += 1
+            elif one[field] and other[field]:
+                log_odds += log(1 - rate)
+        return agreeing >= 2 and log_odds >= log(9)
+
+    expected = {(a[0], b[0]) for a in profiles for b in profiles if a[0] < b[0] and passes(a, b)}
+    found = linked_pairs(spark, profiles, model)
+    assert len(groups_of(expected)) > 5
+    assert found <= expected and groups_of(found) == groups_of(expected)
+
+
 def invented_population(people, skew=1):
     """Made-up people, a fifth of whom come back under new ids; an id's tens tell the person.
 
