@@ -2,6 +2,10 @@
 
 Trust flows along links from trusted hosts, and distrust against links from blocked ones, each as a
 personalised PageRank (Gyöngyi et al., 2004; Krishnan and Raj, 2006). It is all built-in functions.
+
+Distrust is shared among all who link to a host, so a crowd could thin it out. Each host therefore
+also has an exposure, which depends only on where its own links lead: it gets in full what a blocked
+seed that it links to passes on, and the mean of what its targets pass on of their exposure.
 """
 
 from collections.abc import Sequence
@@ -44,7 +48,8 @@ class Propagation:
     Attributes:
         damping: The share of its mass that a host passes on.
         tolerance: Spreading ends once a pass brings no host this much.
-        min_distrust: A host is blocked from this much distrust on, unless it has as much trust.
+        min_distrust: A host is blocked from this much distrust or exposure on, unless it has as
+            much trust.
     """
 
     damping: float = 0.85
@@ -125,13 +130,19 @@ def host_reputation(
     seeds = seeds.select("host", "verdict").dropna().distinct()
     with temporary_folder(links.sparkSession, "link-graph") as folder:
         channels = materialize(_channels(materialize(links, "links", folder)), "channels", folder)
-        wave = materialize(seeds.withColumn("mass", F.lit(1.0 - damping)), "seeds", folder)
+        start = F.lit(1.0 - damping)
+        wave = seeds.withColumns({"mass": start, "exposure": F.when(verdict == BLOCK, start)})
+        wave = materialize(wave, "seeds", folder)
         waves = [wave.withColumn("is_seed", F.lit(True))]
-        while not wave.where(F.col("mass") >= propagation.tolerance).isEmpty():
+        while not wave.where(F.greatest("mass", "exposure") >= propagation.tolerance).isEmpty():
+            exposure = F.col("exposure") / (F.col("senders") if len(waves) > 1 else 1)
             passed = (
                 lookup_join(channels, wave, ["host", "verdict"], "inner")
                 .groupBy(F.col("receiver").alias("host"), "verdict")
-                .agg((damping * F.sum(F.col("mass") / F.col("receivers"))).alias("mass"))
+                .agg(
+                    (damping * F.sum(F.col("mass") / F.col("receivers"))).alias("mass"),
+                    (damping * F.sum(exposure)).alias("exposure"),
+                )
             )
             wave = materialize(passed, "wave", folder)
             waves.append(wave.withColumn("is_seed", F.lit(False)))
@@ -140,23 +151,29 @@ def host_reputation(
         totals = received.agg(
             F.sum(F.when(verdict == ALLOW, F.col("mass")).otherwise(0.0)).alias("trust"),
             F.sum(F.when(verdict == BLOCK, F.col("mass")).otherwise(0.0)).alias("distrust"),
+            F.sum("exposure").alias("exposure"),
             F.bool_or(F.when(F.col("is_seed"), verdict == BLOCK)).alias("blocked_seed"),
         )
         totals = materialize(totals, "host-ranks")
 
-    distrust = F.col("distrust")
-    tainted = (distrust >= propagation.min_distrust) & (distrust > F.col("trust"))
+    suspicion = F.greatest("distrust", "exposure")
+    tainted = (suspicion >= propagation.min_distrust) & (suspicion > F.col("trust"))
     outcome = F.when(is_true(F.coalesce("blocked_seed", tainted)), BLOCK).otherwise(ALLOW)
     return totals.select("host", "trust", "distrust", outcome.alias("host_verdict"))
 
 
 def _channels(links: DataFrame) -> DataFrame:
-    """Where each host's mass of each verdict goes, and among how many `receivers` it is shared."""
+    """Where each host's mass of each verdict goes, and among how many `receivers` it is shared.
+
+    `senders` is the number of hosts from which that receiver can get such mass.
+    """
     forward = links.select("source", F.lit(ALLOW), "target")
     backward = links.select("target", F.lit(BLOCK), "source")
     channels = forward.union(backward).toDF("host", "verdict", "receiver")
     degrees = channels.groupBy("host", "verdict").agg(F.count("*").alias("receivers"))
-    return lookup_join(channels, degrees, ["host", "verdict"], "inner")
+    sources = channels.groupBy("receiver", "verdict").agg(F.count("*").alias("senders"))
+    channels = lookup_join(channels, degrees, ["host", "verdict"], "inner")
+    return lookup_join(channels, sources, ["receiver", "verdict"], "inner")
 
 
 def _host() -> Column:

@@ -89,6 +89,21 @@ def test_hosts_that_lead_to_a_blocked_one_are_blocked_unless_vouched_for(spark):
     assert_rows(judged.select("page_id", "verdict"), [(case[0], case[3]) for case in cases])
 
 
+@pytest.mark.parametrize("crowd", [13, 400])
+def test_a_crowd_of_feeders_is_blocked_as_a_single_one_is(spark, crowd):
+    farms, feeders = ([f"{kind}{n}.test" for n in range(crowd)] for kind in ("farm", "feeder"))
+    harmless = [f"site{n}.test" for n in range(20)]
+    edges = [(farm, target) for farm in farms for target in ("casino.test", *harmless)]
+    edges += [(feeder, farms[0]) for feeder in feeders]
+    edges += [("directory.test", target) for target in (farms[0], *harmless)]
+    ranks = host_reputation(
+        inline_table(spark, edges, "source string, target string"),
+        inline_table(spark, [("casino.test", "block")], "host string, verdict string"),
+    )
+    blocked = ranks.where("host_verdict = 'block'").select("host")
+    assert_rows(blocked, zip(["casino.test", *farms, *feeders]))
+
+
 def test_no_pages_give_no_verdicts(spark):
     assert judge_urls(pages(spark, []), []).isEmpty()
 
