@@ -103,7 +103,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: how many of each kind, where, and a digest of the known forms."""
+    """Each document's secrets: how many of each kind, where, and a digest of the known forms.
+
+    A span is a whole match, so that of an assignment begins at the name.
+    """
     secrets = F.col("secrets")
 
     def count(kind: str) -> Column:
@@ -112,7 +115,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     *known_counts, random_count = map(count, KINDS)
     known = F.filter(secrets, lambda span: span["kind"] != RANDOM)
-    return scan_secrets(_documents(spark, data_dir)).select(
+    return scan_secrets(_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *known_counts,
         F.sha2(_listed(known, "kind", "start", "end"), 256).alias("base_sha256"),

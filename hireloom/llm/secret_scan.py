@@ -42,17 +42,19 @@ MIN_LOG_RATIO_PER_TRANSITION = 0.25
 PLACEHOLDER = "[SECRET]"
 
 
-def secret_spans(text: Column, model: RandomnessModel) -> Column:
+def secret_spans(text: Column, model: RandomnessModel, whole_matches: bool = False) -> Column:
     """The `kind`, `start` and `end` of a text's secrets, by start and then in the order of `KINDS`.
 
     Spans of different kinds may overlap, but a random one that only repeats the span before it is
-    left out. Plain numbers are never random.
+    left out. Plain numbers are never random. The span of an assignment is its value or, with
+    `whole_matches`, runs from the name to the end of the value.
     """
+    start = "match_start" if whole_matches else "start"
 
     def spans_of(kind: str, matches: Column) -> Column:
         rank, name = F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind")
         return F.transform(
-            matches, lambda m: F.struct(m.start.alias("start"), rank, m.end.alias("end"), name)
+            matches, lambda m: F.struct(m[start].alias("start"), rank, m.end.alias("end"), name)
         )
 
     def known(kind: str, form: Form) -> Column:
@@ -83,7 +85,9 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
     return let(F.sort_array(found), tidy)
 
 
-def scan_secrets(docs: DataFrame, model: RandomnessModel | None = None) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, model: RandomnessModel | None = None, whole_matches: bool = False
+) -> DataFrame:
     """Each row's `doc_id` and the `secrets` in its whole `text`, as `secret_spans` gives them.
 
     Without a `model`, one is trained on `labelled_samples` of these documents.
@@ -92,7 +96,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel | None = None) -> DataF
     Other columns are ignored, and an empty table gives no rows.
     """
     model = model or fit_randomness_model(labelled_samples(docs))
-    return docs.select("doc_id", secret_spans(F.col("text"), model).alias("secrets"))
+    return docs.select("doc_id", secret_spans(F.col("text"), model, whole_matches).alias("secrets"))
 
 
 def redact_secrets(

@@ -34,13 +34,15 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def find_matches(text: Column, pattern: str, group: int = 0) -> Column:
     """The `start`, `end` and `value` of a `group`, which must end the pattern, in every match.
 
-    Matches are the leftmost ones that do not overlap. A text without any gives an empty array.
+    Matches are the leftmost ones that do not overlap, and each begins at its `match_start`. A text
+    without any gives an empty array.
     """
 
     def span(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, pattern, group) if group else match
         start = end - F.length(value)
-        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
+        match_start = (end - F.length(match)).alias("match_start")
+        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"), match_start)
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))

@@ -65,13 +65,13 @@ def unigram_scores(training, texts):
     ]
 
 
-def known_secrets(text):
+def known_secrets(text, whole_matches=False):
     """The kind, start and end of the secrets of known form, in order."""
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     forms = [("assign", assignment, 2, 6)]
     forms += [("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in forms
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -41,6 +41,20 @@ def test_known_forms_are_found_exactly(spark, model):
         assert [tuple(s) for s in secrets if s.kind != "random"] == known_secrets(texts[doc_id])
 
 
+def test_a_reported_assignment_begins_at_its_name(spark, tmp_path):
+    cases = {
+        f'😀 Token = "{HEX}"': (1, 0, 1, "assign:2:43,hex:11:43"),
+        f"secret=short api_key:{ACCESS}": (1, 1, 0, "assign:13:41,access:21:41"),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+    assert_rows(secret_findings(spark, str(tmp_path)).drop("n_random"), expected)
+
+
 def test_random_strings_are_told_from_identifiers(spark, model):
     random = Random(2)
     alphabets = [ascii_letters + digits + "+/", ascii_uppercase + digits, ascii_lowercase + digits]
@@ -77,7 +91,7 @@ def test_odd_rows_have_no_secrets(odd_docs, no_docs, model):
 
 def test_the_sample_is_scanned_without_python(spark, medium_dir):
     def summary(doc_id, text):
-        spans = known_secrets(text)
+        spans = known_secrets(text, whole_matches=True)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         listed = ",".join(":".join(map(str, span)) for span in spans)
         return doc_id, *counts, sha256(listed.encode()).hexdigest(), listed, 0
