@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from hireloom.functions.columns import present
 from hireloom.mart.jobs import latest_versions
 from hireloom.operators.joins import keep_matching
+from hireloom.operators.sieve import distinct_rows
 from hireloom.settings import NEW_EXTRACT, Settings
 from hireloom.sources.keyed import KeyedTable
-from hireloom.sources.scratch import materialize
+from hireloom.sources.scratch import materialize, temporary_folder
 from hireloom.sources.stores import open_store, output_store
 from hireloom.staging.loading import TENANT_COLUMN, stage_extract
 
@@ -41,7 +42,7 @@ def merge_jobs(table: KeyedTable, incoming: DataFrame) -> DataFrame:
 
 def store_history(table: KeyedTable, events: DataFrame) -> None:
     """Start a table of status events, keyed by application, in which equal rows appear once."""
-    table.replace(events.distinct())
+    table.replace(distinct_rows(events))
 
 
 def merge_history(table: KeyedTable, incoming: DataFrame) -> None:
@@ -50,7 +51,9 @@ def merge_history(table: KeyedTable, incoming: DataFrame) -> None:
     Events without an application id belong to no history, so they accumulate.
     """
     unassigned = table.read().where(F.col("application_id").isNull())
-    table.merge(incoming.unionByName(unassigned).distinct())
+    with temporary_folder(table.spark, "merge") as folder:
+        events = materialize(incoming.unionByName(unassigned), "events", folder)
+        table.merge(distinct_rows(events))
 
 
 def compare_histories(stored: DataFrame, incoming: DataFrame) -> DataFrame:

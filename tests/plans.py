@@ -43,3 +43,19 @@ def raw_shuffles(df: DataFrame, table_name: str) -> list[str]:
 
     is_raw(df._jdf.queryExecution().executedPlan().initialPlan())
     return found
+
+
+def shuffled_rows(df: DataFrame, column: str) -> int:
+    """Run a query, and count the rows that its exchanges moved with `column` in them."""
+
+    def count(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        children = node.children()
+        below = sum(count(children.apply(index)) for index in range(children.size()))
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    df.collect()
+    return count(df._jdf.queryExecution().executedPlan().executedPlan())
